@@ -1,0 +1,40 @@
+"""Lineage rows: one per version and run.
+
+`row_count` and `git_sha` describe the whole batch, as lookups have always reported them. `run_row_count` and
+`run_git_sha` describe the run itself.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from runledger.functions.text import or_unknown
+from runledger.functions.times import utc_text
+
+# A version's runs are numbered in this many lanes at once, so it needs at most this many ids per record.
+IDS_PER_RECORD = 1024
+
+
+def run_figures() -> list[Column]:
+    """Aggregates over the records of one run in one batch."""
+    return [F.count("*").alias("run_row_count"), F.min("git_sha").alias("run_git_sha")]
+
+
+def with_ids(lineage: DataFrame, first_id: Column) -> DataFrame:
+    """Give each version's rows unique ids from its `first_id` on, with gaps, without one task numbering all."""
+    place = F.row_number().over(Window.partitionBy("delta_version", "lane").orderBy("run_id")).cast("bigint")
+    laned = lineage.withColumn("lane", F.pmod(F.xxhash64("run_id"), F.lit(IDS_PER_RECORD)))
+    return laned.withColumn("id", first_id + (place - 1) * IDS_PER_RECORD + F.col("lane")).drop("lane")
+
+
+def version_lineage(
+    records: DataFrame, batch_label: str, row_count: int, git_sha: str | None, first_id: int
+) -> DataFrame:
+    """The lineage of one version's records, sorted by run within files so that lookups can skip pages."""
+    batch = {
+        "batch_id": F.lit(batch_label),
+        "row_count": F.lit(row_count),
+        "git_sha": or_unknown(F.lit(git_sha)),
+        "processed_at": utc_text(F.current_timestamp()),
+    }
+    runs = records.groupBy("delta_version", "run_id").agg(*run_figures())
+    return with_ids(runs, F.lit(first_id)).sortWithinPartitions("run_id").withColumns(batch)

@@ -1,0 +1,101 @@
+"""Small files and folders on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+import bisect
+import json
+import uuid
+from collections.abc import Callable
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
+class Location:
+    """A path on HDFS, an object store or local disk, used with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def children(self) -> list[str]:
+        """The names directly inside a folder; none if it is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def usage(self) -> Usage:
+        """The data files at or below this path."""
+        summary = self._files.getContentSummary(self._path)
+        markers = int(summary.getDirectoryCount() > 0 and (self / "_SUCCESS").exists())
+        return Usage(summary.getFileCount() - markers, summary.getLength())
+
+    def read_json(self) -> Any:
+        stream = self._files.open(self._path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def create_json(self, content: Any) -> None:
+        """Write a file that appears whole or not at all. Raises FileExistsError rather than replace one."""
+        draft = Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """Move to a path that must not exist yet."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def new_folder(self, prefix: str) -> OwnFolder:
+        """Make a folder with a name never used before inside this one."""
+        return OwnFolder(self, prefix)
+
+
+class OwnFolder(Location):
+    """A folder that this process made. It is the only kind of path that the library can remove."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent._spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+def last_number(numbered: Callable[[int], Location], known: int = 0) -> int:
+    """The last of paths numbered 1, 2, 3 ... without gaps, or 0. Bisection spares listing a huge folder."""
+    reach = 1
+    while numbered(known + reach).exists():
+        known, reach = known + reach, reach * 2
+    unsure = range(known + 1, known + reach)
+    return known + bisect.bisect_left(unsure, True, key=lambda number: not numbered(number).exists())
