@@ -1,0 +1,31 @@
+"""Moving a dataset that was kept in Delta Lake into a store, with all its versions."""
+
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from runledger.schema import HISTORY, LONG, OFFSETS, RECORD_TYPES, RECORDS, columns
+from runledger.sources.delta import DeltaLog
+from runledger.store.dataset import Store
+
+# A record with its position under Kafka's own column names.
+_DELTA_ROWS = columns(**RECORD_TYPES, offset=LONG, partition=IntegerType())
+
+
+def import_delta_table(store: Store, path: str) -> None:
+    """Fill an empty store with the records and history of a Delta table, in one commit.
+
+    Version numbers are kept, so a snapshot shows what time travel showed. Each partition's offsets are saved
+    too, so that a consumer can take over. Lineage can then be merged in, or rebuilt by a repair.
+    """
+    change = store.begin_first()
+    log = DeltaLog(store.spark, path)
+    records = log.rows(_DELTA_ROWS).withColumnsRenamed({"offset": "msg_offset", "partition": "msg_partition"})
+    ranges = records.groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset")
+    )
+    taken_on = {"batch_id": F.lit(0), "planned_at": F.current_timestamp(), "is_committed": F.lit(True)}
+    change.append(RECORDS, records)
+    change.append(OFFSETS, ranges.withColumns(taken_on))
+    change.append(HISTORY, log.history())
+    change.marks["version"] = log.history().agg(F.max("delta_version")).first()[0]
+    change.commit()

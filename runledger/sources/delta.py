@@ -1,0 +1,56 @@
+"""Reading an append-only Delta Lake table with the version of every row, to move it into a store.
+
+Only the table's Parquet files and the JSON of its transaction log are read, so no connector is needed.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from runledger.operators.joins import lookup
+from runledger.plans.scratch import materialize
+
+_ACTIONS = """
+    add struct<path: string, dataChange: boolean>,
+    remove struct<dataChange: boolean>,
+    protocol struct<minReaderVersion: int>,
+    commitInfo struct<timestamp: bigint, operation: string>
+"""
+
+
+class DeltaLog:
+    """The log of the table at `path`. Raises ValueError if it cannot tell which version added each row."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        commits = spark.read.schema(_ACTIONS).option("pathGlobFilter", "[0-9]" * 20 + ".json").json(f"{path}/_delta_log")
+        version = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+        self._actions = materialize(commits.withColumn("delta_version", version))
+
+        problems = self._actions.agg(
+            (F.count_distinct("delta_version") <= F.max("delta_version")).alias("early commits are no longer in its log"),
+            F.bool_or("remove.dataChange").alias("rows were deleted or updated"),
+            (F.max("protocol.minReaderVersion") > 1).alias("it needs a newer reader protocol"),
+        )
+        for problem, applies in problems.first().asDict().items():
+            if applies:
+                raise ValueError(f"cannot read the versions of {path}: {problem}")
+
+    def history(self) -> DataFrame:
+        """Version, time and operation of every commit."""
+        info = F.col("commitInfo")
+        committed_at = F.timestamp_millis(info["timestamp"]).alias("committed_at")
+        return self._actions.where(info.isNotNull()).select("delta_version", committed_at, "commitInfo.operation")
+
+    def rows(self, schema: StructType) -> DataFrame:
+        """All rows with the `delta_version` that appended them. Files that only repeat others are passed over."""
+        added = self._actions.where("add.dataChange").select(_file_name("add.path"), "delta_version")
+        present = self.spark.read.format("binaryFile").load(self.path).select(_file_name("_metadata.file_path"))
+        if not added.join(present, "file_name", "anti").isEmpty():
+            raise ValueError(f"cannot read the versions of {self.path}: appended files have been vacuumed")
+        rows = self.spark.read.schema(schema).parquet(self.path).select("*", _file_name("_metadata.file_path"))
+        return lookup(rows, added, ["file_name"]).drop("file_name")
+
+
+def _file_name(uri: str) -> Column:
+    return F.substring_index(uri, "/", -1).alias("file_name")

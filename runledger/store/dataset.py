@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,11 +70,15 @@ class Store(TableSet):
     def begin(self) -> StoreChange:
         return StoreChange(self)
 
-    def adopt(self, paths: Mapping[str, str]) -> None:
-        """Start an empty store from existing Parquet tables, given by name. They are linked, not copied."""
+    def begin_first(self) -> StoreChange:
+        """Begin a change that only an empty store may take."""
         if self.state().number:
             raise ValueError(f"{self.root.path} is not empty")
-        change = self.begin()
+        return self.begin()
+
+    def adopt(self, paths: Mapping[str, str]) -> None:
+        """Start an empty store from existing Parquet tables, given by name. They are linked, not copied."""
+        change = self.begin_first()
         for table, path in paths.items():
             change.link(table, path)
         for table, column, mark in ((HISTORY, "delta_version", "version"), (LINEAGE, "id", "lineage_id")):
@@ -83,6 +87,15 @@ class Store(TableSet):
                 change.marks[mark] = rows.agg(F.max(column)).first()[0]
         change.commit()
 
+    def branch_from(self, other: Store, tables: Sequence[str]) -> None:
+        """Start an empty store from some tables of another. They are linked; the other store never changes."""
+        change, other = self.begin_first(), other.pinned()
+        change.marks.update(other.state().marks)
+        for table in tables:
+            for folder in other.folders(table):
+                change.link(table, other.path_of(folder))
+        change.commit()
+
 
 class StoreChange(Change):
     """A change of the store, which may take a version."""

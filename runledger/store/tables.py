@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger import schema
 from runledger.plans.scratch import scratch_folder
+from runledger.sources.filesystem import Location
 from runledger.store.dataset import STORE_TABLES, Store
 
 
@@ -18,7 +19,9 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._store = Store(spark, folder).pinned()
-        self._is_store = self._store.state().number > 0
+        # A folder with neither commits nor Parquet tables is a store that has not been written to yet.
+        has_plain_tables = any(Location(spark, self.path(name)).exists() for name in STORE_TABLES)
+        self._is_store = self._store.state().number > 0 or not has_plain_tables
 
     def path(self, name: str) -> str:
         return f"{self._store.root.path}/{name}.parquet"
@@ -38,15 +41,10 @@ class Tables:
     def trial_store(self, *names: str) -> Store:
         """A scratch store that starts from some of these tables, for running a job without changing them."""
         store = Store(self._spark, scratch_folder(self._spark, "store").path)
-        if not self._is_store:
+        if names and self._is_store:
+            store.branch_from(self._store, names)
+        elif names:
             store.adopt({name: self.path(name) for name in names})
-            return store
-        change = store.begin()
-        change.marks.update(self._store.state().marks)
-        for name in names:
-            for folder in self._store.folders(name):
-                change.link(name, self._store.path_of(folder))
-        change.commit()
         return store
 
     @property

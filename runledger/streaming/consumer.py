@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runledger.ingest.dead_letters import as_messages, check_messages, dead_letters
 from runledger.ingest.stamping import RUN_ID_DIGITS, stamp_lines
 from runledger.ingest.validation import Rule
+from runledger.maintenance.compaction import compact
 from runledger.operators.joins import lookup
 from runledger.plans.literals import literal_rows
 from runledger.plans.scratch import materialize
@@ -29,7 +30,8 @@ class Consumer(MicroBatchJob):
 
     The same commit holds the version's lineage, the batch's counts and the offsets read. A batch without
     valid records takes no version. Dead letters are also sent to `dead_letter_topic`, if there is one.
-    Messages at the positions in `already_stored` are passed over.
+    Messages at the positions in `already_stored` are passed over. As the store's only writer, the consumer
+    also merges its small files, after every `compact_every` batches.
     """
 
     def __init__(
@@ -38,11 +40,13 @@ class Consumer(MicroBatchJob):
         rules: Sequence[Rule] | None = None,
         dead_letter_topic: Topic | None = None,
         already_stored: DataFrame | None = None,
+        compact_every: int = 0,
     ):
         self.store = store
         self.rules = rules
         self.dead_letter_topic = dead_letter_topic
         self.already_stored = already_stored
+        self.compact_every = compact_every
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         change = self.store.begin()
@@ -56,6 +60,8 @@ class Consumer(MicroBatchJob):
                 change.commit(batch)
         finally:
             checked.unpersist()
+        if self.compact_every and (batch.batch_id + 1) % self.compact_every == 0:
+            compact(self.store)
 
     def _check(self, messages: DataFrame) -> DataFrame:
         """The checked messages. One that is passed over has a null verdict, so it goes to neither table."""
