@@ -97,7 +97,7 @@ def approx_runs_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cells that take up most of the message traffic, found in fixed memory."""
-    return estimates.approx_heavy_cells(Tables(spark, tables_dir).messages)
+    return estimates.approx_heavy_cells(Tables(spark, tables_dir).messages_to_parse)
 
 
 def audit_sample(spark: SparkSession, tables_dir: str, draws: int = 10, seed: int = 0) -> DataFrame:

@@ -41,11 +41,12 @@ def stale_results(records: DataFrame) -> DataFrame:
 
 def release_shift(records: DataFrame, min_cells: int = 2) -> DataFrame:
     """How far each release moves a metric against the release before, on cells simulated with both."""
-    means = records.where(is_filled("metric")).groupBy(*_RELEASE, "metric", "cell_name").agg(F.avg("value").alias("mean"))
+    measured = records.where(is_filled("metric"))
+    means = measured.groupBy(*_RELEASE, "metric", "cell_name").agg(F.avg("value").alias("mean"))
     # The frame holds the cell's mean under the release just before, or nothing if it was not simulated then.
     just_before = Window.partitionBy("cell_name", "tool", "metric").orderBy("releases_behind").rangeBetween(1, 1)
     return (
-        lookup(means, release_order(records.where(is_filled("metric"))), _RELEASE)
+        lookup(means, release_order(measured), _RELEASE)
         .withColumn("difference", F.col("mean") - F.max("mean").over(just_before))
         .groupBy(*_RELEASE, "metric", "previous_version")
         .agg(

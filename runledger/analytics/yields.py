@@ -66,7 +66,8 @@ def yield_excursion_trace(
     records: DataFrame, spec_limits: DataFrame, min_failed: int = 3, min_z: float = 3.0
 ) -> DataFrame:
     """The runs, with tool release and code version, that fail far more often than their cells usually do."""
-    rates = lookup(records, spec_limits, CELL_METRIC).groupBy(*_SPECIFICATION).agg(F.avg(fails().cast("int")).alias("p"))
+    tested = lookup(records, spec_limits, CELL_METRIC)
+    rates = tested.groupBy(*_SPECIFICATION).agg(F.avg(fails().cast("int")).alias("p"))
     chance = F.col("p")
     z_score = F.try_divide(F.count_if(fails()) - F.sum(chance), F.sqrt(F.sum(chance * (1 - chance))))
     return (

@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser(defaults: Settings) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    group = shared.add_argument_group("settings", f"each can also be set in the environment, as {ENVIRONMENT_PREFIX}NAME")
+    group = shared.add_argument_group("settings", f"also read from the environment, as {ENVIRONMENT_PREFIX}NAME")
     for setting in fields(Settings):
         default = getattr(defaults, setting.name)
         meaning = setting.metadata["meaning"] + (" (%(default)s)" if default != "" else "")

@@ -60,7 +60,8 @@ class Commands:
         Runs until stopped, or with --once until it has caught up.
         """
         settings = self.settings
-        job = Publisher(self.spark, open_topic(settings.topic), settings.bad_lines, settings.git_sha, settings.run_id_digits)
+        topic = open_topic(settings.topic)
+        job = Publisher(self.spark, topic, settings.bad_lines, settings.git_sha, settings.run_id_digits)
         checkpoint = settings.checkpoint("publish", settings.watch_folder, settings.topic)
         self._run(job, watch_folder(self.spark, settings.watch_folder), checkpoint, once)
 
@@ -106,10 +107,11 @@ class Commands:
         if kind is summaries.LatestResults:
             monitor.load(self.store.snapshot())
         if kind is summaries.CellSummary:
-            source, job, stream = self.settings.store, summaries.StoreFollower(self.store, monitor), self.store.follow(RECORDS)
+            checkpoint = self.settings.checkpoint(name, self.settings.store, output)
+            self._run(summaries.StoreFollower(self.store, monitor), self.store.follow(RECORDS), checkpoint, once)
         else:
-            source, job, stream = self.settings.topic, monitor, open_topic(self.settings.topic).stream(self.spark)
-        self._run(job, stream, self.settings.checkpoint(name, source, output), once)
+            checkpoint = self.settings.checkpoint(name, self.settings.topic, output)
+            self._run(monitor, open_topic(self.settings.topic).stream(self.spark), checkpoint, once)
         monitor.read().show()
 
     def check(self) -> None:
@@ -131,7 +133,9 @@ class Commands:
         """Print, as JSON lines, the most recently recorded lineage rows."""
         _print_answer(lookups.latest(self._tables().lineage, limit), "any run")
 
-    def export(self, output: str, version: int | None = None, before: str | None = None, format: str = "messages") -> None:
+    def export(
+        self, output: str, version: int | None = None, before: str | None = None, format: str = "messages"
+    ) -> None:
         """Write the dataset to a new folder: as it is, at a --version, or as it was --before a time.
 
         The default format is JSON lines that a consumer can read. Any of Spark's formats can be named instead.

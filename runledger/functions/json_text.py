@@ -34,7 +34,8 @@ def is_json_object(text: Column) -> Column:
 
 def ends_at_first_brace(text: Column) -> Column:
     """True if the only closing brace is the last character, so that nothing can trail a parsed object."""
-    return F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    before_last_byte = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    return text.endswith("}") & ~before_last_byte.contains("}")
 
 
 def number_member(text: Column, key: str) -> Column:
@@ -93,5 +94,7 @@ def member_types(outlined: Column) -> Column:
             .otherwise("number")
         )
 
-    members = F.map_entries(F.from_json(outlined, "map<string,string>", JSON_OPTIONS))
-    return F.transform(members, lambda m: F.struct(m["key"].alias("json_key"), json_type(m["value"]).alias("json_type")))
+    def typed(member: Column) -> Column:
+        return F.struct(member["key"].alias("json_key"), json_type(member["value"]).alias("json_type"))
+
+    return F.transform(F.map_entries(F.from_json(outlined, "map<string,string>", JSON_OPTIONS)), typed)

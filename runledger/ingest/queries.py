@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from runledger.ingest import batching, dead_letters, export, parsing, stamping, validation
 from runledger.ingest.backfill import backfill
 from runledger.plans.scratch import scratch_path
-from runledger.schema import LANDED_FILES, POSITION, RECORD_FIELDS
+from runledger.schema import POSITION, RECORD_FIELDS
 from runledger.store.tables import Tables
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message's position and its nine record fields."""
-    return parsing.parse_messages(Tables(spark, tables_dir).messages).select(*POSITION, *RECORD_FIELDS)
+    return parsing.parse_messages(Tables(spark, tables_dir).messages_to_parse).select(*POSITION, *RECORD_FIELDS)
 
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message's verdict under the standard rules, with the errors in order."""
-    records = parsing.parse_messages(Tables(spark, tables_dir).messages, validation.CHECKED_FIELDS)
+    records = parsing.parse_messages(Tables(spark, tables_dir).messages_to_parse, validation.CHECKED_FIELDS)
     return validation.validate(records).select(*POSITION, "is_valid", "error_count", "error")
 
 
@@ -27,28 +27,28 @@ def validate_with_custom_rules(
     """What a narrower range, and also demanding a metric, a code version and a time, would reject."""
     stricter = [validation.required("metric"), validation.traceable_code(), validation.readable_time()]
     fields = [*validation.CHECKED_FIELDS, "metric", "git_sha", "timestamp"]
-    records = parsing.parse_messages(Tables(spark, tables_dir).messages, fields)
+    records = parsing.parse_messages(Tables(spark, tables_dir).messages_to_parse, fields)
     return validation.rule_impact(records, validation.standard_rules(lower, upper) + stricter)
 
 
 def file_publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every landed file: whether it is picked up, how many records it holds and where it first breaks."""
-    return stamping.file_publish_counts(Tables(spark, tables_dir).read(LANDED_FILES))
+    return stamping.file_publish_counts(Tables(spark, tables_dir).landed_files)
 
 
 def batch_commits(spark: SparkSession, tables_dir: str, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
     """Good and bad counts, dataset version and code version of each trigger interval of the topic."""
-    return batching.batch_commits(Tables(spark, tables_dir).messages, seconds)
+    return batching.batch_commits(Tables(spark, tables_dir).messages_to_parse, seconds)
 
 
 def batch_lineage(spark: SparkSession, tables_dir: str, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
     """Lineage built from the raw topic: one row per trigger interval and run."""
-    return batching.batch_lineage(Tables(spark, tables_dir).messages, seconds)
+    return batching.batch_lineage(Tables(spark, tables_dir).messages_to_parse, seconds)
 
 
 def batch_code_versions(spark: SparkSession, tables_dir: str, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
     """The code versions in each trigger interval, to see what naming only one per batch misattributes."""
-    return batching.batch_code_versions(Tables(spark, tables_dir).messages, seconds)
+    return batching.batch_code_versions(Tables(spark, tables_dir).messages_to_parse, seconds)
 
 
 def backfill_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

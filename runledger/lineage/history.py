@@ -57,7 +57,8 @@ def with_rows_so_far(versions: DataFrame, name: str) -> DataFrame:
 
 def version_history(records: DataFrame, history: DataFrame) -> DataFrame:
     """Every version with its time and operation, the rows and runs it added, and the rows appended by then."""
-    added = records.groupBy("delta_version").agg(row_count("rows_added"), F.count_distinct("run_id").alias("runs_added"))
+    runs_added = F.count_distinct("run_id").alias("runs_added")
+    added = records.groupBy("delta_version").agg(row_count("rows_added"), runs_added)
     versions = history.select("delta_version", "committed_at", "operation").join(added, "delta_version", "full")
     return (
         with_rows_so_far(versions.fillna(0, ["rows_added", "runs_added"]), "total_rows")

@@ -31,7 +31,8 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
     """
     change, has_merged = store.begin(), False
     for table, (split_by, sort_by) in _LAYOUTS.items():
-        small = {name: use for name, use in change.before.usage(table).items() if 2 * use.bytes < use.files * target_bytes}
+        usage = change.before.usage(table)
+        small = {name: use for name, use in usage.items() if 2 * use.bytes < use.files * target_bytes}
         wanted = max(1, math.ceil(sum(use.bytes for use in small.values()) / target_bytes))
         if wanted < sum(use.files for use in small.values()):
             rows = change.before.read(table, list(small)).repartitionByRange(wanted, *split_by)

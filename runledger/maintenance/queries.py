@@ -29,7 +29,9 @@ def dedupe_dataset(spark: SparkSession, tables_dir: str, destination: str = "")
     return write_table(without_copies(Tables(spark, tables_dir).records), destination or scratch_path(spark, "records"))
 
 
-def dead_letter_redrive(spark: SparkSession, tables_dir: str, lower: float = -1000.0, upper: float = 1000.0) -> DataFrame:
+def dead_letter_redrive(
+    spark: SparkSession, tables_dir: str, lower: float = -1000.0, upper: float = 1000.0
+) -> DataFrame:
     """What becomes of each dead letter when it is checked again under a wider range of values."""
     store = Tables(spark, tables_dir).trial_store(RECORDS, HISTORY, DEAD_LETTERS)
     outcomes = redrive(store, standard_rules(lower, upper))

@@ -22,16 +22,16 @@ def redrive(store: Store, rules: Sequence[Rule]) -> DataFrame:
     change = store.begin()
     judged = materialize(_judge(change.before, rules))
     is_recovered, is_kept = F.col("outcome") == RECOVERED, F.col("outcome") == STILL_INVALID
-    recovered, git_sha, is_untidy = judged.agg(
+    recovered, git_sha, has_changes = judged.agg(
         F.count_if(is_recovered), F.min(F.when(is_recovered, F.col("git_sha"))), F.bool_or(~is_kept | F.col("repeats"))
     ).first()
 
     version = None
-    if recovered:
-        version = change.append_version(judged.where(is_recovered), "redrive", recovered, git_sha)
-        change.log(version, WRITE, good_rows=recovered)
-    if is_untidy:
+    if has_changes:
         change.replace(DEAD_LETTERS, judged.where(is_kept).withColumn("original_record", F.struct(*RECORD_FIELDS)))
+        if recovered:
+            version = change.append_version(judged.where(is_recovered), "redrive", recovered, git_sha)
+            change.log(version, WRITE, good_rows=recovered)
         change.commit()
     new_version = F.when(is_recovered, F.lit(version)).cast("bigint").alias("delta_version")
     return judged.select(*POSITION, *RECORD_FIELDS, "outcome", new_version)

@@ -50,7 +50,8 @@ class EffectsModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EffectsModel:
         saved = (Location(spark, path) / _DESCRIPTION).read_json()
-        return cls(saved["mean"], tuple(spark.read.parquet(f"{path}/term-{number}") for number in range(saved["terms"])))
+        effects = (spark.read.parquet(f"{path}/term-{number}") for number in range(saved["terms"]))
+        return cls(saved["mean"], tuple(effects))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction, which is never null, as column `name`."""

@@ -68,7 +68,8 @@ def run_anomaly_scores(records: DataFrame, dead_letters: DataFrame) -> DataFrame
     oddest = F.greatest(*[F.struct(F.abs(f"{name}_z").alias("z"), F.lit(name).alias("trait")) for name in traits])
     score = _mahalanobis(standardised, list(z_scores))
     scored = standardised.select(*runs.columns, score.alias("anomaly_score"), oddest["trait"].alias("main_reason"))
-    return with_row_number(scored.withColumn("calm", -F.col("anomaly_score")), ["calm", "run_id"], "review_rank").drop("calm")
+    oddest_first = scored.withColumn("normality", -F.col("anomaly_score"))
+    return with_row_number(oddest_first, ["normality", "run_id"], "review_rank").drop("normality")
 
 
 def _mahalanobis(rows: DataFrame, centred: list[str]) -> Column:

@@ -68,7 +68,7 @@ def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys and JSON types on the topic, including those that the schema drops."""
-    return profiles.payload_schema_drift(Tables(spark, tables_dir).messages)
+    return profiles.payload_schema_drift(Tables(spark, tables_dir).messages_to_parse)
 
 
 def typed_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A Spark session set up for the library's jobs. The jobs also run, with the same results, in any other."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -19,3 +21,13 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
     """A builder to which callers can add. Without `master`, that of spark-submit applies."""
     builder = SparkSession.builder.appName("runledger").config(map=_SETTINGS)
     return builder.master(master) if master else builder
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like `spark` but for some SQL settings, so that one job's needs do not change the caller's."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
 
+_COMMIT_FILES = "[0-9]" * 20 + ".json"
 _ACTIONS = """
     add struct<path: string, dataChange: boolean>,
     remove struct<dataChange: boolean>,
@@ -23,12 +24,12 @@ class DeltaLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        commits = spark.read.schema(_ACTIONS).option("pathGlobFilter", "[0-9]" * 20 + ".json").json(f"{path}/_delta_log")
+        commits = spark.read.schema(_ACTIONS).option("pathGlobFilter", _COMMIT_FILES).json(f"{path}/_delta_log")
         version = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
         self._actions = materialize(commits.withColumn("delta_version", version))
 
         problems = self._actions.agg(
-            (F.count_distinct("delta_version") <= F.max("delta_version")).alias("early commits are no longer in its log"),
+            (F.count_distinct("delta_version") <= F.max("delta_version")).alias("its log lacks early commits"),
             F.bool_or("remove.dataChange").alias("rows were deleted or updated"),
             (F.max("protocol.minReaderVersion") > 1).alias("it needs a newer reader protocol"),
         )

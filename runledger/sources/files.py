@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from runledger.session import with_settings
 from runledger.sources.filesystem import Location
 
 WATCHED_ENDING = ".json"
@@ -11,6 +13,18 @@ WATCHED_ENDING = ".json"
 BYTES_PER_BATCH = 64 * 1024**3
 
 
+def file_stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader for a folder that gains very many files, most of them small, and of which none may be skipped."""
+    settings = {
+        # By default each new file is looked up by a task of its own, and a task reads at most 32 files.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    # By default a file is ignored if it is moved in with a modification time over a week behind the newest.
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch, "recursiveFileLookup": True}
+    return with_settings(spark, settings).readStream.options(**options)
+
+
 def is_watched(file_path: Column) -> Column:
     """True for a path, relative to the folder, that is picked up: top level, with the ending in lower case."""
     return ~file_path.contains("/") & file_path.endswith(WATCHED_ENDING)
@@ -24,10 +38,9 @@ def watch_folder(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_
     """
     location = Location(spark, folder)
     location.make_folder()
-    # The recursive lookup keeps a subfolder named like key=value from turning the folder into a partitioned
-    # table. Files below the top level are then pruned by their depth, before they are opened.
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{WATCHED_ENDING}"}
-    lines = spark.readStream.options(**options, maxBytesPerTrigger=bytes_per_batch).text(folder)
+    # The reader's recursive lookup keeps a subfolder named like key=value from turning the folder into a
+    # partitioned table. Files below the top level are then pruned by their depth, before they are opened.
+    lines = file_stream_reader(spark, bytes_per_batch).option("pathGlobFilter", f"*{WATCHED_ENDING}").text(folder)
     depth = (location / "file").qualified().count("/")
     encoded_name = F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return lines.where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth).select(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.schema import MESSAGES, SCHEMAS
-from runledger.sources.files import BYTES_PER_BATCH
+from runledger.sources.files import BYTES_PER_BATCH, file_stream_reader
 from runledger.sources.filesystem import Location, last_number
 from runledger.store.commits import Batch
 
@@ -104,8 +104,8 @@ class FolderTopic:
     bytes_per_batch: int = BYTES_PER_BATCH
 
     def stream(self, spark: SparkSession, offsets: Offsets | None = None) -> DataFrame:
-        reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=self.bytes_per_batch)
-        return from_offsets(reader.schema(SCHEMAS[MESSAGES]).parquet(self._segments(spark).path), offsets or {})
+        reader = file_stream_reader(spark, self.bytes_per_batch).schema(SCHEMAS[MESSAGES])
+        return from_offsets(reader.parquet(self._segments(spark).path), offsets or {})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages, as a table."""

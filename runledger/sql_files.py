@@ -11,10 +11,12 @@ from string import Template
 
 def sql_statements(package: str) -> dict[str, str]:
     """A package's statements by name, each complete in itself."""
-    return {file.name.removesuffix(".sql"): _expand(file) for file in (files(package) / "sql").iterdir() if file.is_file()}
+    entries = (files(package) / "sql").iterdir()
+    return {entry.name.removesuffix(".sql"): _expand(entry) for entry in entries if entry.is_file()}
 
 
 def _expand(file: Traversable) -> str:
     template = Template(file.read_text(encoding="utf-8"))
     steps = files("runledger.ingest") / "sql" / "steps"
-    return template.safe_substitute({name: f"(\n{_expand(steps / f'{name}.sql')})" for name in template.get_identifiers()})
+    used = {name: _expand(steps / f"{name}.sql") for name in template.get_identifiers()}
+    return template.safe_substitute({name: f"(\n{step})" for name, step in used.items()})

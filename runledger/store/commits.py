@@ -13,6 +13,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.plans.literals import literal_rows
+from runledger.plans.parallel import run_together
 from runledger.sources.filesystem import Location, Usage, last_number
 
 _LOG = "_commits"
@@ -142,14 +144,15 @@ class Change:
         self._added: dict[str, list[str]] = defaultdict(list)
         self._new_rows: dict[str, list[str]] = defaultdict(list)
         self._retired: list[str] = []
+        self._unwritten: dict[str, DataFrame] = {}
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Write rows by the table's schema: other columns are left out and absent ones are null."""
-        self._new_rows[table].append(self._write(table, rows))
+        """Add rows by the table's schema: other columns are left out and absent ones are null."""
+        self._new_rows[table].append(self._new_folder(table, rows))
 
     def replace(self, table: str, rows: DataFrame, folders: Sequence[str] | None = None) -> None:
-        """Write rows in place of the whole table, or of some of its folders."""
-        self._write(table, rows)
+        """Put rows in place of the whole table, or of some of its folders."""
+        self._new_folder(table, rows)
         self._retired += self.before.folders(table) if folders is None else folders
 
     def link(self, table: str, path: str) -> None:
@@ -158,8 +161,14 @@ class Change:
         self._added[table].append(folder)
         self._new_rows[table].append(folder)
 
+    def write(self) -> None:
+        """Write the rows given so far, all tables side by side. Readers do not see them yet."""
+        parts, self._unwritten = self._unwritten, {}
+        run_together(self.before.spark, [partial(rows.write.parquet, path) for path, rows in parts.items()])
+
     def commit(self, batch: Batch | None = None) -> None:
-        """Make the change visible, and remember the micro-batch that it stands for."""
+        """Write what is left, make the change visible, and remember the micro-batch that it stands for."""
+        self.write()
         if batch:
             self.marks["last_batches"] = {**self.marks.get("last_batches", {}), batch.stream_id: batch.batch_id}
         entry = {"added": self._added, "new_rows": self._new_rows, "retired": self._retired, "marks": self.marks}
@@ -171,8 +180,8 @@ class Change:
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.before.root.path} was changed by another writer") from taken
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _new_folder(self, table: str, rows: DataFrame) -> str:
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.to(self.before.schemas[table]).write.parquet(self.before.path_of(folder))
+        self._unwritten[self.before.path_of(folder)] = rows.to(self.before.schemas[table])
         self._added[table].append(folder)
         return folder

@@ -133,6 +133,7 @@ class StoreChange(Change):
         return version
 
     def log(self, version: int | None, operation: str, **details: str | int) -> None:
-        """Add a row to the history."""
+        """Add a row to the history. It is timed after the other tables are written, just ahead of the commit."""
+        self.write()
         row = {"delta_version": version, "committed_at": datetime.now(UTC), "operation": operation, **details}
         self.append(HISTORY, literal_rows(self.before.spark, [row], SCHEMAS[HISTORY]))

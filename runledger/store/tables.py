@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import schema
+from runledger.plans.parallel import spread
 from runledger.plans.scratch import scratch_folder
 from runledger.sources.filesystem import Location
 from runledger.store.dataset import STORE_TABLES, Store
@@ -71,6 +72,15 @@ class Tables:
     def messages(self) -> DataFrame:
         return self.read(schema.MESSAGES)
 
+    @property
+    def messages_to_parse(self) -> DataFrame:
+        """The messages, on all cores even if they are in one small file."""
+        return spread(self.messages, schema.POSITION)
+
+    @property
+    def landed_files(self) -> DataFrame:
+        return self.read(schema.LANDED_FILES)
+
     @property
     def spec_limits(self) -> DataFrame:
         return self.read(schema.SPEC_LIMITS)

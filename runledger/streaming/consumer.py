@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from runledger.ingest.dead_letters import as_messages, check_messages, dead_letters
 from runledger.ingest.stamping import RUN_ID_DIGITS, stamp_lines
-from runledger.ingest.validation import Rule
+from runledger.ingest.validation import Rule, standard_rules
 from runledger.maintenance.compaction import compact
 from runledger.operators.joins import lookup
 from runledger.plans.literals import literal_rows
@@ -43,7 +43,7 @@ class Consumer(MicroBatchJob):
         compact_every: int = 0,
     ):
         self.store = store
-        self.rules = rules
+        self.rules = standard_rules() if rules is None else rules
         self.dead_letter_topic = dead_letter_topic
         self.already_stored = already_stored
         self.compact_every = compact_every

@@ -95,7 +95,9 @@ class ResendFilter(StreamFilter):
             return records.withWatermark("broker_time", self.horizon).dropDuplicatesWithinWatermark(["digest"])
         return records.dropDuplicates(["digest"])
 
-    def start(self, stream: DataFrame, checkpoint: str, trigger_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, checkpoint: str, trigger_seconds: int | None = TRIGGER_SECONDS
+    ) -> StreamingQuery:
         # A query copies the session's settings as it starts.
         settings = stream.sparkSession.conf
         usual = settings.get(_STATE_STORE_SETTING)

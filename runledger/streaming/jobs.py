@@ -23,10 +23,14 @@ def remembered(spark: SparkSession, checkpoint: str, name: str, first_value: Any
 class StreamingJob(ABC):
     """A job that is given a stream, so that it runs alike on Kafka, on a folder and on a replayed table."""
 
-    def start(self, stream: DataFrame, checkpoint: str, trigger_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, checkpoint: str, trigger_seconds: int | None = TRIGGER_SECONDS
+    ) -> StreamingQuery:
         """Go on from the checkpoint until stopped. Without a trigger, stop after what is there now."""
-        trigger = {"availableNow": True} if trigger_seconds is None else {"processingTime": f"{trigger_seconds} seconds"}
-        return self.writer(stream, checkpoint).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = self.writer(stream, checkpoint).option("checkpointLocation", checkpoint)
+        if trigger_seconds is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:
         """Work off what has arrived and return. An error in a batch stops the stream and is raised here."""

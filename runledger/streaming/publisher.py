@@ -47,7 +47,7 @@ class Publisher(MicroBatchJob):
             if published:
                 self.topic.send(stamped.where(is_message), batch)
             if set_aside:
-                change.append(_BAD_LINES, stamped.where(~is_message).withColumn("line", F.col("payload").cast("string")))
+                change.append(_BAD_LINES, stamped.where(~is_message).withColumnRenamed("payload", "line"))
             change.commit(batch)
         finally:
             stamped.unpersist()

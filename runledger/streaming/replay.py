@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.plans.scratch import scratch_folder
-from runledger.sources.files import BYTES_PER_BATCH
+from runledger.sources.files import file_stream_reader
 from runledger.streaming.jobs import StreamingJob
 
 INSTALMENTS = 3
@@ -25,8 +25,7 @@ class Replay:
         self._scratch = scratch_folder(rows.sparkSession, "replay")
         self._delivered = self._scratch.new_folder("delivered").path
         self.checkpoint = self._scratch.new_folder("checkpoint").path
-        reader = rows.sparkSession.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        self.stream = reader.schema(rows.schema).parquet(self._delivered)
+        self.stream = file_stream_reader(rows.sparkSession).schema(rows.schema).parquet(self._delivered)
 
     def __enter__(self) -> Replay:
         return self

@@ -6,7 +6,7 @@ So the output table is the state: each micro-batch is aggregated on its own and
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
