@@ -23,6 +23,11 @@ def latest_version(history: DataFrame, before: datetime | None = None) -> Column
     return history.agg(F.max("delta_version")).scalar()
 
 
+def is_in_snapshot(version: int | Column, withdrawn_in: Column) -> Column:
+    """True for a record that had been added by a version, and not yet withdrawn."""
+    return (F.col("delta_version") <= version) & (withdrawn_in.isNull() | (withdrawn_in > version))
+
+
 def dataset_sample(records: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """The first records by position, with their provenance."""
     first = records.orderBy(*POSITION, "delta_version").limit(rows)
@@ -67,42 +72,46 @@ def version_history(records: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def version_diff(records: DataFrame, old_version: Column, new_version: Column) -> DataFrame:
+def version_diff(appended: DataFrame, old_version: Column, new_version: Column) -> DataFrame:
     """The cells and metrics that gained records between two snapshots, and how their means moved."""
-    is_old = F.col("is_old")
+    withdrawn_in = F.col("withdrawn_in")
+    is_old, is_new = F.col("is_old").eqNullSafe(True), F.col("is_new")
+    is_added = is_new & ~is_old
     return (
-        records.where(F.col("delta_version") <= new_version)
-        .withColumn("is_old", F.coalesce(F.col("delta_version") <= old_version, F.lit(False)))
+        appended.withColumn("is_old", is_in_snapshot(old_version, withdrawn_in))
+        .withColumn("is_new", is_in_snapshot(new_version, withdrawn_in))
         .groupBy(*CELL_METRIC)
         .agg(
             F.count_if(is_old).alias("old_rows"),
-            F.count_if(~is_old).alias("added_rows"),
-            F.count_distinct(F.when(~is_old, F.col("run_id"))).alias("added_runs"),
+            F.count_if(is_added).alias("added_rows"),
+            F.count_distinct(F.when(is_added, F.col("run_id"))).alias("added_runs"),
             F.avg(F.when(is_old, F.col("value"))).alias("old_mean"),
-            F.avg("value").alias("new_mean"),
+            F.avg(F.when(is_new, F.col("value"))).alias("new_mean"),
         )
         .where(F.col("added_rows") > 0)
     )
 
 
-def month_end_metrics(records: DataFrame, history: DataFrame) -> DataFrame:
+def month_end_metrics(appended: DataFrame, history: DataFrame) -> DataFrame:
     """The statistics per metric that the dataset showed at the end of each month with a commit.
 
-    The dataset is read once, not once per month: a record is summed up under the first month that saw it,
-    and only those sums are repeated for the later months.
+    The dataset is read once, not once per month: a record is summed up under the span of months that saw it,
+    and only those sums are repeated for each month of the span.
     """
     month = F.trunc(utc_date(F.col("committed_at")), "month").alias("month_start")
     month_ends = sorted(history.groupBy(month).agg(F.max("delta_version")).collect())
     starts = F.lit([start for start, _ in month_ends]).cast("array<date>")
     versions = F.lit(list(accumulate((version for _, version in month_ends), max))).cast("array<bigint>")
 
-    first_month = cuts_reached(versions, len(month_ends), F.col("delta_version") - 1)
-    from_then_on = F.array_remove(F.sequence("first_month", F.lit(len(month_ends))), len(month_ends))
+    def first_month_with(version: Column) -> Column:
+        return F.when(version.isNull(), len(month_ends)).otherwise(cuts_reached(versions, len(month_ends), version - 1))
+
+    span = {"shown": first_month_with(F.col("delta_version")), "gone": first_month_with(F.col("withdrawn_in"))}
     return (
-        records.withColumn("first_month", first_month)
-        .groupBy("first_month", "metric")
+        appended.withColumns(span)
+        .groupBy(*span, "metric")
         .agg(*partial_statistics())
-        .withColumn("month", F.explode(from_then_on))
+        .withColumn("month", F.explode(F.array_remove(F.sequence("shown", "gone"), F.col("gone"))))
         .groupBy("month", "metric")
         .agg(*merged_statistics())
         .withColumns({"month_start": starts[F.col("month")], "as_of_version": versions[F.col("month")]})

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.functions.times import parse_time
 from runledger.lineage import code_versions, history, lookups, tracing
 from runledger.plans.scratch import scratch_path, write_table
-from runledger.schema import RECORD_FIELDS, RECORDS, STORED_ORDER
+from runledger.schema import RECORD_FIELDS, STORED_ORDER
 from runledger.store.tables import Tables
 
 
@@ -53,31 +53,31 @@ def snapshot_as_of_version(
 def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dataset version with its time, operation and size."""
     tables = Tables(spark, tables_dir)
-    return history.version_history(tables.read(RECORDS), tables.history)
+    return history.version_history(tables.appended, tables.history)
 
 
 def version_diff(spark: SparkSession, tables_dir: str, since: str = "2026-04-01") -> DataFrame:
     """The cells and metrics that gained records since a time, and how their means moved."""
     tables = Tables(spark, tables_dir)
     old, new = history.latest_version(tables.history, parse_time(since)), history.latest_version(tables.history)
-    return history.version_diff(tables.records, old, new)
+    return history.version_diff(tables.appended, old, new)
 
 
 def point_in_time_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metric statistics that an analyst would have seen at the end of each month."""
     tables = Tables(spark, tables_dir)
-    return history.month_end_metrics(tables.records, tables.history)
+    return history.month_end_metrics(tables.appended, tables.history)
 
 
 def result_validity_history(spark: SparkSession, tables_dir: str, destination: str = "") -> DataFrame:
     """Write, to `destination` or scratch space, which value was current in which versions, and read it back."""
-    periods = history.validity_periods(Tables(spark, tables_dir).read(RECORDS))
+    periods = history.validity_periods(Tables(spark, tables_dir).appended)
     return write_table(periods, destination or scratch_path(spark, "periods"))
 
 
 def provenance_trace(spark: SparkSession, tables_dir: str, version: int | None = None) -> DataFrame:
     """The runs, tools, tool versions and code versions behind each dataset version, or behind one."""
-    return tracing.provenance_trace(Tables(spark, tables_dir).read(RECORDS), version)
+    return tracing.provenance_trace(Tables(spark, tables_dir).appended, version)
 
 
 def record_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Reports on delivery read every record that was ever appended, since withdrawing
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.quality import audit, delivery, profiles, rejects, repeats, timing
-from runledger.schema import POSITION, RECORDS
+from runledger.schema import POSITION
 from runledger.store.tables import Tables
 
 
@@ -19,25 +19,25 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stretches of messages that were lost silently: neither stored, nor rejected, nor still on the topic."""
     tables = Tables(spark, tables_dir)
-    stored, rejected = tables.read(RECORDS).select(*POSITION), tables.dead_letters.select(*POSITION)
+    stored, rejected = tables.appended.select(*POSITION), tables.dead_letters.select(*POSITION)
     return delivery.offset_gaps(stored.union(rejected).union(tables.messages.select(*POSITION)))
 
 
 def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of every offset that the consumer took on: stored, rejected, lost or stored twice."""
     tables = Tables(spark, tables_dir)
-    return delivery.delivery_reconciliation(tables.offsets, tables.read(RECORDS), tables.dead_letters)
+    return delivery.delivery_reconciliation(tables.offsets, tables.appended, tables.dead_letters)
 
 
 def lineage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version and run whose lineage is missing, stray, repeated or wrong."""
     tables = Tables(spark, tables_dir)
-    return audit.lineage_audit(tables.read(RECORDS), tables.lineage)
+    return audit.lineage_audit(tables.appended, tables.lineage)
 
 
 def replayed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The versions that repeat earlier ones because a batch was replayed."""
-    return repeats.replayed_versions(Tables(spark, tables_dir).read(RECORDS))
+    return repeats.replayed_versions(Tables(spark, tables_dir).appended)
 
 
 def republished_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_rate_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the output of each tool and tool version is rejected."""
     tables = Tables(spark, tables_dir)
-    return rejects.reject_rate_by_release(tables.read(RECORDS), tables.dead_letters)
+    return rejects.reject_rate_by_release(tables.appended, tables.dead_letters)
 
 
 def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def typed_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, how long records took from publishing to being visible in the dataset."""
     tables = Tables(spark, tables_dir)
-    return timing.ingest_latency(tables.read(RECORDS), tables.history)
+    return timing.ingest_latency(tables.appended, tables.history)

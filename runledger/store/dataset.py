@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.lineage.building import IDS_PER_RECORD, version_lineage
+from runledger.lineage.history import is_in_snapshot
 from runledger.plans.literals import literal_rows
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORDS, SCHEMAS
 from runledger.store.commits import Change, TableSet
@@ -35,9 +36,7 @@ class Store(TableSet):
     def snapshot(self, version: int | Column | None = None) -> DataFrame:
         """The dataset as it stood at a version, by default the current one."""
         records, withdrawn_in = self.read(RECORDS), self.withdrawn_in()
-        if version is None:
-            return records.where(withdrawn_in.isNull())
-        return records.where((F.col("delta_version") <= version) & (withdrawn_in.isNull() | (withdrawn_in > version)))
+        return records.where(withdrawn_in.isNull() if version is None else is_in_snapshot(version, withdrawn_in))
 
     def withdrawn_in(self) -> Column:
         """For a row of the records table, the version that withdrew it; null if none did."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import schema
+from runledger.lineage.history import is_in_snapshot
 from runledger.plans.parallel import spread
 from runledger.plans.scratch import scratch_folder
 from runledger.sources.filesystem import Location
@@ -35,9 +36,7 @@ class Tables:
 
     def snapshot(self, version: int | Column) -> DataFrame:
         """The dataset as it stood at a version."""
-        if self._is_store:
-            return self._store.snapshot(version)
-        return self.records.where(F.col("delta_version") <= version)
+        return self.appended.where(is_in_snapshot(version, F.col("withdrawn_in"))).drop("withdrawn_in")
 
     def trial_store(self, *names: str) -> Store:
         """A scratch store that starts from some of these tables, for running a job without changing them."""
@@ -52,6 +51,11 @@ class Tables:
     def records(self) -> DataFrame:
         return self._store.snapshot() if self._is_store else self.read(schema.RECORDS)
 
+    @property
+    def appended(self) -> DataFrame:
+        """Every record ever appended, with `withdrawn_in`: the version that removed it again, if any."""
+        return self.read(schema.RECORDS).withColumn("withdrawn_in", self._store.withdrawn_in())
+
     @property
     def history(self) -> DataFrame:
         return self._store.history() if self._is_store else self.read(schema.HISTORY)

@@ -9,32 +9,54 @@ from pyspark.sql import SparkSession
 
 from runledger.plans.scratch import CHECKPOINT_SETTING
 from runledger.session import session_builder
+from runledger.store.dataset import Store
+from tests.rows import Feed, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
     # A task that fails gets a second attempt, as it would on a cluster.
-    session = session_builder("local[4,2]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    with session_builder("local[4,2]").config(map=settings).getOrCreate() as session:
+        session.sparkContext.setLogLevel("OFF")
+        yield session
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
-def tables_dir(request: pytest.FixtureRequest) -> str:
-    """Ordinary tables, and a copy of them with more nulls, repeated rows and repeated keys."""
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The smallest set of ordinary tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd", "empty"])
+def tables_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Ordinary tables; a copy with more nulls, repeated rows and repeated keys; and tables without rows."""
+    if request.param == "empty":
+        return write_tables(tmp_path_factory.mktemp("empty"))
     folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
     if request.param == "odd" and not folder.exists():
         pytest.skip("the odd copy of the tables is not installed")
     return str(folder)
 
 
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path) -> Feed:
+    return Feed(spark, tmp_path)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Changes session settings until the test ends."""
@@ -42,9 +64,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], Non
 
     def change(settings: Mapping[str, str]) -> None:
         for name, value in settings.items():
-            usual.setdefault(name, spark.conf.get(name))
+            usual.setdefault(name, spark.conf.getAll.get(name))
             spark.conf.set(name, value)
 
     yield change
     for name, value in usual.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
