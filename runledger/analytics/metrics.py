@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count, steady_mean, value_range
 from runledger.functions.text import is_filled
-from runledger.functions.times import iso_instant, utc_date
+from runledger.functions.times import utc_date
+from runledger.ingest.parsing import with_event_time
 from runledger.operators.clipping import sigma_clip
+from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
 from runledger.operators.joins import lookup
-from runledger.operators.quantiles import median_deviations, medians
+from runledger.operators.quantiles import hot_medians, median_deviations, middle_of
 from runledger.plans.scratch import materialize
 from runledger.schema import CELL_METRIC, STORED_ORDER
 
@@ -18,17 +20,22 @@ _NORMAL_DEVIATION = 0.6745
 _REVISION_ENDING = r"_v([0-9]{1,9})\z"
 
 
-def metric_summary(records: DataFrame) -> DataFrame:
+def metric_summary(records: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Records, runs, range, mean, standard deviation and exact median of every cell and metric."""
-    moments = records.groupBy(*CELL_METRIC).agg(
-        row_count(),
-        F.count_distinct("run_id").alias("runs"),
-        *value_range(),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
-    )
-    middles = medians(records, CELL_METRIC, "value").select(*CELL_METRIC, F.col("median").alias("median_value"))
-    return lookup(moments, middles, CELL_METRIC)
+    moments = [*value_range(), F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("stddev_value")]
+
+    def in_one_shuffle(small_groups: DataFrame) -> DataFrame:
+        runs = F.size(F.collect_set("run_id")).cast("bigint").alias("runs")
+        values = F.sort_array(F.collect_list("value")).alias("values")
+        summary = small_groups.groupBy(*CELL_METRIC).agg(row_count(), runs, *moments, values)
+        return summary.withColumn("median_value", middle_of("values")).drop("values")
+
+    def without_gathering(hot_groups: DataFrame) -> DataFrame:
+        summary = hot_groups.groupBy(*CELL_METRIC).agg(row_count(), F.count_distinct("run_id").alias("runs"), *moments)
+        middles = hot_medians(hot_groups, CELL_METRIC, "value").drop("records")
+        return lookup(summary, middles, CELL_METRIC).withColumnRenamed("median", "median_value")
+
+    return by_group_size(records, CELL_METRIC, in_one_shuffle, without_gathering, group_limit)
 
 
 def metric_histogram(records: DataFrame, width: float) -> DataFrame:
@@ -44,12 +51,9 @@ def metric_histogram(records: DataFrame, width: float) -> DataFrame:
 def metric_trend(records: DataFrame) -> DataFrame:
     """Each cell and metric by day of simulation, with the mean over that day and the six before it."""
     week = Window.partitionBy(*CELL_METRIC).orderBy(F.unix_date("event_day")).rangeBetween(-6, 0)
-    # Exploding drops unreadable times like a filter would, but parses each time only once.
-    day = F.explode(F.array_compact(F.array(utc_date(F.col("event_time")))))
     return (
-        records.withColumn("event_time", iso_instant(F.col("timestamp")))
-        .withColumn("event_day", day)
-        .groupBy(*CELL_METRIC, "event_day")
+        with_event_time(records)
+        .groupBy(*CELL_METRIC, utc_date(F.col("event_time")).alias("event_day"))
         .agg(row_count(), F.sum("value").alias("sum_value"))
         .withColumn("day_mean", F.col("sum_value") / F.col("records"))
         .withColumn("week_records", F.sum("records").over(week))
@@ -77,9 +81,11 @@ def outlier_trace(records: DataFrame, threshold: float = 3.5) -> DataFrame:
     return with_peer_scores(traced).where(F.abs("score") > threshold)
 
 
-def sigma_clipped_stats(records: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
+def sigma_clipped_stats(
+    records: DataFrame, sigmas: float = 3.0, max_passes: int = 10, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """A clean baseline per cell and metric: mean and deviation once results far from the mean are dropped."""
-    clipped = sigma_clip(records, CELL_METRIC, "value", sigmas, max_passes)
+    clipped = sigma_clip(records, CELL_METRIC, "value", sigmas, max_passes, group_limit)
     names = {"kept": "kept_records", "passes": "rounds", "mean": "clipped_mean", "stddev": "clipped_stddev"}
     return clipped.withColumnsRenamed(names)
 

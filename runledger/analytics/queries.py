@@ -3,103 +3,120 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.analytics import estimates, metrics, ppa, tools, yields
-from runledger.store.tables import Tables
+from runledger.store.tables import Source, tables_of
 
 
-def metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count, range, mean, deviation and exact median of every cell and metric."""
-    return metrics.metric_summary(Tables(spark, tables_dir).records)
+    return metrics.metric_summary(tables_of(spark, source).records)
 
 
-def metric_histogram(spark: SparkSession, tables_dir: str, width: float = 0.5) -> DataFrame:
+def metric_histogram(spark: SparkSession, source: Source, width: float = 0.5) -> DataFrame:
     """The distribution of each metric, with the share of results up to each bin."""
-    return metrics.metric_histogram(Tables(spark, tables_dir).records, width)
+    return metrics.metric_histogram(tables_of(spark, source).records, width)
 
 
-def metric_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each cell's metrics by day of simulation, and as a trailing seven-day mean."""
-    return metrics.metric_trend(Tables(spark, tables_dir).records)
+    return metrics.metric_trend(tables_of(spark, source).records)
 
 
-def outlier_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outlier_trace(spark: SparkSession, source: Source) -> DataFrame:
     """The valid results that lie far from their peers, with their provenance."""
-    return metrics.outlier_trace(Tables(spark, tables_dir).records)
+    return metrics.outlier_trace(tables_of(spark, source).records)
 
 
-def sigma_clipped_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sigma_clipped_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Mean and deviation per cell and metric after repeatedly dropping results beyond three deviations."""
-    return metrics.sigma_clipped_stats(Tables(spark, tables_dir).records)
+    return metrics.sigma_clipped_stats(tables_of(spark, source).records)
 
 
-def metric_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Which metrics of a cell move together from run to run."""
-    return metrics.metric_correlation(Tables(spark, tables_dir).records)
+    return metrics.metric_correlation(tables_of(spark, source).records)
 
 
-def cell_revision_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cell_revision_change(spark: SparkSession, source: Source) -> DataFrame:
     """How each metric changed from one revision of a design to the next."""
-    return metrics.cell_revision_change(Tables(spark, tables_dir).records)
+    return metrics.cell_revision_change(tables_of(spark, source).records)
 
 
-def yield_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yield_by_cell(spark: SparkSession, source: Source) -> DataFrame:
     """Yield and process capability of every specified cell and metric."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return yields.yield_by_cell(tables.records, tables.spec_limits)
 
 
-def yield_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yield_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Yield by tool, tool version and metric, with subtotals and a grand total."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return yields.yield_rollup(tables.records, tables.spec_limits)
 
 
-def yield_excursion_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yield_excursion_trace(spark: SparkSession, source: Source) -> DataFrame:
     """Unexpected yield loss, traced to its run, tool version and code version."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return yields.yield_excursion_trace(tables.records, tables.spec_limits)
 
 
-def ppa_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spec_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """The simulated cells and metrics that have no usable limits, and so escape yield analysis."""
+    tables = tables_of(spark, source)
+    return yields.spec_coverage(tables.records, tables.spec_limits)
+
+
+def cell_signoff(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each cell's latest results meet all of its specifications, and which run fails if not."""
+    tables = tables_of(spark, source)
+    return yields.cell_signoff(tables.records, tables.spec_limits)
+
+
+def ppa_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Power, performance and area of each cell, with its rank in each."""
-    return ppa.ppa_scorecard(Tables(spark, tables_dir).records)
+    return ppa.ppa_scorecard(tables_of(spark, source).records)
 
 
-def ppa_pareto_front(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ppa_pareto_front(spark: SparkSession, source: Source) -> DataFrame:
     """The cells that no other beats on power, performance and area together."""
-    return ppa.ppa_pareto_front(Tables(spark, tables_dir).records)
+    return ppa.ppa_pareto_front(tables_of(spark, source).records)
 
 
-def stale_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stale_results(spark: SparkSession, source: Source) -> DataFrame:
     """The cells to simulate again because their results all come from older releases of a tool."""
-    return tools.stale_results(Tables(spark, tables_dir).records)
+    return tools.stale_results(tables_of(spark, source).records)
 
 
-def release_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def release_shift(spark: SparkSession, source: Source) -> DataFrame:
     """How each tool release shifts results against the one before, on the same cells."""
-    return tools.release_shift(Tables(spark, tables_dir).records)
+    return tools.release_shift(tables_of(spark, source).records)
 
 
-def cross_tool_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cross_tool_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How well tools agree when they simulate the same cells."""
-    return tools.cross_tool_agreement(Tables(spark, tables_dir).records)
+    return tools.cross_tool_agreement(tables_of(spark, source).records)
+
+
+def tool_repeatability(spark: SparkSession, source: Source) -> DataFrame:
+    """How much each tool's results scatter between runs of the same cell and release."""
+    return tools.tool_repeatability(tables_of(spark, source).records)
 
 
-def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_metric_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated median and tails of each metric per tool, for setting limits."""
-    return estimates.approx_metric_quantiles(Tables(spark, tables_dir).records)
+    return estimates.approx_metric_quantiles(tables_of(spark, source).records)
 
 
-def approx_runs_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_runs_over_time(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct runs and cells that each day brought, and that the dataset held by then."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return estimates.approx_runs_over_time(tables.records, tables.history)
 
 
-def approx_heavy_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_heavy_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The cells that take up most of the message traffic, found in fixed memory."""
-    return estimates.approx_heavy_cells(Tables(spark, tables_dir).messages_to_parse)
+    return estimates.approx_heavy_cells(tables_of(spark, source).messages_to_parse)
 
 
-def audit_sample(spark: SparkSession, tables_dir: str, draws: int = 10, seed: int = 0) -> DataFrame:
+def audit_sample(spark: SparkSession, source: Source, draws: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable random sample from every tool release, for checking by simulating it again."""
-    return estimates.audit_sample(Tables(spark, tables_dir).records, draws, seed)
+    return estimates.audit_sample(tables_of(spark, source).records, draws, seed)

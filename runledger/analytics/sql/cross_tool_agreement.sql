@@ -1,5 +1,6 @@
 WITH means AS (
-    SELECT metric, tool, cell_name, avg(value) AS mean FROM dataset_records WHERE tool <> '' AND metric <> '' GROUP BY ALL
+    SELECT metric, tool, cell_name, avg(value) AS mean
+    FROM dataset_records WHERE tool <> '' AND metric <> '' GROUP BY ALL
 )
 SELECT
     metric, a.tool AS tool_a, b.tool AS tool_b,

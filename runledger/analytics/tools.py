@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.aggregates import row_count
+from runledger.functions.aggregates import row_count, sums
 from runledger.functions.text import is_filled
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
@@ -81,3 +81,21 @@ def cross_tool_agreement(records: DataFrame) -> DataFrame:
             F.max(F.abs(difference)).alias("max_difference"),
         )
     )
+
+
+def tool_repeatability(records: DataFrame) -> DataFrame:
+    """How much a metric scatters from run to run when a tool simulates the same cell with the same release.
+
+    A `setup` is a cell and release with at least two runs. `run_stddev` pools the scatter of their run means, and
+    is the least difference that can be told from noise when comparing single runs.
+    """
+    setups = (
+        records.where(is_filled("tool") & is_filled("metric"))
+        .groupBy("cell_name", "metric", *_RELEASE, "run_id")
+        .agg(F.avg("value").alias("mean"))
+        .groupBy("cell_name", "metric", *_RELEASE)
+        .agg(row_count("runs"), F.var_samp("mean").alias("variance"))
+        .where(F.col("runs") > 1)
+    )
+    pooled = F.sqrt(F.sum((F.col("runs") - 1) * F.col("variance")) / F.sum(F.col("runs") - 1))
+    return setups.groupBy("tool", "metric").agg(row_count("setups"), *sums("runs"), pooled.alias("run_stddev"))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.aggregates import row_count, sums, version_range
+from runledger.functions.aggregates import row_count, sums, value_range, version_range
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
-from runledger.schema import CELL_METRIC
+from runledger.schema import CELL_METRIC, STORED_ORDER
 
 _SPECIFICATION = (*CELL_METRIC, "lower_limit", "upper_limit")
 
@@ -82,3 +82,43 @@ def yield_excursion_trace(
         )
         .where((F.col("failed") >= min_failed) & (F.col("z_score") > min_z))
     )
+
+
+def spec_coverage(records: DataFrame, spec_limits: DataFrame) -> DataFrame:
+    """The simulated cells and metrics whose yield says nothing, and the range of results that limits must judge.
+
+    The `gap` is that there is no specification, that it has no limits, or that its limits are swapped.
+    """
+    lower, upper = F.col("lower_limit"), F.col("upper_limit")
+    gap = (
+        F.when(F.col("is_specified").isNull(), "no specification")
+        .when(lower.isNull() & upper.isNull(), "no limits")
+        .when(lower > upper, "swapped limits")
+    )
+    simulated = records.groupBy(*CELL_METRIC).agg(row_count(), *value_range())
+    compared = simulated.join(spec_limits.withColumn("is_specified", F.lit(True)), list(CELL_METRIC), "left")
+    return compared.where(gap.isNotNull()).select(*CELL_METRIC, gap.alias("gap"), "records", "min_value", "max_value")
+
+
+def cell_signoff(records: DataFrame, spec_limits: DataFrame) -> DataFrame:
+    """Whether the last stored result of each of a cell's specifications keeps its limits.
+
+    `status` is fail if one does not, else incomplete if one was never simulated, else pass. `failing_metric` and
+    `failing_run_id` belong to the most recent failure.
+    """
+    latest = records.groupBy(*CELL_METRIC).agg(F.max(F.struct(*STORED_ORDER, "value", "run_id")).alias("latest"))
+    failure = F.when(fails(), F.col("latest").withField("metric", F.col("metric")))
+    status = F.when(F.col("failing") > 0, "fail").when(F.col("simulated") < F.col("specified"), "incomplete")
+    return (
+        spec_limits.join(latest, list(CELL_METRIC), "left")
+        .withColumn("value", F.col("latest.value"))
+        .groupBy("cell_name")
+        .agg(
+            row_count("specified"),
+            F.count("value").alias("simulated"),
+            F.count_if(fails()).alias("failing"),
+            F.max(failure)["metric"].alias("failing_metric"),
+            F.max(failure)["run_id"].alias("failing_run_id"),
+        )
+        .withColumn("status", status.otherwise("pass"))
+    )

@@ -22,9 +22,8 @@ from runledger.reports import Report, reports
 from runledger.schema import LINEAGE_LOG, MESSAGES, RECORDS, SCHEMAS
 from runledger.settings import Settings
 from runledger.sources.files import watch_folder
-from runledger.sources.filesystem import Location
 from runledger.sources.topics import open_topic
-from runledger.store.dataset import STORE_TABLES, Store
+from runledger.store.dataset import Store
 from runledger.store.tables import Tables
 from runledger.streaming import filters, summaries
 from runledger.streaming.consumer import Consumer, FileConsumer, resume_point
@@ -141,10 +140,7 @@ class Commands:
         The default format is JSON lines that a consumer can read. Any of Spark's formats can be named instead.
         """
         tables = self._tables()
-        if version is None and before is None:
-            records = tables.records
-        else:
-            records = tables.snapshot(history.latest_version(tables.history, parse_time(before)) if before else version)
+        records = tables.snapshot(history.latest_version(tables.history, parse_time(before)) if before else version)
         if format == "messages":
             export_json_lines(records, output)
         else:
@@ -165,7 +161,7 @@ class Commands:
         for key, _, text in (assignment.partition("=") for assignment in set):
             annotation = _choose(_parameters(report), key, "parameter").annotation
             values[key] = (typing.get_args(annotation) or [annotation])[0](text)
-        _deliver(report(self.spark, self.settings.store, **values), output)
+        _deliver(report(self.spark, self._tables(), **values), output)
 
     def redrive(self, output: str | None = None) -> None:
         """Check the dead letters again under --lower-bound and --upper-bound, and store those that now pass."""
@@ -200,8 +196,10 @@ class Commands:
 
     def adopt(self, folder: str) -> None:
         """Start an empty store from the Parquet tables in a folder, without copying them."""
-        paths = {name: Tables(self.spark, folder).path(name) for name in STORE_TABLES}
-        self.store.adopt({name: path for name, path in paths.items() if Location(self.spark, path).exists()})
+        paths = Tables(self.spark, folder).plain_paths()
+        if not paths:
+            raise ValueError(f"there are no tables in {folder}")
+        self.store.adopt(paths)
         self._print_version()
 
     def import_delta(self, table: str) -> None:
@@ -210,7 +208,7 @@ class Commands:
         self._print_version()
 
     def _tables(self) -> Tables:
-        return Tables(self.spark, self.settings.store)
+        return Tables(self.spark, self.settings.store, open_topic(self.settings.topic), self.settings.watch_folder)
 
     def _rules(self) -> list[Rule]:
         return standard_rules(self.settings.lower_bound, self.settings.upper_bound)
@@ -233,7 +231,7 @@ def _choose(choices: dict, name: str, what: str) -> typing.Any:
 
 
 def _parameters(report: Report) -> dict[str, inspect.Parameter]:
-    """A report's parameters after the session and the folder."""
+    """A report's parameters after the session and the tables."""
     return dict(list(inspect.signature(report).parameters.items())[2:])
 
 

@@ -34,7 +34,10 @@ def or_unknown(git_sha: Column | str) -> Column:
 
 
 def record_digest(fields: Sequence[str]) -> Column:
-    """SHA-256 of some record fields: a short key that is equal when they are, null being equal to null."""
+    """A 16-byte key that is equal when some record fields are, null being equal to null.
+
+    It is half of a SHA-256. Among a million million different records, the odds of any two sharing one are 1e-15.
+    """
     # Adding zero turns -0.0 into 0.0, which it equals.
     parts = [(F.col(name) + 0.0).alias(name) if name == "value" else F.col(name) for name in fields]
-    return F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*parts)), 256), 1, 32))

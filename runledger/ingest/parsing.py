@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.json_text import JSON_OPTIONS, ends_at_first_brace, is_json_object, number_member
+from runledger.functions.times import iso_instant
+from runledger.plans.barriers import computed_once
 from runledger.schema import RECORD_FIELDS, RECORD_TYPES, TEXT, columns
 
 
@@ -38,3 +40,9 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
         .withColumn("_record", record)
         .select(*messages.columns, F.inline(F.array("_record")))
     )
+
+
+def with_event_time(records: DataFrame) -> DataFrame:
+    """The records whose `timestamp` is readable, with that instant as `event_time`."""
+    timed = records.withColumn("event_time", computed_once(iso_instant(F.col("timestamp"))))
+    return timed.where(F.col("event_time").isNotNull())

@@ -7,64 +7,69 @@ from runledger.ingest import batching, dead_letters, export, parsing, stamping,
 from runledger.ingest.backfill import backfill
 from runledger.plans.scratch import scratch_path
 from runledger.schema import POSITION, RECORD_FIELDS
-from runledger.store.tables import Tables
+from runledger.store.tables import Source, tables_of
 
 
-def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Every message's position and its nine record fields."""
-    return parsing.parse_messages(Tables(spark, tables_dir).messages_to_parse).select(*POSITION, *RECORD_FIELDS)
+    return parsing.parse_messages(tables_of(spark, source).messages_to_parse).select(*POSITION, *RECORD_FIELDS)
 
 
-def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Every message's verdict under the standard rules, with the errors in order."""
-    records = parsing.parse_messages(Tables(spark, tables_dir).messages_to_parse, validation.CHECKED_FIELDS)
+    records = parsing.parse_messages(tables_of(spark, source).messages_to_parse, validation.CHECKED_FIELDS)
     return validation.validate(records).select(*POSITION, "is_valid", "error_count", "error")
 
 
 def validate_with_custom_rules(
-    spark: SparkSession, tables_dir: str, lower: float = -50.0, upper: float = 70.0
+    spark: SparkSession, source: Source, lower: float = -50.0, upper: float = 70.0
 ) -> DataFrame:
     """What a narrower range, and also demanding a metric, a code version and a time, would reject."""
     stricter = [validation.required("metric"), validation.traceable_code(), validation.readable_time()]
     fields = [*validation.CHECKED_FIELDS, "metric", "git_sha", "timestamp"]
-    records = parsing.parse_messages(Tables(spark, tables_dir).messages_to_parse, fields)
+    records = parsing.parse_messages(tables_of(spark, source).messages_to_parse, fields)
     return validation.rule_impact(records, validation.standard_rules(lower, upper) + stricter)
 
 
-def file_publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_publish_counts(spark: SparkSession, source: Source) -> DataFrame:
     """For every landed file: whether it is picked up, how many records it holds and where it first breaks."""
-    return stamping.file_publish_counts(Tables(spark, tables_dir).landed_files)
+    return stamping.file_publish_counts(tables_of(spark, source).landed_files)
 
 
-def batch_commits(spark: SparkSession, tables_dir: str, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
+def unparsable_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines of the landed files that are no record, by file and line number, for mending before they are read."""
+    return stamping.unparsable_lines(tables_of(spark, source).landed_files)
+
+
+def batch_commits(spark: SparkSession, source: Source, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
     """Good and bad counts, dataset version and code version of each trigger interval of the topic."""
-    return batching.batch_commits(Tables(spark, tables_dir).messages_to_parse, seconds)
+    return batching.batch_commits(tables_of(spark, source).messages_to_parse, seconds)
 
 
-def batch_lineage(spark: SparkSession, tables_dir: str, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
+def batch_lineage(spark: SparkSession, source: Source, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
     """Lineage built from the raw topic: one row per trigger interval and run."""
-    return batching.batch_lineage(Tables(spark, tables_dir).messages_to_parse, seconds)
+    return batching.batch_lineage(tables_of(spark, source).messages_to_parse, seconds)
 
 
-def batch_code_versions(spark: SparkSession, tables_dir: str, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
+def batch_code_versions(spark: SparkSession, source: Source, seconds: int = batching.TRIGGER_SECONDS) -> DataFrame:
     """The code versions in each trigger interval, to see what naming only one per batch misattributes."""
-    return batching.batch_code_versions(Tables(spark, tables_dir).messages_to_parse, seconds)
+    return batching.batch_code_versions(tables_of(spark, source).messages_to_parse, seconds)
 
 
-def backfill_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_dataset(spark: SparkSession, source: Source) -> DataFrame:
     """Build a scratch store from the whole topic in one batch run, and read its dataset back."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     store = tables.trial_store()
     backfill(store, tables.messages)
     return store.snapshot().select(*RECORD_FIELDS, *POSITION, "delta_version")
 
 
-def export_json_lines(spark: SparkSession, tables_dir: str, destination: str = "") -> DataFrame:
+def export_json_lines(spark: SparkSession, source: Source, destination: str = "") -> DataFrame:
     """Write the dataset as JSON lines to `destination`, or to scratch space, and list the messages."""
-    return export.export_json_lines(Tables(spark, tables_dir).records, destination or scratch_path(spark, "export"))
+    return export.export_json_lines(tables_of(spark, source).records, destination or scratch_path(spark, "export"))
 
 
-def dead_letter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dead_letter_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Every dead letter as the JSON message that goes to a topic of failures."""
-    messages = dead_letters.as_messages(Tables(spark, tables_dir).dead_letters)
+    messages = dead_letters.as_messages(tables_of(spark, source).dead_letters)
     return messages.select(*POSITION, F.col("payload").cast("string").alias("message"))

@@ -58,3 +58,13 @@ def file_publish_counts(files: DataFrame) -> DataFrame:
         first_bad_line.alias("first_bad_line"),
         records_among(lines_up_to_bad).alias("records_before_bad"),
     )
+
+
+def unparsable_lines(files: DataFrame) -> DataFrame:
+    """Every line of a watched file that publishing would set aside, with its number in the file."""
+    lines = files.where(is_watched(F.col("file_path"))).select(
+        "file_path", F.posexplode(F.split("content", LINE_END)).alias("place", "line")
+    )
+    text = stripped(F.col("line"))
+    line_no = (F.col("place") + 1).cast("bigint").alias("line_no")
+    return lines.where((text != "") & ~is_json_object(text)).select("file_path", line_no, "line")

@@ -3,15 +3,15 @@
 from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.aggregates import final_statistics, merged_statistics, partial_statistics, row_count
+from runledger.functions.aggregates import final_statistics, merged_statistics, partial_statistics, row_count, sums
 from runledger.functions.times import utc_date
 from runledger.operators.joins import lookup
 from runledger.operators.ordered import cuts_reached, integer_block, running_totals
 from runledger.plans.scratch import materialize
-from runledger.schema import CELL_METRIC, POSITION
+from runledger.schema import CELL_METRIC, POSITION, RECORD_FIELDS
 
 SAMPLE_ROWS = 5
 
@@ -23,8 +23,10 @@ def latest_version(history: DataFrame, before: datetime | None = None) -> Column
     return history.agg(F.max("delta_version")).scalar()
 
 
-def is_in_snapshot(version: int | Column, withdrawn_in: Column) -> Column:
-    """True for a record that had been added by a version, and not yet withdrawn."""
+def is_in_snapshot(version: int | Column | None, withdrawn_in: Column) -> Column:
+    """True for a record that had been added by a version and not yet withdrawn. None is the current version."""
+    if version is None:
+        return withdrawn_in.isNull()
     return (F.col("delta_version") <= version) & (withdrawn_in.isNull() | (withdrawn_in > version))
 
 
@@ -119,32 +121,17 @@ def month_end_metrics(appended: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def validity_periods(records: DataFrame, block_bits: int = 16) -> DataFrame:
-    """For each cell and metric, the ranges of versions in which one value was its latest.
+def snapshot_fingerprints(appended: DataFrame) -> DataFrame:
+    """For each version that added or withdrew rows: the size of its snapshot and a `fingerprint` of its content.
 
-    A busy cell is in nearly every version, so its versions are worked on in blocks. Only the first and last
-    period of each block go on to a second window, which joins them up across blocks.
+    The fingerprint follows from a sum of row hashes. So it is the same however the rows are ordered or split
+    into files, and one pass gives it for all versions. It detects accidents, not deliberate forgery.
     """
-    latest = F.max(F.struct(*POSITION, "value", "run_id")).alias("latest")
-    current = records.groupBy(*CELL_METRIC, F.col("delta_version").alias("from_version")).agg(latest)
-    current = current.select(*CELL_METRIC, "from_version", "latest.value", "latest.run_id")
-    in_block = Window.partitionBy(*CELL_METRIC, "block").orderBy("from_version")
-    overall = Window.partitionBy(*CELL_METRIC).orderBy("from_version")
-    is_change = ~F.col("value").eqNullSafe(F.col("previous"))
-
-    periods = (
-        current.withColumn("block", integer_block("from_version", block_bits))
-        .withColumn("previous", F.lag("value").over(in_block))
-        .where(is_change)
-        .withColumns({"until_version": F.lead("from_version").over(in_block), "place": F.row_number().over(in_block)})
-    )
-    # A block's second period goes along too: it ends the period before if the first turns out to be no change.
-    is_edge = (F.col("place") <= 2) | F.col("until_version").isNull()
-    edges = (
-        periods.where(is_edge)
-        .withColumn("previous", F.coalesce("previous", F.lag("value").over(overall)))
-        .where(is_change)
-        .withColumn("until_version", F.coalesce("until_version", F.lead("from_version").over(overall)))
-    )
-    whole = periods.where(~is_edge).unionByName(edges)
-    return whole.select(*CELL_METRIC, "from_version", "until_version", "value", "run_id")
+    row_hash = F.xxhash64(*POSITION, *RECORD_FIELDS, *map(F.isnull, RECORD_FIELDS)).cast("decimal(28,0)")
+    spans = appended.groupBy("delta_version", "withdrawn_in").agg(row_count("rows"), F.sum(row_hash).alias("hashes"))
+    withdrawn = spans.where(F.isnotnull("withdrawn_in")).select("withdrawn_in", -F.col("rows"), -F.col("hashes"))
+    changes = spans.drop("withdrawn_in").union(withdrawn).groupBy("delta_version").agg(*sums("rows", "hashes"))
+
+    totals = {"snapshot_rows": F.col("rows"), "snapshot_hashes": F.col("hashes")}
+    snapshots = running_totals(materialize(changes), ["delta_version"], integer_block("delta_version"), totals)
+    return snapshots.select("delta_version", "snapshot_rows", F.md5(F.concat_ws(":", *totals)).alias("fingerprint"))

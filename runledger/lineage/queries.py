@@ -3,112 +3,117 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.functions.times import parse_time
-from runledger.lineage import code_versions, history, lookups, tracing
+from runledger.lineage import code_versions, history, lookups, tracing, validity
 from runledger.plans.scratch import scratch_path, write_table
 from runledger.schema import RECORD_FIELDS, STORED_ORDER
-from runledger.store.tables import Tables
+from runledger.store.tables import Source, tables_of
 
 
-def lineage_by_run(spark: SparkSession, tables_dir: str, run_id: str = "run_7c41e9b2") -> DataFrame:
+def lineage_by_run(spark: SparkSession, source: Source, run_id: str = "run_7c41e9b2") -> DataFrame:
     """The dataset versions that one run went into, and the code version behind them."""
-    return lookups.by_run(Tables(spark, tables_dir).lineage, run_id)
+    return lookups.by_run(tables_of(spark, source).lineage, run_id)
 
 
-def lineage_by_version(spark: SparkSession, tables_dir: str, version: int = 0) -> DataFrame:
+def lineage_by_version(spark: SparkSession, source: Source, version: int = 0) -> DataFrame:
     """The runs that contributed to one dataset version."""
-    return lookups.by_version(Tables(spark, tables_dir).lineage, version)
+    return lookups.by_version(tables_of(spark, source).lineage, version)
 
 
-def lineage_latest(spark: SparkSession, tables_dir: str, limit: int = lookups.LATEST_ROWS) -> DataFrame:
+def lineage_latest(spark: SparkSession, source: Source, limit: int = lookups.LATEST_ROWS) -> DataFrame:
     """The most recently recorded lineage rows."""
-    return lookups.latest(Tables(spark, tables_dir).lineage, limit)
+    return lookups.latest(tables_of(spark, source).lineage, limit)
 
 
-def lineage_bulk_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lineage_bulk_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """For every run that had records rejected: the versions it reached anyway, or that it reached none."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return lookups.by_runs(tables.lineage, tables.dead_letters.select("original_record.run_id").where("run_id != ''"))
 
 
-def dataset_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dataset_check(spark: SparkSession, source: Source) -> DataFrame:
     """The dataset's size and current version, and how many records belong to no commit."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return history.dataset_check(tables.records, tables.history)
 
 
-def dataset_sample(spark: SparkSession, tables_dir: str, rows: int = history.SAMPLE_ROWS) -> DataFrame:
+def dataset_sample(spark: SparkSession, source: Source, rows: int = history.SAMPLE_ROWS) -> DataFrame:
     """The first records of the dataset, with their provenance."""
-    return history.dataset_sample(Tables(spark, tables_dir).records, rows)
+    return history.dataset_sample(tables_of(spark, source).records, rows)
 
 
 def snapshot_as_of_version(
-    spark: SparkSession, tables_dir: str, version: int | None = None, before: str = "2026-04-01"
+    spark: SparkSession, source: Source, version: int | None = None, before: str = "2026-04-01"
 ) -> DataFrame:
     """The dataset as it stood at a version or, if none is given, just before a time."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     as_of = history.latest_version(tables.history, parse_time(before)) if version is None else version
     return tables.snapshot(as_of).select(*RECORD_FIELDS, *STORED_ORDER)
 
 
-def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def version_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every dataset version with its time, operation and size."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return history.version_history(tables.appended, tables.history)
 
 
-def version_diff(spark: SparkSession, tables_dir: str, since: str = "2026-04-01") -> DataFrame:
+def snapshot_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
+    """A fingerprint of every snapshot, to show that a copied, compacted or imported dataset is the same."""
+    return history.snapshot_fingerprints(tables_of(spark, source).appended)
+
+
+def version_diff(spark: SparkSession, source: Source, since: str = "2026-04-01") -> DataFrame:
     """The cells and metrics that gained records since a time, and how their means moved."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     old, new = history.latest_version(tables.history, parse_time(since)), history.latest_version(tables.history)
     return history.version_diff(tables.appended, old, new)
 
 
-def point_in_time_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def point_in_time_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The metric statistics that an analyst would have seen at the end of each month."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return history.month_end_metrics(tables.appended, tables.history)
 
 
-def result_validity_history(spark: SparkSession, tables_dir: str, destination: str = "") -> DataFrame:
+def result_validity_history(spark: SparkSession, source: Source, destination: str = "") -> DataFrame:
     """Write, to `destination` or scratch space, which value was current in which versions, and read it back."""
-    periods = history.validity_periods(Tables(spark, tables_dir).appended)
+    periods = validity.validity_periods(tables_of(spark, source).appended)
     return write_table(periods, destination or scratch_path(spark, "periods"))
 
 
-def provenance_trace(spark: SparkSession, tables_dir: str, version: int | None = None) -> DataFrame:
+def provenance_trace(spark: SparkSession, source: Source, version: int | None = None) -> DataFrame:
     """The runs, tools, tool versions and code versions behind each dataset version, or behind one."""
-    return tracing.provenance_trace(Tables(spark, tables_dir).appended, version)
+    return tracing.provenance_trace(tables_of(spark, source).appended, version)
 
 
-def record_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_provenance(spark: SparkSession, source: Source) -> DataFrame:
     """Every record with its batch, commit time and code date, and whether its provenance is complete."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return tracing.record_provenance(tables.records, tables.history, tables.lineage, tables.code_commits)
 
 
-def run_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Every run: how much of it was stored or rejected, and in which versions it lies."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return tracing.run_catalog(tables.records, tables.dead_letters)
 
 
-def rollback_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rollback_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The smallest sets of versions that can be withdrawn or reprocessed without splitting any run."""
-    return tracing.rollback_groups(Tables(spark, tables_dir).lineage)
+    return tracing.rollback_groups(tables_of(spark, source).lineage)
 
 
-def code_version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def code_version_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The data that each commit produced, and the stamps that are not in the code history."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return code_versions.code_version_usage(tables.records, tables.code_commits)
 
 
-def commit_impact(spark: SparkSession, tables_dir: str, git_sha: str = "e5b70c4") -> DataFrame:
+def commit_impact(spark: SparkSession, source: Source, git_sha: str = "e5b70c4") -> DataFrame:
     """The runs and versions published by code that contains a faulty commit."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return code_versions.commit_impact(tables.records, tables.code_commits, git_sha)
 
 
-def infer_unknown_code_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def infer_unknown_code_versions(spark: SparkSession, source: Source) -> DataFrame:
     """A likely code version for each run stamped without one."""
-    return code_versions.infer_unknown_code_versions(Tables(spark, tables_dir).records)
+    return code_versions.infer_unknown_code_versions(tables_of(spark, source).records)

@@ -11,7 +11,8 @@ SELECT
     count(DISTINCT delta_version) AS versions,
     min(delta_version) AS first_version,
     max(delta_version) AS last_version,
-    CASE WHEN rejected_messages = 0 THEN 'complete' WHEN stored_messages = 0 THEN 'rejected' ELSE 'partial' END AS status
+    CASE WHEN rejected_messages = 0 THEN 'complete' WHEN stored_messages = 0 THEN 'rejected' ELSE 'partial' END
+        AS status
 FROM messages
 WHERE run_id <> ''
 GROUP BY run_id

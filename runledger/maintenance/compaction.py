@@ -29,7 +29,7 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
     Every row keeps its version, so no snapshot changes. Folders whose files are large enough are not read.
     The new files take the place of the old in one commit; until then readers see only the old.
     """
-    change, has_merged = store.begin(), False
+    change, merged = store.begin(), set()
     for table, (split_by, sort_by) in _LAYOUTS.items():
         usage = change.before.usage(table)
         small = {name: use for name, use in usage.items() if 2 * use.bytes < use.files * target_bytes}
@@ -37,8 +37,9 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
         if wanted < sum(use.files for use in small.values()):
             rows = change.before.read(table, list(small)).repartitionByRange(wanted, *split_by)
             change.replace(table, rows.sortWithinPartitions(*sort_by), list(small))
-            has_merged = True
-    if not has_merged:
+            merged.add(table)
+    # Every compaction adds a file to the history, so that table alone never calls for another.
+    if merged <= {HISTORY}:
         return None
     version = change.take_versions()
     change.log(version, OPTIMIZE)

@@ -9,38 +9,38 @@ from runledger.maintenance.redrive import redrive
 from runledger.maintenance.retraction import affected_runs, retract_release
 from runledger.plans.scratch import scratch_path, write_table
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, LINEAGE_LOG, POSITION, RECORDS, VERSION_RUN
-from runledger.store.tables import Tables
+from runledger.store.tables import Source, tables_of
 
 
-def lineage_index_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lineage_index_sync(spark: SparkSession, source: Source) -> DataFrame:
     """The two separately written copies of lineage, merged to one row per version and run."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     merged = sync_lineage(tables.trial_store(LINEAGE), tables.read(LINEAGE_LOG))
     return merged.select(*VERSION_RUN, "id", "batch_id", "git_sha", "row_count", "processed_at", "found_in")
 
 
-def lineage_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lineage_repair(spark: SparkSession, source: Source) -> DataFrame:
     """The inserts, updates and deletes that bring lineage back in line with the dataset."""
-    return repair_lineage(Tables(spark, tables_dir).trial_store(RECORDS, LINEAGE))
+    return repair_lineage(tables_of(spark, source).trial_store(RECORDS, LINEAGE))
 
 
-def dedupe_dataset(spark: SparkSession, tables_dir: str, destination: str = "") -> DataFrame:
+def dedupe_dataset(spark: SparkSession, source: Source, destination: str = "") -> DataFrame:
     """Write the dataset without its copies to `destination` or scratch space, and read it back."""
-    return write_table(without_copies(Tables(spark, tables_dir).records), destination or scratch_path(spark, "records"))
+    return write_table(without_copies(tables_of(spark, source).records), destination or scratch_path(spark, "records"))
 
 
 def dead_letter_redrive(
-    spark: SparkSession, tables_dir: str, lower: float = -1000.0, upper: float = 1000.0
+    spark: SparkSession, source: Source, lower: float = -1000.0, upper: float = 1000.0
 ) -> DataFrame:
     """What becomes of each dead letter when it is checked again under a wider range of values."""
-    store = Tables(spark, tables_dir).trial_store(RECORDS, HISTORY, DEAD_LETTERS)
+    store = tables_of(spark, source).trial_store(RECORDS, HISTORY, DEAD_LETTERS)
     outcomes = redrive(store, standard_rules(lower, upper))
     return outcomes.select(*POSITION, "cell_name", "run_id", "value", "outcome", "delta_version")
 
 
 def retract_tool_release(
-    spark: SparkSession, tables_dir: str, tool: str = "Quorvane", tool_version: str = "7.4"
+    spark: SparkSession, source: Source, tool: str = "Quorvane", tool_version: str = "7.4"
 ) -> DataFrame:
     """The runs that lose results when a faulty tool release is withdrawn."""
-    store = Tables(spark, tables_dir).trial_store(RECORDS, HISTORY)
+    store = tables_of(spark, source).trial_store(RECORDS, HISTORY)
     return affected_runs(store, retract_release(store, tool, tool_version))

@@ -2,7 +2,9 @@ WITH indexed AS (
     SELECT * FROM lineage_index QUALIFY row_number() OVER (PARTITION BY delta_version, run_id ORDER BY id) = 1
 ), logged AS (
     SELECT * FROM lineage_log
-    QUALIFY row_number() OVER (PARTITION BY delta_version, run_id ORDER BY processed_at, batch_id, git_sha, row_count) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY delta_version, run_id ORDER BY processed_at, batch_id, git_sha, row_count
+    ) = 1
 )
 SELECT
     delta_version, run_id, id, i.batch_id, i.git_sha, i.row_count, i.processed_at,

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.functions.aggregates import sums
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize, write_table
 from runledger.sources.filesystem import Location
@@ -36,16 +37,26 @@ class EffectsModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, target: str, terms: Sequence[Term], path: str) -> EffectsModel:
-        """Fit each term in turn to what the terms before it leave unexplained, and save the model at `path`."""
-        features = list(dict.fromkeys(key for term in terms for key in term.keys))
-        groups = materialize(examples.groupBy(*features).agg(F.count(target).alias("n"), F.sum(target).alias("total")))
-        model = cls(groups.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0)
+        """Fit each term in turn to what the terms before it leave unexplained, and save the model at `path`.
+
+        The examples are read once. They are pooled into groups, and pooled further whenever the remaining terms
+        need fewer features.
+        """
+        n, residual, features = F.col("n"), F.col("residual"), _features(terms)
+        groups = examples.groupBy(*features).agg(F.count(target).alias("n"), F.sum(target).alias("residual"))
+        groups = materialize(groups)
+        mean = groups.agg(F.try_divide(F.sum(residual), F.sum(n))).first()[0] or 0.0
+        groups, effects = groups.withColumn("residual", residual - n * mean), []
         for number, term in enumerate(terms):
-            effect = F.sum(F.col("total") - F.col("n") * F.col("so_far")) / (F.sum("n") + term.prior_rows)
-            fitted = model.predict(groups, "so_far").groupBy(*term.keys).agg(effect.alias("effect"))
-            model = cls(model.mean, (*model.effects, write_table(fitted, f"{path}/term-{number}")))
-        (Location(examples.sparkSession, path) / _DESCRIPTION).create_json({"mean": model.mean, "terms": len(terms)})
-        return model
+            if _features(terms[number:]) != features:
+                features = _features(terms[number:])
+                groups = materialize(groups.groupBy(*features).agg(*sums("n", "residual")))
+            fitted = groups.groupBy(*term.keys).agg((F.sum(residual) / (F.sum(n) + term.prior_rows)).alias("effect"))
+            effects.append(write_table(fitted, f"{path}/term-{number}"))
+            groups = lookup(groups, effects[-1], term.keys)
+            groups = groups.withColumn("residual", residual - n * F.col("effect")).drop("effect")
+        (Location(examples.sparkSession, path) / _DESCRIPTION).create_json({"mean": mean, "terms": len(terms)})
+        return cls(mean, tuple(effects))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EffectsModel:
@@ -60,3 +71,7 @@ class EffectsModel:
             matched = lookup(rows, table, table.drop("effect").columns, "left")
             rows = matched.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
         return rows
+
+
+def _features(terms: Sequence[Term]) -> list[str]:
+    return sorted({key for term in terms for key in term.keys})

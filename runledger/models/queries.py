@@ -5,34 +5,34 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.models import cell_families, predictors, run_anomalies, tool_bias
 from runledger.plans.scratch import scratch_path
 from runledger.quality.delivery import not_yet_in
-from runledger.store.tables import Tables
+from runledger.store.tables import Source, tables_of
 
 
-def tool_bias_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tool_bias_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Each tool's systematic offset per metric."""
-    return tool_bias.tool_bias_fit(Tables(spark, tables_dir).records)
+    return tool_bias.tool_bias_fit(tables_of(spark, source).records)
 
 
-def reject_risk_model(spark: SparkSession, tables_dir: str, model_dir: str = "") -> DataFrame:
+def reject_risk_model(spark: SparkSession, source: Source, model_dir: str = "") -> DataFrame:
     """Learn from the store which work gives unusable values, save the model, and score the unread messages."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     model = predictors.fit_reject_risk(tables.records, tables.dead_letters, model_dir or scratch_path(spark, "model"))
     return predictors.score_reject_risk(model, not_yet_in(tables.messages, tables.records, tables.dead_letters))
 
 
-def metric_surrogate_model(spark: SparkSession, tables_dir: str, model_dir: str = "") -> DataFrame:
+def metric_surrogate_model(spark: SparkSession, source: Source, model_dir: str = "") -> DataFrame:
     """Learn results from the dataset, save the model, and predict those of messages that are not in it."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     model = predictors.fit_surrogate(tables.records, model_dir or scratch_path(spark, "model"))
     return predictors.predict_results(model, not_yet_in(tables.messages, tables.records))
 
 
-def cell_clusters(spark: SparkSession, tables_dir: str, clusters: int = 5) -> DataFrame:
+def cell_clusters(spark: SparkSession, source: Source, clusters: int = 5) -> DataFrame:
     """Families of cells that behave alike in power, performance and area."""
-    return cell_families.cell_clusters(Tables(spark, tables_dir).records, clusters)
+    return cell_families.cell_clusters(tables_of(spark, source).records, clusters)
 
 
-def run_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """All runs, ranked for review by how unusual their size, timing, rejects and results are."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return run_anomalies.run_anomaly_scores(tables.records, tables.dead_letters)

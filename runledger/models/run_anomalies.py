@@ -21,17 +21,17 @@ _PRIOR_MESSAGES = 5
 
 
 def run_profiles(records: DataFrame, dead_letters: DataFrame) -> DataFrame:
-    """Per run: distinct messages and rejects, how long it took to publish, its typical delay, and `deviation`.
+    """Per run: its messages and rejects, how long it took to publish, its typical delay, and `deviation`.
 
     That is how far its results lie on average from the median of their cell, in robust standard deviations.
     """
     simulated, published = (F.unix_micros(iso_instant(F.col(name))) / SECOND for name in ("timestamp", "ingested_at"))
-    scored = with_peer_scores(records.select(*POSITION, *CELL_METRIC, "value", "run_id", "timestamp", "ingested_at"))
+    scored = with_peer_scores(records.select(*CELL_METRIC, "value", "run_id", "timestamp", "ingested_at"))
     stored = (
         scored.withColumns({"simulated": simulated, "published": published, "score": F.abs("score")})
         .groupBy("run_id")
         .agg(
-            F.count_distinct(*POSITION).alias("stored"),
+            F.count("*").alias("stored"),
             (F.max("published") - F.min("published")).alias("publish_seconds"),
             F.sinh(F.avg(F.asinh(F.col("published") - F.col("simulated")))).alias("delay_seconds"),
             F.avg(F.when(F.col("score") > _SCORE_CEILING, _SCORE_CEILING).otherwise(F.col("score"))).alias("deviation"),

@@ -40,35 +40,38 @@ def order_statistics(
     return by_group_size(_values(rows, keys, value), keys, small, lambda part: _narrow(part, keys, ranks), group_limit)
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """One row per group with `median`: the middle value, or the mean of the two middle ones."""
-    return _between_middles(order_statistics(rows, keys, value, _MIDDLES, group_limit), "median")
+def hot_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """For a few groups of any size: `records`, and `median`, the middle value or the mean of the two middle ones."""
+    middles = _narrow(_values(rows, keys, value), keys, _MIDDLES)
+    return middles.withColumn("median", (F.col("_lower") + F.col("_upper")) / 2).drop(*_MIDDLES)
 
 
 def median_deviations(rows: DataFrame, keys: Sequence[str], value: str, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """Like `medians`, adding `deviation`: the median of the absolute differences from the median."""
-
-    def middle(values: str) -> Column:
-        lower, upper = (_pick(F.col(values), rank) for rank in _MIDDLES.values())
-        return (lower + upper) / 2
+    """One row per group: `records`, `median`, and `deviation`, the median of the absolute differences from it."""
 
     def small(part: DataFrame) -> DataFrame:
         return (
             _sorted_values(part, keys)
-            .withColumns({"records": F.size("_sorted").cast("bigint"), "median": middle("_sorted")})
+            .withColumns({"records": F.size("_sorted").cast("bigint"), "median": middle_of("_sorted")})
             .withColumn("_spread", F.sort_array(F.transform("_sorted", lambda x: F.abs(x - F.col("median")))))
-            .select(*keys, "records", "median", middle("_spread").alias("deviation"))
+            .select(*keys, "records", "median", middle_of("_spread").alias("deviation"))
         )
 
     def hot(part: DataFrame) -> DataFrame:
-        centres = _between_middles(_narrow(part, keys, _MIDDLES), "median")
+        centres = hot_medians(part, keys, "_value")
         spread = lookup(part, centres, keys).select(*keys, F.abs(F.col("_value") - F.col("median")).alias("_value"))
-        deviations = _between_middles(_narrow(spread, keys, _MIDDLES), "deviation").drop("records")
+        deviations = hot_medians(spread, keys, "_value").select(*keys, F.col("median").alias("deviation"))
         return lookup(centres, deviations, keys)
 
     return by_group_size(_values(rows, keys, value), keys, small, hot, group_limit)
 
 
+def middle_of(sorted_values: str) -> Column:
+    """The median of a column of sorted arrays."""
+    lower, upper = (_pick(F.col(sorted_values), rank) for rank in _MIDDLES.values())
+    return (lower + upper) / 2
+
+
 def _values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
 
@@ -81,10 +84,6 @@ def _pick(values: Column, rank: Rank) -> Column:
     return F.element_at(values, rank(F.size(values)).cast("int"))
 
 
-def _between_middles(middles: DataFrame, name: str) -> DataFrame:
-    return middles.withColumn(name, (F.col("_lower") + F.col("_upper")) / 2).drop(*_MIDDLES)
-
-
 def _narrow(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
     """Find order statistics by searches that each know a range of values and the wanted rank inside it."""
     wanted = [

@@ -7,76 +7,82 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.quality import audit, delivery, profiles, rejects, repeats, timing
 from runledger.schema import POSITION
-from runledger.store.tables import Tables
+from runledger.store.tables import Source, tables_of
 
 
-def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, source: Source) -> DataFrame:
     """How far the consumer is behind the topic in each partition."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return delivery.consumer_lag(tables.offsets, tables.messages)
 
 
-def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches of messages that were lost silently: neither stored, nor rejected, nor still on the topic."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     stored, rejected = tables.appended.select(*POSITION), tables.dead_letters.select(*POSITION)
     return delivery.offset_gaps(stored.union(rejected).union(tables.messages.select(*POSITION)))
 
 
-def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivery_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """What became of every offset that the consumer took on: stored, rejected, lost or stored twice."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return delivery.delivery_reconciliation(tables.offsets, tables.appended, tables.dead_letters)
 
 
-def lineage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lineage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every version and run whose lineage is missing, stray, repeated or wrong."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return audit.lineage_audit(tables.appended, tables.lineage)
 
 
-def replayed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replayed_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The versions that repeat earlier ones because a batch was replayed."""
-    return repeats.replayed_versions(Tables(spark, tables_dir).appended)
+    return repeats.replayed_versions(tables_of(spark, source).appended)
 
 
-def republished_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def republished_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of runs that are the same file, whole or half written, published twice."""
-    return repeats.republished_runs(Tables(spark, tables_dir).records)
+    return repeats.republished_runs(tables_of(spark, source).records)
 
 
-def run_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_id_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """The run ids that must belong to more than one file."""
-    return repeats.run_id_collisions(Tables(spark, tables_dir).records)
+    return repeats.run_id_collisions(tables_of(spark, source).records)
 
 
-def dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dead_letter_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Why messages were rejected, per day."""
-    return rejects.dead_letter_reasons(Tables(spark, tables_dir).dead_letters)
+    return rejects.dead_letter_reasons(tables_of(spark, source).dead_letters)
 
 
-def reject_rate_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reject_rate_by_release(spark: SparkSession, source: Source) -> DataFrame:
     """How often the output of each tool and tool version is rejected."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return rejects.reject_rate_by_release(tables.appended, tables.dead_letters)
 
 
-def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reject_rate_by_code_version(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each code version's messages are rejected, to find a commit that broke publishing."""
+    tables = tables_of(spark, source)
+    return rejects.reject_rate_by_code_version(tables.appended, tables.dead_letters)
+
+
+def field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """A profile of the dataset's text fields."""
-    return profiles.field_profile(Tables(spark, tables_dir).records)
+    return profiles.field_profile(tables_of(spark, source).records)
 
 
-def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The keys and JSON types on the topic, including those that the schema drops."""
-    return profiles.payload_schema_drift(Tables(spark, tables_dir).messages_to_parse)
+    return profiles.payload_schema_drift(tables_of(spark, source).messages_to_parse)
 
 
-def typed_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_event_times(spark: SparkSession, source: Source) -> DataFrame:
     """Each record's text times as instants, flagged as on time, late, future or unreadable."""
-    return timing.typed_event_times(Tables(spark, tables_dir).records)
+    return timing.typed_event_times(tables_of(spark, source).records)
 
 
-def ingest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Per day, how long records took from publishing to being visible in the dataset."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     return timing.ingest_latency(tables.appended, tables.history)

@@ -1,9 +1,12 @@
 """Why messages are rejected, and whose."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count
+from runledger.plans.scratch import materialize
 from runledger.schema import POSITION
 
 _RELEASE = ("tool", "tool_version")
@@ -30,14 +33,30 @@ def dead_letter_reasons(dead_letters: DataFrame) -> DataFrame:
 
 def reject_rate_by_release(records: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """The share of distinct messages rejected for each tool version, next to that of its tool."""
-    accepted = records.select(*_RELEASE, *POSITION, F.lit(False).alias("is_rejected"))
-    rejected = dead_letters.select("original_record.*", *POSITION).select(*_RELEASE, *POSITION, F.lit(True))
     messages, per_tool = F.col("accepted") + F.col("rejected"), Window.partitionBy("tool")
+    tool_rate = F.sum("rejected").over(per_tool) / F.sum(messages).over(per_tool)
+    return _reject_rates(records, dead_letters, _RELEASE).withColumn("tool_reject_rate", tool_rate)
+
+
+def reject_rate_by_code_version(records: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """The share of distinct messages rejected for each stamped code version.
+
+    `z_score` is how many standard errors that lies above the share of all stamped messages.
+    """
+    rates = materialize(_reject_rates(records, dead_letters, ["git_sha"]).where(F.col("git_sha").isNotNull()))
+    messages, usual = F.col("accepted") + F.col("rejected"), F.col("usual_rate")
+    z_score = F.try_divide(F.col("reject_rate") - usual, F.sqrt(usual * (1 - usual) / messages))
+    overall = rates.agg(F.sum("rejected") / F.sum(messages)).scalar()
+    return rates.withColumn("usual_rate", overall).withColumn("z_score", z_score).drop("usual_rate")
+
+
+def _reject_rates(records: DataFrame, dead_letters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    accepted = records.select(*keys, *POSITION, F.lit(False).alias("is_rejected"))
+    rejected = dead_letters.select("original_record.*", *POSITION).select(*keys, *POSITION, F.lit(True))
     return (
         accepted.union(rejected)
         .distinct()
-        .groupBy(*_RELEASE)
+        .groupBy(*keys)
         .agg(F.count_if(~F.col("is_rejected")).alias("accepted"), F.count_if("is_rejected").alias("rejected"))
-        .withColumn("reject_rate", F.col("rejected") / messages)
-        .withColumn("tool_reject_rate", F.sum("rejected").over(per_tool) / F.sum(messages).over(per_tool))
+        .withColumn("reject_rate", F.col("rejected") / (F.col("accepted") + F.col("rejected")))
     )

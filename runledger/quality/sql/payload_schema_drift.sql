@@ -4,12 +4,15 @@ WITH members AS (
 )
 SELECT
     json_key,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number' ELSE lower(kind) END
+    CASE WHEN kind = 'VARCHAR' THEN 'string'
+        WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number' ELSE lower(kind) END
         AS json_type,
     count(*) AS messages,
     min(broker_time) AS first_seen,
     max(broker_time) AS last_seen,
-    json_key IN ('cell_name', 'tool', 'tool_version', 'metric', 'value', 'timestamp', 'run_id', 'git_sha', 'ingested_at')
+    json_key IN (
+        'cell_name', 'tool', 'tool_version', 'metric', 'value', 'timestamp', 'run_id', 'git_sha', 'ingested_at'
+    )
         AS in_schema
 FROM members
 GROUP BY ALL

@@ -2,7 +2,8 @@ WITH measurements AS (
     SELECT *, count(*) OVER (PARTITION BY run_id) AS size
     FROM (
         SELECT DISTINCT
-            run_id, dense_rank() OVER (ORDER BY cell_name, tool, tool_version, metric, value, "timestamp") AS measurement
+            run_id,
+            dense_rank() OVER (ORDER BY cell_name, tool, tool_version, metric, value, "timestamp") AS measurement
         FROM dataset_records
     )
 )

@@ -1,4 +1,4 @@
-"""All ready-made reports by name. Each takes a session and a folder of tables, and returns a DataFrame."""
+"""All ready-made reports by name. Each takes a session and the tables to run on, and returns a DataFrame."""
 
 import inspect
 from collections.abc import Callable

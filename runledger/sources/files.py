@@ -39,10 +39,25 @@ def watch_folder(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_
     location = Location(spark, folder)
     location.make_folder()
     # The reader's recursive lookup keeps a subfolder named like key=value from turning the folder into a
-    # partitioned table. Files below the top level are then pruned by their depth, before they are opened.
+    # partitioned table. Files below the top level are then pruned by their path, before they are opened.
     lines = file_stream_reader(spark, bytes_per_batch).option("pathGlobFilter", f"*{WATCHED_ENDING}").text(folder)
-    depth = (location / "file").qualified().count("/")
-    encoded_name = F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return lines.where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth).select(
-        F.url_decode(encoded_name).alias("source_file"), F.col("value").alias("line")
+    path = _path_inside(location)
+    return lines.where(is_watched(path)).select(path.alias("source_file"), F.col("value").alias("line"))
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file in a folder that is not empty, watched or not: `file_path`, `modified_at` and `content`."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(
+        _path_inside(Location(spark, folder)).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string"),
     )
+
+
+def _path_inside(folder: Location) -> Column:
+    """The path, relative to a folder, of the file that a row was read from. Spark knows it as an escaped URI."""
+    depth = (folder / "file").qualified().count("/")
+    uri = F.col("_metadata.file_path")
+    escaped = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -6,7 +6,8 @@ SELECT
     vals[list_position(keys, 'tool_version')] ->> '$' AS tool_version,
     vals[list_position(keys, 'metric')] ->> '$' AS metric,
     CASE
-        WHEN json_type(number) IN ('DOUBLE', 'BIGINT', 'UBIGINT') OR (number ->> '$') IN ('NaN', 'Infinity', '-Infinity')
+        WHEN json_type(number) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            OR (number ->> '$') IN ('NaN', 'Infinity', '-Infinity')
         THEN (number ->> '$')::DOUBLE
     END AS value,
     vals[list_position(keys, 'timestamp')] ->> '$' AS "timestamp",

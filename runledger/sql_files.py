@@ -1,7 +1,7 @@
 """Plain SQL, in DuckDB's dialect, that states what the queries return. The tests compare the two.
 
 Each package keeps its statements in its `sql` folder. `${name}` stands for the shared step of that name in
-`ingest/sql/steps`, such as the parsed topic.
+`runledger/sql`, such as the parsed topic.
 """
 
 from importlib.resources import files
@@ -17,6 +17,6 @@ def sql_statements(package: str) -> dict[str, str]:
 
 def _expand(file: Traversable) -> str:
     template = Template(file.read_text(encoding="utf-8"))
-    steps = files("runledger.ingest") / "sql" / "steps"
+    steps = files("runledger") / "sql"
     used = {name: _expand(steps / f"{name}.sql") for name in template.get_identifiers()}
     return template.safe_substitute({name: f"(\n{step})" for name, step in used.items()})

@@ -35,8 +35,7 @@ class Store(TableSet):
 
     def snapshot(self, version: int | Column | None = None) -> DataFrame:
         """The dataset as it stood at a version, by default the current one."""
-        records, withdrawn_in = self.read(RECORDS), self.withdrawn_in()
-        return records.where(withdrawn_in.isNull() if version is None else is_in_snapshot(version, withdrawn_in))
+        return self.read(RECORDS).where(is_in_snapshot(version, self.withdrawn_in()))
 
     def withdrawn_in(self) -> Column:
         """For a row of the records table, the version that withdrew it; null if none did."""

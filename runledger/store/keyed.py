@@ -9,7 +9,7 @@ from runledger.store.commits import Batch, TableSet
 
 _ROWS = "rows"
 _MAX_PENDING = 16
-REWRITE_BYTES = 32 * 1024**2
+REWRITE_BYTES = 256 * 1024
 
 
 class KeyedTable:

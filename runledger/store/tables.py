@@ -1,5 +1,7 @@
 """One way in to the tables of an installation, whether they are a live store or plain Parquet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from runledger import schema
 from runledger.lineage.history import is_in_snapshot
 from runledger.plans.parallel import spread
 from runledger.plans.scratch import scratch_folder
+from runledger.sources.files import read_folder
 from runledger.sources.filesystem import Location
+from runledger.sources.topics import Topic
 from runledger.store.dataset import STORE_TABLES, Store
 
 
@@ -15,27 +19,28 @@ class Tables:
     """The tables in a folder, each as `<name>.parquet`.
 
     If the folder is a store, the store's own tables are read instead, all as of one commit. So every report
-    runs unchanged on an export and on the store that a consumer is writing to.
+    runs unchanged on an export and on the store that a consumer is writing to. A table of the store that was
+    never written is empty. If the folder has no messages or landed files, they come from the live `topic` and
+    `watch_folder`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic | None = None, watch_folder: str | None = None):
+        self._spark, self._topic, self._watch_folder = spark, topic, watch_folder
         self._store = Store(spark, folder).pinned()
-        # A folder with neither commits nor Parquet tables is a store that has not been written to yet.
-        has_plain_tables = any(Location(spark, self.path(name)).exists() for name in STORE_TABLES)
-        self._is_store = self._store.state().number > 0 or not has_plain_tables
-
-    def path(self, name: str) -> str:
-        return f"{self._store.root.path}/{name}.parquet"
+        self._is_store = self._store.state().number > 0
 
     def read(self, name: str) -> DataFrame:
         """All rows ever written to a table."""
-        if self._is_store and name in STORE_TABLES:
+        if name in STORE_TABLES and (self._is_store or not self.plain_paths([name])):
             return self._store.read(name)
-        return self._spark.read.schema(schema.SCHEMAS[name]).parquet(self.path(name))
+        return self._spark.read.schema(schema.SCHEMAS[name]).parquet(self._path(name))
 
-    def snapshot(self, version: int | Column) -> DataFrame:
-        """The dataset as it stood at a version."""
+    def plain_paths(self, names: Sequence[str] = STORE_TABLES) -> dict[str, str]:
+        """The paths of those named tables that are there as plain Parquet."""
+        return {name: self._path(name) for name in names if Location(self._spark, self._path(name)).exists()}
+
+    def snapshot(self, version: int | Column | None = None) -> DataFrame:
+        """The dataset as it stood at a version, by default the current one."""
         return self.appended.where(is_in_snapshot(version, F.col("withdrawn_in"))).drop("withdrawn_in")
 
     def trial_store(self, *names: str) -> Store:
@@ -44,12 +49,12 @@ class Tables:
         if names and self._is_store:
             store.branch_from(self._store, names)
         elif names:
-            store.adopt({name: self.path(name) for name in names})
+            store.adopt(self.plain_paths(names))
         return store
 
     @property
     def records(self) -> DataFrame:
-        return self._store.snapshot() if self._is_store else self.read(schema.RECORDS)
+        return self.snapshot()
 
     @property
     def appended(self) -> DataFrame:
@@ -58,7 +63,8 @@ class Tables:
 
     @property
     def history(self) -> DataFrame:
-        return self._store.history() if self._is_store else self.read(schema.HISTORY)
+        """One row per version."""
+        return self.read(schema.HISTORY).where(F.col("delta_version").isNotNull())
 
     @property
     def dead_letters(self) -> DataFrame:
@@ -74,6 +80,8 @@ class Tables:
 
     @property
     def messages(self) -> DataFrame:
+        if self._topic and not self.plain_paths([schema.MESSAGES]):
+            return self._topic.read(self._spark)
         return self.read(schema.MESSAGES)
 
     @property
@@ -83,6 +91,8 @@ class Tables:
 
     @property
     def landed_files(self) -> DataFrame:
+        if self._watch_folder and not self.plain_paths([schema.LANDED_FILES]):
+            return read_folder(self._spark, self._watch_folder)
         return self.read(schema.LANDED_FILES)
 
     @property
@@ -92,3 +102,14 @@ class Tables:
     @property
     def code_commits(self) -> DataFrame:
         return self.read(schema.CODE_COMMITS)
+
+    def _path(self, name: str) -> str:
+        return f"{self._store.root.path}/{name}.parquet"
+
+
+# What a report runs on: the path of a store or of a folder of tables, or tables that are open already.
+Source = str | Tables
+
+
+def tables_of(spark: SparkSession, source: Source) -> Tables:
+    return source if isinstance(source, Tables) else Tables(spark, str(source))

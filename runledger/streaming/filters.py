@@ -76,7 +76,7 @@ class SpecAlerts(StreamFilter):
 class ResendFilter(StreamFilter):
     """Passes each valid record once, however often a producer's retries put it on the topic.
 
-    The state is a 32-byte digest per record, in RocksDB rather than on the heap. By default it is kept for
+    The state is a 16-byte digest per record, in RocksDB rather than on the heap. By default it is kept for
     ever. If retries are known to end within some `horizon`, such as "7 days" of broker time, naming it bounds
     the state; messages that are further behind the stream than that are then dropped as late.
     """

@@ -8,26 +8,26 @@ from runledger.plans.scratch import scratch_path
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORD_FIELDS, RECORDS
 from runledger.sources.topics import from_offsets
 from runledger.store.dataset import Store
-from runledger.store.tables import Tables
+from runledger.store.tables import Source, tables_of
 from runledger.streaming import filters, summaries
 from runledger.streaming.consumer import Consumer, resume_point
 from runledger.streaming.late_records import LateRecordRouter
 from runledger.streaming.replay import Replay, replay
 
 
-def _consumed(spark: SparkSession, tables_dir: str) -> Store:
-    tables = Tables(spark, tables_dir)
+def _consumed(spark: SparkSession, source: Source) -> Store:
+    tables = tables_of(spark, source)
     store = tables.trial_store()
     replay(Consumer(store), tables.messages)
     return store
 
 
-def consume_to_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consume_to_dataset(spark: SparkSession, source: Source) -> DataFrame:
     """The versioned dataset that the consumer makes of the topic."""
     return _consumed(spark, tables_dir).snapshot().select(*RECORD_FIELDS, *POSITION, "delta_version")
 
 
-def consume_to_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consume_to_dead_letters(spark: SparkSession, source: Source) -> DataFrame:
     """The messages that the consumer rejects, with their errors and the size of the payload kept."""
     return _consumed(spark, tables_dir).dead_letters().select(
         *POSITION,
@@ -39,19 +39,19 @@ def consume_to_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def consume_to_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consume_to_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """The lineage that the consumer records, summed up per run."""
     return summarise_runs(_consumed(spark, tables_dir).read(LINEAGE))
 
 
-def consume_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consume_batch_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The consumer's own account of each micro-batch: good and bad records, and the version it wrote."""
     return _consumed(spark, tables_dir).batches().select("batch_id", "good_rows", "bad_rows", "delta_version")
 
 
-def consume_resume_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consume_resume_from_checkpoint(spark: SparkSession, source: Source) -> DataFrame:
     """Take over the store at its saved offsets, work off the backlog, and list where each new message went."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     store = tables.trial_store(RECORDS, HISTORY, DEAD_LETTERS, OFFSETS)
     taken_over = store.pinned()
     with Replay(tables.messages, F.col("msg_offset")) as feed:
@@ -65,60 +65,60 @@ def consume_resume_from_checkpoint(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-def latest_results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_results_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The newest result per cell, metric and tool: loaded from the dataset, then updated from the topic."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     job = summaries.LatestResults(spark, scratch_path(spark, "latest"))
     job.load(tables.records)
     replay(job, tables.messages)
     return job.read()
 
 
-def stream_drop_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, source: Source) -> DataFrame:
     """The topic's valid records without the repeats that producer retries left."""
     job = filters.ResendFilter(spark, scratch_path(spark, "records"))
-    replay(job, Tables(spark, tables_dir).messages)
+    replay(job, tables_of(spark, source).messages)
     return job.read()
 
 
-def stream_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_reject_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Throughput and rejects per tool in five-minute windows, with an alert where over a tenth is rejected."""
     job = summaries.RejectRates(spark, scratch_path(spark, "rates"))
-    replay(job, Tables(spark, tables_dir).messages)
+    replay(job, tables_of(spark, source).messages)
     return job.read()
 
 
-def stream_metric_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_metric_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Statistics of each metric over one hour of simulation time, every quarter of an hour."""
     job = summaries.MetricWindows(spark, scratch_path(spark, "windows"))
-    replay(job, Tables(spark, tables_dir).messages)
+    replay(job, tables_of(spark, source).messages)
     return job.read()
 
 
-def stream_run_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_run_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """When each run began and finished arriving, a silence of over a minute being an end."""
     job = summaries.RunSessions(spark, scratch_path(spark, "sessions"))
-    replay(job, Tables(spark, tables_dir).messages)
+    replay(job, tables_of(spark, source).messages)
     return job.read()
 
 
-def stream_spec_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_spec_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """An alert for every arriving result that breaks its cell's limits."""
-    tables = Tables(spark, tables_dir)
+    tables = tables_of(spark, source)
     job = filters.SpecAlerts(spark, scratch_path(spark, "alerts"), tables.spec_limits)
     replay(job, tables.messages)
     return job.read()
 
 
-def stream_version_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_version_feed(spark: SparkSession, source: Source) -> DataFrame:
     """A summary per cell that follows the dataset's appends without reading old versions again."""
     job = summaries.CellSummary(spark, scratch_path(spark, "cells"))
-    replay(job, Tables(spark, tables_dir).records.select(*job.INPUT), F.col("delta_version"))
+    replay(job, tables_of(spark, source).records.select(*job.INPUT), F.col("delta_version"))
     return job.read()
 
 
-def stream_late_record_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_late_record_routing(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly windows of simulation time that close after a day, and how many results came too late for each."""
     job = LateRecordRouter(spark, scratch_path(spark, "windows"))
-    replay(job, Tables(spark, tables_dir).messages, F.unix_micros("broker_time"))
+    replay(job, tables_of(spark, source).messages, F.unix_micros("broker_time"))
     return job.read()

@@ -13,6 +13,9 @@ from runledger.streaming.jobs import StreamingJob
 
 INSTALMENTS = 3
 
+# A row group is the least that a task can read. Small ones let all cores share an instalment of a few files.
+_ROW_GROUPS = {"parquet.block.size": 1024**2}
+
 
 class Replay:
     """Delivers every row of a table to `stream`, in instalments that follow the integer column `order`.
@@ -40,7 +43,7 @@ class Replay:
         remaining = self._rows
         for number, end in enumerate([*sorted(set(ends))[:-1], None]):
             is_due = F.lit(True) if end is None else self._order.isNull() | (self._order <= end)
-            remaining.where(is_due).write.mode("append").parquet(self._delivered)
+            remaining.where(is_due).write.options(**_ROW_GROUPS).mode("append").parquet(self._delivered)
             remaining = remaining.where(~is_due)
             yield number
 

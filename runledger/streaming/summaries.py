@@ -18,8 +18,8 @@ from runledger.functions.aggregates import (
     sums,
 )
 from runledger.functions.text import is_filled
-from runledger.functions.times import MINUTE, SECOND, iso_instant, window_start
-from runledger.ingest.parsing import parse_messages
+from runledger.functions.times import MINUTE, SECOND, window_start
+from runledger.ingest.parsing import parse_messages, with_event_time
 from runledger.ingest.validation import CHECKED_FIELDS, is_valid, valid_records
 from runledger.schema import BOOLEAN, DOUBLE, INSTANT, LONG, POSITION_TYPES, RECORDS, TEXT, columns
 from runledger.store.commits import Batch
@@ -92,8 +92,7 @@ class MetricWindows(RunningSummary):
 
     def contribution(self, rows: DataFrame) -> DataFrame:
         return (
-            valid_records(rows, ["metric", "timestamp"])
-            .withColumn("event_time", iso_instant(F.col("timestamp")))
+            with_event_time(valid_records(rows, ["metric", "timestamp"]))
             .groupBy(F.window("event_time", self.length, self.slide)["start"].alias("window_start"), "metric")
             .agg(*partial_statistics())
         )
@@ -168,9 +167,8 @@ class LatestResults(RunningSummary):
         return self._candidates(records.withColumn("delta_version", F.lit(None).cast("bigint")))
 
     def _candidates(self, records: DataFrame) -> DataFrame:
-        timed = records.withColumn("event_time", iso_instant(F.col("timestamp"))).where("event_time is not null")
         was_stored = F.col("delta_version").isNotNull().alias("was_stored")
-        return timed.select(*self._KEY, F.struct(*self._RESULT.names).alias("result"), was_stored)
+        return with_event_time(records).select(*self._KEY, F.struct(*self._RESULT.names).alias("result"), was_stored)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._KEY).agg(F.max("result").alias("result"), F.max("was_stored").alias("was_stored"))

@@ -1,6 +1,9 @@
 """Comparing a Spark result with that of plain SQL run by DuckDB over the same tables."""
 
+import contextlib
+import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -28,10 +31,21 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, tables_dir: str, open_columns: tuple[str, ...] = ()) -> None:
-    """`open_columns` depend on the clock or on how a stream is cut, and are left to other assertions."""
+    """The result is that of the SQL, and its plan has no cross join and no row-at-a-time Python.
+
+    `open_columns` depend on the clock or on how a stream is cut, and are left to other assertions.
+    """
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_same_table(result.drop(*open_columns).toArrow(), run_sql(statement, tables_dir))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it. After an action on `rows` it includes what Spark adapted."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -5,6 +5,7 @@ import pytest
 from runledger.reports import reports
 from runledger.sql_files import sql_statements
 from tests.comparison import assert_matches_sql
+from tests.rows import write_tables
 
 REPORTS = reports()
 PACKAGES = {report.__module__.removesuffix(".queries") for report in REPORTS.values()}
@@ -30,3 +31,8 @@ def test_report_equals_its_sql(spark, tables_dir, name):
 def test_report_equals_its_sql_in_all_settled_columns(spark, tables_dir, name):
     statement, open_columns = PARTLY_STATED[name]
     assert_matches_sql(REPORTS[name](spark, tables_dir), STATEMENTS[statement], tables_dir, open_columns)
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in STATEMENTS | PARTLY_STATED])
+def test_report_without_sql_makes_nothing_of_empty_tables(spark, tmp_path, name):
+    assert REPORTS[name](spark, write_tables(tmp_path)).isEmpty()
