@@ -4,6 +4,7 @@ import inspect
 import json
 import typing
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +20,12 @@ from runledger.maintenance.lineage_upkeep import repair_lineage, sync_lineage
 from runledger.maintenance.redrive import redrive
 from runledger.maintenance.retraction import affected_runs, retract_release
 from runledger.reports import Report, reports
-from runledger.schema import LINEAGE_LOG, MESSAGES, RECORDS, SCHEMAS
+from runledger.schema import CODE_COMMITS, LANDED_FILES, LINEAGE_LOG, MESSAGES, RECORDS, SPEC_LIMITS
 from runledger.settings import Settings
-from runledger.sources.files import watch_folder
+from runledger.sources.files import read_folder, watch_folder
 from runledger.sources.topics import open_topic
 from runledger.store.dataset import Store
-from runledger.store.tables import Tables
+from runledger.store.tables import Tables, read_plain
 from runledger.streaming import filters, summaries
 from runledger.streaming.consumer import Consumer, FileConsumer, resume_point
 from runledger.streaming.jobs import StreamingJob
@@ -88,7 +89,7 @@ class Commands:
     def backfill(self, messages: str | None = None) -> None:
         """Store all that the topic retains, or an archived table of --messages, in one batch run."""
         if messages:
-            retained = self.spark.read.schema(SCHEMAS[MESSAGES]).parquet(messages)
+            retained = read_plain(self.spark, MESSAGES, messages)
         else:
             retained = open_topic(self.settings.topic).read(self.spark)
         backfill(self.store, retained, self._rules(), self.settings.trigger_seconds)
@@ -181,7 +182,7 @@ class Commands:
 
     def sync_lineage(self, log: str, output: str | None = None) -> None:
         """Merge a second copy of lineage, a Parquet table, into the store's."""
-        _deliver(sync_lineage(self.store, self.spark.read.schema(SCHEMAS[LINEAGE_LOG]).parquet(log)), output)
+        _deliver(sync_lineage(self.store, read_plain(self.spark, LINEAGE_LOG, log)), output)
 
     def compact(self) -> None:
         """Merge the store's small files. A running consumer does this by itself."""
@@ -208,7 +209,14 @@ class Commands:
         self._print_version()
 
     def _tables(self) -> Tables:
-        return Tables(self.spark, self.settings.store, open_topic(self.settings.topic), self.settings.watch_folder)
+        spark, settings = self.spark, self.settings
+        elsewhere = {
+            MESSAGES: partial(open_topic(settings.topic).read, spark),
+            LANDED_FILES: partial(read_folder, spark, settings.watch_folder),
+            SPEC_LIMITS: partial(read_plain, spark, SPEC_LIMITS, settings.spec_limits),
+            CODE_COMMITS: partial(read_plain, spark, CODE_COMMITS, settings.code_commits),
+        }
+        return Tables(spark, settings.store, elsewhere)
 
     def _rules(self) -> list[Rule]:
         return standard_rules(self.settings.lower_bound, self.settings.upper_bound)
@@ -218,7 +226,7 @@ class Commands:
         return Consumer(self.store, self._rules(), failures, already_stored, self.settings.compact_every)
 
     def _run(self, job: StreamingJob, stream: DataFrame, checkpoint: str, once: bool) -> None:
-        job.start(stream, checkpoint, None if once else self.settings.trigger_seconds).awaitTermination()
+        job.run(stream, checkpoint, None if once else self.settings.trigger_seconds)
 
     def _print_version(self) -> None:
         print(f"latest version: {self.store.latest_version()}")

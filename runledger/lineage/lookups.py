@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.operators.joins import lookup
 from runledger.schema import VERSION_RUN
 
 LATEST_ROWS = 20
 
 _ANSWER = ("run_id", "git_sha", "delta_version", "row_count", "processed_at")
+_DETAILS = ("git_sha", "row_count", "processed_at")
 
 
 def by_run(lineage: DataFrame, run_id: str) -> DataFrame:
@@ -34,10 +36,15 @@ def first_rows(lineage: DataFrame, *names: str) -> DataFrame:
 
 
 def by_runs(lineage: DataFrame, runs: DataFrame) -> DataFrame:
-    """Look up a whole table of `run_id` at once: a row per version reached, or one row that says not `found`."""
-    details = ("git_sha", "row_count", "processed_at")
-    answers = runs.select("run_id").distinct().join(first_rows(lineage, *details), "run_id", "left")
-    return answers.select("run_id", "delta_version", F.col("delta_version").isNotNull().alias("found"), *details)
+    """Look up a whole table of `run_id` at once: a row per version reached, or one row that says not `found`.
+
+    Hits and misses are found apart, because an outer join would give all versions of a long run to one task.
+    """
+    asked = runs.select("run_id").distinct()
+    hits = first_rows(lookup(lineage, asked, ["run_id"], "semi"), *_DETAILS)
+    misses = asked.join(lineage.select("run_id").distinct(), "run_id", "anti")
+    found = F.col("delta_version").isNotNull().alias("found")
+    return hits.unionByName(misses, allowMissingColumns=True).select("run_id", "delta_version", found, *_DETAILS)
 
 
 def summarise_runs(lineage: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ SELECT
     committed_at IS NOT NULL AND batch_id IS NOT NULL AND authored_at IS NOT NULL AND coalesce(tool_version, '') <> ''
         AS fully_traced
 FROM dataset_records
-LEFT JOIN dataset_commits USING (delta_version)
+LEFT JOIN (SELECT delta_version, committed_at FROM dataset_commits) USING (delta_version)
 LEFT JOIN (SELECT delta_version, run_id, arg_min(batch_id, id) AS batch_id FROM lineage_index GROUP BY ALL)
     USING (delta_version, run_id)
 LEFT JOIN code_commits USING (git_sha)

@@ -1,6 +1,7 @@
 """A Spark session set up for the library's jobs. The jobs also run, with the same results, in any other."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,14 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
     return builder.master(master) if master else builder
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
-    """A session like `spark` but for some SQL settings, so that one job's needs do not change the caller's."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    return session
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply, for the length of a `with` block, those of some SQL settings that the user has not chosen."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unchosen:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

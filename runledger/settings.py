@@ -30,6 +30,8 @@ class Settings:
     bad_lines: str = _setting("data/bad_lines", "where the publisher keeps lines that are no JSON object")
     store: str = _setting("data/store", "folder of the dataset with its history, lineage and dead letters")
     checkpoints: str = _setting("data/checkpoints", "folder in which streaming jobs keep their progress")
+    spec_limits: str = _setting("data/spec_limits.parquet", "table of pass limits, for yield reports and alerts")
+    code_commits: str = _setting("data/code_commits.parquet", "table of the publishing code's history")
     git_sha: str = _setting(UNKNOWN_CODE_VERSION, "code version to stamp on records")
     run_id_digits: int = _setting(RUN_ID_DIGITS, "hex digits in a run id")
     trigger_seconds: int = _setting(TRIGGER_SECONDS, "time between micro-batches")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from runledger.session import with_settings
 from runledger.sources.filesystem import Location
 
 WATCHED_ENDING = ".json"
@@ -14,15 +13,10 @@ BYTES_PER_BATCH = 64 * 1024**3
 
 
 def file_stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
-    """A reader for a folder that gains very many files, most of them small, and of which none may be skipped."""
-    settings = {
-        # By default each new file is looked up by a task of its own, and a task reads at most 32 files.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": "64k",
-    }
+    """A reader for a folder that gains files, of which none may be skipped."""
     # By default a file is ignored if it is moved in with a modification time over a week behind the newest.
     options = {"maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch, "recursiveFileLookup": True}
-    return with_settings(spark, settings).readStream.options(**options)
+    return spark.readStream.options(**options)
 
 
 def is_watched(file_path: Column) -> Column:

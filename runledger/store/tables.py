@@ -1,6 +1,6 @@
 """One way in to the tables of an installation, whether they are a live store or plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,31 +9,39 @@ from runledger import schema
 from runledger.lineage.history import is_in_snapshot
 from runledger.plans.parallel import spread
 from runledger.plans.scratch import scratch_folder
-from runledger.sources.files import read_folder
 from runledger.sources.filesystem import Location
-from runledger.sources.topics import Topic
 from runledger.store.dataset import STORE_TABLES, Store
 
+Reader = Callable[[], DataFrame]
+
+
+def read_plain(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Parquet data, read as the table of that name."""
+    return spark.read.schema(schema.SCHEMAS[name]).parquet(path)
+
 
 class Tables:
     """The tables in a folder, each as `<name>.parquet`.
 
     If the folder is a store, the store's own tables are read instead, all as of one commit. So every report
     runs unchanged on an export and on the store that a consumer is writing to. A table of the store that was
-    never written is empty. If the folder has no messages or landed files, they come from the live `topic` and
-    `watch_folder`.
+    never written is empty. `elsewhere` says how to read other tables that the folder lacks, such as a live topic.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, topic: Topic | None = None, watch_folder: str | None = None):
-        self._spark, self._topic, self._watch_folder = spark, topic, watch_folder
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[str, Reader] | None = None):
+        self._spark = spark
+        self._elsewhere = elsewhere or {}
         self._store = Store(spark, folder).pinned()
         self._is_store = self._store.state().number > 0
 
     def read(self, name: str) -> DataFrame:
         """All rows ever written to a table."""
-        if name in STORE_TABLES and (self._is_store or not self.plain_paths([name])):
+        is_plain = bool(self.plain_paths([name]))
+        if name in STORE_TABLES and (self._is_store or not is_plain):
             return self._store.read(name)
-        return self._spark.read.schema(schema.SCHEMAS[name]).parquet(self._path(name))
+        if name in self._elsewhere and not is_plain:
+            return self._elsewhere[name]()
+        return read_plain(self._spark, name, self._path(name))
 
     def plain_paths(self, names: Sequence[str] = STORE_TABLES) -> dict[str, str]:
         """The paths of those named tables that are there as plain Parquet."""
@@ -80,8 +88,6 @@ class Tables:
 
     @property
     def messages(self) -> DataFrame:
-        if self._topic and not self.plain_paths([schema.MESSAGES]):
-            return self._topic.read(self._spark)
         return self.read(schema.MESSAGES)
 
     @property
@@ -91,8 +97,6 @@ class Tables:
 
     @property
     def landed_files(self) -> DataFrame:
-        if self._watch_folder and not self.plain_paths([schema.LANDED_FILES]):
-            return read_folder(self._spark, self._watch_folder)
         return self.read(schema.LANDED_FILES)
 
     @property

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from runledger.analytics.yields import fails, is_too_low
@@ -20,8 +20,12 @@ from runledger.schema import CELL_METRIC, DOUBLE, POSITION_TYPES, RECORD_FIELDS,
 from runledger.sources.filesystem import Location
 from runledger.streaming.jobs import StreamingJob
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    # Counting the keys costs a second read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamFilter(StreamingJob):
@@ -95,17 +99,8 @@ class ResendFilter(StreamFilter):
             return records.withWatermark("broker_time", self.horizon).dropDuplicatesWithinWatermark(["digest"])
         return records.dropDuplicates(["digest"])
 
-    def start(
-        self, stream: DataFrame, checkpoint: str, trigger_seconds: int | None = TRIGGER_SECONDS
-    ) -> StreamingQuery:
-        # A query copies the session's settings as it starts.
-        settings = stream.sparkSession.conf
-        usual = settings.get(_STATE_STORE_SETTING)
-        settings.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-        try:
-            return super().start(stream, checkpoint, trigger_seconds)
-        finally:
-            settings.set(_STATE_STORE_SETTING, usual)
+    def settings(self, spark: SparkSession) -> dict[str, str | int]:
+        return super().settings(spark) | _STATE_ON_DISK
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from runledger.ingest.batching import TRIGGER_SECONDS
+from runledger.session import default_settings
 from runledger.sources.filesystem import Location
 from runledger.store.commits import Batch
 
@@ -26,15 +27,32 @@ class StreamingJob(ABC):
     def start(
         self, stream: DataFrame, checkpoint: str, trigger_seconds: int | None = TRIGGER_SECONDS
     ) -> StreamingQuery:
-        """Go on from the checkpoint until stopped. Without a trigger, stop after what is there now."""
+        """Go on from the checkpoint in the background. Without a trigger, stop after what is there now."""
         writer = self.writer(stream, checkpoint).option("checkpointLocation", checkpoint)
-        if trigger_seconds is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+        with default_settings(stream.sparkSession, self.settings(stream.sparkSession)):
+            if trigger_seconds is None:
+                return writer.trigger(availableNow=True).start()
+            return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+
+    def run(self, stream: DataFrame, checkpoint: str, trigger_seconds: int | None = TRIGGER_SECONDS) -> None:
+        """Start, and wait for the end. An error in a batch stops the stream and is raised here."""
+        # A query copies the settings as it starts, but a file source asks the session again at every batch.
+        with default_settings(stream.sparkSession, self.settings(stream.sparkSession)):
+            self.start(stream, checkpoint, trigger_seconds).awaitTermination()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:
-        """Work off what has arrived and return. An error in a batch stops the stream and is raised here."""
-        self.start(stream, checkpoint, trigger_seconds=None).awaitTermination()
+        """Work off what has arrived, and return."""
+        self.run(stream, checkpoint, trigger_seconds=None)
+
+    def settings(self, spark: SparkSession) -> dict[str, str | int]:
+        """SQL settings that suit the job better than Spark's defaults."""
+        return {
+            # By default each new file is looked up by a task of its own, and a task reads at most 32 files.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": "64k",
+            # A batch is cached for seconds, which is too short to repay compressing it.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        }
 
     @abstractmethod
     def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:

@@ -24,12 +24,12 @@ def _consumed(spark: SparkSession, source: Source) -> Store:
 
 def consume_to_dataset(spark: SparkSession, source: Source) -> DataFrame:
     """The versioned dataset that the consumer makes of the topic."""
-    return _consumed(spark, tables_dir).snapshot().select(*RECORD_FIELDS, *POSITION, "delta_version")
+    return _consumed(spark, source).snapshot().select(*RECORD_FIELDS, *POSITION, "delta_version")
 
 
 def consume_to_dead_letters(spark: SparkSession, source: Source) -> DataFrame:
     """The messages that the consumer rejects, with their errors and the size of the payload kept."""
-    return _consumed(spark, tables_dir).dead_letters().select(
+    return _consumed(spark, source).dead_letters().select(
         *POSITION,
         "original_record.*",
         F.length("payload").cast("bigint").alias("raw_bytes"),
@@ -41,12 +41,12 @@ def consume_to_dead_letters(spark: SparkSession, source: Source) -> DataFrame:
 
 def consume_to_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """The lineage that the consumer records, summed up per run."""
-    return summarise_runs(_consumed(spark, tables_dir).read(LINEAGE))
+    return summarise_runs(_consumed(spark, source).read(LINEAGE))
 
 
 def consume_batch_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The consumer's own account of each micro-batch: good and bad records, and the version it wrote."""
-    return _consumed(spark, tables_dir).batches().select("batch_id", "good_rows", "bad_rows", "delta_version")
+    return _consumed(spark, source).batches().select("batch_id", "good_rows", "bad_rows", "delta_version")
 
 
 def consume_resume_from_checkpoint(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,7 +14,7 @@ from runledger.streaming.jobs import StreamingJob
 INSTALMENTS = 3
 
 # A row group is the least that a task can read. Small ones let all cores share an instalment of a few files.
-_ROW_GROUPS = {"parquet.block.size": 1024**2}
+_ROW_GROUPS = {"parquet.block.size": 1024**2, "parquet.enable.dictionary": False}
 
 
 class Replay:

@@ -85,5 +85,6 @@ def test_reports_take_parameters_and_run_on_an_adopted_store(run, spark, sample_
     run("adopt", sample_dir)
     run("report", "lineage_latest", "--set", "limit=3", "--output", tmp_path / "latest")
     assert spark.read.parquet(str(tmp_path / "latest")).count() == 3
-    assert "yield_rate" in run("report", "yield_rollup")
+    assert "yield_rate" in run("report", "yield_rollup", "--spec-limits", f"{sample_dir}/spec_limits.parquet")
+    assert "sweep.json" in run("report", "file_publish_counts")
     assert "no parameter 'colour'" in run("report", "lineage_latest", "--set", "colour=red", status=2)

@@ -14,10 +14,10 @@ from runledger.operators.hot_groups import by_group_size
 from runledger.operators.joins import lookup
 from runledger.plans.parallel import run_together, spread
 from runledger.plans.scratch import CHECKPOINT_SETTING, materialize
-from runledger.session import with_settings
 from runledger.store.tables import Tables
+from runledger.streaming.jobs import MicroBatchJob
 from tests.comparison import plan_of
-from tests.rows import tuples
+from tests.rows import message, tuples
 
 
 @pytest.fixture
@@ -100,9 +100,16 @@ def test_actions_run_side_by_side_in_the_callers_job_group(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-def test_a_jobs_own_settings_build_on_the_callers_and_leave_them_alone(spark, configure):
-    configure({"spark.sql.shuffle.partitions": "17"})
-    own = with_settings(spark, {"spark.sql.files.openCostInBytes": 1})
-    assert own.conf.get("spark.sql.shuffle.partitions") == "17"
-    assert own.conf.get("spark.sql.files.openCostInBytes") == "1"
-    assert spark.conf.get("spark.sql.files.openCostInBytes") != "1"
+def test_a_streaming_job_adapts_its_plans_and_leaves_the_users_settings_alone(spark, feed, configure):
+    names = ["spark.sql.adaptive.enabled", "spark.sql.files.openCostInBytes"]
+    names.append("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    seen = []
+
+    class Witness(MicroBatchJob):
+        def process(self, rows, batch):
+            seen.extend([*map(rows.sparkSession.conf.get, names), len(spark.streams.active)])
+
+    configure({"spark.sql.files.openCostInBytes": "1m"})
+    feed.deliver(Witness(), message(0))
+    assert seen == ["true", "1m", "4", 1]
+    assert list(map(spark.conf.get, names)) == ["true", "1m", "10000"]
