@@ -8,6 +8,7 @@ from runledger.functions.text import is_filled
 from runledger.functions.times import utc_date
 from runledger.ingest.parsing import with_event_time
 from runledger.operators.clipping import sigma_clip
+from runledger.operators.grouping import aggregate_by
 from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
 from runledger.operators.joins import lookup
 from runledger.operators.quantiles import hot_medians, median_deviations, middle_of
@@ -27,7 +28,7 @@ def metric_summary(records: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFr
     def in_one_shuffle(small_groups: DataFrame) -> DataFrame:
         runs = F.size(F.collect_set("run_id")).cast("bigint").alias("runs")
         values = F.sort_array(F.collect_list("value")).alias("values")
-        summary = small_groups.groupBy(*CELL_METRIC).agg(row_count(), runs, *moments, values)
+        summary = aggregate_by(small_groups, CELL_METRIC, row_count(), runs, *moments, values)
         return summary.withColumn("median_value", middle_of("values")).drop("values")
 
     def without_gathering(hot_groups: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count, sums, value_range, version_range
+from runledger.operators.grouping import aggregate_by
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
 from runledger.schema import CELL_METRIC, STORED_ORDER
@@ -106,7 +107,7 @@ def cell_signoff(records: DataFrame, spec_limits: DataFrame) -> DataFrame:
     `status` is fail if one does not, else incomplete if one was never simulated, else pass. `failing_metric` and
     `failing_run_id` belong to the most recent failure.
     """
-    latest = records.groupBy(*CELL_METRIC).agg(F.max(F.struct(*STORED_ORDER, "value", "run_id")).alias("latest"))
+    latest = aggregate_by(records, CELL_METRIC, F.max(F.struct(*STORED_ORDER, "value", "run_id")).alias("latest"))
     failure = F.when(fails(), F.col("latest").withField("metric", F.col("metric")))
     status = F.when(F.col("failing") > 0, "fail").when(F.col("simulated") < F.col("specified"), "incomplete")
     return (

@@ -12,17 +12,21 @@ from runledger.functions.times import parse_time
 from runledger.ingest.backfill import backfill
 from runledger.ingest.export import export_json_lines
 from runledger.ingest.migration import import_delta_table
-from runledger.ingest.validation import Rule, standard_rules
+from runledger.ingest.parsing import parse_messages
+from runledger.ingest.validation import Rule, rule_impact, sql_rules, standard_rules
 from runledger.lineage import history, lookups
 from runledger.maintenance.compaction import compact, data_files
 from runledger.maintenance.dedupe import without_copies
 from runledger.maintenance.lineage_upkeep import repair_lineage, sync_lineage
 from runledger.maintenance.redrive import redrive
 from runledger.maintenance.retraction import affected_runs, retract_release
+from runledger.models import predictors
+from runledger.models.effects import EffectsModel
 from runledger.reports import Report, reports
 from runledger.schema import CODE_COMMITS, LANDED_FILES, LINEAGE_LOG, MESSAGES, RECORDS, SPEC_LIMITS
 from runledger.settings import Settings
 from runledger.sources.files import read_folder, watch_folder
+from runledger.sources.filesystem import Location
 from runledger.sources.topics import open_topic
 from runledger.store.dataset import Store
 from runledger.store.tables import Tables, read_plain
@@ -42,6 +46,7 @@ _MONITORS = {
     "spec-alerts": filters.SpecAlerts,
     "drop-resends": filters.ResendFilter,
 }
+_SCORERS = {"reject_risk_model": predictors.score_reject_risk, "metric_surrogate_model": predictors.predict_results}
 
 
 class NotFound(Exception):
@@ -164,8 +169,21 @@ class Commands:
             values[key] = (typing.get_args(annotation) or [annotation])[0](text)
         _deliver(report(self.spark, self._tables(), **values), output)
 
+    def score(self, name: str, model_dir: str, output: str | None = None) -> None:
+        """Score the topic's messages with a saved model.
+
+        NAME is the report that saved it to MODEL_DIR: reject_risk_model or metric_surrogate_model.
+        """
+        scorer = _choose(_SCORERS, name, "model")
+        _deliver(scorer(EffectsModel.load(self.spark, model_dir), self._tables().messages), output)
+
+    def try_rules(self) -> None:
+        """Show what each rule would reject on the topic, under the given bounds and --rules. Stores nothing."""
+        rules = self._rules()
+        rule_impact(parse_messages(self._tables().messages), rules).show(len(rules), truncate=False)
+
     def redrive(self, output: str | None = None) -> None:
-        """Check the dead letters again under --lower-bound and --upper-bound, and store those that now pass."""
+        """Check the dead letters again under the given bounds and --rules, and store those that now pass."""
         _deliver(redrive(self.store, self._rules()), output)
 
     def retract(self, tool: str, tool_version: str, output: str | None = None) -> None:
@@ -219,7 +237,8 @@ class Commands:
         return Tables(spark, settings.store, elsewhere)
 
     def _rules(self) -> list[Rule]:
-        return standard_rules(self.settings.lower_bound, self.settings.upper_bound)
+        further = Location(self.spark, self.settings.rules).read_json() if self.settings.rules else {}
+        return standard_rules(self.settings.lower_bound, self.settings.upper_bound) + sql_rules(further)
 
     def _consumer(self, already_stored: DataFrame | None = None) -> Consumer:
         failures = open_topic(self.settings.dead_letter_topic) if self.settings.dead_letter_topic else None

@@ -1,6 +1,6 @@
 """The rules that a record must meet, as column expressions that callers can extend or replace."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -67,6 +67,11 @@ def standard_rules(lower: float = LOWER_BOUND, upper: float = UPPER_BOUND) -> li
     return [required("cell_name"), required("run_id"), missing_value, value_between(lower, upper)]
 
 
+def sql_rules(conditions: Mapping[str, str]) -> list[Rule]:
+    """Rules from text: for each error, the SQL condition under which a record has it."""
+    return [Rule(error, F.expr(condition)) for error, condition in conditions.items()]
+
+
 def _or_standard(rules: Sequence[Rule] | None) -> Sequence[Rule]:
     return standard_rules() if rules is None else rules
 

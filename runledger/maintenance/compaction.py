@@ -7,36 +7,41 @@ from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count, value_range
 from runledger.lineage.history import with_rows_so_far
-from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORDS, STORED_ORDER, VERSION_RUN
+from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, RECORDS
 from runledger.store.dataset import OPTIMIZE, Store
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
-# For each table: what its rows are split into files by, and how they are sorted inside a file. These let
-# Parquet statistics skip files for a version and, in lineage, pages for a run.
-_LAYOUTS = {
-    RECORDS: (STORED_ORDER, STORED_ORDER),
-    LINEAGE: (VERSION_RUN, ("run_id",)),
-    DEAD_LETTERS: (POSITION, POSITION),
-    HISTORY: (("committed_at",), ("delta_version",)),
-    OFFSETS: (("planned_at",), ("planned_at",)),
+# The consumer waits for a compaction, so up to this many tasks share even a modest one. Their files are
+# merged again later, once there is enough to fill them.
+_SHARING_TASKS = 8
+_WORTH_A_TASK_BYTES = 4 * 1024**2
+
+# The order of rows inside a file, by which Parquet statistics can skip pages.
+_SORTED_BY = {
+    RECORDS: "delta_version",
+    LINEAGE: "run_id",
+    DEAD_LETTERS: "msg_offset",
+    HISTORY: "delta_version",
+    OFFSETS: "planned_at",
 }
 
 
 def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
-    """Rewrite small files as few of about `target_bytes`. Returns the version taken, or None if nothing was due.
+    """Rewrite small files as few of up to `target_bytes`. Returns the version taken, or None if nothing was due.
 
-    Every row keeps its version, so no snapshot changes. Folders whose files are large enough are not read.
-    The new files take the place of the old in one commit; until then readers see only the old.
+    A table is due if that at least halves its small files. Nothing is shuffled, and folders whose files are large
+    enough are not read. Every row keeps its version, so no snapshot changes. The new files take the place of the
+    old in one commit; until then readers see only the old.
     """
     change, merged = store.begin(), set()
-    for table, (split_by, sort_by) in _LAYOUTS.items():
+    for table, order in _SORTED_BY.items():
         usage = change.before.usage(table)
         small = {name: use for name, use in usage.items() if 2 * use.bytes < use.files * target_bytes}
-        wanted = max(1, math.ceil(sum(use.bytes for use in small.values()) / target_bytes))
-        if wanted < sum(use.files for use in small.values()):
-            rows = change.before.read(table, list(small)).repartitionByRange(wanted, *split_by)
-            change.replace(table, rows.sortWithinPartitions(*sort_by), list(small))
+        wanted = _files_for(sum(use.bytes for use in small.values()), target_bytes)
+        if 2 * wanted <= sum(use.files for use in small.values()):
+            rows = change.before.read(table, list(small)).coalesce(wanted)
+            change.replace(table, rows.sortWithinPartitions(order), list(small))
             merged.add(table)
     # Every compaction adds a file to the history, so that table alone never calls for another.
     if merged <= {HISTORY}:
@@ -47,6 +52,10 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
     return version
 
 
+def _files_for(size: int, target_bytes: int) -> int:
+    return max(1, math.ceil(size / target_bytes), min(_SHARING_TASKS, size // _WORTH_A_TASK_BYTES))
+
+
 def data_files(store: Store) -> int:
     """How many files hold the store's records."""
     return sum(use.files for use in store.usage(RECORDS).values())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count
+from runledger.operators.grouping import aggregate_by
 from runledger.schema import RECORD_FIELDS, STORED_ORDER
 
 
@@ -11,11 +12,12 @@ def without_copies(records: DataFrame) -> DataFrame:
     """One row per distinct record, at the version and position of its first copy, with the number of `copies`.
 
     An aggregation rather than a window, so that the copies of a much repeated record are folded where they
-    are read. The leading hash only makes the rows cheap to sort; all nine fields are still compared.
+    are read.
     """
+    # The value goes along because grouping would turn the first copy's -0.0 into 0.0.
+    first = F.min(F.struct(*STORED_ORDER, "value")).alias("first")
     return (
-        records.groupBy(F.xxhash64(*RECORD_FIELDS), *RECORD_FIELDS)
-        .agg(F.min(F.struct(*STORED_ORDER, "value")).alias("first"), row_count("copies"))
+        aggregate_by(records, RECORD_FIELDS, first, row_count("copies"))
         .withColumns({name: F.col("first")[name] for name in (*STORED_ORDER, "value")})
         .select(*RECORD_FIELDS, *STORED_ORDER, "copies")
     )

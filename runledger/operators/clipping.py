@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.grouping import aggregate_by
 from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
@@ -60,9 +61,9 @@ def _clip_arrays(small_groups: DataFrame, keys: Sequence[str], sigmas: float, ma
         return F.when(drops, describe(F.filter(values, is_near), number)).otherwise(state)
 
     numbers = F.lit(list(range(1, max_passes + 1))).cast("array<int>")
+    gathered = F.sort_array(F.collect_list("_value")).alias("_sorted")
     return (
-        small_groups.groupBy(*keys)
-        .agg(F.count("*").alias("records"), F.sort_array(F.collect_list("_value")).alias("_sorted"))
+        aggregate_by(small_groups, keys, F.count("*").alias("records"), gathered)
         .withColumn("_left", F.aggregate(numbers, describe(F.col("_sorted"), F.lit(0)), clip))
         .withColumn("kept", F.size("_left.values").cast("bigint"))
         .select(*keys, "records", "kept", "_left.passes", "_left.mean", "_left.stddev")

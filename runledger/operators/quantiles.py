@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.numbers import floor_div
+from runledger.operators.grouping import aggregate_by
 from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
@@ -77,7 +78,7 @@ def _values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def _sorted_values(small_groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return small_groups.groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
+    return aggregate_by(small_groups, keys, F.sort_array(F.collect_list("_value")).alias("_sorted"))
 
 
 def _pick(values: Column, rank: Rank) -> Column:

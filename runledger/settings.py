@@ -37,6 +37,7 @@ class Settings:
     trigger_seconds: int = _setting(TRIGGER_SECONDS, "time between micro-batches")
     lower_bound: float = _setting(LOWER_BOUND, "a valid value lies above this")
     upper_bound: float = _setting(UPPER_BOUND, "a valid value lies below this")
+    rules: str = _setting("", "JSON file of further rules, each an error and the SQL condition that causes it")
     compact_every: int = _setting(240, "micro-batches after which the consumer merges small files; 0 for never")
     master: str = _setting("", "Spark master, unless spark-submit names one")
 

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from runledger.analytics.yields import fails, is_too_low
 from runledger.functions.text import record_digest
-from runledger.ingest.batching import TRIGGER_SECONDS
 from runledger.ingest.validation import valid_records
 from runledger.operators.joins import lookup
 from runledger.plans.literals import literal_rows
@@ -20,6 +19,7 @@ from runledger.schema import CELL_METRIC, DOUBLE, POSITION_TYPES, RECORD_FIELDS,
 from runledger.sources.filesystem import Location
 from runledger.streaming.jobs import StreamingJob
 
+_MIN_STATE_PARTITIONS = 16
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
@@ -100,7 +100,9 @@ class ResendFilter(StreamFilter):
         return records.dropDuplicates(["digest"])
 
     def settings(self, spark: SparkSession) -> dict[str, str | int]:
-        return super().settings(spark) | _STATE_ON_DISK
+        # Each partition is a database of its own, and their number is fixed at the first start.
+        partitions = max(_MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        return super().settings(spark) | _STATE_ON_DISK | {"spark.sql.shuffle.partitions": partitions}
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

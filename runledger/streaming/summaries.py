@@ -21,6 +21,7 @@ from runledger.functions.text import is_filled
 from runledger.functions.times import MINUTE, SECOND, window_start
 from runledger.ingest.parsing import parse_messages, with_event_time
 from runledger.ingest.validation import CHECKED_FIELDS, is_valid, valid_records
+from runledger.operators.grouping import aggregate_by
 from runledger.schema import BOOLEAN, DOUBLE, INSTANT, LONG, POSITION_TYPES, RECORDS, TEXT, columns
 from runledger.store.commits import Batch
 from runledger.store.dataset import Store
@@ -171,7 +172,7 @@ class LatestResults(RunningSummary):
         return with_event_time(records).select(*self._KEY, F.struct(*self._RESULT.names).alias("result"), was_stored)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._KEY).agg(F.max("result").alias("result"), F.max("was_stored").alias("was_stored"))
+        return aggregate_by(rows, self._KEY, F.max("result").alias("result"), F.max("was_stored").alias("was_stored"))
 
     def read(self) -> DataFrame:
         """`action` says what the stream did to the key: kept the stored row, updated it, or inserted one."""
@@ -194,7 +195,7 @@ class CellSummary(RunningSummary):
 
     def merge(self, rows: DataFrame) -> DataFrame:
         merges = {"records": F.sum, "min_value": F.min, "max_value": F.max, "first_version": F.min, "last": F.max}
-        return rows.groupBy("cell_name").agg(*[merge(name).alias(name) for name, merge in merges.items()])
+        return aggregate_by(rows, ["cell_name"], *[merge(name).alias(name) for name, merge in merges.items()])
 
     def read(self) -> DataFrame:
         last = F.col("last")

@@ -1,6 +1,7 @@
 """An installation run from the command line, with its settings in the environment."""
 
 import json
+import re
 
 import pytest
 
@@ -79,6 +80,23 @@ def test_a_topic_is_backfilled_and_monitored(run, tmp_path):
     assert "choose from" in run("monitor", "weather", tmp_path / "none", status=2)
 
 
+def test_rules_from_a_file_can_be_tried_and_then_applied(run, store, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps({"withdrawn release": "tool_version = '1.1'"}))
+    run("publish", "--once")
+    assert re.search(r"withdrawn release *\|1 *\|1 *\|1", run("try-rules", "--rules", rules))
+    run("consume", "--once", "--rules", rules, "--upper-bound", 501)
+    assert tuples(store.dead_letters(), "error") == [("withdrawn release",)]
+
+
+def test_a_saved_model_scores_later_messages(run, spark, tmp_path):
+    run("ingest", "--once")
+    run("report", "metric_surrogate_model", "--set", f"model_dir={tmp_path}/model")
+    run("publish", "--once")
+    run("score", "metric_surrogate_model", tmp_path / "model", "--output", tmp_path / "scores")
+    assert tuples(spark.read.parquet(str(tmp_path / "scores")), "predicted") == [(1.5,)] * 3
+
+
 def test_reports_take_parameters_and_run_on_an_adopted_store(run, spark, sample_dir, tmp_path):
     assert "metric_histogram width=0.5" in run("reports")
     assert "no tables" in run("adopt", tmp_path, status=2)
