@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.filesystem import Location
 from runledger.functions.times import parse_time
 from runledger.ingest.backfill import backfill
 from runledger.ingest.export import export_json_lines
@@ -26,7 +27,6 @@ from runledger.reports import Report, reports
 from runledger.schema import CODE_COMMITS, LANDED_FILES, LINEAGE_LOG, MESSAGES, RECORDS, SPEC_LIMITS
 from runledger.settings import Settings
 from runledger.sources.files import read_folder, watch_folder
-from runledger.sources.filesystem import Location
 from runledger.sources.topics import open_topic
 from runledger.store.dataset import Store
 from runledger.store.tables import Tables, read_plain

@@ -10,12 +10,12 @@ from runledger.functions.times import SECOND, shifted, utc_text
 from runledger.ingest.batching import TRIGGER_SECONDS, batch_window, number_batches, runs_with_batches, tally_runs
 from runledger.ingest.dead_letters import check_messages, dead_letters
 from runledger.ingest.validation import Rule
-from runledger.lineage.building import IDS_PER_RECORD, with_ids
 from runledger.operators.joins import lookup
+from runledger.operators.positions import not_yet_in
 from runledger.plans.scratch import materialize, scratch_folder, write_table
-from runledger.quality.delivery import not_yet_in
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, RECORDS
 from runledger.store.dataset import WRITE, Store, StoreChange
+from runledger.store.lineage_rows import IDS_PER_RECORD, with_ids
 
 
 def backfill(

@@ -7,10 +7,10 @@ from runledger.functions.text import or_unknown
 from runledger.functions.times import SECOND, utc_date, window_start
 from runledger.ingest.parsing import parse_messages
 from runledger.ingest.validation import CHECKED_FIELDS, is_valid
-from runledger.lineage.building import run_figures
 from runledger.operators.joins import lookup
 from runledger.operators.ordered import running_totals
 from runledger.plans.scratch import materialize
+from runledger.store.lineage_rows import run_figures
 
 TRIGGER_SECONDS = 15
 

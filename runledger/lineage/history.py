@@ -12,6 +12,7 @@ from runledger.operators.joins import lookup
 from runledger.operators.ordered import cuts_reached, integer_block, running_totals
 from runledger.plans.scratch import materialize
 from runledger.schema import CELL_METRIC, POSITION, RECORD_FIELDS
+from runledger.store.dataset import is_in_snapshot
 
 SAMPLE_ROWS = 5
 
@@ -23,13 +24,6 @@ def latest_version(history: DataFrame, before: datetime | None = None) -> Column
     return history.agg(F.max("delta_version")).scalar()
 
 
-def is_in_snapshot(version: int | Column | None, withdrawn_in: Column) -> Column:
-    """True for a record that had been added by a version and not yet withdrawn. None is the current version."""
-    if version is None:
-        return withdrawn_in.isNull()
-    return (F.col("delta_version") <= version) & (withdrawn_in.isNull() | (withdrawn_in > version))
-
-
 def dataset_sample(records: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """The first records by position, with their provenance."""
     first = records.orderBy(*POSITION, "delta_version").limit(rows)

@@ -8,6 +8,7 @@ from runledger.functions.text import is_filled
 from runledger.lineage.lookups import first_rows
 from runledger.operators.components import connected_components
 from runledger.operators.joins import lookup
+from runledger.operators.positions import count_positions
 from runledger.schema import POSITION, STORED_ORDER, VERSION_RUN
 
 
@@ -33,7 +34,7 @@ def record_provenance(records: DataFrame, history: DataFrame, lineage: DataFrame
 
 def run_catalog(records: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """Every run: how many of its messages were stored or rejected, and the cells and versions it covers."""
-    stored = records.groupBy("run_id").agg(F.count_distinct(*POSITION).alias("stored_messages"))
+    stored = count_positions(records, ["run_id"], "stored_messages")
     contents = (
         records.select("run_id", "cell_name", "delta_version")
         .distinct()
@@ -45,7 +46,7 @@ def run_catalog(records: DataFrame, dead_letters: DataFrame) -> DataFrame:
         )
     )
     letters = dead_letters.select("original_record.run_id", *POSITION)
-    rejected = letters.groupBy("run_id").agg(F.count_distinct(*POSITION).alias("rejected_messages"))
+    rejected = count_positions(letters, ["run_id"], "rejected_messages")
     status = F.when(F.col("rejected_messages") == 0, "complete").when(F.col("stored_messages") == 0, "rejected")
     return (
         stored.join(contents, "run_id")

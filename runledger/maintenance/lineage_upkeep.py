@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from runledger.functions.aggregates import row_count
 from runledger.functions.text import or_unknown
 from runledger.functions.times import utc_text
-from runledger.lineage.building import run_figures
 from runledger.lineage.lookups import first_rows
 from runledger.operators.joins import lookup
 from runledger.operators.ordered import with_row_number
 from runledger.plans.scratch import materialize
 from runledger.schema import LINEAGE, RECORDS, VERSION_RUN
 from runledger.store.dataset import Store, StoreChange
+from runledger.store.lineage_rows import run_figures
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 

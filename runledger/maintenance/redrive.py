@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.ingest.validation import Rule, is_valid
+from runledger.operators.positions import pack, with_membership
 from runledger.plans.scratch import materialize
 from runledger.schema import DEAD_LETTERS, POSITION, RECORD_FIELDS, RECORDS
 from runledger.store.dataset import WRITE, Store
@@ -47,6 +48,5 @@ def _judge(store: Store, rules: Sequence[Rule]) -> DataFrame:
         .select(*POSITION, "repeats", "letter.*", "letter.original_record.*")
         .drop("original_record")
     )
-    stored = store.read(RECORDS).select(*POSITION).distinct().withColumn("is_stored", F.lit(True))
     outcome = F.when(F.col("is_stored"), ALREADY_STORED).when(is_valid(rules), RECOVERED).otherwise(STILL_INVALID)
-    return latest.join(stored, list(POSITION), "left").withColumn("outcome", outcome)
+    return with_membership(latest, pack(store.read(RECORDS)), "is_stored").withColumn("outcome", outcome)

@@ -13,10 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.filesystem import Location
 from runledger.functions.aggregates import sums
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize, write_table
-from runledger.sources.filesystem import Location
 
 _DESCRIPTION = "model.json"
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.models import cell_families, predictors, run_anomalies, tool_bias
+from runledger.operators.positions import not_yet_in
 from runledger.plans.scratch import scratch_path
-from runledger.quality.delivery import not_yet_in
 from runledger.store.tables import Source, tables_of
 
 

@@ -10,6 +10,7 @@ from runledger.analytics.metrics import with_peer_scores
 from runledger.functions.text import is_filled
 from runledger.functions.times import SECOND, iso_instant
 from runledger.operators.ordered import with_row_number
+from runledger.operators.positions import count_positions
 from runledger.plans.scratch import materialize
 from runledger.schema import CELL_METRIC, POSITION
 
@@ -38,7 +39,7 @@ def run_profiles(records: DataFrame, dead_letters: DataFrame) -> DataFrame:
         )
     )
     letters = dead_letters.select("original_record.run_id", *POSITION).where(is_filled("run_id"))
-    rejected = letters.groupBy("run_id").agg(F.count_distinct(*POSITION).alias("rejected"))
+    rejected = count_positions(letters, ["run_id"], "rejected")
     runs = stored.join(rejected, "run_id", "full").fillna(0, ["stored", "rejected"])
     messages = (F.col("stored") + F.col("rejected")).alias("messages")
     return runs.select("run_id", messages, "rejected", "publish_seconds", "delay_seconds", "deviation")

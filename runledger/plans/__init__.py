@@ -1 +1 @@
-"""Control over query plans: shared scratch space and cutting a plan at a written table."""
+"""Control over how plans run: cutting them at written tables, and keeping all cores busy."""

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.sources.filesystem import Location, OwnFolder
+from runledger.filesystem import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.aggregates import row_count
+from runledger.functions.aggregates import row_count, sums
+from runledger.operators.positions import count_positions
 from runledger.plans.scratch import materialize
 from runledger.schema import POSITION
 
@@ -51,12 +52,11 @@ def reject_rate_by_code_version(records: DataFrame, dead_letters: DataFrame) ->
 
 
 def _reject_rates(records: DataFrame, dead_letters: DataFrame, keys: Sequence[str]) -> DataFrame:
-    accepted = records.select(*keys, *POSITION, F.lit(False).alias("is_rejected"))
-    rejected = dead_letters.select("original_record.*", *POSITION).select(*keys, *POSITION, F.lit(True))
+    letters = dead_letters.select("original_record.*", *POSITION)
     return (
-        accepted.union(rejected)
-        .distinct()
+        count_positions(records, keys, "accepted")
+        .unionByName(count_positions(letters, keys, "rejected"), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(F.count_if(~F.col("is_rejected")).alias("accepted"), F.count_if("is_rejected").alias("rejected"))
+        .agg(*sums("accepted", "rejected"))
         .withColumn("reject_rate", F.col("rejected") / (F.col("accepted") + F.col("rejected")))
     )

@@ -9,6 +9,7 @@ from runledger.functions.aggregates import row_count, version_range
 from runledger.functions.text import record_digest
 from runledger.operators.joins import lookup
 from runledger.operators.overlap import overlapping_sets
+from runledger.operators.positions import near_repeats, pack
 from runledger.plans.scratch import materialize
 from runledger.schema import POSITION, SOURCE_FIELDS, STORED_ORDER
 
@@ -17,9 +18,9 @@ _VERSION_PAIR = ("delta_version", "original_version")
 
 def replayed_versions(records: DataFrame) -> DataFrame:
     """Versions that hold positions of an earlier one again, as a batch replayed after a crash leaves them."""
-    originals = records.groupBy(*POSITION).agg(F.min("delta_version").alias("original_version"), row_count("copies"))
-    originals = materialize(originals.where(F.col("copies") > 1).drop("copies"))
-    repeated = materialize(lookup(records.select(*STORED_ORDER, "run_id"), originals, POSITION))
+    suspects = near_repeats(records.select(*STORED_ORDER, "run_id"), pack(records))
+    originals = suspects.groupBy(*POSITION).agg(F.min("delta_version").alias("original_version"), row_count("copies"))
+    repeated = materialize(lookup(suspects, originals.where(F.col("copies") > 1).drop("copies"), POSITION))
     sizes = records.groupBy("delta_version").agg(row_count("version_rows"))
 
     pairs = (

@@ -1 +1 @@
-"""Where data comes from and goes to: tables, watched folders and message topics."""
+"""Where data comes from and goes to: watched folders, message topics and Delta tables."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from runledger.sources.filesystem import Location
+from runledger.filesystem import Location
 
 WATCHED_ENDING = ".json"
 

@@ -1,38 +1,23 @@
 """Message topics: Kafka, or a shared folder where there is no broker. Both give the same message columns."""
 
 import json
-from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.filesystem import Location, last_number
+from runledger.operators.positions import Offsets, from_offsets, offset_of
 from runledger.schema import MESSAGES, SCHEMAS
 from runledger.sources.files import BYTES_PER_BATCH, file_stream_reader
-from runledger.sources.filesystem import Location, last_number
 from runledger.store.commits import Batch
 
-# A partition number, as an integer or as the text that JSON makes of it, and an offset in it.
-Offsets = Mapping[int | str, int]
-
 _SOURCE_FILE_HEADER = "source_file"
 _KAFKA_EARLIEST = -2
 _ROWS_PER_TASK = 1 << 33
 
 
-def offset_of(offsets: Offsets, partition: Column) -> Column:
-    """The offset given for a row's partition, or null."""
-    by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string,bigint>")
-    return F.try_element_at(by_partition, partition.cast("string"))
-
-
-def from_offsets(rows: DataFrame, offsets: Offsets) -> DataFrame:
-    """The rows at or after their partition's offset; all rows of a partition that has none."""
-    start = offset_of(offsets, F.col("msg_partition"))
-    return rows.where(start.isNull() | (F.col("msg_offset") >= start)) if offsets else rows
-
-
 def with_positions(messages: DataFrame, next_offsets: Offsets) -> DataFrame:
     """Give messages read from files a position without a shuffle: each task continues a partition of its own."""
     place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from runledger.filesystem import Location, Usage, last_number
 from runledger.plans.literals import literal_rows
 from runledger.plans.parallel import run_together
-from runledger.sources.filesystem import Location, Usage, last_number
 
 _LOG = "_commits"
 
@@ -71,6 +71,7 @@ class TableSet:
         self.schemas = schemas
         self._known = State()
         self._is_pinned = False
+        self._usage: dict[str, Usage] = {}
 
     def state(self) -> State:
         """The newest state, unless this handle is pinned."""
@@ -108,8 +109,11 @@ class TableSet:
         return entries.select(F.explode(F.try_element_at("new_rows", F.lit(table))).alias("folder"))
 
     def usage(self, table: str) -> dict[str, Usage]:
-        """Files and bytes of each folder of a table, oldest first."""
-        return {name: Location(self.spark, self.path_of(name)).usage() for name in self.folders(table)}
+        """Files and bytes of each folder of a table, oldest first. Folders never change, so each is measured once."""
+        names = self.folders(table)
+        for name in set(names) - set(self._usage):
+            self._usage[name] = Location(self.spark, self.path_of(name)).usage()
+        return {name: self._usage[name] for name in names}
 
     def unused_folders(self) -> list[str]:
         """Folders left by rewrites and failed changes. They can go once no job that uses them is running."""

@@ -8,11 +8,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.lineage.building import IDS_PER_RECORD, version_lineage
-from runledger.lineage.history import is_in_snapshot
 from runledger.plans.literals import literal_rows
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORDS, SCHEMAS
 from runledger.store.commits import Change, TableSet
+from runledger.store.lineage_rows import IDS_PER_RECORD, version_lineage
 
 STORE_TABLES = (RECORDS, HISTORY, DEAD_LETTERS, LINEAGE, OFFSETS)
 
@@ -20,6 +19,18 @@ STORE_TABLES = (RECORDS, HISTORY, DEAD_LETTERS, LINEAGE, OFFSETS)
 WRITE, DELETE, OPTIMIZE = "WRITE", "DELETE", "OPTIMIZE"
 
 
+def is_in_snapshot(version: int | Column | None, withdrawn_in: Column) -> Column:
+    """True for a record that had been added by a version and not yet withdrawn. None is the current version."""
+    if version is None:
+        return withdrawn_in.isNull()
+    return (F.col("delta_version") <= version) & (withdrawn_in.isNull() | (withdrawn_in > version))
+
+
+def resume_offsets(offsets: DataFrame) -> DataFrame:
+    """For each partition with a finished batch, the first offset that none has taken on."""
+    return offsets.where("is_committed").groupBy("msg_partition").agg(F.max("until_offset").alias("resume_offset"))
+
+
 class Store(TableSet):
     """Every record carries the version that added it, so a snapshot is a filter that Parquet can prune by."""
 

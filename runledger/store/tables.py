@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import schema
-from runledger.lineage.history import is_in_snapshot
+from runledger.filesystem import Location
 from runledger.plans.parallel import spread
 from runledger.plans.scratch import scratch_folder
-from runledger.sources.filesystem import Location
-from runledger.store.dataset import STORE_TABLES, Store
+from runledger.store.dataset import STORE_TABLES, Store, is_in_snapshot
 
 Reader = Callable[[], DataFrame]
 

@@ -12,14 +12,13 @@ from runledger.ingest.dead_letters import as_messages, check_messages, dead_lett
 from runledger.ingest.stamping import RUN_ID_DIGITS, stamp_lines
 from runledger.ingest.validation import Rule, standard_rules
 from runledger.maintenance.compaction import compact
-from runledger.operators.joins import lookup
+from runledger.operators.positions import Offsets, from_offsets, pack, with_membership
 from runledger.plans.literals import literal_rows
 from runledger.plans.scratch import materialize
-from runledger.quality.delivery import resume_offsets
-from runledger.schema import DEAD_LETTERS, OFFSETS, POSITION, SCHEMAS, UNKNOWN_CODE_VERSION
-from runledger.sources.topics import Offsets, Topic, from_offsets, with_positions
+from runledger.schema import DEAD_LETTERS, OFFSETS, SCHEMAS, UNKNOWN_CODE_VERSION
+from runledger.sources.topics import Topic, with_positions
 from runledger.store.commits import Batch
-from runledger.store.dataset import WRITE, Store, StoreChange
+from runledger.store.dataset import WRITE, Store, StoreChange, resume_offsets
 from runledger.streaming.jobs import MicroBatchJob, remembered
 
 logger = logging.getLogger(__name__)
@@ -30,8 +29,8 @@ class Consumer(MicroBatchJob):
 
     The same commit holds the version's lineage, the batch's counts and the offsets read. A batch without
     valid records takes no version. Dead letters are also sent to `dead_letter_topic`, if there is one.
-    Messages at the positions in `already_stored` are passed over. As the store's only writer, the consumer
-    also merges its small files, after every `compact_every` batches.
+    Messages that are `already_stored`, as `resume_point` finds them, are passed over. As the store's only writer,
+    the consumer also merges its small files, after every `compact_every` batches.
     """
 
     def __init__(
@@ -68,8 +67,8 @@ class Consumer(MicroBatchJob):
         checked = check_messages(messages, self.rules)
         if self.already_stored is None:
             return checked
-        flagged = lookup(checked, self.already_stored.withColumn("is_stored", F.lit(True)), POSITION, "left")
-        return flagged.withColumn("is_valid", F.when(F.col("is_stored").isNull(), F.col("is_valid")))
+        flagged = with_membership(checked, self.already_stored, "is_stored")
+        return flagged.withColumn("is_valid", F.when(~F.col("is_stored"), F.col("is_valid")))
 
     def _write(self, change: StoreChange, checked: DataFrame, partitions: list[Row], batch: Batch) -> None:
         now = datetime.now(UTC)
@@ -118,7 +117,7 @@ def resume_point(store: Store, checkpoint: str) -> ResumePoint:
     """
     taken_over = store.pinned(remembered(store.spark, checkpoint, "takeover_commit", store.state().number))
     offsets = dict(resume_offsets(taken_over.read(OFFSETS)).collect())
-    return ResumePoint(offsets, materialize(from_offsets(taken_over.positions(), offsets).distinct()))
+    return ResumePoint(offsets, materialize(pack(from_offsets(taken_over.positions(), offsets))))
 
 
 def _tally_partitions(checked: DataFrame) -> list[Row]:

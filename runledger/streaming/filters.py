@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from runledger.analytics.yields import fails, is_too_low
+from runledger.filesystem import Location
 from runledger.functions.text import record_digest
 from runledger.ingest.validation import valid_records
 from runledger.operators.joins import lookup
 from runledger.plans.literals import literal_rows
 from runledger.schema import CELL_METRIC, DOUBLE, POSITION_TYPES, RECORD_FIELDS, RECORD_TYPES, TEXT, columns
-from runledger.sources.filesystem import Location
 from runledger.streaming.jobs import StreamingJob
 
 _MIN_STATE_PARTITIONS = 16

@@ -7,9 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from runledger.filesystem import Location
 from runledger.ingest.batching import TRIGGER_SECONDS
 from runledger.session import default_settings
-from runledger.sources.filesystem import Location
 from runledger.store.commits import Batch
 
 

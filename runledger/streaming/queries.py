@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.lineage.lookups import summarise_runs
+from runledger.operators.positions import from_offsets
 from runledger.plans.scratch import scratch_path
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORD_FIELDS, RECORDS
-from runledger.sources.topics import from_offsets
 from runledger.store.dataset import Store
 from runledger.store.tables import Source, tables_of
 from runledger.streaming import filters, summaries

@@ -8,10 +8,11 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from runledger.operators.positions import from_offsets
 from runledger.quality import accounts
 from runledger.quality import queries as quality
 from runledger.schema import HISTORY, LINEAGE, OFFSETS, RECORD_FIELDS
-from runledger.sources.topics import FolderTopic, from_offsets
+from runledger.sources.topics import FolderTopic
 from runledger.store.commits import Batch
 from runledger.store.dataset import STORE_TABLES, StoreChange
 from runledger.store.tables import Tables

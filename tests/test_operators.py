@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from runledger.operators import positions
 from runledger.operators.as_of import as_of_join
 from runledger.operators.components import connected_components
 from runledger.operators.frequent import frequent_values
@@ -157,3 +158,17 @@ def test_frequent_values_keep_their_bound_with_few_counters(spark, draw, configu
     for name, estimate, total in found:
         assert max(100, counts[name] - 100) <= estimate <= counts[name]
         assert total == 4000
+
+
+def test_packed_positions_behave_like_sets(spark, draw):
+    edges = [-65, -64, -1, 0, 63, 64, 2**62 + 63]
+    held = [(draw.randrange(2), offset) for offset in [*edges, *draw.choices(range(200), k=150), *range(640, 768)]]
+    asked = [(partition, offset) for partition in range(3) for offset in {*edges, *range(100, 700)}]
+    rows, others = (frame(spark, "msg_partition bigint, msg_offset bigint", part) for part in (held, asked))
+
+    counted = positions.count_positions(rows, ["msg_partition"], "count")
+    assert dict(tuples(counted)) == Counter(partition for partition, _ in set(held))
+    assert tuples(positions.not_yet_in(others, rows)) == sorted(set(asked) - set(held))
+    suspects = Counter(tuples(positions.near_repeats(rows, positions.pack(rows))))
+    assert all(suspects[position] == copies for position, copies in Counter(held).items() if copies > 1)
+    assert max(offset for _, offset in suspects) < 640
