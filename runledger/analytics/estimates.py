@@ -8,6 +8,7 @@ from runledger.functions.text import is_filled
 from runledger.functions.times import utc_date
 from runledger.ingest.parsing import parse_messages
 from runledger.operators.frequent import frequent_values
+from runledger.operators.hot_groups import salted_lookup
 from runledger.operators.joins import lookup
 from runledger.schema import STORED_ORDER
 
@@ -28,10 +29,10 @@ def approx_runs_over_time(records: DataFrame, history: DataFrame, precision: int
     per day, go through the running union.
     """
     counted = {"runs": "run_id", "cells": "cell_name"}
-    hashed = records.select("delta_version", *[F.xxhash64(field).alias(name) for name, field in counted.items()])
+    hashed = records.withColumns({name: F.xxhash64(field) for name, field in counted.items()})
     days = history.select("delta_version", utc_date(F.col("committed_at")).alias("commit_day"))
     sketches = (
-        lookup(hashed, days, ["delta_version"])
+        salted_lookup(hashed, days, ["delta_version"])
         .groupBy("commit_day")
         .agg(row_count(), *[F.hll_sketch_agg(name, precision).alias(name) for name in counted])
     )

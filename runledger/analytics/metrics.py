@@ -9,7 +9,7 @@ from runledger.functions.times import utc_date
 from runledger.ingest.parsing import with_event_time
 from runledger.operators.clipping import sigma_clip
 from runledger.operators.grouping import aggregate_by
-from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
+from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size, salted_lookup
 from runledger.operators.joins import lookup
 from runledger.operators.quantiles import hot_medians, median_deviations, middle_of
 from runledger.plans.scratch import materialize
@@ -72,7 +72,7 @@ def with_peer_scores(records: DataFrame, min_peers: int = 10) -> DataFrame:
     peers = median_deviations(records.where(is_filled("metric")), CELL_METRIC, "value")
     peers = materialize(peers.where((F.col("records") >= min_peers) & (F.col("deviation") > 0)))
     score = _NORMAL_DEVIATION * (F.col("value") - F.col("median")) / F.col("deviation")
-    compared = lookup(records, peers, CELL_METRIC, "left")
+    compared = salted_lookup(records, peers, CELL_METRIC, "left")
     return compared.select(*records.columns, F.col("median").alias("group_median"), score.alias("score"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count, sums, value_range, version_range
 from runledger.operators.grouping import aggregate_by
-from runledger.operators.joins import lookup
+from runledger.operators.hot_groups import salted_lookup
 from runledger.plans.scratch import materialize
 from runledger.schema import CELL_METRIC, STORED_ORDER
 
@@ -37,7 +37,7 @@ def yield_by_cell(records: DataFrame, spec_limits: DataFrame) -> DataFrame:
     """Yield and process capability (`cpk`) of every specification, also of those never simulated."""
     spread = F.when(F.min("value") < F.max("value"), F.stddev_samp("value"))
     results = (
-        lookup(records, spec_limits, CELL_METRIC)
+        salted_lookup(records, spec_limits, CELL_METRIC)
         .groupBy(*CELL_METRIC)
         .agg(*_test_counts(), F.avg("value").alias("mean"), spread.alias("spread"))
     )
@@ -53,7 +53,7 @@ def yield_rollup(records: DataFrame, spec_limits: DataFrame) -> DataFrame:
     """Yield by tool, tool version and metric with subtotals. `depth` is how many of the three a row groups by."""
     levels = ("tool", "tool_version", "metric")
     return (
-        lookup(records, spec_limits, CELL_METRIC)
+        salted_lookup(records, spec_limits, CELL_METRIC)
         .groupBy(*levels)
         .agg(*_test_counts())
         .rollup(*levels)
@@ -67,12 +67,12 @@ def yield_excursion_trace(
     records: DataFrame, spec_limits: DataFrame, min_failed: int = 3, min_z: float = 3.0
 ) -> DataFrame:
     """The runs, with tool release and code version, that fail far more often than their cells usually do."""
-    tested = lookup(records, spec_limits, CELL_METRIC)
+    tested = salted_lookup(records, spec_limits, CELL_METRIC)
     rates = tested.groupBy(*_SPECIFICATION).agg(F.avg(fails().cast("int")).alias("p"))
     chance = F.col("p")
     z_score = F.try_divide(F.count_if(fails()) - F.sum(chance), F.sqrt(F.sum(chance * (1 - chance))))
     return (
-        lookup(records, materialize(rates), CELL_METRIC)
+        salted_lookup(records, materialize(rates), CELL_METRIC)
         .groupBy("run_id", "tool", "tool_version", "git_sha")
         .agg(
             row_count("tested"),

@@ -10,6 +10,7 @@ from runledger.functions.times import SECOND, shifted, utc_text
 from runledger.ingest.batching import TRIGGER_SECONDS, batch_window, number_batches, runs_with_batches, tally_runs
 from runledger.ingest.dead_letters import check_messages, dead_letters
 from runledger.ingest.validation import Rule
+from runledger.operators.hot_groups import salted_lookup
 from runledger.operators.joins import lookup
 from runledger.operators.positions import not_yet_in
 from runledger.plans.scratch import materialize, scratch_folder, write_table
@@ -48,20 +49,17 @@ def _write_batches(change: StoreChange, checked: DataFrame, seconds: int) -> Non
     first_id = change.take_lineage_ids(good_rows * IDS_PER_RECORD) + F.col("earlier_rows") * IDS_PER_RECORD
     batches = batches.withColumn("delta_version", F.col("delta_version") + change.take_versions(versions))
 
-    def in_batches(rows: DataFrame, column: str) -> DataFrame:
-        return lookup(rows, batches.select("window_start", column), ["window_start"])
-
-    accepted = in_batches(checked.where("is_valid"), "delta_version")
-    change.append(RECORDS, accepted.sortWithinPartitions("delta_version"))
-    rejected = in_batches(checked, "batch_id")
-    change.append(DEAD_LETTERS, dead_letters(rejected, stream_id, F.col("batch_id"), triggered_at))
+    placed = salted_lookup(checked, batches.select("window_start", "batch_id", "delta_version"), ["window_start"])
+    change.append(RECORDS, placed.where("is_valid").sortWithinPartitions("delta_version"))
+    change.append(DEAD_LETTERS, dead_letters(placed, stream_id, F.col("batch_id"), triggered_at))
     lineage = with_ids(runs_with_batches(tallies, batches), first_id).sortWithinPartitions("run_id")
     change.append(LINEAGE, lineage.withColumn("processed_at", utc_text(triggered_at)))
 
     ranges = checked.groupBy("window_start", "msg_partition").agg(
         F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset")
     )
+    ranges = lookup(ranges, batches.select("window_start", "batch_id"), ["window_start"])
     read = {"stream_id": F.lit(stream_id), "planned_at": triggered_at, "is_committed": F.lit(True)}
-    change.append(OFFSETS, in_batches(ranges, "batch_id").withColumns(read))
+    change.append(OFFSETS, ranges.withColumns(read))
     written = {"stream_id": F.lit(stream_id), "committed_at": triggered_at, "operation": F.lit(WRITE)}
     change.append(HISTORY, batches.withColumns(written))

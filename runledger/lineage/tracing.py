@@ -7,6 +7,7 @@ from runledger.functions.aggregates import row_count, sums, version_range
 from runledger.functions.text import is_filled
 from runledger.lineage.lookups import first_rows
 from runledger.operators.components import connected_components
+from runledger.operators.hot_groups import salted_lookup
 from runledger.operators.joins import lookup
 from runledger.operators.positions import count_positions
 from runledger.schema import POSITION, STORED_ORDER, VERSION_RUN
@@ -25,9 +26,13 @@ def record_provenance(records: DataFrame, history: DataFrame, lineage: DataFrame
     """Every record with its commit time, batch and code date, and whether all of its provenance is known."""
     traced = records.select(*STORED_ORDER, "run_id", "tool_version", "git_sha")
     authored = code_commits.select("git_sha", F.col("authored_at").alias("code_authored_at"))
-    traced = lookup(traced, history.select("delta_version", "committed_at"), ["delta_version"], "left")
-    traced = lookup(traced, first_rows(lineage, "batch_id"), VERSION_RUN, "left")
-    traced = lookup(traced, authored, ["git_sha"], "left")
+    facts = {
+        ("delta_version",): history.select("delta_version", "committed_at"),
+        VERSION_RUN: first_rows(lineage, "batch_id"),
+        ("git_sha",): authored,
+    }
+    for keys, table in facts.items():
+        traced = salted_lookup(traced, table, keys, "left", probe=records)
     all_found = F.isnotnull("committed_at") & F.isnotnull("batch_id") & F.isnotnull("code_authored_at")
     return traced.withColumn("fully_traced", all_found & is_filled("tool_version"))
 

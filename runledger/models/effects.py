@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from runledger.filesystem import Location
 from runledger.functions.aggregates import sums
+from runledger.operators.hot_groups import salted_lookup
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize, write_table
+from runledger.plans.sizes import is_broadcast_by_spark
 
 _DESCRIPTION = "model.json"
 
@@ -64,13 +66,16 @@ class EffectsModel:
         effects = (spark.read.parquet(f"{path}/term-{number}") for number in range(saved["terms"]))
         return cls(saved["mean"], tuple(effects))
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+    def predict(self, records: DataFrame, name: str) -> DataFrame:
         """Add the prediction, which is never null, as column `name`."""
-        rows = rows.withColumn(name, F.lit(self.mean))
+        if not all(map(is_broadcast_by_spark, self.effects)):
+            # Looking for hot keys reads the records again, and they may be costly to parse.
+            records = materialize(records)
+        scored = records.withColumn(name, F.lit(self.mean))
         for table in self.effects:
-            matched = lookup(rows, table, table.drop("effect").columns, "left")
-            rows = matched.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
-        return rows
+            matched = salted_lookup(scored, table, table.drop("effect").columns, "left", probe=records)
+            scored = matched.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
+        return scored
 
 
 def _features(terms: Sequence[Term]) -> list[str]:

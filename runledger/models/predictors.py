@@ -62,7 +62,8 @@ def fit_surrogate(records: DataFrame, path: str) -> EffectsModel:
 
 def predict_results(model: EffectsModel, messages: DataFrame) -> DataFrame:
     """The `predicted` value of each message that names a cell and a metric, next to a usable `observed` one."""
-    records = parse_messages(messages, [*CELL_METRIC, "tool", "tool_version", "value"])
+    fields = [*CELL_METRIC, "tool", "tool_version", "value"]
+    records = parse_messages(messages, fields).select(*POSITION, *fields)
     named = _with_name_keys(records.where(is_filled("cell_name") & is_filled("metric")))
     observed = F.when(_is_usable(), F.col("value")).alias("observed")
     return model.predict(named, "predicted").select(*POSITION, *CELL_METRIC, observed, "predicted")

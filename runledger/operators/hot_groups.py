@@ -1,4 +1,8 @@
-"""Telling groups that fit in a task from groups that do not."""
+"""Telling groups that fit in a task from groups that do not, and treating each kind in its own way.
+
+Sizes are read off a thin probe, which spares a shuffle. The probe only chooses a method: every row is processed,
+and no result depends on it.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,10 +11,12 @@ from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
+from runledger.plans.sizes import broadcast_if_few, is_broadcast_by_spark
 
 # Values that one task may gather for one group: under a megabyte.
 GROUP_LIMIT = 100_000
 _PROBES_AT_LIMIT = 100
+_SALTED_KEYS = 1000
 
 Method = Callable[[DataFrame], DataFrame]
 
@@ -20,14 +26,40 @@ def by_group_size(
 ) -> DataFrame:
     """Apply `small` to the rows of small groups and `hot` to all other rows, and unite the results.
 
-    The two methods must give the same answer; `small` may gather a group, `hot` must not. Sizes are read
-    off a thin probe, which spares a shuffle. A group counts as hot from half the limit, so one of twice the
-    limit is missed with odds below 1e-35. Every row is processed, by one method or the other.
+    The two methods must give the same answer; `small` may gather a group, `hot` must not.
     """
-    fraction = min(1.0, _PROBES_AT_LIMIT / group_limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot_keys = materialize(sizes.where(F.col("count") > fraction * group_limit / 2).select(*keys))
+    hot_keys = materialize(_hot_keys(rows, keys, group_limit).select(*keys))
     if hot_keys.isEmpty():
         return small(rows)
-    hot_rows = lookup(rows, hot_keys, keys, "semi")
-    return small(lookup(rows, hot_keys, keys, "anti")).unionByName(hot(hot_rows))
+    hot_keys = broadcast_if_few(hot_keys)
+    return small(lookup(rows, hot_keys, keys, "anti")).unionByName(hot(lookup(rows, hot_keys, keys, "semi")))
+
+
+def salted_lookup(
+    records: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """`lookup` for rows that have a `msg_offset` and have not been aggregated, so that many may be copies.
+
+    Adaptive execution finds skew by compressed size, and so overlooks a flood of equal rows. If `table` is too
+    large to broadcast, the rows of the hottest keys are therefore dealt into lanes by their offset, and those keys'
+    rows of `table` are repeated per lane. Any other key has under a thousandth of the rows. `probe` may stand in
+    for `records` in finding the keys, if it is cheaper to read.
+    """
+    if is_broadcast_by_spark(table):
+        return lookup(records, table, keys, how)
+    hottest = _hot_keys(records if probe is None else probe, keys, GROUP_LIMIT).orderBy(F.desc("_size"))
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted_lanes = F.least(F.ceil(10 * F.col("_size") / GROUP_LIMIT), F.lit(4 * partitions)).alias("_lanes")
+    salted_keys = F.broadcast(materialize(hottest.limit(_SALTED_KEYS).select(*keys, wanted_lanes)))
+
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = lookup(records, salted_keys, keys, "left").withColumn("_lane", F.pmod(F.xxhash64("msg_offset"), lanes) + 1)
+    repeated = lookup(table, salted_keys, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(1), lanes)))
+    return lookup(dealt.drop("_lanes"), repeated.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame:
+    """The groups whose estimated `_size` is over half the limit. One of twice the limit is missed with odds 1e-35."""
+    fraction = min(1.0, _PROBES_AT_LIMIT / group_limit)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
+    return sizes.where(F.col("_size") > group_limit / 2)

@@ -14,6 +14,7 @@ from runledger.operators.grouping import aggregate_by
 from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
+from runledger.plans.sizes import broadcast_if_few
 
 _BINS = 4096
 
@@ -60,7 +61,8 @@ def median_deviations(rows: DataFrame, keys: Sequence[str], value: str, group_li
 
     def hot(part: DataFrame) -> DataFrame:
         centres = hot_medians(part, keys, "_value")
-        spread = lookup(part, centres, keys).select(*keys, F.abs(F.col("_value") - F.col("median")).alias("_value"))
+        centred = lookup(part, broadcast_if_few(centres), keys)
+        spread = centred.select(*keys, F.abs(F.col("_value") - F.col("median")).alias("_value"))
         deviations = hot_medians(spread, keys, "_value").select(*keys, F.col("median").alias("deviation"))
         return lookup(centres, deviations, keys)
 
@@ -104,7 +106,7 @@ def _next_range(rows: DataFrame, searches: DataFrame, keys: Sequence[str]) -> Da
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     place = F.when(value == high, _BINS).otherwise(F.floor((value - low) / (high - low) * _BINS))
     histogram = (
-        lookup(rows, searches, keys)
+        lookup(rows, broadcast_if_few(searches), keys)
         .where(value.between(low, high))
         .groupBy(*keys, "records", "_name", "_rank", place.alias("_bin"))
         .agg(*_extent("_count"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.times import HOUR, SECOND, iso_instant, utc_date
 from runledger.ingest.batching import TRIGGER_SECONDS
-from runledger.operators.joins import lookup
+from runledger.operators.hot_groups import salted_lookup
 from runledger.operators.quantiles import order_statistics, percentile_rank
 from runledger.plans.scratch import materialize
 from runledger.schema import STORED_ORDER
@@ -28,9 +28,8 @@ def typed_event_times(records: DataFrame, late_hours: int = 24) -> DataFrame:
 
 def ingest_latency(records: DataFrame, history: DataFrame, slow_seconds: int = 2 * TRIGGER_SECONDS) -> DataFrame:
     """Per day, exact percentiles of the time from publishing to being visible, and how many records were slow."""
-    latency = F.unix_micros("committed_at") - F.col("published")
-    published = records.select("delta_version", F.unix_micros(iso_instant(F.col("ingested_at"))).alias("published"))
-    committed = lookup(published, history.select("delta_version", "committed_at"), ["delta_version"])
+    latency = F.unix_micros("committed_at") - F.unix_micros(iso_instant(F.col("ingested_at")))
+    committed = salted_lookup(records, history.select("delta_version", "committed_at"), ["delta_version"])
     day = utc_date(F.col("committed_at")).alias("commit_day")
     latencies = materialize(committed.select(day, latency.alias("latency")))
 

@@ -10,10 +10,11 @@ from runledger.analytics import queries as analytics
 from runledger.ingest.parsing import parse_messages, with_event_time
 from runledger.ingest.validation import valid_records
 from runledger.lineage import queries as lineage
-from runledger.operators.hot_groups import by_group_size
+from runledger.operators.hot_groups import by_group_size, salted_lookup
 from runledger.operators.joins import lookup
 from runledger.plans.parallel import run_together, spread
 from runledger.plans.scratch import CHECKPOINT_SETTING, materialize
+from runledger.plans.sizes import FEW_ROWS, broadcast_if_few, is_broadcast_by_spark
 from runledger.store.tables import Tables
 from runledger.streaming.jobs import MicroBatchJob
 from tests.comparison import plan_of
@@ -65,6 +66,27 @@ def test_a_hot_key_is_split_when_its_table_is_too_large_to_broadcast(spark, skew
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution_and_changes_no_row(spark, skewed, configure, how):
+    settings = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "32"}
+    configure({f"spark.sql.{name}": value for name, value in settings.items()})
+    records = skewed.withColumnRenamed("id", "msg_offset")
+    facts = spark.range(8000).select(F.nullif("id", F.lit(0)).alias("key"), (F.col("id") + 1).alias("fact"))
+    salted = salted_lookup(records, facts, ["key"], how)
+
+    assert salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
+    content = [F.count("*"), F.sum(F.hash(*salted.columns))]
+    assert tuples(salted.agg(*content)) == tuples(lookup(records, facts, ["key"], how).agg(*content))
+
+
+def test_a_broadcast_follows_a_check_of_size(spark, skewed, configure):
+    small, large = (spark.range(rows).toDF("key") for rows in (10, FEW_ROWS + 1))
+    assert is_broadcast_by_spark(small) and not is_broadcast_by_spark(spark.range(10**12))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Broadcast" in plan_of(lookup(skewed, broadcast_if_few(small), ["key"]))
+    assert "Broadcast" not in plan_of(lookup(skewed, broadcast_if_few(large), ["key"]))
+
+
 def test_only_the_hot_group_takes_the_method_for_hot_groups(skewed):
     def labelled(method):
         return lambda rows: rows.withColumn("method", F.lit(method))
