@@ -24,11 +24,12 @@ from runledger.maintenance.retraction import affected_runs, retract_release
 from runledger.models import predictors
 from runledger.models.effects import EffectsModel
 from runledger.reports import Report, reports
-from runledger.schema import CODE_COMMITS, LANDED_FILES, LINEAGE_LOG, MESSAGES, RECORDS, SPEC_LIMITS
+from runledger.schema import CODE_COMMITS, LANDED_FILES, LINEAGE, LINEAGE_LOG, MESSAGES, RECORDS, SPEC_LIMITS
 from runledger.settings import Settings
 from runledger.sources.files import read_folder, watch_folder
 from runledger.sources.topics import open_topic
 from runledger.store.dataset import Store
+from runledger.store.spans import only
 from runledger.store.tables import Tables, read_plain
 from runledger.streaming import filters, summaries
 from runledger.streaming.consumer import Consumer, FileConsumer, resume_point
@@ -132,7 +133,8 @@ class Commands:
 
     def version(self, delta_version: int) -> None:
         """Print, as JSON lines, the runs that contributed to a dataset version."""
-        _print_answer(lookups.by_version(self._tables().lineage, delta_version), f"version {delta_version}")
+        lineage = self._tables().read(LINEAGE, only(delta_version))
+        _print_answer(lookups.by_version(lineage, delta_version), f"version {delta_version}")
 
     def latest(self, limit: int = lookups.LATEST_ROWS) -> None:
         """Print, as JSON lines, the most recently recorded lineage rows."""
@@ -146,7 +148,7 @@ class Commands:
         The default format is JSON lines that a consumer can read. Any of Spark's formats can be named instead.
         """
         tables = self._tables()
-        records = tables.snapshot(history.latest_version(tables.history, parse_time(before)) if before else version)
+        records = tables.snapshot_before(parse_time(before)) if before else tables.snapshot(version)
         if format == "messages":
             export_json_lines(records, output)
         else:

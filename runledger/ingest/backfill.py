@@ -17,6 +17,7 @@ from runledger.plans.scratch import materialize, scratch_folder, write_table
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, RECORDS
 from runledger.store.dataset import WRITE, Store, StoreChange
 from runledger.store.lineage_rows import IDS_PER_RECORD, with_ids
+from runledger.store.spans import span_label
 
 
 def backfill(
@@ -47,13 +48,15 @@ def _write_batches(change: StoreChange, checked: DataFrame, seconds: int) -> Non
     batches = materialize(number_batches(tallies))
     versions, good_rows = batches.agg(F.count("delta_version"), F.sum("good_rows")).first()
     first_id = change.take_lineage_ids(good_rows * IDS_PER_RECORD) + F.col("earlier_rows") * IDS_PER_RECORD
-    batches = batches.withColumn("delta_version", F.col("delta_version") + change.take_versions(versions))
+    first_version = change.take_versions(versions)
+    label = span_label(first_version, first_version + versions - 1) if versions else ""
+    batches = batches.withColumn("delta_version", F.col("delta_version") + first_version)
 
     placed = salted_lookup(checked, batches.select("window_start", "batch_id", "delta_version"), ["window_start"])
-    change.append(RECORDS, placed.where("is_valid").sortWithinPartitions("delta_version"))
+    change.append(RECORDS, placed.where("is_valid").sortWithinPartitions("delta_version"), label)
     change.append(DEAD_LETTERS, dead_letters(placed, stream_id, F.col("batch_id"), triggered_at))
     lineage = with_ids(runs_with_batches(tallies, batches), first_id).sortWithinPartitions("run_id")
-    change.append(LINEAGE, lineage.withColumn("processed_at", utc_text(triggered_at)))
+    change.append(LINEAGE, lineage.withColumn("processed_at", utc_text(triggered_at)), label)
 
     ranges = checked.groupBy("window_start", "msg_partition").agg(
         F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset")

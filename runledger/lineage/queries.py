@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.functions.times import parse_time
 from runledger.lineage import code_versions, history, lookups, tracing, validity
 from runledger.plans.scratch import scratch_path, write_table
-from runledger.schema import RECORD_FIELDS, STORED_ORDER
+from runledger.schema import LINEAGE, RECORD_FIELDS, RECORDS, STORED_ORDER
+from runledger.store.spans import only
 from runledger.store.tables import Source, tables_of
 
 
@@ -16,7 +17,7 @@ def lineage_by_run(spark: SparkSession, source: Source, run_id: str = "run_7c41e
 
 def lineage_by_version(spark: SparkSession, source: Source, version: int = 0) -> DataFrame:
     """The runs that contributed to one dataset version."""
-    return lookups.by_version(tables_of(spark, source).lineage, version)
+    return lookups.by_version(tables_of(spark, source).read(LINEAGE, only(version)), version)
 
 
 def lineage_latest(spark: SparkSession, source: Source, limit: int = lookups.LATEST_ROWS) -> DataFrame:
@@ -46,8 +47,8 @@ def snapshot_as_of_version(
 ) -> DataFrame:
     """The dataset as it stood at a version or, if none is given, just before a time."""
     tables = tables_of(spark, source)
-    as_of = history.latest_version(tables.history, parse_time(before)) if version is None else version
-    return tables.snapshot(as_of).select(*RECORD_FIELDS, *STORED_ORDER)
+    snapshot = tables.snapshot_before(parse_time(before)) if version is None else tables.snapshot(version)
+    return snapshot.select(*RECORD_FIELDS, *STORED_ORDER)
 
 
 def version_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,7 +83,7 @@ def result_validity_history(spark: SparkSession, source: Source, destination: st
 
 def provenance_trace(spark: SparkSession, source: Source, version: int | None = None) -> DataFrame:
     """The runs, tools, tool versions and code versions behind each dataset version, or behind one."""
-    return tracing.provenance_trace(tables_of(spark, source).appended, version)
+    return tracing.provenance_trace(tables_of(spark, source).read(RECORDS, only(version)), version)
 
 
 def record_provenance(spark: SparkSession, source: Source) -> DataFrame:

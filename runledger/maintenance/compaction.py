@@ -9,6 +9,7 @@ from runledger.functions.aggregates import row_count, value_range
 from runledger.lineage.history import with_rows_so_far
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, RECORDS
 from runledger.store.dataset import OPTIMIZE, Store
+from runledger.store.spans import merged_label
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
@@ -41,7 +42,7 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
         wanted = _files_for(sum(use.bytes for use in small.values()), target_bytes)
         if 2 * wanted <= sum(use.files for use in small.values()):
             rows = change.before.read(table, list(small)).coalesce(wanted)
-            change.replace(table, rows.sortWithinPartitions(order), list(small))
+            change.replace(table, rows.sortWithinPartitions(order), list(small), merged_label(small))
             merged.add(table)
     # Every compaction adds a file to the history, so that table alone never calls for another.
     if merged <= {HISTORY}:

@@ -150,13 +150,16 @@ class Change:
         self._retired: list[str] = []
         self._unwritten: dict[str, DataFrame] = {}
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows by the table's schema: other columns are left out and absent ones are null."""
-        self._new_rows[table].append(self._new_folder(table, rows))
+    def append(self, table: str, rows: DataFrame, label: str = "") -> None:
+        """Add rows by the table's schema: other columns are left out and absent ones are null.
 
-    def replace(self, table: str, rows: DataFrame, folders: Sequence[str] | None = None) -> None:
+        The name of their folder begins with `label`.
+        """
+        self._new_rows[table].append(self._new_folder(table, rows, label))
+
+    def replace(self, table: str, rows: DataFrame, folders: Sequence[str] | None = None, label: str = "") -> None:
         """Put rows in place of the whole table, or of some of its folders."""
-        self._new_folder(table, rows)
+        self._new_folder(table, rows, label)
         self._retired += self.before.folders(table) if folders is None else folders
 
     def link(self, table: str, path: str) -> None:
@@ -184,8 +187,8 @@ class Change:
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.before.root.path} was changed by another writer") from taken
 
-    def _new_folder(self, table: str, rows: DataFrame) -> str:
-        folder = f"{table}/{uuid.uuid4().hex}"
+    def _new_folder(self, table: str, rows: DataFrame, label: str) -> str:
+        folder = f"{table}/{label}{uuid.uuid4().hex}"
         self._unwritten[self.before.path_of(folder)] = rows.to(self.before.schemas[table])
         self._added[table].append(folder)
         return folder

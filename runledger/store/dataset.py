@@ -12,6 +12,7 @@ from runledger.plans.literals import literal_rows
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORDS, SCHEMAS
 from runledger.store.commits import Change, TableSet
 from runledger.store.lineage_rows import IDS_PER_RECORD, version_lineage
+from runledger.store.spans import may_hold, span_label
 
 STORE_TABLES = (RECORDS, HISTORY, DEAD_LETTERS, LINEAGE, OFFSETS)
 
@@ -44,9 +45,15 @@ class Store(TableSet):
         """For each partition, named as text, the offset after the highest that a consumer has read."""
         return self.state().marks.get("next_offsets", {})
 
-    def snapshot(self, version: int | Column | None = None) -> DataFrame:
+    def read_around(self, table: str, versions: range | None) -> DataFrame:
+        """At least those rows of a table that belong to some versions. Folders without any are not even listed."""
+        return self.read(table, [name for name in self.folders(table) if versions is None or may_hold(name, versions)])
+
+    def snapshot(self, version: int | None = None) -> DataFrame:
         """The dataset as it stood at a version, by default the current one."""
-        return self.read(RECORDS).where(is_in_snapshot(version, self.withdrawn_in()))
+        store = self.pinned()
+        records = store.read_around(RECORDS, None if version is None else range(version + 1))
+        return records.where(is_in_snapshot(version, store.withdrawn_in()))
 
     def withdrawn_in(self) -> Column:
         """For a row of the records table, the version that withdrew it; null if none did."""
@@ -130,8 +137,9 @@ class StoreChange(Change):
         version = self.take_versions()
         first_id = self.take_lineage_ids(row_count * IDS_PER_RECORD)
         records = records.withColumn("delta_version", F.lit(version).cast("bigint"))
-        self.append(RECORDS, records)
-        self.append(LINEAGE, version_lineage(records, batch_label, row_count, git_sha, first_id))
+        label = span_label(version, version)
+        self.append(RECORDS, records, label)
+        self.append(LINEAGE, version_lineage(records, batch_label, row_count, git_sha, first_id), label)
         return version
 
     def withdraw(self, fields: Mapping[str, str], through_version: int) -> int:

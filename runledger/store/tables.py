@@ -1,8 +1,9 @@
 """One way in to the tables of an installation, whether they are a live store or plain Parquet."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import schema
@@ -33,11 +34,11 @@ class Tables:
         self._store = Store(spark, folder).pinned()
         self._is_store = self._store.state().number > 0
 
-    def read(self, name: str) -> DataFrame:
-        """All rows ever written to a table."""
+    def read(self, name: str, versions: range | None = None) -> DataFrame:
+        """All rows ever written to a table. If only some `versions` are of interest, others may be left out."""
         is_plain = bool(self.plain_paths([name]))
         if name in STORE_TABLES and (self._is_store or not is_plain):
-            return self._store.read(name)
+            return self._store.read_around(name, versions)
         if name in self._elsewhere and not is_plain:
             return self._elsewhere[name]()
         return read_plain(self._spark, name, self._path(name))
@@ -46,9 +47,16 @@ class Tables:
         """The paths of those named tables that are there as plain Parquet."""
         return {name: self._path(name) for name in names if Location(self._spark, self._path(name)).exists()}
 
-    def snapshot(self, version: int | Column | None = None) -> DataFrame:
+    def snapshot(self, version: int | None = None) -> DataFrame:
         """The dataset as it stood at a version, by default the current one."""
-        return self.appended.where(is_in_snapshot(version, F.col("withdrawn_in"))).drop("withdrawn_in")
+        if self._is_store:
+            return self._store.snapshot(version)
+        return self.read(schema.RECORDS).where(is_in_snapshot(version, withdrawn_in=F.lit(None)))
+
+    def snapshot_before(self, time: datetime) -> DataFrame:
+        """The dataset as it stood just before a time; empty if nothing had been committed by then."""
+        version = self.history.where(F.col("committed_at") < time).agg(F.max("delta_version")).first()[0]
+        return self.records.limit(0) if version is None else self.snapshot(version)
 
     def trial_store(self, *names: str) -> Store:
         """A scratch store that starts from some of these tables, for running a job without changing them."""

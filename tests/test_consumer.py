@@ -86,11 +86,11 @@ def test_lineage_ids_are_unique_and_rise_with_the_version(store, feed):
 def test_a_crash_in_mid_batch_loses_and_doubles_nothing(store, feed, monkeypatch, unwritten):
     append = StoreChange.append
 
-    def append_or_crash(change, table, rows):
+    def append_or_crash(change, table, *details):
         if table == unwritten:
             change.write()
             raise OSError("power cut")
-        append(change, table, rows)
+        append(change, table, *details)
 
     feed.deliver(Consumer(store), message(0))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):

@@ -1,9 +1,12 @@
 """Tables that change together: what readers see, and when."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from runledger.lineage import lookups, queries
+from runledger.maintenance.compaction import compact
 from runledger.schema import LINEAGE, LONG, RECORDS, TEXT, columns
 from runledger.store.commits import Batch, ConcurrentChange, TableSet
 from runledger.store.dataset import WRITE, Store
@@ -65,6 +68,21 @@ def test_later_appends_never_change_a_snapshot(spark, store):
     assert tuples(queries.provenance_trace(spark, store.root.path, version=2), "delta_version") == [(2,)]
 
 
+def test_questions_about_a_version_touch_only_its_folders(spark, store):
+    def spans_read(rows):
+        return {Path(path).parent.name[:5] for path in rows.inputFiles()}
+
+    append(store, {})
+    append(store, {})
+    compact(store)
+    append(store, {})
+    assert spans_read(store.snapshot()) == {"v0-v1", "v3-v3"}
+    assert spans_read(queries.snapshot_as_of_version(spark, store.root.path, version=2)) == {"v0-v1"}
+    assert spans_read(queries.provenance_trace(spark, store.root.path, version=3)) == {"v3-v3"}
+    assert spans_read(queries.lineage_by_version(spark, store.root.path, version=1)) == {"v0-v1"}
+    assert [queries.lineage_by_version(spark, store.root.path, n).count() for n in range(5)] == [1, 1, 0, 1, 0]
+
+
 def test_a_change_that_stops_half_way_is_invisible(spark, store):
     append(store, {})
     change = store.begin()
