@@ -32,8 +32,9 @@ def metric_summary(records: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFr
         return summary.withColumn("median_value", middle_of("values")).drop("values")
 
     def without_gathering(hot_groups: DataFrame) -> DataFrame:
+        hot_groups = materialize(hot_groups.select(*CELL_METRIC, "run_id", "value"))
         summary = hot_groups.groupBy(*CELL_METRIC).agg(row_count(), F.count_distinct("run_id").alias("runs"), *moments)
-        middles = hot_medians(hot_groups, CELL_METRIC, "value").drop("records")
+        middles = hot_medians(hot_groups, CELL_METRIC, "value", group_limit).drop("records")
         return lookup(summary, middles, CELL_METRIC).withColumnRenamed("median", "median_value")
 
     return by_group_size(records, CELL_METRIC, in_one_shuffle, without_gathering, group_limit)

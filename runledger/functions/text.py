@@ -39,5 +39,6 @@ def record_digest(fields: Sequence[str]) -> Column:
     It is half of a SHA-256. Among a million million different records, the odds of any two sharing one are 1e-15.
     """
     # Adding zero turns -0.0 into 0.0, which it equals.
-    parts = [(F.col(name) + 0.0).alias(name) if name == "value" else F.col(name) for name in fields]
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*parts)), 256), 1, 32))
+    parts = [(F.col(name) + 0.0).cast("string") if name == "value" else F.col(name) for name in fields]
+    lengths = [F.coalesce(F.octet_length(part), F.lit(-1)) for part in parts]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(":", *lengths, *parts), 256), 1, 32))

@@ -1,7 +1,7 @@
 """Exact medians and percentiles per group, in bounded memory however large a group is.
 
-A small group is sorted as an array. A hot group is never gathered or sorted: histograms, which combine
-before the shuffle, narrow the range that holds each wanted rank until one value is left.
+A small group is sorted as an array. A hot group is never gathered or sorted: histograms, which combine before
+the shuffle, narrow the range that holds each wanted rank until what is left in it is small.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -39,12 +39,18 @@ def order_statistics(
         picks = [_pick(F.col("_sorted"), rank).alias(name) for name, rank in ranks.items()]
         return _sorted_values(part, keys).select(*keys, F.size("_sorted").cast("bigint").alias("records"), *picks)
 
-    return by_group_size(_values(rows, keys, value), keys, small, lambda part: _narrow(part, keys, ranks), group_limit)
+    def hot(part: DataFrame) -> DataFrame:
+        return _search(materialize(part), keys, ranks, group_limit)
+
+    return by_group_size(_values(rows, keys, value), keys, small, hot, group_limit)
+
 
+def hot_medians(rows: DataFrame, keys: Sequence[str], value: str, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """For groups of any size: `records`, and `median`, the middle value or the mean of the two middle ones.
 
-def hot_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """For a few groups of any size: `records`, and `median`, the middle value or the mean of the two middle ones."""
-    middles = _narrow(_values(rows, keys, value), keys, _MIDDLES)
+    `rows` is read several times, so it should be cheap or materialized.
+    """
+    middles = _search(_values(rows, keys, value), keys, _MIDDLES, group_limit)
     return middles.withColumn("median", (F.col("_lower") + F.col("_upper")) / 2).drop(*_MIDDLES)
 
 
@@ -60,10 +66,11 @@ def median_deviations(rows: DataFrame, keys: Sequence[str], value: str, group_li
         )
 
     def hot(part: DataFrame) -> DataFrame:
-        centres = hot_medians(part, keys, "_value")
+        part = materialize(part)
+        centres = materialize(hot_medians(part, keys, "_value", group_limit))
         centred = lookup(part, broadcast_if_few(centres), keys)
-        spread = centred.select(*keys, F.abs(F.col("_value") - F.col("median")).alias("_value"))
-        deviations = hot_medians(spread, keys, "_value").select(*keys, F.col("median").alias("deviation"))
+        spread = centred.withColumn("_value", F.abs(F.col("_value") - F.col("median")))
+        deviations = hot_medians(spread, keys, "_value", group_limit).select(*keys, F.col("median").alias("deviation"))
         return lookup(centres, deviations, keys)
 
     return by_group_size(_values(rows, keys, value), keys, small, hot, group_limit)
@@ -87,34 +94,43 @@ def _pick(values: Column, rank: Rank) -> Column:
     return F.element_at(values, rank(F.size(values)).cast("int"))
 
 
-def _narrow(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """Find order statistics by searches that each know a range of values and the wanted rank inside it."""
+def _search(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], group_limit: int) -> DataFrame:
+    """Find order statistics by searches that each know a range of values, its size, and the wanted rank inside it."""
     wanted = [
-        F.struct(F.lit(name).alias("_name"), rank(F.col("records")).cast("bigint").alias("_rank"))
+        F.struct(F.lit(name).alias("_name"), rank(F.col("_count")).cast("bigint").alias("_rank"))
         for name, rank in ranks.items()
     ]
-    rows = materialize(rows)
-    searches = materialize(rows.groupBy(*keys).agg(*_extent("records")).select("*", F.inline(F.array(*wanted))))
+    search = [*keys, "records", "_name", "_rank"]
+    groups = rows.groupBy(*keys).agg(*_extent()).withColumn("records", F.col("_count"))
+    searches = materialize(groups.select("*", F.inline(F.array(*wanted))))
+
     is_open = F.col("_low") < F.col("_high")
-    while not searches.where(is_open).isEmpty():
-        searches = materialize(searches.where(~is_open).unionByName(_next_range(rows, searches.where(is_open), keys)))
-    return searches.groupBy(*keys, "records").pivot("_name", list(ranks)).agg(F.min("_low"))
+    is_wide = is_open & (F.col("_count") > group_limit)
+    while not searches.where(is_wide).isEmpty():
+        narrowed = _narrow(_in_range(rows, searches.where(is_wide), keys), search)
+        searches = materialize(searches.where(~is_wide).unionByName(narrowed))
+
+    gathered = _sorted_values(_in_range(rows, searches.where(is_open), keys), search)
+    picked = gathered.select(*search, F.element_at("_sorted", F.col("_rank").cast("int")).alias("_found"))
+    found = picked.union(searches.where(~is_open).select(*search, "_low"))
+    named = [F.min(F.when(F.col("_name") == name, F.col("_found"))).alias(name) for name in ranks]
+    return found.groupBy(*keys, "records").agg(*named)
+
+
+def _in_range(rows: DataFrame, searches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    matched = lookup(rows, broadcast_if_few(searches), keys)
+    return matched.where(F.col("_value").between(F.col("_low"), F.col("_high")))
 
 
-def _next_range(rows: DataFrame, searches: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _narrow(in_range: DataFrame, search: Sequence[str]) -> DataFrame:
     """Shrink each search to the histogram bin that holds its rank. The two ends never share a bin."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     place = F.when(value == high, _BINS).otherwise(F.floor((value - low) / (high - low) * _BINS))
-    histogram = (
-        lookup(rows, broadcast_if_few(searches), keys)
-        .where(value.between(low, high))
-        .groupBy(*keys, "records", "_name", "_rank", place.alias("_bin"))
-        .agg(*_extent("_count"))
-    )
-    below = F.sum("_count").over(Window.partitionBy(*keys, "_name").orderBy("_bin")) - F.col("_count")
+    histogram = in_range.groupBy(*search, place.alias("_bin")).agg(*_extent())
+    below = F.sum("_count").over(Window.partitionBy(*search).orderBy("_bin")) - F.col("_count")
     relative = histogram.withColumn("_rank", F.col("_rank") - below)
-    return relative.where(F.col("_rank").between(1, F.col("_count"))).drop("_bin", "_count")
+    return relative.where(F.col("_rank").between(1, F.col("_count"))).drop("_bin")
 
 
-def _extent(count_name: str) -> list[Column]:
-    return [F.count("*").alias(count_name), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+def _extent() -> list[Column]:
+    return [F.count("*").alias("_count"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
