@@ -34,7 +34,7 @@ def run_profiles(records: DataFrame, dead_letters: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("stored"),
             (F.max("published") - F.min("published")).alias("publish_seconds"),
-            F.sinh(F.avg(F.asinh(F.col("published") - F.col("simulated")))).alias("delay_seconds"),
+            F.sinh(F.avg(_log_scale(F.col("published") - F.col("simulated")))).alias("delay_seconds"),
             F.avg(F.when(F.col("score") > _SCORE_CEILING, _SCORE_CEILING).otherwise(F.col("score"))).alias("deviation"),
         )
     )
@@ -56,7 +56,7 @@ def run_anomaly_scores(records: DataFrame, dead_letters: DataFrame) -> DataFrame
     traits = {
         "size": F.log("messages"),
         "duration": F.log1p("publish_seconds"),
-        "delay": F.asinh("delay_seconds"),
+        "delay": _log_scale(F.col("delay_seconds")),
         "rejects": F.col("rejected") / F.col("messages") * damping,
         "deviation": F.col("deviation"),
     }
@@ -73,6 +73,11 @@ def run_anomaly_scores(records: DataFrame, dead_letters: DataFrame) -> DataFrame
     return with_row_number(oddest_first, ["normality", "run_id"], "review_rank").drop("normality")
 
 
+def _log_scale(seconds: Column) -> Column:
+    """The inverse of sinh. Spark's own gives minus infinity for a delay of minus a few years."""
+    return F.signum(seconds) * F.asinh(F.abs(seconds))
+
+
 def _mahalanobis(rows: DataFrame, centred: list[str]) -> Column:
     """The length of a row once the columns' covariance over all rows has been divided out."""
     products = [F.avg(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(centred, 2)]

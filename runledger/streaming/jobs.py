@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start, and how they name their micro-batches."""
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from typing import Any
@@ -12,6 +13,9 @@ from runledger.ingest.batching import TRIGGER_SECONDS
 from runledger.session import default_settings
 from runledger.store.commits import Batch
 
+# PySpark sets up its callbacks at the first `foreachBatch`, and is not safe if two threads get there together.
+_SETTING_UP = threading.Lock()
+
 
 def remembered(spark: SparkSession, checkpoint: str, name: str, first_value: Any) -> Any:
     """A value that is fixed when a checkpoint is first used, and lost together with it."""
@@ -64,7 +68,8 @@ class MicroBatchJob(StreamingJob):
 
     def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         stream_id = remembered(stream.sparkSession, checkpoint, "stream_id", uuid.uuid4().hex)
-        return stream.writeStream.foreachBatch(lambda rows, batch_id: self.process(rows, Batch(stream_id, batch_id)))
+        with _SETTING_UP:
+            return stream.writeStream.foreachBatch(lambda rows, number: self.process(rows, Batch(stream_id, number)))
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:

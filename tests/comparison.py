@@ -4,6 +4,7 @@ import contextlib
 import io
 import math
 import re
+import threading
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from runledger.schema import SCHEMAS
 
+_PRINTING = threading.Lock()
+
 
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -41,7 +44,7 @@ def assert_matches_sql(result: DataFrame, statement: str, tables_dir: str, open_
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as `explain` prints it. After an action on `rows` it includes what Spark adapted."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 

@@ -2,14 +2,17 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from runledger.plans.parallel import run_together
 from runledger.plans.scratch import CHECKPOINT_SETTING
 from runledger.session import session_builder
 from runledger.store.dataset import Store
+from tests.hostile_tables import write_hostile_tables
 from tests.rows import Feed, write_tables
 
 
@@ -37,15 +40,21 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd", "empty"])
-def tables_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Ordinary tables; a copy with more nulls, repeated rows and repeated keys; and tables without rows."""
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"))
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("the odd copy of the tables is not installed")
-    return str(folder)
+@pytest.fixture(scope="session")
+def on_all_tables(spark: SparkSession, sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Runs a check side by side on ordinary, hostile and empty tables, and on the odd copy if it is installed."""
+    built = tmp_path_factory.mktemp("tables")
+    folders = [sample_dir, write_hostile_tables(built / "hostile"), write_tables(built / "empty")]
+    folders += map(str, Path(sample_dir).parent.glob("odd"))
+
+    def check_one(check: Callable[[str], None], folder: str) -> None:
+        try:
+            check(folder)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {folder}")
+            raise
+
+    return lambda check: run_together(spark, [partial(check_one, check, folder) for folder in folders])
 
 
 @pytest.fixture

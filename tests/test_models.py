@@ -77,24 +77,30 @@ def test_the_surrogate_predicts_a_tool_on_a_cell_that_it_never_simulated(spark,
     assert math.isfinite(predicted[3])
 
 
-def test_reject_risk_is_as_good_on_unread_messages_as_the_rate_of_the_tool(spark, tables_dir):
-    scored = queries.reject_risk_model(spark, tables_dir).toArrow().sort_by(IN_ORDER)
-    plain = run_sql(sql_statements("runledger.models")["reject_rate_of_tool"], tables_dir).sort_by(IN_ORDER)
-    assert_same_table(scored.drop_columns("risk"), plain.drop_columns("baseline"))
+def test_reject_risk_is_as_good_on_unread_messages_as_the_rate_of_the_tool(spark, on_all_tables):
+    def check(tables_dir):
+        scored = queries.reject_risk_model(spark, tables_dir).toArrow().sort_by(IN_ORDER)
+        plain = run_sql(sql_statements("runledger.models")["reject_rate_of_tool"], tables_dir).sort_by(IN_ORDER)
+        assert_same_table(scored.drop_columns("risk"), plain.drop_columns("baseline"))
 
-    label, risk, baseline = (column.to_numpy() for column in (plain["label"], scored["risk"], plain["baseline"]))
-    assert ((risk >= 0) & (risk <= 1)).all()
-    assert np.sum((risk - label) ** 2) <= 1.05 * np.sum((baseline - label) ** 2)
+        label, risk, baseline = (column.to_numpy() for column in (plain["label"], scored["risk"], plain["baseline"]))
+        assert ((risk >= 0) & (risk <= 1)).all()
+        assert np.sum((risk - label) ** 2) <= 1.05 * np.sum((baseline - label) ** 2)
 
+    on_all_tables(check)
 
-def test_the_surrogate_is_as_good_on_unread_messages_as_the_mean_of_the_cell(spark, tables_dir):
-    scored = queries.metric_surrogate_model(spark, tables_dir).toArrow().sort_by(IN_ORDER)
-    plain = run_sql(sql_statements("runledger.models")["mean_of_cell"], tables_dir).sort_by(IN_ORDER)
-    assert_same_table(scored.drop_columns("predicted"), plain.drop_columns("baseline"))
 
-    observed, predicted = plain["observed"].to_numpy(), scored["predicted"].to_numpy()
-    assert np.isfinite(predicted).all()
-    assert np.nansum(abs(predicted - observed)) <= 1.1 * np.nansum(abs(plain["baseline"].to_numpy() - observed))
+def test_the_surrogate_is_as_good_on_unread_messages_as_the_mean_of_the_cell(spark, on_all_tables):
+    def check(tables_dir):
+        scored = queries.metric_surrogate_model(spark, tables_dir).toArrow().sort_by(IN_ORDER)
+        plain = run_sql(sql_statements("runledger.models")["mean_of_cell"], tables_dir).sort_by(IN_ORDER)
+        assert_same_table(scored.drop_columns("predicted"), plain.drop_columns("baseline"))
+
+        observed, predicted = plain["observed"].to_numpy(), scored["predicted"].to_numpy()
+        assert np.isfinite(predicted).all()
+        assert np.nansum(abs(predicted - observed)) <= 1.1 * np.nansum(abs(plain["baseline"].to_numpy() - observed))
+
+    on_all_tables(check)
 
 
 def cells_at(spark, points):
@@ -144,12 +150,13 @@ def test_planted_odd_runs_lead_the_review_list(spark, draw):
 
     rows = [row for n in range(200) for row in run(f"usual {n}")]
     rows += run("huge", size=600) + run("shifted", level=30) + run("weeks late", delay=3e6) + run("half rejected")
+    rows += run("years ahead", delay=-2e9)
     rows += [row | {"timestamp": None, "metric": None} for row in run("untimed")]
     letters = [*(letter(n, run_id="half rejected") for n in range(5)), letter(9, run_id=None)] * 2
     ranked = dicts(run_anomaly_scores(dataset(spark, rows), table(spark, DEAD_LETTERS, letters)).orderBy("review_rank"))
 
     reasons = {"huge": "size", "shifted": "deviation", "weeks late": "delay", "half rejected": "rejects"}
-    assert {row["run_id"]: row["main_reason"] for row in ranked[:4]} == reasons
-    assert [row["review_rank"] for row in ranked] == list(range(1, 206))
+    assert {row["run_id"]: row["main_reason"] for row in ranked[:5]} == reasons | {"years ahead": "delay"}
+    assert [row["review_rank"] for row in ranked] == list(range(1, 207))
     scores = [row["anomaly_score"] for row in ranked]
     assert scores == sorted(scores, reverse=True)

@@ -5,7 +5,6 @@ import pytest
 from runledger.reports import reports
 from runledger.sql_files import sql_statements
 from tests.comparison import assert_matches_sql
-from tests.rows import write_tables
 
 REPORTS = reports()
 PACKAGES = {report.__module__.removesuffix(".queries") for report in REPORTS.values()}
@@ -20,19 +19,22 @@ PARTLY_STATED = {
     "consume_resume_from_checkpoint": ("backlog_destinations", ("delta_version",)),
     "stream_drop_resends": ("distinct_records", ("msg_partition", "msg_offset")),
 }
+STATED = {name: (name, ()) for name in REPORTS if name in STATEMENTS} | PARTLY_STATED
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name in STATEMENTS])
-def test_report_equals_its_sql(spark, tables_dir, name):
-    assert_matches_sql(REPORTS[name](spark, tables_dir), STATEMENTS[name], tables_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_report_equals_its_sql(spark, on_all_tables, name):
+    statement, open_columns = STATED[name]
 
+    def check(tables_dir):
+        assert_matches_sql(REPORTS[name](spark, tables_dir), STATEMENTS[statement], tables_dir, open_columns)
 
-@pytest.mark.parametrize("name", PARTLY_STATED)
-def test_report_equals_its_sql_in_all_settled_columns(spark, tables_dir, name):
-    statement, open_columns = PARTLY_STATED[name]
-    assert_matches_sql(REPORTS[name](spark, tables_dir), STATEMENTS[statement], tables_dir, open_columns)
+    on_all_tables(check)
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name not in STATEMENTS | PARTLY_STATED])
-def test_report_without_sql_makes_nothing_of_empty_tables(spark, tmp_path, name):
-    assert REPORTS[name](spark, write_tables(tmp_path)).isEmpty()
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in STATED])
+def test_report_without_sql_has_rows_unless_the_tables_are_empty(spark, on_all_tables, name):
+    def check(tables_dir):
+        assert (REPORTS[name](spark, tables_dir).toArrow().num_rows == 0) == tables_dir.endswith("empty")
+
+    on_all_tables(check)
