@@ -1,37 +1,37 @@
-"""Frequent values in one pass and fixed memory, by mergeable Misra-Gries summaries (Agarwal et al., 2012)."""
+"""Frequent values in one pass and fixed memory, by Spark's mergeable frequent-items sketch."""
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sketch that tracks n values is off by at most this many times the total over n.
+_ERROR_FACTOR = 3.5
 
-def frequent_values(rows: DataFrame, name: str, share: float, error: float) -> DataFrame:
-    """The non-null texts in column `name` that make up at least `share` of it, with `estimate` and `total`.
+# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
+_MERGE_GROUPS = 512
 
-    An estimate is never too high and at most `error` times the total too low, so texts down to `share` minus
-    `error` may appear as well. A task keeps 1 / `error` counters and sends nothing else to the shuffle.
-    """
-    if not 0 < error < share:
-        raise ValueError("error must be positive and below share")
-    capacity = math.ceil(1 / error)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters, total = pd.Series(dtype="int64"), 0
-        for batch in batches:
-            total += len(batch)
-            counters = counters.add(batch[name].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                counters = counters.nlargest(capacity + 1)
-                counters = (counters - counters.iloc[-1]).loc[lambda count: count > 0]
-        # The row without a text carries the task's exact row count.
-        yield pd.DataFrame({name: [*counters.index, None], "estimate": [*counters, total]})
+def frequent_values(rows: DataFrame, name: str, share: float, error: float) -> DataFrame:
+    """The non-null values in column `name` that make up at least `share` of it, with `estimate` and `total`.
 
-    summaries = rows.select(name).dropna().mapInPandas(summarise, f"`{name}` string, estimate bigint")
-    merged = summaries.groupBy(name).agg(F.sum("estimate").alias("estimate"))
-    # No more than this many texts can pass the threshold, and the row count outranks them all.
-    leaders = merged.orderBy(F.desc("estimate")).limit(math.ceil(1 / (share - error)) + 1)
-    counted = leaders.withColumn("total", F.max("estimate").over(Window.partitionBy()))
-    return counted.where(F.col(name).isNotNull() & (F.col("estimate") >= (share - error) * F.col("total")))
+    An estimate is never too low and at most `error` times the total too high, so values down to `share` minus
+    `error` may appear as well. The total is exact.
+    """
+    if not 0 < 2 * error <= share:
+        raise ValueError("error must be positive and at most half of share")
+    most_reported = math.ceil(1 / (share - error))
+    tracked = F.lit(max(most_reported, math.ceil(_ERROR_FACTOR / error)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
+    return (
+        rows.where(F.col(name).isNotNull())
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch, F.count("*").alias("total"))
+        .groupBy(F.lit(True))
+        .agg(merged, F.sum("total").alias("total"))
+        .select(F.inline(leaders), "total")
+        .toDF(name, "estimate", "total")
+        .where(F.col("estimate") / F.col("total") >= share)
+    )

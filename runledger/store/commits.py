@@ -71,7 +71,7 @@ class TableSet:
         self.schemas = schemas
         self._known = State()
         self._is_pinned = False
-        self._usage: dict[str, Usage] = {}
+        self._usage: dict[str, dict[str, Usage]] = {}
 
     def state(self) -> State:
         """The newest state, unless this handle is pinned."""
@@ -110,10 +110,11 @@ class TableSet:
 
     def usage(self, table: str) -> dict[str, Usage]:
         """Files and bytes of each folder of a table, oldest first. Folders never change, so each is measured once."""
-        names = self.folders(table)
-        for name in set(names) - set(self._usage):
-            self._usage[name] = Location(self.spark, self.path_of(name)).usage()
-        return {name: self._usage[name] for name in names}
+        known = self._usage.get(table, {})
+        self._usage[table] = {
+            name: known.get(name) or Location(self.spark, self.path_of(name)).usage() for name in self.folders(table)
+        }
+        return self._usage[table]
 
     def unused_folders(self) -> list[str]:
         """Folders left by rewrites and failed changes. They can go once no job that uses them is running."""

@@ -54,6 +54,8 @@ class StreamingJob(ABC):
             # By default each new file is looked up by a task of its own, and a task reads at most 32 files.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
             "spark.sql.files.openCostInBytes": "64k",
+            # Asking where each small file's blocks are costs more than reading it from afar.
+            "spark.sql.sources.ignoreDataLocality": "true",
             # A batch is cached for seconds, which is too short to repay compressing it.
             "spark.sql.inMemoryColumnarStorage.compressed": "false",
         }

@@ -148,16 +148,16 @@ def test_the_pareto_front_is_what_no_point_beats(spark, draw, slack):
     assert tuples(found) == sorted(front)
 
 
-def test_frequent_values_keep_their_bound_with_few_counters(spark, draw, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
-    names = [f"name {int(draw.paretovariate(0.4))}" for _ in range(4000)]
+def test_frequent_values_keep_their_bound_with_few_counters(spark, draw):
+    names = [f"näme {int(draw.paretovariate(0.2))}" for _ in range(8000)] + ["just enough"] * 500 + [""] * 1500
     counts = Counter(names)
     found = tuples(frequent_values(frame(spark, "name string", zip([*names, None])), "name", share=0.05, error=0.025))
 
-    assert {name for name, count in counts.items() if count >= 200} <= {name for name, _, _ in found}
+    assert len(counts) > 2000
+    assert {name for name, count in counts.items() if count >= 500} <= {name for name, _, _ in found}
     for name, estimate, total in found:
-        assert max(100, counts[name] - 100) <= estimate <= counts[name]
-        assert total == 4000
+        assert max(500, counts[name]) <= estimate <= counts[name] + 250
+        assert total == 10_000
 
 
 def test_packed_positions_behave_like_sets(spark, draw):
