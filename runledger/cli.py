@@ -4,11 +4,10 @@ import argparse
 import inspect
 import logging
 import sys
-import typing
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from runledger.commands import Commands, NotFound
+from runledger.commands import Commands, NotFound, value_type
 from runledger.session import session_builder
 from runledger.settings import ENVIRONMENT_PREFIX, Settings
 
@@ -52,7 +51,7 @@ def _add_arguments(parser: argparse.ArgumentParser, method: Callable) -> None:
     """A parameter with a default becomes an option, any other a positional argument."""
     parser.set_defaults(command=method)
     for name, parameter in list(inspect.signature(method).parameters.items())[1:]:
-        kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+        kind = value_type(parameter)
         if parameter.default is parameter.empty:
             parser.add_argument(name, type=kind)
         elif kind is bool:

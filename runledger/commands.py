@@ -3,7 +3,7 @@
 import inspect
 import json
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from runledger.maintenance.redrive import redrive
 from runledger.maintenance.retraction import affected_runs, retract_release
 from runledger.models import predictors
 from runledger.models.effects import EffectsModel
-from runledger.reports import Report, reports
+from runledger.reports import reports
 from runledger.schema import CODE_COMMITS, LANDED_FILES, LINEAGE, LINEAGE_LOG, MESSAGES, RECORDS, SPEC_LIMITS
 from runledger.settings import Settings
 from runledger.sources.files import read_folder, watch_folder
@@ -33,7 +33,7 @@ from runledger.store.spans import only
 from runledger.store.tables import Tables, read_plain
 from runledger.streaming import filters, summaries
 from runledger.streaming.consumer import Consumer, FileConsumer, resume_point
-from runledger.streaming.jobs import StreamingJob
+from runledger.streaming.jobs import StreamingJob, remembered
 from runledger.streaming.late_records import LateRecordRouter
 from runledger.streaming.publisher import Publisher
 
@@ -55,6 +55,8 @@ class NotFound(Exception):
 
 
 class Commands:
+    """A method's parameters become the command's arguments, and its docstring the help text."""
+
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.settings = settings
@@ -78,7 +80,8 @@ class Commands:
         offset, or with --resume at the offsets saved in the store.
         """
         checkpoint = self.settings.checkpoint("consume", self.settings.topic, self.settings.store)
-        offsets, already_stored = resume_point(self.store, checkpoint) if resume else (None, None)
+        takes_over = remembered(self.spark, checkpoint, "takes_over", resume)
+        offsets, already_stored = resume_point(self.store, checkpoint) if takes_over else (None, None)
         messages = open_topic(self.settings.topic).stream(self.spark, offsets)
         self._run(self._consumer(already_stored), messages, checkpoint, once)
 
@@ -101,15 +104,16 @@ class Commands:
         backfill(self.store, retained, self._rules(), self.settings.trigger_seconds)
         self._print_version()
 
-    def monitor(self, name: str, output: str, once: bool = False) -> None:
+    def monitor(self, name: str, output: str, set: Sequence[str] = (), once: bool = False) -> None:
         """Keep a monitor's table at OUTPUT current. With --once, catch up and show it.
 
         NAME is reject-rates, metric-windows, run-sessions, latest-results, late-records, spec-alerts or
-        drop-resends, which follow the topic, or cell-summary, which follows the store.
+        drop-resends, which follow the topic, or cell-summary, which follows the store. Parameters, such as the
+        length of windows, are given as --set NAME=VALUE.
         """
         kind = _choose(_MONITORS, name, "monitor")
         limits = [self._tables().spec_limits] if kind is filters.SpecAlerts else []
-        monitor = kind(self.spark, output, *limits)
+        monitor = kind(self.spark, output, *limits, **_parameter_values(kind, set))
         if kind is summaries.LatestResults:
             monitor.load(self.store.snapshot())
         if kind is summaries.CellSummary:
@@ -165,11 +169,8 @@ class Commands:
 
         Parameters are given as --set NAME=VALUE. The store may also be a folder of plain Parquet tables.
         """
-        report, values = _choose(reports(), name, "report"), {}
-        for key, _, text in (assignment.partition("=") for assignment in set):
-            annotation = _choose(_parameters(report), key, "parameter").annotation
-            values[key] = (typing.get_args(annotation) or [annotation])[0](text)
-        _deliver(report(self.spark, self._tables(), **values), output)
+        report = _choose(reports(), name, "report")
+        _deliver(report(self.spark, self._tables(), **_parameter_values(report, set)), output)
 
     def score(self, name: str, model_dir: str, output: str | None = None) -> None:
         """Score the topic's messages with a saved model.
@@ -259,9 +260,23 @@ def _choose(choices: dict, name: str, what: str) -> typing.Any:
     return choices[name]
 
 
-def _parameters(report: Report) -> dict[str, inspect.Parameter]:
-    """A report's parameters after the session and the tables."""
-    return dict(list(inspect.signature(report).parameters.items())[2:])
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """The parameters of a report or a monitor that a user may set: those with a default."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _parameter_values(job: Callable, assignments: Sequence[str]) -> dict[str, typing.Any]:
+    """Turn NAME=VALUE texts into arguments of the types that the job declares."""
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        values[name] = value_type(_choose(_parameters(job), name, "parameter"))(text)
+    return values
+
+
+def value_type(parameter: inspect.Parameter) -> type:
+    """The type of a parameter's value, or of its values: int for `int | None`, str for `Sequence[str]`."""
+    return (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `table` to `rows` on `keys`, with null as a key like any other.
 
-    `how` is inner, left, semi or anti. Nothing is hinted: Spark broadcasts `table` only if it measures
+    `how` is inner, left, semi or anti. No hint is added: Spark broadcasts `table` if it measures
     small. Otherwise adaptive execution splits the partition of a hot key over many tasks. It can do so only
     for a join that shares its shuffles with no other operator, which holds here even next to a groupBy on
     the same keys, because null-safe keys hash differently from plain ones.

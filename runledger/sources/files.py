@@ -11,6 +11,9 @@ WATCHED_ENDING = ".json"
 # Bounds a micro-batch, so that a backlog is worked off in steps that each commit.
 BYTES_PER_BATCH = 64 * 1024**3
 
+# On a mounted disk Hadoop looks for a checksum file beside each file, and fails on a name with a colon.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def file_stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
     """A reader for a folder that gains files, of which none may be skipped."""
@@ -19,6 +22,17 @@ def file_stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BAT
     return spark.readStream.options(**options)
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str | int]:
+    """SQL settings for streaming very many small files. A file source asks its session for them at every batch."""
+    return {
+        # By default each new file is looked up by a task of its own, and a task reads at most 32 files.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "64k",
+        # Asking where a small file's blocks are costs more than reading it from afar.
+        "spark.sql.sources.ignoreDataLocality": "true",
+    }
+
+
 def is_watched(file_path: Column) -> Column:
     """True for a path, relative to the folder, that is picked up: top level, with the ending in lower case."""
     return ~file_path.contains("/") & file_path.endswith(WATCHED_ENDING)
@@ -34,14 +48,15 @@ def watch_folder(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_
     location.make_folder()
     # The reader's recursive lookup keeps a subfolder named like key=value from turning the folder into a
     # partitioned table. Files below the top level are then pruned by their path, before they are opened.
-    lines = file_stream_reader(spark, bytes_per_batch).option("pathGlobFilter", f"*{WATCHED_ENDING}").text(folder)
+    reader = file_stream_reader(spark, bytes_per_batch).options(**_NO_CHECKSUM_FILES)
+    lines = reader.option("pathGlobFilter", f"*{WATCHED_ENDING}").text(folder)
     path = _path_inside(location)
     return lines.where(is_watched(path)).select(path.alias("source_file"), F.col("value").alias("line"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in a folder that is not empty, watched or not: `file_path`, `modified_at` and `content`."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = spark.read.format("binaryFile").options(**_NO_CHECKSUM_FILES, recursiveFileLookup=True).load(folder)
     return files.select(
         _path_inside(Location(spark, folder)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),

@@ -34,6 +34,10 @@ class ConcurrentChange(RuntimeError):
     """Another writer committed first. Nothing of the refused change is visible."""
 
 
+class RewoundCheckpoint(RuntimeError):
+    """A stream offered a batch from before its last one. Its numbers no longer say what has been written."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch. Its number restarts with every new checkpoint, so the stream's id is part of its name."""
@@ -59,7 +63,11 @@ class State:
 
     def has_batch(self, batch: Batch) -> bool:
         """True if the batch is committed already, as when Spark replays it after a late crash."""
-        return self.marks.get("last_batches", {}).get(batch.stream_id, -1) >= batch.batch_id
+        last = self.marks.get("last_batches", {}).get(batch.stream_id, -1)
+        if batch.batch_id < last:
+            # Spark replays only the last batch. An older number may now stand for other rows, and skipping loses them.
+            raise RewoundCheckpoint(f"got batch {batch.batch_id} after {last}; start from a new checkpoint")
+        return batch.batch_id == last
 
 
 class TableSet:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from runledger.filesystem import Location
 from runledger.ingest.batching import TRIGGER_SECONDS
 from runledger.session import default_settings
+from runledger.sources.files import small_file_settings
 from runledger.store.commits import Batch
 
 # PySpark sets up its callbacks at the first `foreachBatch`, and is not safe if two threads get there together.
@@ -40,8 +41,7 @@ class StreamingJob(ABC):
 
     def run(self, stream: DataFrame, checkpoint: str, trigger_seconds: int | None = TRIGGER_SECONDS) -> None:
         """Start, and wait for the end. An error in a batch stops the stream and is raised here."""
-        # A query copies the settings as it starts, but a file source asks the session again at every batch.
-        with default_settings(stream.sparkSession, self.settings(stream.sparkSession)):
+        with default_settings(stream.sparkSession, small_file_settings(stream.sparkSession)):
             self.start(stream, checkpoint, trigger_seconds).awaitTermination()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:
@@ -49,16 +49,9 @@ class StreamingJob(ABC):
         self.run(stream, checkpoint, trigger_seconds=None)
 
     def settings(self, spark: SparkSession) -> dict[str, str | int]:
-        """SQL settings that suit the job better than Spark's defaults."""
-        return {
-            # By default each new file is looked up by a task of its own, and a task reads at most 32 files.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-            "spark.sql.files.openCostInBytes": "64k",
-            # Asking where each small file's blocks are costs more than reading it from afar.
-            "spark.sql.sources.ignoreDataLocality": "true",
-            # A batch is cached for seconds, which is too short to repay compressing it.
-            "spark.sql.inMemoryColumnarStorage.compressed": "false",
-        }
+        """SQL settings that suit the job better than Spark's defaults. Its query copies them as it starts."""
+        # A batch is cached for seconds, which is too short to repay compressing it.
+        return {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
     @abstractmethod
     def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:

@@ -76,7 +76,7 @@ def test_a_store_is_ingested_into_and_kept_up(run, spark, store, tmp_path):
 def test_a_topic_is_backfilled_and_monitored(run, tmp_path):
     run("publish", "--once")
     assert "latest version: 0" in run("backfill")
-    assert "Solver" in run("monitor", "reject-rates", tmp_path / "rates", "--once")
+    assert "true" in run("monitor", "reject-rates", tmp_path / "rates", "--once", "--set", "alert_messages=3")
     assert "choose from" in run("monitor", "weather", tmp_path / "none", status=2)
 
 

@@ -1,6 +1,7 @@
 """The consumer: every message ends in exactly one place, whatever fails on the way."""
 
 import json
+import shutil
 import time
 
 import pytest
@@ -143,6 +144,17 @@ def test_a_new_checkpoint_appends_again_and_overwrites_nothing(store, feed, tmp_
         assert tuples(rows.agg(F.count_distinct("batch_id"), F.count_distinct("stream_id"))) == [(1, 2)]
 
 
+def test_a_checkpoint_from_an_old_backup_is_refused_instead_of_skipping_messages(store, feed, tmp_path):
+    feed.deliver(Consumer(store), message(0))
+    backup = shutil.copytree(feed.checkpoint, tmp_path / "backup")
+    feed.deliver(Consumer(store), message(1))
+    feed.deliver(Consumer(store), message(2))
+    feed.checkpoint = str(backup)
+    with pytest.raises(StreamingQueryException, match="got batch 1 after 2"):
+        feed.deliver(Consumer(store), message(3))
+    assert store.snapshot().count() == 3
+
+
 def test_taking_over_a_store_skips_what_its_unfinished_batch_left(spark, feed, tmp_path):
     tables_dir = write_tables(
         tmp_path / "tables",

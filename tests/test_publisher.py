@@ -66,7 +66,7 @@ def test_stamps_replace_old_ones_and_all_other_members_stay(spark):
 
 
 def test_only_json_files_at_the_top_level_are_published(spark, land, publisher):
-    watched = ["plain.json", "with blank+plus 100%.json", "größe[1]*.json"]
+    watched = ["plain.json", "with blank+plus 100%.json", "größe[1]*.json", "at 10:30:00.json"]
     ignored = ["half.json.tmp", "UPPER.JSON", "notes.log", "old/nested.json", "day=1/nested.json", "a.json/b.json"]
     land(publisher, dict.fromkeys(watched + ignored, RESULT) | {"empty.json": ""})
     assert tuples(publisher.topic.read(spark), "source_file") == sorted((name,) for name in watched)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runledger.lineage import lookups, queries
 from runledger.maintenance.compaction import compact
 from runledger.schema import LINEAGE, LONG, RECORDS, TEXT, columns
-from runledger.store.commits import Batch, ConcurrentChange, TableSet
+from runledger.store.commits import Batch, ConcurrentChange, RewoundCheckpoint, TableSet
 from runledger.store.dataset import WRITE, Store
 from runledger.store.keyed import KeyedTable
 from runledger.store.tables import Tables
@@ -154,8 +154,11 @@ def test_a_keyed_table_merges_each_batch_once(spark, tmp_path, rewrite_bytes):
 
     counts = KeyedTable(spark, str(tmp_path), COUNTS, merge, rewrite_bytes)
     counts.upsert(spark.range(3000).select(F.sha1(F.col("id").cast("string")).alias("key"), F.lit(0).alias("total")))
-    for batch_id in (0, 1, 1, 2, 0):
-        counts.upsert(frame(spark, COUNTS, [("a", 1), (None, 10), (None, 10)]), Batch("stream", batch_id))
+    batch = frame(spark, COUNTS, [("a", 1), (None, 10), (None, 10)])
+    for batch_id in (0, 1, 1, 2):
+        counts.upsert(batch, Batch("stream", batch_id))
+    with pytest.raises(RewoundCheckpoint):
+        counts.upsert(batch, Batch("stream", 0))
 
     assert tuples(counts.read().where("total > 0")) == [(None, 60), ("a", 3)]
     assert counts.read().count() == 3002
