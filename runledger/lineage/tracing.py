@@ -68,8 +68,9 @@ def rollback_groups(lineage: DataFrame) -> DataFrame:
 
     Each version is linked only to the first version of each of its runs, never to all the others.
     """
+    pairs = lineage.select(*VERSION_RUN).distinct()
     firsts = lineage.groupBy("run_id").agg(F.min("delta_version").alias("first_version"))
-    links = lookup(lineage, firsts, ["run_id"]).select("delta_version", "first_version").toDF("a", "b")
+    links = lookup(pairs, firsts, ["run_id"]).select("delta_version", "first_version").toDF("a", "b")
     groups = connected_components(links).toDF("delta_version", "group_id")
 
     started = firsts.select(F.col("first_version").alias("delta_version"), F.lit(1).alias("group_runs"))
