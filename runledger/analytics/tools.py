@@ -7,7 +7,7 @@ from runledger.functions.aggregates import row_count, sums
 from runledger.functions.text import is_filled
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
-from runledger.plans.sizes import broadcast_if_few
+from runledger.plans.sizes import broadcast_if_small
 
 _RELEASE = ("tool", "tool_version")
 _RELEASE_NUMBER = r"\A([0-9]{1,9})\.([0-9]{1,9})\z"
@@ -29,7 +29,7 @@ def release_order(rows: DataFrame) -> DataFrame:
 
 def stale_results(records: DataFrame) -> DataFrame:
     """The cells whose results from a tool all come from releases older than its newest."""
-    releases = broadcast_if_few(release_order(records))
+    releases = broadcast_if_small(release_order(records))
     behind = (
         lookup(records, releases, _RELEASE)
         .groupBy("cell_name", "tool")
@@ -47,7 +47,7 @@ def release_shift(records: DataFrame, min_cells: int = 2) -> DataFrame:
     # The frame holds the cell's mean under the release just before, or nothing if it was not simulated then.
     just_before = Window.partitionBy("cell_name", "tool", "metric").orderBy("releases_behind").rangeBetween(1, 1)
     return (
-        lookup(means, broadcast_if_few(release_order(measured)), _RELEASE)
+        lookup(means, broadcast_if_small(release_order(measured)), _RELEASE)
         .withColumn("difference", F.col("mean") - F.max("mean").over(just_before))
         .groupBy(*_RELEASE, "metric", "previous_version")
         .agg(

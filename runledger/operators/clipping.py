@@ -10,7 +10,7 @@ from runledger.operators.grouping import aggregate_by
 from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
-from runledger.plans.sizes import broadcast_if_few
+from runledger.plans.sizes import broadcast_if_small
 
 
 def sigma_clip(
@@ -94,7 +94,7 @@ def _clip_by_aggregation(rows: DataFrame, keys: Sequence[str], sigmas: float, ma
             break
         settled.append(state.where(~drops))
         state = (
-            lookup(rows, broadcast_if_few(state.where(drops)), keys)
+            lookup(rows, broadcast_if_small(state.where(drops)), keys)
             .where(F.col("_value").between(F.col("_low"), F.col("_high")) & is_near("_value"))
             .groupBy(*keys, "records")
             .agg(*statistics)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
-from runledger.plans.sizes import broadcast_if_few, is_broadcast_by_spark
+from runledger.plans.sizes import broadcast_if_small, is_broadcast_by_spark
 
 # Values that one task may gather for one group: under a megabyte.
 GROUP_LIMIT = 100_000
@@ -31,7 +31,7 @@ def by_group_size(
     hot_keys = materialize(_hot_keys(rows, keys, group_limit).select(*keys))
     if hot_keys.isEmpty():
         return small(rows)
-    hot_keys = broadcast_if_few(hot_keys)
+    hot_keys = broadcast_if_small(hot_keys)
     return small(lookup(rows, hot_keys, keys, "anti")).unionByName(hot(lookup(rows, hot_keys, keys, "semi")))
 
 

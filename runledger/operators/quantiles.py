@@ -14,7 +14,7 @@ from runledger.operators.grouping import aggregate_by
 from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize
-from runledger.plans.sizes import broadcast_if_few
+from runledger.plans.sizes import broadcast_if_small
 
 _BINS = 4096
 
@@ -68,7 +68,7 @@ def median_deviations(rows: DataFrame, keys: Sequence[str], value: str, group_li
     def hot(part: DataFrame) -> DataFrame:
         part = materialize(part)
         centres = materialize(hot_medians(part, keys, "_value", group_limit))
-        centred = lookup(part, broadcast_if_few(centres), keys)
+        centred = lookup(part, broadcast_if_small(centres), keys)
         spread = centred.withColumn("_value", F.abs(F.col("_value") - F.col("median")))
         deviations = hot_medians(spread, keys, "_value", group_limit).select(*keys, F.col("median").alias("deviation"))
         return lookup(centres, deviations, keys)
@@ -118,7 +118,7 @@ def _search(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], gro
 
 
 def _in_range(rows: DataFrame, searches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    matched = lookup(rows, broadcast_if_few(searches), keys)
+    matched = lookup(rows, broadcast_if_small(searches), keys)
     return matched.where(F.col("_value").between(F.col("_low"), F.col("_high")))
 
 

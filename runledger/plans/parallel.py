@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,10 @@ def spread(scan: DataFrame, unique_key: Sequence[str]) -> DataFrame:
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side. The first error, if any, is raised once all have ended.
 
-    They belong to the caller's job group, so stopping a stream also cancels the writes of its micro-batch.
+    They share the caller's scratch scope and job group, so stopping a stream cancels the writes of its micro-batch.
     """
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

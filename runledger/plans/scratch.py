@@ -1,6 +1,10 @@
 """Scratch space in the cluster's shared checkpoint folder, and plans cut at a table written there."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +12,9 @@ from runledger.filesystem import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a session on one machine may go without naming one."""
@@ -17,14 +24,31 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="runledger-"))
+    folder = Location(spark, tempfile.gettempdir()).new_folder("runledger")
+    folder.remove_at_exit()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a `with` block at its end. Results must be written or shown by then."""
+    folders: list[OwnFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new, empty, shared folder that lasts until the application ends."""
+    """A new, empty, shared folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
     folder = Location(spark, shared_folder(spark)).new_folder(purpose)
     folder.remove_at_exit()
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
     return folder
 
 
@@ -45,4 +69,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     A table in shared storage outlives any executor, and its size on disk tells Spark whether it is small
     enough to broadcast.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a computation returns, and free all the scratch space that it used on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _store(compute(), folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free materialized tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if (folder := _table_folders.pop(table, None)) is not None:
+            folder.remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """One step of a loop: materialize the next state, then free the one before."""
+    stored = materialize(rows)
+    release(table)
+    return stored
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    table = write_table(rows, f"{folder.path}/table")
+    _table_folders[table] = folder
+    return table

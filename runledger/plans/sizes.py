@@ -1,14 +1,33 @@
 """Checks of a table's size, on which a broadcast depends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-FEW_ROWS = 50_000
+SMALL_BYTES = 8 << 20
+_SLOT_BYTES = 8
 
 
-def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Count a table that is cheap to read, and mark it for broadcasting if it has few rows."""
-    return F.broadcast(table) if table.count() <= FEW_ROWS else table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcasting if its rows take few bytes."""
+    size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
+    return F.broadcast(table) if size <= SMALL_BYTES else table
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes(F.map_entries(value), ArrayType(entry))
+    else:
+        content = F.lit(0)
+    return F.zeroifnull(content).cast("long") + _SLOT_BYTES
 
 
 def is_broadcast_by_spark(table: DataFrame) -> bool:
