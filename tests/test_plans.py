@@ -14,7 +14,7 @@ from runledger.operators.hot_groups import by_group_size, salted_lookup
 from runledger.operators.joins import lookup
 from runledger.plans.parallel import run_together, spread
 from runledger.plans.scratch import CHECKPOINT_SETTING, materialize
-from runledger.plans.sizes import FEW_ROWS, broadcast_if_few, is_broadcast_by_spark
+from runledger.plans.sizes import SMALL_BYTES, broadcast_if_small, is_broadcast_by_spark
 from runledger.store.tables import Tables
 from runledger.streaming.jobs import MicroBatchJob
 from tests.comparison import plan_of
@@ -80,11 +80,18 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution_and_changes_no_row
 
 
 def test_a_broadcast_follows_a_check_of_size(spark, skewed, configure):
-    small, large = (spark.range(rows).toDF("key") for rows in (10, FEW_ROWS + 1))
+    small, large = (spark.range(rows).toDF("key") for rows in (10, SMALL_BYTES // 8))
     assert is_broadcast_by_spark(small) and not is_broadcast_by_spark(spark.range(10**12))
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert "Broadcast" in plan_of(lookup(skewed, broadcast_if_few(small), ["key"]))
-    assert "Broadcast" not in plan_of(lookup(skewed, broadcast_if_few(large), ["key"]))
+    assert "Broadcast" in plan_of(lookup(skewed, broadcast_if_small(small), ["key"]))
+    assert "Broadcast" not in plan_of(lookup(skewed, broadcast_if_small(large), ["key"]))
+
+
+@pytest.mark.parametrize("wrap", [F.trim, F.array, F.struct, lambda text: F.create_map(F.lit(1), text)])
+def test_a_few_very_wide_rows_are_not_broadcast(spark, skewed, configure, wrap):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wide = spark.range(1000).toDF("key").withColumn("name", wrap(F.repeat(F.col("key").cast("string"), 5000)))
+    assert "Broadcast" not in plan_of(lookup(skewed, broadcast_if_small(wide), ["key"]))
 
 
 def test_only_the_hot_group_takes_the_method_for_hot_groups(skewed):
