@@ -52,7 +52,9 @@ class QualityModel:
     network: Network
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, hidden_units: int = 32) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, hidden_units: int = 32
+) -> QualityModel:
     """Build word vectors from all of `docs`, and fit the network on at most `max_documents` labelled ones.
 
     `label` is 1 for good and 0 for bad; null labels are ignored. Without any label, every text scores 0.5.
@@ -64,10 +66,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 30_000,
     features, good = examples["features"].flatten().to_numpy().reshape(-1, _FEATURES), examples["label"].to_numpy()
 
     aside = set_aside(good)
-    network = _fit_network(features[~aside], good[~aside], hidden_units)
-    logits = network.layers(features[aside])[-1]
+    logits = _fit_network(features[~aside], good[~aside], hidden_units).layers(features[aside])[-1]
     temperature = fit_temperature(np.stack([np.zeros_like(logits), logits], axis=1), good[aside])
-    return QualityModel(vectors, replace(network, temperature=temperature))
+    return QualityModel(vectors, replace(_fit_network(features, good, hidden_units), temperature=temperature))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -89,12 +90,20 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     rows, *columns = (column.to_numpy() for column in partial_sums.groupBy("row").agg(*totals).toArrow().columns)
     vectors = np.zeros((1 << ROW_BITS, DIMENSIONS), np.float32)
     if len(rows):
-        # All words stand next to the commonest ones. Only what is left without that shared part tells them apart.
-        contexts = _unit(np.stack(columns, axis=1))
-        vectors[rows] = _unit(contexts - contexts.mean(axis=0))
+        order = np.argsort(rows)
+        vectors[rows[order]] = _whiten(np.stack(columns, axis=1)[order])
     return vectors
 
 
+def _whiten(sums: np.ndarray) -> np.ndarray:
+    """All words stand next to the commonest ones, so their sums point much the same way. Spread them over all ways."""
+    weights = np.linalg.norm(sums, axis=1) + 1
+    contexts = _unit(np.sign(sums) * np.sqrt(np.abs(sums)))
+    contexts -= np.average(contexts, axis=0, weights=weights)
+    variances, axes = np.linalg.eigh(contexts.T * weights @ contexts / weights.sum())
+    return _unit(contexts @ (axes / np.sqrt(variances + 1e-6)) @ axes.T)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -145,7 +154,9 @@ def _fit_network(features: np.ndarray, good: np.ndarray, hidden_units: int, step
     weights = [inner, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)]
     if not len(good):
         return Network(np.zeros(_FEATURES), np.ones(_FEATURES), *weights)
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-3, *weights)
+    # The mean vector as a whole gets the variance of one feature, or its many parts would drown the other features.
+    scale = (features.std(axis=0) + 1e-3) * np.where(np.arange(_FEATURES) < DIMENSIONS, DIMENSIONS**0.5, 1)
+    network = Network(features.mean(axis=0), scale, *weights)
     optimiser, decay = Adam(weights, rate=0.005), 0.5 / len(good)
     for chosen in random.integers(len(good), size=(steps, 128)):
         inputs, hidden, logits = network.layers(features[chosen])

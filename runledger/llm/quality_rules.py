@@ -6,7 +6,7 @@ ordered CASE expression over statistics of the text.
 
 import operator
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -42,6 +42,8 @@ MEASURES = {
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
 _COMPARISONS = {">": operator.gt, "<=": operator.le}
+# Losing a good document counts as much as keeping this many bad ones, which a later filter can still catch.
+_GOOD_WEIGHT = 5
 
 
 class Condition(NamedTuple):
@@ -100,23 +102,28 @@ def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
 def learn_rules(docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, min_cover: int = 3) -> DecisionList:
     """Learn to reject documents whose `label` is 0, from at most `max_documents` labelled ones.
 
-    Each rule must reject `min_cover` more bad documents than good ones. Null labels are ignored, and without bad
-    examples the list is empty. Among equally good thresholds, the one in the widest gap wins.
+    The base rules come first, so what they reject teaches nothing. A rule must be worth `min_cover` bad documents.
+    Null labels are ignored, and without bad examples the list is empty. Of equally good rules the shortest wins, and
+    then the one whose first threshold lies in the widest gap.
     """
-    sample = with_statistics(labelled_sample(docs, labels, max_documents))
+    sample = apply_rules(labelled_sample(docs, labels, max_documents), DecisionList()).where(~F.col("base_failed"))
     measures = [_measure(name).alias(name) for name in MEASURES]
     columns = collect_ranked(sample.select("rank", (F.col("label").cast("int") == 0).alias("bad"), *measures))
     examples = np.rec.fromarrays([np.asarray(values) for values in columns.values()], names=list(columns))
+    return DecisionList(tuple(_cover(examples, min_cover)))
 
-    rules = []
-    while examples["bad"].any():
+
+def _cover(examples: np.ndarray, min_cover: int) -> Iterator[Rule]:
+    """Grow and prune a rule from each promising first condition, take the best, and go on without what it covers."""
+    while True:
         for_pruning = np.arange(len(examples)) % 3 == 2
-        rule = _prune(_grow(examples[~for_pruning]), examples[for_pruning])
+        growing, pruning = examples[~for_pruning], examples[for_pruning]
+        grown = [_prune(_grow(first, growing), pruning) for first in _promising_conditions(growing)]
+        rule = max(grown, key=lambda candidate: (_net_cover(candidate, examples), -len(candidate)), default=None)
         if not rule or _net_cover(rule, examples) < min_cover:
-            break
-        rules.append(rule)
+            return
+        yield rule
         examples = examples[~_covers(rule, examples)]
-    return DecisionList(tuple(rules))
 
 
 def _measure(name: str) -> Column:
@@ -130,26 +137,30 @@ def _covers(rule: Sequence[Condition], examples: np.ndarray) -> np.ndarray:
 
 def _net_cover(rule: Rule, examples: np.ndarray) -> int:
     covered = examples["bad"][_covers(rule, examples)]
-    return int(2 * covered.sum() - len(covered))
+    return int(covered.sum() - _GOOD_WEIGHT * (~covered).sum())
 
 
-def _grow(examples: np.ndarray) -> Rule:
+def _grow(first: Condition, examples: np.ndarray) -> Rule:
     """Add the condition of greatest gain until the rule covers no good example."""
-    rule: Rule = ()
-    while examples["bad"].any() and not examples["bad"].all():
-        gain, _, condition = max(_best_cut(examples, name, side) for name in MEASURES for side in _COMPARISONS)
-        if gain <= 0:
-            break
-        rule += (condition,)
-        examples = examples[_covers([condition], examples)]
+    rule = (first,)
+    while further := _promising_conditions(examples[_covers(rule, examples)]):
+        rule += (further[0],)
     return rule
 
 
+def _promising_conditions(examples: np.ndarray) -> list[Condition]:
+    """For each measure and comparison, the best threshold if it gains anything; the best of them first."""
+    if examples["bad"].all() or not examples["bad"].any():
+        return []
+    cuts = sorted((_best_cut(examples, name, side) for name in MEASURES for side in _COMPARISONS), reverse=True)
+    return [condition for gain, _, condition in cuts if gain > 0]
+
+
 def _best_cut(examples: np.ndarray, measure: str, comparison: str) -> tuple[float, float, Condition]:
     """The greatest FOIL gain of any threshold, the relative width of the gap that it halves, and the condition."""
     order = np.argsort(examples[measure])[:: -1 if comparison == ">" else 1]
     values, caught = examples[measure][order], np.cumsum(examples["bad"][order])
-    precision = np.maximum(caught, 1) / np.arange(1, len(order) + 1)
+    precision = np.maximum(caught, 1) / (caught + _GOOD_WEIGHT * np.cumsum(~examples["bad"][order]))
     gains = np.where(values[1:] != values[:-1], (caught * np.log(precision / precision[-1]))[:-1], 0)
     cut = gains.argmax()
     inside, outside = values[cut : cut + 2].tolist()
@@ -160,7 +171,7 @@ def _best_cut(examples: np.ndarray, measure: str, comparison: str) -> tuple[floa
 def _prune(rule: Rule, examples: np.ndarray) -> Rule:
     """The shortest beginning of a rule that does best on examples that it was not grown on."""
     beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
-    return max(beginnings, key=lambda beginning: _net_cover(beginning, examples), default=())
+    return max(beginnings, key=lambda beginning: _net_cover(beginning, examples))
 
 
 def _statistics(batch: pa.Array) -> pa.Array:

@@ -26,7 +26,7 @@ _SIEVE_BITS = 20
 _TRAINING_SLICE_BYTES = 1 << 17
 _TRAINING_STEPS = 400
 # Each cue found in a document leaves this share of its weight to be explained by further cues.
-_LEFT_UNEXPLAINED = 0.75
+_LEFT_UNEXPLAINED = 0.9
 
 
 class _Index:
@@ -86,7 +86,7 @@ def fit_toxicity(
     Null labels are ignored. Without toxic examples nothing is tagged, and all scores are low.
     """
     sample = collect_texts(labelled_sample(docs, labels, max_documents), max_bytes)
-    parts = list(texts.slices(sample["text"], _TRAINING_SLICE_BYTES))
+    parts = list(texts.slices(sample["text"].cast(pa.string()), _TRAINING_SLICE_BYTES))
     firsts = texts.bounds_of([len(part) for part in parts])
     given = [sample["label"].slice(first, len(part)) for first, part in zip(firsts, parts)]
     if pa.types.is_list(sample["label"].type):
@@ -192,41 +192,40 @@ def _tags_from_cues(parts: list[pa.Array], toxic: list[np.ndarray]) -> list[np.n
 
 
 def _find_cues(parts: list[pa.Array], toxic: list[np.ndarray]) -> np.ndarray:
-    """Choose, greedily, features that are nearly confined to toxic documents and that other cues leave unexplained."""
-    toxic_uses = [_uses(part.filter(is_toxic)) for part, is_toxic in zip(parts, toxic)]
-    firsts = texts.bounds_of([is_toxic.sum() for is_toxic in toxic])
-    holders = _joined([np.tile(owners + first, len(own)) for (own, owners), first in zip(toxic_uses, firsts)], np.int64)
-    features, numbers = np.unique(_joined([own.ravel() for own, _ in toxic_uses], np.uint64), return_inverse=True)
-    in_toxic = np.bincount(numbers)
-    in_documents = np.bincount(np.unique(numbers * firsts[-1] + holders) // max(firsts[-1], 1))
-
-    frequent = np.flatnonzero(in_documents >= MIN_CUE_DOCUMENTS)
-    index, in_clean, clean_uses = _Index(features[frequent]), np.zeros(len(frequent)), 0
+    """Choose, greedily, the features with most evidence among the words that earlier cues leave unexplained."""
+    toxic_texts = pa.concat_arrays([pa.array([], pa.string()), *map(pa.Array.filter, parts, toxic)])
+    own, holders = _uses(toxic_texts)
+    features, numbers = np.unique(own, return_inverse=True)
+    in_documents = np.bincount(np.unique(numbers * len(toxic_texts) + holders) // max(len(toxic_texts), 1))
+    index = _Index(features[in_documents >= MIN_CUE_DOCUMENTS])
+    words, numbers = index.find(own)
+
+    in_clean, clean_words = np.zeros(len(index.features)), 0
     for part, is_toxic in zip(parts, toxic):
-        own, _ = _uses(part.filter(~is_toxic))
-        in_clean += np.bincount(index.find(own)[1], minlength=len(frequent))
-        clean_uses += own.size
-
-    # The evidence of one use, in nats, is how much likelier the feature makes a toxic document than chance does.
-    chance = (len(numbers) + 1) / (len(numbers) + clean_uses + 2)
-    precision = in_toxic[frequent] / (in_toxic[frequent] + in_clean + 0.01)
-    gain = np.log(precision / chance) + (1 / precision - 1) * np.log((1 - precision) / (1 - chance))
-    evidence = np.zeros(len(features))
-    evidence[frequent] = np.where(precision >= chance + MIN_CUE_PRECISION * (1 - chance), gain, 0)
-    numbers, holders = numbers[evidence[numbers] > 0], holders[evidence[numbers] > 0]
-
-    unexplained, cues = np.ones(firsts[-1]), []
-    while len(numbers):
-        candidates, places = np.unique(numbers, return_inverse=True)
-        totals = evidence[candidates] * np.bincount(places, unexplained[holders])
+        clean, _ = _uses(part.filter(~is_toxic))
+        in_clean += np.bincount(index.find(clean)[1], minlength=len(in_clean))
+        clean_words += clean.shape[1]
+    evidence = _evidence_per_use(np.bincount(numbers), in_clean, (len(holders) + 1) / (len(holders) + clean_words + 2))
+
+    unexplained, cues, is_open = np.ones(len(toxic_texts)), [], evidence[numbers] > 0
+    while is_open.any():
+        words, numbers = words[is_open], numbers[is_open]
+        totals = np.bincount(numbers, evidence[numbers] * unexplained[holders[words]])
         # Among n features, chance alone gives one with about log(n) nats.
-        if totals.max() < np.log(len(frequent)):
+        if totals.max() < np.log(len(evidence)):
             break
-        cues.append(candidates[totals.argmax()])
-        explained = numbers == cues[-1]
+        cues.append(totals.argmax())
+        explained = words[numbers == cues[-1]]
         unexplained[holders[explained]] *= _LEFT_UNEXPLAINED
-        numbers, holders = numbers[~explained], holders[~explained]
-    return features[cues]
+        is_open = ~np.isin(words, explained)
+    return index.features[cues]
+
+
+def _evidence_per_use(in_toxic: np.ndarray, in_clean: np.ndarray, chance: float) -> np.ndarray:
+    """The log-likelihood ratio against `chance`, per toxic use, of features nearly confined to toxic documents."""
+    precision = in_toxic / (in_toxic + in_clean + 0.01)
+    gain = np.log(precision / chance) + (1 / precision - 1) * np.log((1 - precision) / (1 - chance))
+    return np.where(precision >= chance + MIN_CUE_PRECISION * (1 - chance), gain, 0)
 
 
 def _feature_index(parts: list[pa.Array], tags: list[np.ndarray]) -> _Index:
