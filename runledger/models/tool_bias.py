@@ -9,28 +9,23 @@ one linear equation per tool t, where n counts rows and c runs over cells:
 `excess` is how far the tool's values lie above the means of their cells in total.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count
 from runledger.functions.text import is_filled
 from runledger.operators.joins import lookup
-from runledger.plans.scratch import materialize
+from runledger.plans.scratch import materialize, release, supersede
 from runledger.schema import CELL_METRIC
 
-DIRECT_TOOLS = 200
 _TOLERANCE = 1e-8
-_MAX_STEPS = 1000
 _TOOL = ("metric", "tool")
 
 
-def tool_bias_fit(records: DataFrame, direct_tools: int = DIRECT_TOOLS) -> DataFrame:
+def tool_bias_fit(records: DataFrame) -> DataFrame:
     """One row per metric and tool: its `records`, its `cells` and its fitted `bias`.
 
-    With up to `direct_tools` tools per metric the equations are written out and solved directly. With more
-    they are solved by conjugate gradients, which never pairs tools or gathers a metric.
+    The equations are solved by conjugate gradients, which never pairs tools or gathers a metric.
     """
     usable = records.where(is_filled("tool") & is_filled("metric"))
     totals = usable.groupBy(*CELL_METRIC, "tool").agg(row_count("n"), F.sum("value").alias("total"))
@@ -44,38 +39,16 @@ def tool_bias_fit(records: DataFrame, direct_tools: int = DIRECT_TOOLS) -> DataF
             (1 + F.sum(F.col("n") * (1 - F.col("weight")))).alias("diagonal"),
         )
     )
-    is_small = tools.groupBy("metric").count().where(F.col("count") > direct_tools).isEmpty()
-    biases = _solve_directly(cells, tools) if is_small else _solve_by_conjugate_gradients(cells, tools)
-    return tools.join(biases, list(_TOOL)).select(*_TOOL, "records", "cells", "bias")
+    solved = _solve(cells, tools)
+    release(cells)
+    return solved.select(*_TOOL, "records", "cells", "bias")
 
 
 def _cell_sum(column: Column | str) -> Column:
     return F.sum(column).over(Window.partitionBy(*CELL_METRIC))
 
 
-def _solve_directly(cells: DataFrame, tools: DataFrame) -> DataFrame:
-    others = cells.select(*CELL_METRIC, F.col("tool").alias("other"), F.col("weight").alias("other_weight"))
-    couplings = (
-        cells.join(others, list(CELL_METRIC))
-        .where(F.col("tool") < F.col("other"))
-        .groupBy(*_TOOL, "other")
-        .agg((-F.sum(F.col("n") * F.col("other_weight"))).alias("coefficient"))
-    )
-    diagonal = tools.select(*_TOOL, F.col("tool").alias("other"), F.col("diagonal").alias("coefficient"), "excess")
-    equations = diagonal.unionByName(couplings, allowMissingColumns=True)
-    return equations.groupBy("metric").applyInPandas(_solve, "metric string, tool string, bias double")
-
-
-def _solve(equations: pd.DataFrame) -> pd.DataFrame:
-    unknowns = equations[equations["tool"] == equations["other"]].sort_values("tool")
-    place = pd.Index(unknowns["tool"]).get_indexer
-    rows, columns = place(equations["tool"]), place(equations["other"])
-    matrix = np.zeros((len(unknowns), len(unknowns)))
-    matrix[rows, columns] = matrix[columns, rows] = equations["coefficient"]
-    return unknowns[list(_TOOL)].assign(bias=np.linalg.solve(matrix, unknowns["excess"]))
-
-
-def _solve_by_conjugate_gradients(cells: DataFrame, tools: DataFrame) -> DataFrame:
+def _solve(cells: DataFrame, tools: DataFrame) -> DataFrame:
     """All metrics at once, preconditioned by the diagonal. No bias is further off than the residual is long."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / F.col("diagonal")
@@ -84,11 +57,9 @@ def _solve_by_conjugate_gradients(cells: DataFrame, tools: DataFrame) -> DataFra
         sums = rows.groupBy("metric").agg(*[F.sum(term).alias(name) for name, term in terms.items()])
         return lookup(rows, sums, ["metric"])
 
-    state = tools.select(*_TOOL, "diagonal", F.lit(0.0).alias("bias"), F.col("excess").alias("residual"))
-    state = state.withColumn("direction", scaled)
-    for _ in range(_MAX_STEPS):
-        if state.agg(F.sqrt(F.sum(residual * residual))).first()[0] <= _TOLERANCE:
-            return state.select(*_TOOL, "bias")
+    state = tools.withColumnRenamed("excess", "residual").withColumns({"bias": F.lit(0.0), "direction": scaled})
+    # The penalty makes the equations positive definite, so the residual shrinks geometrically.
+    while (state.agg(F.sqrt(F.sum(residual * residual))).first()[0] or 0) > _TOLERANCE:
         pulls = (
             lookup(cells, state.select(*_TOOL, "direction"), _TOOL)
             .withColumn("pull", F.col("n") * (direction - _cell_sum(F.col("weight") * direction)))
@@ -103,5 +74,6 @@ def _solve_by_conjugate_gradients(cells: DataFrame, tools: DataFrame) -> DataFra
         turned = with_metric_sums(moved, new_energy=residual * scaled).withColumn(
             "direction", scaled + F.zeroifnull(F.try_divide("new_energy", "energy")) * direction
         )
-        state = materialize(turned.select(*state.columns))
-    raise ArithmeticError(f"the tool biases had not converged after {_MAX_STEPS} steps")
+        state = supersede(state, turned.select(*state.columns))
+        release(mapped)
+    return state

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
 from runledger.operators.ordered import integer_block
-from runledger.plans.scratch import materialize
+from runledger.plans.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame, block_bits: int = 10) -> DataFrame:
@@ -65,7 +65,7 @@ def _to_stars(links: DataFrame) -> DataFrame:
         large = _follow(links, "low", _lowest_neighbours(links))
         lowest = _lowest_neighbours(large)
         siblings = lookup(large, lowest.withColumnRenamed("low", "lowest"), ["high"])
-        links = materialize(_links(siblings, "low", "lowest").unionByName(lowest).distinct())
+        links = supersede(links, _links(siblings, "low", "lowest").unionByName(lowest).distinct())
     return links
 
 

@@ -1,36 +1,37 @@
 """K-means that gives the same clusters however the rows are partitioned, which MLlib's seeding does not."""
 
-import logging
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
-
-_SEED_POINTS = 512
-_SEED_TRIALS = 20
-_MAX_STEPS = 300
+_CANDIDATES_PER_CENTRE = 8
 
 Centres = list[list[float]]
 
 
 def cluster_points(
-    points: DataFrame, label: str, features: Sequence[str], k: int, seed: int = 0, tolerance: float = 0.005
+    points: DataFrame,
+    label: str,
+    features: Sequence[str],
+    k: int,
+    seed: int = 0,
+    tolerance: float = 0.005,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """Add `cluster_id` and `distance`, to the cluster's mean, to materialized points with a unique `label`.
 
     There are `k` clusters, none empty, unless there are fewer distinct points. They are numbered in the order
     of their smallest label. Each Lloyd step is one aggregation over all points that returns `k` rows. The
-    steps end when at most a `tolerance` share of the points is nearer to another cluster's mean.
+    steps end when at most a `tolerance` share of the points is nearer to another cluster's mean. If
+    `max_steps` do not get there, an error is raised.
     """
     centres = _starting_centres(points, label, features, k, seed)
     if not centres:
         return points.withColumns({"cluster_id": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
 
     clusters = _step(points, label, features, centres, centres)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         means = [cluster["mean"] for cluster in clusters]
         is_whole = len(means) == len(centres)
         while len(means) < len(centres):
@@ -40,7 +41,7 @@ def cluster_points(
             break
         centres, clusters = means, following
     else:
-        logger.warning("k-means had not settled after %d steps", _MAX_STEPS)
+        raise ArithmeticError(f"k-means had not settled after {max_steps} steps")
 
     number, mean = F.lit(None), F.lit(None)
     for place, cluster in enumerate(sorted(clusters, key=lambda row: row["first_label"])):
@@ -72,31 +73,31 @@ def _step(points: DataFrame, label: str, features: Sequence[str], centres: Centr
     return sorted(clusters.collect(), key=lambda row: row["centre"])
 
 
+def _gap(features: Sequence[str], centres: Centres) -> Column:
+    """The squared distance to the nearest centre."""
+    return F.array_min(F.array(*[_squared_distance(features, centre) for centre in centres]))
+
+
 def _farthest_point(points: DataFrame, features: Sequence[str], centres: Centres) -> list[float]:
-    gap = F.array_min(F.array(*[_squared_distance(features, centre) for centre in centres]))
-    return list(points.orderBy(gap.desc(), *features).select(*features).first())
+    return list(points.orderBy(_gap(features, centres).desc(), *features).select(*features).first())
 
 
 def _starting_centres(points: DataFrame, label: str, features: Sequence[str], k: int, seed: int) -> Centres:
-    """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007) on a few points chosen by hash."""
-    distinct = points.groupBy(*features).agg(F.min(F.xxhash64(label, F.lit(seed))).alias("lot"))
-    few = np.array(distinct.orderBy("lot").select(*features).take(_SEED_POINTS))
-    if len(few) <= k:
-        return few.tolist()
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((few[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def trial(random: np.random.Generator) -> np.ndarray:
-        centres = few[[random.integers(len(few))]]
-        while len(centres) < k:
-            weights = gaps(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(few, p=weights / weights.sum())])
-        for _ in range(_SEED_TRIALS):
-            nearest = gaps(centres).argmin(axis=1)
-            for number in np.unique(nearest):
-                centres[number] = few[nearest == number].mean(axis=0)
-        return centres
-
-    trials = map(trial, np.random.default_rng(seed).spawn(_SEED_TRIALS))
-    return min(trials, key=lambda centres: gaps(centres).min(axis=1).sum()).tolist()
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over all points.
+
+    For each centre a few candidates are drawn in proportion to their gap, as the first in a race of exponential waiting
+    times that follow from the labels' hashes. The one that leaves the least total gap is taken.
+    """
+    centres: Centres = []
+    while len(centres) < k:
+        weighed = points.withColumn("_gap", _gap(features, centres) if centres else F.lit(None).cast("double"))
+        weight = F.coalesce("_gap", F.lit(1.0))
+        lot = (F.shiftrightunsigned(F.xxhash64(label, F.lit(seed), F.lit(len(centres))), 11) + 1) / 2.0**53
+        race = weighed.where(weight > 0).orderBy(-F.log(lot) / weight, label).select(*features)
+        if not (candidates := [list(point) for point in race.take(_CANDIDATES_PER_CENTRE)]):
+            break
+        left = [F.sum(F.least("_gap", _squared_distance(features, point))) for point in candidates]
+        # Single precision hides the last digits of a sum, which depend on how the rows are partitioned.
+        totals = weighed.agg(F.array(*left).cast("array<float>")).first()[0]
+        centres.append(candidates[totals.index(min(totals))])
+    return centres

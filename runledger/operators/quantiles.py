@@ -13,7 +13,7 @@ from runledger.functions.numbers import floor_div
 from runledger.operators.grouping import aggregate_by
 from runledger.operators.hot_groups import GROUP_LIMIT, by_group_size
 from runledger.operators.joins import lookup
-from runledger.plans.scratch import materialize
+from runledger.plans.scratch import materialize, supersede
 from runledger.plans.sizes import broadcast_if_small
 
 _BINS = 4096
@@ -108,7 +108,7 @@ def _search(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], gro
     is_wide = is_open & (F.col("_count") > group_limit)
     while not searches.where(is_wide).isEmpty():
         narrowed = _narrow(_in_range(rows, searches.where(is_wide), keys), search)
-        searches = materialize(searches.where(~is_wide).unionByName(narrowed))
+        searches = supersede(searches, searches.where(~is_wide).unionByName(narrowed))
 
     gathered = _sorted_values(_in_range(rows, searches.where(is_open), keys), search)
     picked = gathered.select(*search, F.element_at("_sorted", F.col("_rank").cast("int")).alias("_found"))

@@ -1,69 +1,39 @@
 """Shortest distances from one node of a directed graph."""
 
-from collections import defaultdict, deque
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
 from runledger.plans.literals import literal_rows
-from runledger.plans.scratch import materialize
+from runledger.plans.scratch import materialize, release, supersede
 from runledger.schema import LONG, TEXT, columns
 
-IN_MEMORY_LINKS = 100_000
 _SHORTCUTS_PER_LINK = 1024
 _DISTANCES = columns(node=TEXT, distance=LONG)
 
 
-def distances_from(links: DataFrame, start: str, in_memory_links: int = IN_MEMORY_LINKS) -> DataFrame:
+def distances_from(links: DataFrame, start: str) -> DataFrame:
     """Every `node` that links (`source`, `target`) lead to from `start`, with the fewest links as `distance`.
 
-    A code history is small and deep, the worst case for one Spark job per level. So a graph that is checked
-    to have at most `in_memory_links` links is walked in memory, and a larger one is searched with joins.
-    """
-    links = links.select("source", "target").dropna()
-    head = links.take(in_memory_links + 1)
-    if len(head) > in_memory_links:
-        return _search_by_joins(links, start)
-    found = [{"node": node, "distance": distance} for node, distance in _walk(head, start).items()]
-    return literal_rows(links.sparkSession, found, _DISTANCES)
-
-
-def _walk(links: Iterable[tuple[str, str]], start: str) -> dict[str, int]:
-    targets = defaultdict(list)
-    for source, target in links:
-        targets[source].append(target)
-    distances, queue = {start: 0}, deque([start])
-    while queue:
-        node = queue.popleft()
-        for target in targets[node]:
-            if target not in distances:
-                distances[target] = distances[node] + 1
-                queue.append(target)
-    return distances
-
-
-def _search_by_joins(links: DataFrame, start: str) -> DataFrame:
-    """Breadth-first search that advances `stride` levels per step.
-
-    `hops` holds all shortest paths of up to `stride` links. The stride doubles for as long as that join is
-    counted to stay within a fixed multiple of the graph's size, which chains allow and hubs do not.
+    A code history is deep, the worst case for one join per level. So this breadth-first search advances `stride`
+    levels per step, through `hops`: all shortest paths of up to `stride` links. The stride doubles for as long as that
+    join is counted to stay within a fixed multiple of the graph's size, which chains allow and hubs do not.
     """
-    hops, stride = materialize(links.distinct().withColumn("length", F.lit(1))), 1
+    hops, stride = materialize(links.select("source", "target", F.lit(1).alias("length")).dropna().distinct()), 1
     budget, may_double = _SHORTCUTS_PER_LINK * hops.count(), True
     reached, depth = literal_rows(links.sparkSession, [{"node": start, "distance": 0}], _DISTANCES), 0
     while not (frontier := reached.where(F.col("distance") == depth)).isEmpty():
         onward = lookup(hops, frontier.select(F.col("node").alias("source")), ["source"], "semi")
         found = onward.select(F.col("target").alias("node"), (F.col("length") + depth).alias("distance"))
-        reached = materialize(reached.unionByName(found).groupBy("node").agg(F.min("distance").alias("distance")))
+        reached = supersede(reached, reached.union(found).groupBy("node").agg(F.min("distance").alias("distance")))
         depth += stride
 
         longest = hops.where(F.col("length") == stride).select("source", "target").toDF("origin", "source")
         fan_out = lookup(longest, hops.groupBy("source").count(), ["source"])
-        may_double = may_double and (fan_out.agg(F.sum("count")).first()[0] or 0) <= budget
+        may_double = may_double and 0 < (fan_out.agg(F.sum("count")).first()[0] or 0) <= budget
         if may_double:
-            longer = lookup(longest, hops, ["source"]).select("origin", "target", F.col("length") + stride)
-            hops = materialize(hops.union(longer).groupBy("source", "target").agg(F.min("length").alias("length")))
+            longer = hops.union(lookup(longest, hops, ["source"]).select("origin", "target", F.col("length") + stride))
+            hops = supersede(hops, longer.groupBy("source", "target").agg(F.min("length").alias("length")))
             stride *= 2
+    release(hops)
     return reached

@@ -11,11 +11,12 @@ from runledger.models import predictors, queries
 from runledger.models.cell_families import cell_clusters
 from runledger.models.effects import EffectsModel
 from runledger.models.run_anomalies import run_anomaly_scores
-from runledger.models.tool_bias import DIRECT_TOOLS, tool_bias_fit
+from runledger.models.tool_bias import tool_bias_fit
+from runledger.operators.kmeans import cluster_points
 from runledger.schema import DEAD_LETTERS, POSITION
 from runledger.sql_files import sql_statements
 from tests.comparison import assert_same_table, run_sql
-from tests.rows import at, dataset, dicts, letter, message, messages, table, tuples
+from tests.rows import at, dataset, dicts, frame, letter, message, messages, table, tuples
 
 IN_ORDER = [(name, "ascending") for name in POSITION]
 
@@ -25,11 +26,11 @@ def draw():
     return random.Random(3)
 
 
-@pytest.mark.parametrize("direct_tools", [DIRECT_TOOLS, 1], ids=["direct", "iterative"])
-def test_tool_biases_are_the_least_squares_solution(spark, draw, direct_tools):
-    tools, cells = ["a", "b", "c", "alone"], 9
-    pairs = [(draw.randrange(tool + 6), tool) for tool in draw.choices(range(3), k=60)] + [(8, 3)]
-    values = [3.0 * cell + tool / 2 + draw.gauss(0, 0.1) for cell, tool in pairs]
+@pytest.mark.parametrize("count", [3, 5, 299])
+def test_tool_biases_are_the_least_squares_solution(spark, draw, count):
+    tools, cells = [*map(str, range(count)), "alone"], count + 6
+    pairs = [(draw.randrange(tool + 6), tool) for tool in [*range(count)] * 20] + [(cells - 1, count)]
+    values = [3.0 * (cell % 9) + tool % 7 / 2 + draw.gauss(0, 0.1) for cell, tool in pairs]
     design = np.zeros((len(pairs) + len(tools), cells + len(tools)))
     for row, (cell, tool) in enumerate(pairs):
         design[row, [cell, cells + tool]] = 1
@@ -37,7 +38,7 @@ def test_tool_biases_are_the_least_squares_solution(spark, draw, direct_tools):
     solution = np.linalg.lstsq(design, values + [0] * len(tools), rcond=None)[0][cells:]
 
     rows = [{"cell_name": str(cell), "tool": tools[tool], "value": x} for (cell, tool), x in zip(pairs, values)]
-    fitted = tool_bias_fit(dataset(spark, [*rows, {"tool": None}, {"metric": ""}]), direct_tools)
+    fitted = tool_bias_fit(dataset(spark, [*rows, {"tool": None}, {"metric": ""}]))
     assert dict(tuples(fitted, "tool", "bias")) == pytest.approx(dict(zip(tools, solution)), abs=1e-7)
 
 
@@ -137,6 +138,14 @@ def test_clusters_of_shapeless_cells_settle_and_repeat(spark, draw):
     assert again == list(zip(cells["cell_name"], cells["cluster_id"]))
 
 
+def test_a_small_distant_family_gets_a_cluster_and_an_unsettled_result_is_refused(spark, draw):
+    crowd = [(f"b{n}", draw.gauss(0, 1)) for n in range(20_000)]
+    points = frame(spark, "name string, x double", [*crowd, ("a0", 900.0), ("a1", 901.0)])
+    assert tuples(cluster_points(points, "name", ["x"], 2).groupBy("cluster_id").count()) == [(0, 2), (1, 20_000)]
+    with pytest.raises(ArithmeticError, match="not settled"):
+        cluster_points(points, "name", ["x"], 4, tolerance=0, max_steps=1)
+
+
 def test_fewer_distinct_points_give_fewer_clusters(spark):
     cells = cell_clusters(cells_at(spark, {"a": (1, 0.1, 5), "b": (3, 0.1, 5), "c": (1, 0.1, 5)}), clusters=5)
     assert tuples(cells, "cell_name", "area_z", "cluster_id") == [("a", 0.0, 0), ("b", 0.0, 1), ("c", 0.0, 0)]

@@ -19,7 +19,7 @@ from runledger.operators.ordered import integer_block, range_blocks, running_tot
 from runledger.operators.overlap import overlapping_sets
 from runledger.operators.pareto import pareto_front
 from runledger.operators.quantiles import median_deviations, order_statistics, percentile_rank
-from runledger.operators.reachability import IN_MEMORY_LINKS, distances_from
+from runledger.operators.reachability import distances_from
 from tests.rows import frame, tuples
 
 GROUP_LIMITS = pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 4], ids=["gathered", "hot"])
@@ -116,14 +116,22 @@ def test_connected_components_follow_chains_and_hubs(spark, draw, block_bits):
     assert tuples(found) == sorted((node, low) for node, low in lowest.items() if low != node)
 
 
-@pytest.mark.parametrize("in_memory_links", [IN_MEMORY_LINKS, 0], ids=["walked", "joined"])
-def test_distances_take_shortcuts_and_survive_cycles(spark, in_memory_links):
+def test_distances_take_shortcuts_and_survive_cycles(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(12)]
     links = [*chain, ("c1", "c6"), ("c12", "c0"), ("c3", "c3"), ("before", "c0"), (None, "orphan"), chain[0]]
-    found = distances_from(frame(spark, "source string, target string", links), "c0", in_memory_links)
+    found = distances_from(frame(spark, "source string, target string", links), "c0")
     assert dict(tuples(found)) == {f"c{n}": n if n < 6 else n - 4 for n in range(13)}
 
 
+def test_distances_in_a_long_history_with_merges_and_a_cycle(spark):
+    links = [(n, n + 1) for n in range(1999)] + [(n, n + 4) for n in range(0, 1990, 10)] + [(1999, 500)]
+    expected = {0: 0}
+    for source, target in sorted(links):
+        expected[target] = min(expected.get(target, 2000), expected[source] + 1)
+    found = distances_from(frame(spark, "source string, target string", [tuple(map(str, link)) for link in links]), "0")
+    assert {int(node): distance for node, distance in tuples(found)} == expected
+
+
 def test_overlapping_sets_are_all_found(spark, draw):
     sets = {}
     for family in range(12):

@@ -1,5 +1,6 @@
 """Properties of the plans on which speed at scale depends."""
 
+import os
 import re
 import threading
 
@@ -13,7 +14,7 @@ from runledger.lineage import queries as lineage
 from runledger.operators.hot_groups import by_group_size, salted_lookup
 from runledger.operators.joins import lookup
 from runledger.plans.parallel import run_together, spread
-from runledger.plans.scratch import CHECKPOINT_SETTING, materialize
+from runledger.plans.scratch import CHECKPOINT_SETTING, materialize, materialize_result, scratch_scope, supersede
 from runledger.plans.sizes import SMALL_BYTES, broadcast_if_small, is_broadcast_by_spark
 from runledger.store.tables import Tables
 from runledger.streaming.jobs import MicroBatchJob
@@ -110,6 +111,22 @@ def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_reports_in_a_scope_and_steps_of_a_loop_leave_no_scratch_space(spark, sample_dir):
+    def scratch_folders():
+        return set(os.listdir(spark.conf.get(CHECKPOINT_SETTING)))
+
+    before = scratch_folders()
+    with scratch_scope():
+        run_together(spark, [lambda: lineage.rollback_groups(spark, sample_dir).count()] * 2)
+        assert scratch_folders() > before
+    assert scratch_folders() == before
+
+    state = materialize_result(spark, lambda: materialize(spark.range(3)))
+    for _ in range(2):
+        state = supersede(state, state.select((F.col("id") + 1).alias("id")))
+    assert (tuples(state), len(scratch_folders() - before)) == ([(2,), (3,), (4,)], 1)
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark):
     assert "Exchange" in plan_of(spread(spark.range(0, 9, 1, 1), ["id"]))
     assert "Exchange" not in plan_of(spread(spark.range(0, 9, 1, 3), ["id"]))
