@@ -28,11 +28,11 @@ def by_group_size(
 
     The two methods must give the same answer; `small` may gather a group, `hot` must not.
     """
-    hot_keys = materialize(_hot_keys(rows, keys, group_limit).select(*keys))
-    if hot_keys.isEmpty():
+    found = materialize(hot_keys(rows, keys, group_limit).select(*keys))
+    if found.isEmpty():
         return small(rows)
-    hot_keys = broadcast_if_small(hot_keys)
-    return small(lookup(rows, hot_keys, keys, "anti")).unionByName(hot(lookup(rows, hot_keys, keys, "semi")))
+    found = broadcast_if_small(found)
+    return small(lookup(rows, found, keys, "anti")).unionByName(hot(lookup(rows, found, keys, "semi")))
 
 
 def salted_lookup(
@@ -47,7 +47,7 @@ def salted_lookup(
     """
     if is_broadcast_by_spark(table):
         return lookup(records, table, keys, how)
-    hottest = _hot_keys(records if probe is None else probe, keys, GROUP_LIMIT).orderBy(F.desc("_size"))
+    hottest = hot_keys(records if probe is None else probe, keys, GROUP_LIMIT).orderBy(F.desc("_size"))
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted_lanes = F.least(F.ceil(10 * F.col("_size") / GROUP_LIMIT), F.lit(4 * partitions)).alias("_lanes")
     salted_keys = F.broadcast(materialize(hottest.limit(_SALTED_KEYS).select(*keys, wanted_lanes)))
@@ -58,7 +58,16 @@ def salted_lookup(
     return lookup(dealt.drop("_lanes"), repeated.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame:
+def laned_lookup(records: DataFrame, table: DataFrame, keys: Sequence[str], lanes: int) -> DataFrame:
+    """`salted_lookup` for a stream, which cannot be probed: all keys are salted alike."""
+    if is_broadcast_by_spark(table):
+        return lookup(records, table, keys)
+    dealt = records.withColumn("_lane", F.pmod(F.hash("msg_offset"), F.lit(lanes)))
+    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return lookup(dealt, repeated, [*keys, "_lane"]).drop("_lane")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame:
     """The groups whose estimated `_size` is over half the limit. One of twice the limit is missed with odds 1e-35."""
     fraction = min(1.0, _PROBES_AT_LIMIT / group_limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))

@@ -14,7 +14,7 @@ from runledger.analytics.yields import fails, is_too_low
 from runledger.filesystem import Location
 from runledger.functions.text import record_digest
 from runledger.ingest.validation import valid_records
-from runledger.operators.joins import lookup
+from runledger.operators.hot_groups import laned_lookup
 from runledger.plans.literals import literal_rows
 from runledger.schema import CELL_METRIC, DOUBLE, POSITION_TYPES, RECORD_FIELDS, RECORD_TYPES, TEXT, columns
 from runledger.streaming.jobs import StreamingJob
@@ -52,7 +52,11 @@ class StreamFilter(StreamingJob):
 
 
 class SpecAlerts(StreamFilter):
-    """One alert, with full provenance, for every valid result that breaks the limits of its cell and metric."""
+    """One alert, with full provenance, for every valid result that breaks the limits of its cell and metric.
+
+    A stream cannot know which cell will flood it next. So if the limits are too large to broadcast, every cell and
+    metric is dealt over `lanes` tasks.
+    """
 
     _PROVENANCE = ("run_id", "tool", "tool_version", "git_sha")
     schema = columns(
@@ -64,40 +68,33 @@ class SpecAlerts(StreamFilter):
         **dict.fromkeys(_PROVENANCE, TEXT),
     )
 
-    def __init__(self, spark: SparkSession, path: str, spec_limits: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, spec_limits: DataFrame, lanes: int = 64):
         super().__init__(spark, path)
         self.spec_limits = spec_limits
+        self.lanes = lanes
 
     def select(self, messages: DataFrame) -> DataFrame:
         breach = {
             "side": F.when(is_too_low(), "low").otherwise("high"),
             "broken_limit": F.when(is_too_low(), F.col("lower_limit")).otherwise(F.col("upper_limit")),
         }
-        specified = lookup(valid_records(messages, [*CELL_METRIC, *self._PROVENANCE]), self.spec_limits, CELL_METRIC)
-        return specified.where(fails()).withColumns(breach)
+        records = valid_records(messages, [*CELL_METRIC, *self._PROVENANCE])
+        return laned_lookup(records, self.spec_limits, CELL_METRIC, self.lanes).where(fails()).withColumns(breach)
 
 
 class ResendFilter(StreamFilter):
     """Passes each valid record once, however often a producer's retries put it on the topic.
 
-    The state is a 16-byte digest per record, in RocksDB rather than on the heap. By default it is kept for
-    ever. If retries are known to end within some `horizon`, such as "7 days" of broker time, naming it bounds
-    the state; messages that are further behind the stream than that are then dropped as late.
+    The state is a 16-byte digest per record, in RocksDB rather than on the heap. It is kept for ever, because a
+    watermark that bounded it would also drop late records that were never seen before.
     """
 
     schema = columns(**RECORD_TYPES, **POSITION_TYPES)
 
-    def __init__(self, spark: SparkSession, path: str, horizon: str | None = None):
-        super().__init__(spark, path)
-        self.horizon = horizon
-
     def select(self, messages: DataFrame) -> DataFrame:
         digest = record_digest(RECORD_FIELDS).alias("digest")
-        records = valid_records(messages).select(*self.schema.names, "broker_time", digest)
-        records = records.mapInArrow(_drop_nearby_copies, records.schema)
-        if self.horizon:
-            return records.withWatermark("broker_time", self.horizon).dropDuplicatesWithinWatermark(["digest"])
-        return records.dropDuplicates(["digest"])
+        records = valid_records(messages).select(*self.schema.names, digest)
+        return records.mapInArrow(_drop_nearby_copies, records.schema).dropDuplicates(["digest"])
 
     def settings(self, spark: SparkSession) -> dict[str, str | int]:
         # Each partition is a database of its own, and their number is fixed at the first start.

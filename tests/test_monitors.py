@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from runledger.maintenance.compaction import compact
 from runledger.schema import RECORDS, SPEC_LIMITS
@@ -132,10 +133,22 @@ def test_each_breach_of_a_limit_raises_one_alert(spark, feed, output):
     assert alerts == [(1, "high", 2.0), (3, "high", 2.0), (4, "low", 2.0)]
 
 
-@pytest.mark.parametrize("horizon", [None, "7 days"])
-def test_resends_are_dropped_across_restarts(spark, feed, output, horizon):
-    job = filters.ResendFilter(spark, output, horizon)
+def test_alerts_on_a_hot_cell_are_spread_over_tasks(spark, output, configure):
+    cells = ["hot" if n % 3 == 0 else f"cell {n % 500}" for n in range(6000)]
+    flood = messages(spark, *[message(offset, cell_name=cell) for offset, cell in enumerate(cells)])
+    job = filters.SpecAlerts(spark, output, table(spark, SPEC_LIMITS, [(cell, "loss_db", 2.0, 3.0) for cell in set(cells)]))
+    usual = tuples(job.select(flood), *job.schema.names)
+    settings = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "16"}
+    configure({f"spark.sql.{name}": value for name, value in settings.items()})
+
+    assert tuples(job.select(flood), *job.schema.names) == usual and len(usual) == len(cells)
+    assert max(count for _, count in tuples(job.select(flood).groupBy(F.spark_partition_id()).count())) < 0.15 * len(cells)
+
+
+def test_resends_are_dropped_across_restarts_and_late_records_are_not(spark, feed, output):
+    job = filters.ResendFilter(spark, output)
     respelled = json.dumps(record(value=-0.0, tool=None, retry=1), sort_keys=True, indent=2).encode()
     feed.deliver(job, message(0, value=0, tool=None), message(1, value=0, tool=None), message(2, value=None))
-    feed.deliver(job, message(3, payload=respelled), message(4, value=0, tool=""), message(5, run_id="run_b"))
+    years_late = message(5, seconds=-20_000 * HOUR, run_id="run_b")
+    feed.deliver(job, message(3, payload=respelled), message(4, value=0, tool=""), years_late)
     assert tuples(job.read(), "tool", "run_id") == [(None, "run_a"), ("", "run_a"), ("Solver", "run_b")]
