@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.plans.scratch import scratch_folder
+from runledger.session import default_settings
 from runledger.sources.files import file_stream_reader
 from runledger.streaming.jobs import StreamingJob
 
@@ -15,6 +16,7 @@ INSTALMENTS = 3
 
 # A row group is the least that a task can read. Small ones let all cores share an instalment of a few files.
 _ROW_GROUPS = {"parquet.block.size": 1024**2, "parquet.enable.dictionary": False}
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Replay:
@@ -26,9 +28,9 @@ class Replay:
     def __init__(self, rows: DataFrame, order: Column, instalments: int = INSTALMENTS):
         self._rows, self._order, self._instalments = rows, order, instalments
         self._scratch = scratch_folder(rows.sparkSession, "replay")
-        self._delivered = self._scratch.new_folder("delivered").path
+        self._delivered = self._scratch.new_folder("delivered")
         self.checkpoint = self._scratch.new_folder("checkpoint").path
-        self.stream = file_stream_reader(rows.sparkSession).schema(rows.schema).parquet(self._delivered)
+        self.stream = file_stream_reader(rows.sparkSession).schema(rows.schema).parquet(self._delivered.path)
 
     def __enter__(self) -> Replay:
         return self
@@ -37,14 +39,18 @@ class Replay:
         self._scratch.remove()
 
     def deliveries(self) -> Iterator[int]:
-        """Deliver one more instalment at each step, and yield its number."""
+        """Write all instalments in one pass. Then deliver one more at each step, and yield its number."""
         shares = F.lit([number / self._instalments for number in range(1, self._instalments + 1)])
         ends = self._rows.agg(F.percentile_approx(self._order, shares, 100)).first()[0] or []
-        remaining = self._rows
-        for number, end in enumerate([*sorted(set(ends))[:-1], None]):
-            is_due = F.lit(True) if end is None else self._order.isNull() | (self._order <= end)
-            remaining.where(is_due).write.options(**_ROW_GROUPS).mode("append").parquet(self._delivered)
-            remaining = remaining.where(~is_due)
+        instalment = sum((F.when(self._order > end, 1).otherwise(0) for end in sorted(set(ends))[:-1]), F.lit(0))
+        waiting = self._scratch / "waiting"
+        numbered = self._rows.withColumn("instalment", instalment)
+        # With a file open for each instalment, a task need not sort its rows by instalment first.
+        with default_settings(numbered.sparkSession, {_OPEN_FILES: self._instalments + 1}):
+            numbered.write.options(**_ROW_GROUPS).partitionBy("instalment").parquet(waiting.path)
+        for number in range(max(len(set(ends)), 1)):
+            if (due := waiting / f"instalment={number}").exists():
+                due.rename(self._delivered / str(number))
             yield number
 
     def run(self, job: StreamingJob, stream: DataFrame | None = None) -> None:
