@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.analytics import estimates, metrics, ppa, tools, yields
+from runledger.analytics import change_points, estimates, metrics, ppa, tools, yields
 from runledger.store.tables import Source, tables_of
 
 
@@ -120,3 +120,8 @@ def approx_heavy_cells(spark: SparkSession, source: Source) -> DataFrame:
 def audit_sample(spark: SparkSession, source: Source, draws: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable random sample from every tool release, for checking by simulating it again."""
     return estimates.audit_sample(tables_of(spark, source).records, draws, seed)
+
+
+def metric_change_points(spark: SparkSession, source: Source, min_rows: int = change_points.MIN_ROWS) -> DataFrame:
+    """When each cell's metric most clearly moved to a new level, and the run, tool and code of that moment."""
+    return change_points.change_points(tables_of(spark, source).records, min_rows)

@@ -1,4 +1,6 @@
-"""An as-of join along one time line, with no limit on how far back a match may lie."""
+"""An as-of join with no limit on how far back a match may lie, or on how many rows share a key."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +10,20 @@ from runledger.operators.ordered import range_blocks, running_maxima
 from runledger.plans.scratch import materialize
 
 
-def as_of_join(rows: DataFrame, events: DataFrame, time: str, value: str) -> DataFrame:
-    """Add `match`, the (`time`, `value`) of the latest event at or before each row's `time`, or null.
+def as_of_join(rows: DataFrame, events: DataFrame, time: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add `match`, the (`time`, `value`) of the latest event of the same `by` at or before each row's `time`, or null.
 
     Of simultaneous events the smallest value is taken. The distinct times of both sides are put on one line,
     along which the latest event is carried forward block by block. `rows` is read twice.
     """
-    asked = rows.select(time, F.lit(True).alias("is_asked"))
+    moment = [*by, time]
+    asked = rows.select(*moment, F.lit(True).alias("is_asked"))
     line = materialize(
-        events.select(time, value)
+        events.select(*moment, value)
         .unionByName(asked, allowMissingColumns=True)
-        .groupBy(time)
+        .groupBy(*moment)
         .agg(F.min(value).alias(value), F.bool_or("is_asked").alias("is_asked"))
     ).where(F.col(time).isNotNull())
     event = F.when(F.col(value).isNotNull(), F.struct(time, value))
-    carried = running_maxima(line, [time], range_blocks(line, [time]).number, {"match": event})
-    return lookup(rows, carried.where("is_asked").select(time, "match"), [time], "left")
+    carried = running_maxima(line, [time], range_blocks(line, moment).number, {"match": event}, by)
+    return lookup(rows, carried.where("is_asked").select(*moment, "match"), moment, "left")

@@ -5,7 +5,7 @@ Reports on delivery read every record that was ever appended, since withdrawing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.quality import audit, delivery, profiles, rejects, repeats, timing
+from runledger.quality import audit, delivery, followup, profiles, rejects, repeats, timing
 from runledger.schema import POSITION
 from runledger.store.tables import Source, tables_of
 
@@ -86,3 +86,9 @@ def ingest_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Per day, how long records took from publishing to being visible in the dataset."""
     tables = tables_of(spark, source)
     return timing.ingest_latency(tables.appended, tables.history)
+
+
+def failed_result_followup(spark: SparkSession, source: Source) -> DataFrame:
+    """Each result rejected for its value, and the next stored one of that cell, metric and tool, if there is any."""
+    tables = tables_of(spark, source)
+    return followup.failed_result_followup(tables.dead_letters, tables.records)
