@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from runledger.commands import Commands, NotFound, value_type
+from runledger.plans.scratch import scratch_scope
 from runledger.session import session_builder
 from runledger.settings import ENVIRONMENT_PREFIX, Settings
 
@@ -20,7 +21,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("runledger").setLevel(logging.INFO)
     try:
-        command(Commands(session_builder(settings.master).getOrCreate(), settings), **arguments)
+        with scratch_scope():
+            command(Commands(session_builder(settings.master).getOrCreate(), settings), **arguments)
     except (NotFound, ValueError) as problem:
         print(f"runledger: {problem}", file=sys.stderr)
         return 1 if isinstance(problem, NotFound) else 2

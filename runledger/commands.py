@@ -12,7 +12,6 @@ from runledger.filesystem import Location
 from runledger.functions.times import parse_time
 from runledger.ingest.backfill import backfill
 from runledger.ingest.export import export_json_lines
-from runledger.ingest.migration import import_delta_table
 from runledger.ingest.parsing import parse_messages
 from runledger.ingest.validation import Rule, rule_impact, sql_rules, standard_rules
 from runledger.lineage import history, lookups
@@ -28,6 +27,7 @@ from runledger.schema import CODE_COMMITS, LANDED_FILES, LINEAGE, LINEAGE_LOG, M
 from runledger.settings import Settings
 from runledger.sources.files import read_folder, watch_folder
 from runledger.sources.topics import open_topic
+from runledger.store.commits import TableSet
 from runledger.store.dataset import Store
 from runledger.store.spans import only
 from runledger.store.tables import Tables, read_plain
@@ -48,6 +48,8 @@ _MONITORS = {
     "drop-resends": filters.ResendFilter,
 }
 _SCORERS = {"reject_risk_model": predictors.score_reject_risk, "metric_surrogate_model": predictors.predict_results}
+# A monitor's checkpoint says where its table is.
+_OUTPUT_NOTE = "output"
 
 
 class NotFound(Exception):
@@ -60,7 +62,7 @@ class Commands:
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.settings = settings
-        self.store = Store(spark, settings.store)
+        self.store = Store(spark, settings.store, settings.shared_table)
 
     def publish(self, once: bool = False) -> None:
         """Stamp the files that land in the watched folder and send their records to the topic.
@@ -117,11 +119,13 @@ class Commands:
         if kind is summaries.LatestResults:
             monitor.load(self.store.snapshot())
         if kind is summaries.CellSummary:
-            checkpoint = self.settings.checkpoint(name, self.settings.store, output)
-            self._run(summaries.StoreFollower(self.store, monitor), self.store.follow(RECORDS), checkpoint, once)
+            source, stream = self.settings.store, self.store.follow(RECORDS)
+            job = summaries.StoreFollower(self.store, monitor)
         else:
-            checkpoint = self.settings.checkpoint(name, self.settings.topic, output)
-            self._run(monitor, open_topic(self.settings.topic).stream(self.spark), checkpoint, once)
+            source, stream, job = self.settings.topic, open_topic(self.settings.topic).stream(self.spark), monitor
+        checkpoint = self.settings.checkpoint(name, source, output)
+        remembered(self.spark, checkpoint, _OUTPUT_NOTE, Location(self.spark, output).qualified())
+        self._run(job, stream, checkpoint, once)
         monitor.read().show()
 
     def check(self) -> None:
@@ -133,7 +137,7 @@ class Commands:
 
     def run(self, run_id: str) -> None:
         """Print, as JSON lines, the dataset versions that a run went into."""
-        _print_answer(lookups.by_run(self._tables().lineage, run_id), f"run {run_id!r}")
+        _print_answer(lookups.by_run(self._tables().lineage_around(run_id), run_id), f"run {run_id!r}")
 
     def version(self, delta_version: int) -> None:
         """Print, as JSON lines, the runs that contributed to a dataset version."""
@@ -187,11 +191,11 @@ class Commands:
 
     def redrive(self, output: str | None = None) -> None:
         """Check the dead letters again under the given bounds and --rules, and store those that now pass."""
-        _deliver(redrive(self.store, self._rules()), output)
+        _deliver_changes(redrive(self.store, self._rules()), output)
 
     def retract(self, tool: str, tool_version: str, output: str | None = None) -> None:
         """Withdraw the stored results of a tool release by a new version, and report the runs affected."""
-        _deliver(affected_runs(self.store, retract_release(self.store, tool, tool_version)), output)
+        _deliver_changes(affected_runs(self.store, retract_release(self.store, tool, tool_version)), output)
 
     def dedupe(self, output: str) -> None:
         """Write the dataset without replayed and resent copies to a new folder."""
@@ -199,11 +203,11 @@ class Commands:
 
     def repair_lineage(self, output: str | None = None) -> None:
         """Bring lineage in line with the dataset, and report the changes."""
-        _deliver(repair_lineage(self.store), output)
+        _deliver_changes(repair_lineage(self.store), output)
 
     def sync_lineage(self, log: str, output: str | None = None) -> None:
         """Merge a second copy of lineage, a Parquet table, into the store's."""
-        _deliver(sync_lineage(self.store, read_plain(self.spark, LINEAGE_LOG, log)), output)
+        _deliver_changes(sync_lineage(self.store, read_plain(self.spark, LINEAGE_LOG, log)), output)
 
     def compact(self) -> None:
         """Merge the store's small files. A running consumer does this by itself."""
@@ -211,10 +215,22 @@ class Commands:
         compact(self.store)
         print(f"{files_before} record files before, {data_files(self.store)} after")
 
+    def share(self) -> None:
+        """Write the --shared-table anew, in few large files. Every later commit keeps it current."""
+        if not self.store.shared_table:
+            raise ValueError("name the table's folder with --shared-table")
+        store = self.store.pinned()
+        store.shared_table.renew(store, store.withdrawn_in().isNull())
+
     def unused(self) -> None:
-        """List the store's folders that no table needs any more. The library never deletes them itself."""
-        for path in self.store.unused_folders():
-            print(path)
+        """List the folders that the store, the publisher and the monitors need no more. Nothing is deleted."""
+        checkpoints = Location(self.spark, self.settings.checkpoints)
+        notes = (checkpoints / f"{name}/{_OUTPUT_NOTE}.json" for name in checkpoints.children())
+        outputs = {self.settings.bad_lines, *(note.read_json() for note in notes if note.exists())}
+        keepers = [self.store, self.store.shared_table, *(TableSet(self.spark, path, {}) for path in sorted(outputs))]
+        for keeper in filter(None, keepers):
+            for path in keeper.unused_folders():
+                print(path)
 
     def adopt(self, folder: str) -> None:
         """Start an empty store from the Parquet tables in a folder, without copying them."""
@@ -224,10 +240,9 @@ class Commands:
         self.store.adopt(paths)
         self._print_version()
 
-    def import_delta(self, table: str) -> None:
-        """Start an empty store from an append-only Delta Lake table of records, keeping its versions."""
-        import_delta_table(self.store, table)
-        self._print_version()
+    def add_field(self, name: str, kind: str) -> None:
+        """From now on, also store the key NAME of each message. KIND is text, number or boolean."""
+        self.store.add_fields({name: kind})
 
     def _tables(self) -> Tables:
         spark, settings = self.spark, self.settings
@@ -286,6 +301,15 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=40)
 
 
+def _deliver_changes(changes: DataFrame, output: str | None) -> None:
+    """A second run could not tell again what a job has changed, so all of it is written or printed."""
+    if output:
+        changes.write.parquet(output)
+    else:
+        for row in changes.toLocalIterator():
+            print(json.dumps(row.asDict()))
+
+
 def _print_answer(answer: DataFrame, subject: str) -> None:
     """Print a lookup's rows as they come, so that even a huge answer is never held whole."""
     row = None

@@ -66,6 +66,15 @@ class Location:
             stream.close()
         draft.rename(self)
 
+    def create_folder(self, write: Callable[[str], object]) -> None:
+        """Let `write` fill a new path, under a name that Spark's readers pass over, and then move it here."""
+        draft = Location(self._spark, self._path.getParent().toString()).new_folder("_draft")
+        try:
+            write(f"{draft.path}/content")
+            (draft / "content").rename(self)
+        finally:
+            draft.remove()
+
     def rename(self, target: Location) -> None:
         """Move to a path that must not exist yet."""
         if target.exists():

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -16,7 +16,7 @@ _NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _STRING = f'"{_STRING_BODY}"'
 _NUMBER = r"(?<=[:,\[\s])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=[,}\]\s])"
-_MEMBER_DEPTH = 16
+_UP_TO_STRUCTURE = rf'(?:{_STRING}|[^"\[\]{{}},]++)*+[\[\]{{}},]'
 
 
 def is_json_object(text: Column) -> Column:
@@ -38,9 +38,18 @@ def ends_at_first_brace(text: Column) -> Column:
     return text.endswith("}") & ~before_last_byte.contains("}")
 
 
+def _spelled_member(text: Column, key: str) -> Column:
+    return F.to_json(F.from_json(text, f"`{key}` variant", JSON_OPTIONS)[key])
+
+
+def boolean_member(text: Column, key: str) -> Column:
+    """The last value of a top-level key if it is true or false, without quotes; else null."""
+    return F.try_element_at(F.create_map(*map(F.lit, ("true", True, "false", False))), _spelled_member(text, key))
+
+
 def number_member(text: Column, key: str) -> Column:
     """The last value of a top-level key if it is a number, NaN and the infinities also in quotes; else null."""
-    spelled = F.to_json(F.from_json(text, f"`{key}` variant", JSON_OPTIONS)[key])
+    spelled = _spelled_member(text, key)
     return F.when(spelled.isin(*_NON_FINITE), F.btrim(spelled, F.lit('"'))).otherwise(spelled).try_cast("double")
 
 
@@ -48,24 +57,32 @@ def with_members(text: Column, members: Mapping[str, Column]) -> Column:
     """Set top-level keys of a JSON object that has no white space around it.
 
     The text is edited rather than decoded and encoded again, so all other members keep their spelling.
-    The new members go last: should an old one be too deeply hidden to be cut out, they still override it.
+    The new members go last.
     """
     body = F.substring(text, F.lit(2), F.length(text) - 2)
     listed = F.when(text.contains('"'), F.concat(body, F.lit(","))).otherwise("")
     has_old = reduce(or_, (text.contains(f'"{key}"') for key in members))
-    kept = F.when(has_old, F.regexp_replace(listed, _members_pattern(members), "$1")).otherwise(listed)
+    kept = F.when(has_old, _without_keys(listed, members)).otherwise(listed)
     added = encode_object(*[value.alias(key) for key, value in members.items()])
     return F.overlay(added, F.concat(F.lit("{"), kept), 1, 1)
 
 
-def _members_pattern(members: Mapping[str, Column]) -> str:
-    """Matches, in a comma-ended member list, the next member to cut out; group 1 holds those before it."""
-    nested = "(?!)"
-    for _ in range(_MEMBER_DEPTH):
-        nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    member = rf'(?:{_STRING}|[^"\[\]{{}},]++|{nested})++,'
-    key = rf'\s*+"(?:{"|".join(map(re.escape, members))})"'
-    return rf"\G((?:(?!{key}){member})*+){key}{member}"
+def _without_keys(listed: Column, keys: Iterable[str]) -> Column:
+    """Cut members out of a list in which each ends with a comma. Brackets are counted, so any depth will do."""
+    unwanted = rf'\A\s*+"(?:{"|".join(map(re.escape, keys))})"'
+
+    def state(depth: Column, member: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), member.alias("member"), kept.alias("kept"))
+
+    def advance(before: Column, stretch: Column) -> Column:
+        last, member = F.right(stretch, F.lit(1)), F.concat(before["member"], stretch)
+        depth = before["depth"] + F.when(last.isin("[", "{"), 1).when(last == ",", 0).otherwise(-1)
+        kept = F.when(member.rlike(unwanted), before["kept"]).otherwise(F.concat(before["kept"], member))
+        ends_member = (last == ",") & (depth == 0)
+        return F.when(ends_member, state(depth, F.lit(""), kept)).otherwise(state(depth, member, before["kept"]))
+
+    stretches = F.regexp_extract_all(listed, F.lit(_UP_TO_STRUCTURE), 0)
+    return F.aggregate(stretches, state(F.lit(0), F.lit(""), F.lit("")), advance)["kept"]
 
 
 def encode_object(*members: Column | str) -> Column:

@@ -12,8 +12,8 @@ from runledger.ingest.dead_letters import check_messages, dead_letters
 from runledger.ingest.validation import Rule
 from runledger.operators.hot_groups import salted_lookup
 from runledger.operators.joins import lookup
-from runledger.operators.positions import not_yet_in
-from runledger.plans.scratch import materialize, scratch_folder, write_table
+from runledger.operators.positions import is_from_broker, not_yet_in
+from runledger.plans.scratch import materialize, scratch_scope
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, RECORDS
 from runledger.store.dataset import WRITE, Store, StoreChange
 from runledger.store.lineage_rows import IDS_PER_RECORD, with_ids
@@ -29,16 +29,13 @@ def backfill(
     running it again changes nothing and running it on a longer topic adds only the new part.
     """
     change = store.begin()
-    fresh = not_yet_in(messages, change.before.positions()) if change.before.state().number else messages
-    staging = scratch_folder(store.spark, "backfill")
-    try:
-        checked = check_messages(fresh, rules).withColumn("window_start", batch_window(seconds)).drop("broker_time")
-        checked = write_table(checked, f"{staging.path}/checked")
+    with scratch_scope():
+        fresh = not_yet_in(messages, change.before.positions()) if change.before.state().number else messages
+        checked = check_messages(fresh, rules, change.before.added_fields())
+        checked = materialize(checked.withColumn("window_start", batch_window(seconds)).drop("broker_time"))
         if not checked.isEmpty():
             _write_batches(change, checked, seconds)
             change.commit()
-    finally:
-        staging.remove()
 
 
 def _write_batches(change: StoreChange, checked: DataFrame, seconds: int) -> None:
@@ -64,5 +61,7 @@ def _write_batches(change: StoreChange, checked: DataFrame, seconds: int) -> Non
     ranges = lookup(ranges, batches.select("window_start", "batch_id"), ["window_start"])
     read = {"stream_id": F.lit(stream_id), "planned_at": triggered_at, "is_committed": F.lit(True)}
     change.append(OFFSETS, ranges.withColumns(read))
+    ends = checked.where(is_from_broker()).groupBy("msg_partition").agg(F.max("msg_offset") + 1)
+    change.advance_offsets(dict(ends.collect()))
     written = {"stream_id": F.lit(stream_id), "committed_at": triggered_at, "operation": F.lit(WRITE)}
     change.append(HISTORY, batches.withColumns(written))

@@ -1,9 +1,10 @@
 """What is kept of a rejected message."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from runledger.functions.json_text import encode_object
 from runledger.functions.times import utc_text
@@ -12,11 +13,13 @@ from runledger.ingest.validation import Rule, error_text, is_valid
 from runledger.schema import POSITION, RECORD_FIELDS
 
 
-def check_messages(messages: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+def check_messages(
+    messages: DataFrame, rules: Sequence[Rule] | None = None, added: Mapping[str, DataType] | None = None
+) -> DataFrame:
     """Parse messages and add `is_valid`. Only rejected ones keep their `payload` and have an `error`."""
     is_rejected = ~F.col("is_valid")
     evidence = {"error": F.when(is_rejected, error_text(rules)), "payload": F.when(is_rejected, F.col("payload"))}
-    return parse_messages(messages).withColumn("is_valid", is_valid(rules)).withColumns(evidence)
+    return parse_messages(messages, added=added).withColumn("is_valid", is_valid(rules)).withColumns(evidence)
 
 
 def dead_letters(checked: DataFrame, stream_id: str, batch_id: Column, failed_at: Column) -> DataFrame:

@@ -1,36 +1,49 @@
 """Decoding message bytes into the fields of a record."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from runledger.functions.json_text import JSON_OPTIONS, ends_at_first_brace, is_json_object, number_member
+from pyspark.sql.types import DataType
+
+from runledger.functions.json_text import (
+    JSON_OPTIONS,
+    boolean_member,
+    ends_at_first_brace,
+    is_json_object,
+    number_member,
+)
 from runledger.functions.times import iso_instant
 from runledger.plans.barriers import computed_once
-from runledger.schema import RECORD_FIELDS, RECORD_TYPES, TEXT, columns
+from runledger.schema import BOOLEAN, DOUBLE, RECORD_FIELDS, RECORD_TYPES, TEXT, columns
 
 
-def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Add the record `fields` read from `payload`, to a table or a stream. No payload makes it fail.
+def parse_messages(
+    messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS, added: Mapping[str, DataType] | None = None
+) -> DataFrame:
+    """Add the record `fields`, and any `added` ones, read from `payload`, to a table or a stream. It never fails.
 
     Anything but one whole UTF-8 JSON object gives nulls throughout. Unknown keys are dropped and the last of
-    a repeated key wins. A text field that holds another JSON type gets its JSON text, and a `value` that is no
-    number is null.
+    a repeated key wins. A text field that holds another JSON type gets its JSON text, and a number or boolean
+    field that does is null.
 
     An ordinary message is parsed once. Only one that might have text after its object, or a doubtful value,
     gets a second look.
     """
     text, parsed = F.col("payload").cast("string"), F.col("_parsed")
-    schema = columns(**{name: RECORD_TYPES[name] for name in fields}, _doubtful=TEXT)
+    types = {name: RECORD_TYPES[name] for name in fields} | dict(added or {})
+    schema = columns(**types, _doubtful=TEXT)
     options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_doubtful"}
     is_clean = parsed["_doubtful"].isNull()
     is_whole = (is_clean & ends_at_first_brace(text) & F.is_valid_utf8(text)) | is_json_object(text)
 
-    values = {name: parsed[name] for name in fields}
-    if "value" in values:
-        is_settled = parsed["value"].isNull() | (is_clean & (F.abs(parsed["value"]) != float("inf")))
-        values["value"] = F.when(is_settled, parsed["value"]).otherwise(number_member(text, "value"))
+    values = {name: parsed[name] for name in types}
+    for name, value in values.items():
+        if types[name] == DOUBLE:
+            is_settled = value.isNull() | (is_clean & (F.abs(value) != float("inf")))
+            values[name] = F.when(is_settled, value).otherwise(number_member(text, name))
+        elif types[name] == BOOLEAN:
+            values[name] = F.when(value.isNull() | is_clean, value).otherwise(boolean_member(text, name))
     record = F.when(is_whole, F.struct(*[value.alias(name) for name, value in values.items()]))
 
     # Filters cannot be pushed through `inline`. Through a projection they would be, and would then parse

@@ -1,8 +1,9 @@
 """Turning the lines of simulation files into messages that say where they came from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.aggregates import sums
 from runledger.functions.json_text import is_json_object, with_members
 from runledger.functions.text import LINE_END, stripped
 from runledger.functions.times import iso_text
@@ -13,19 +14,20 @@ from runledger.sources.files import is_watched
 RUN_ID_DIGITS = 8
 
 
-def run_id_of(source_file: Column, digits: int = RUN_ID_DIGITS) -> Column:
-    """A file's run id. It follows from the name, so a replay stamps the same one."""
-    return F.concat(F.lit("run_"), F.substring(F.sha2(source_file, 256), 1, digits))
+def run_id_of_file(digits: int = RUN_ID_DIGITS) -> Column:
+    """Follows from a listed file's name, size and time. So a replay stamps the same id, and a reused name a new one."""
+    identity = F.concat_ws("/", "source_file", "file_bytes", F.unix_micros("modified_at"))
+    return F.concat(F.lit("run_"), F.substring(F.sha2(identity, 256), 1, digits))
 
 
-def stamp_lines(lines: DataFrame, git_sha: str = UNKNOWN_CODE_VERSION, run_id_digits: int = RUN_ID_DIGITS) -> DataFrame:
-    """From (`source_file`, `line`) make (`source_file`, `payload`, `is_message`), leaving out blank lines.
+def stamp_lines(lines: DataFrame, git_sha: str = UNKNOWN_CODE_VERSION) -> DataFrame:
+    """Replace `line` and `run_id` by `payload` and `is_message`, leaving out blank lines.
 
     A JSON object keeps all its members and gets the run, the code version and the current time, in place of
     any stamps that it had. Any other line is no message, and its payload is the line as it was.
     """
     stamps = {
-        "run_id": run_id_of(F.col("source_file"), run_id_digits),
+        "run_id": F.col("run_id"),
         "git_sha": F.lit(git_sha),
         "ingested_at": iso_text(F.current_timestamp()),
     }
@@ -34,12 +36,15 @@ def stamp_lines(lines: DataFrame, git_sha: str = UNKNOWN_CODE_VERSION, run_id_di
         lines.withColumn("text", stripped(F.col("line")))
         .where(F.col("text") != "")
         .withColumn("is_message", is_json_object(F.col("text")))
-        .select("source_file", payload.cast("binary").alias("payload"), "is_message")
+        .select(*lines.drop("line", "run_id").columns, payload.cast("binary").alias("payload"), "is_message")
     )
 
 
 def file_publish_counts(files: DataFrame) -> DataFrame:
-    """For each (`file_path`, `content`): whether it is picked up, its records, and where it first breaks."""
+    """For each (`file_path`, `content`): whether it is picked up, its records, and where it first breaks.
+
+    Here and below, a file may come as several rows that are numbered by `part`.
+    """
 
     def is_record(line: Column) -> Column:
         return F.when(line != "", is_json_object(line))
@@ -50,21 +55,47 @@ def file_publish_counts(files: DataFrame) -> DataFrame:
     verdicts = F.transform(F.transform(F.split("content", LINE_END), stripped), is_record)
     first_bad_line = F.nullif(F.array_position("verdicts", False), F.lit(0))
     lines_up_to_bad = F.slice("verdicts", 1, F.coalesce(first_bad_line.cast("int"), F.size("verdicts")))
-    return files.withColumn("verdicts", verdicts).select(
-        "file_path",
-        is_watched(F.col("file_path")).alias("is_watched"),
-        records_among("verdicts").alias("records"),
-        F.size(F.filter("verdicts", lambda verdict: ~verdict)).cast("bigint").alias("bad_lines"),
-        first_bad_line.alias("first_bad_line"),
-        records_among(lines_up_to_bad).alias("records_before_bad"),
-    )
+    counts = {
+        "records": records_among("verdicts"),
+        "bad_lines": F.size(F.filter("verdicts", lambda verdict: ~verdict)).cast("bigint"),
+        "first_bad_line": first_bad_line,
+        "records_before_bad": records_among(lines_up_to_bad),
+    }
+    counted = files.withColumn("verdicts", verdicts).withColumns(counts)
+    if "part" in files.columns:
+        counted = _of_whole_files(counted.select("file_path", "part", _line_ends(), *counts))
+    return counted.select("file_path", is_watched(F.col("file_path")).alias("is_watched"), *counts)
 
 
 def unparsable_lines(files: DataFrame) -> DataFrame:
     """Every line of a watched file that publishing would set aside, with its number in the file."""
-    lines = files.where(is_watched(F.col("file_path"))).select(
-        "file_path", F.posexplode(F.split("content", LINE_END)).alias("place", "line")
-    )
-    text = stripped(F.col("line"))
-    line_no = (F.col("place") + 1).cast("bigint").alias("line_no")
-    return lines.where((text != "") & ~is_json_object(text)).select("file_path", line_no, "line")
+
+    def numbered(line: Column, place: Column) -> Column:
+        return F.struct((place + 1).cast("bigint").alias("line_no"), line.alias("line"))
+
+    def is_bad(entry: Column) -> Column:
+        return (stripped(entry["line"]) != "") & ~is_json_object(stripped(entry["line"]))
+
+    bad = F.filter(F.transform(F.split("content", LINE_END), numbered), is_bad)
+    found = files.where(is_watched(F.col("file_path"))).select("*", _line_ends(), bad.alias("bad"))
+    earlier = _in_earlier_parts("line_ends") if "part" in files.columns else F.lit(0)
+    lines = found.withColumn("earlier", earlier).select("file_path", "earlier", F.inline("bad"))
+    return lines.select("file_path", (F.col("earlier") + F.col("line_no")).alias("line_no"), "line")
+
+
+def _line_ends() -> Column:
+    return F.regexp_count("content", F.lit(LINE_END)).alias("line_ends")
+
+
+def _in_earlier_parts(name: str) -> Column:
+    earlier = Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(name).over(earlier))
+
+
+def _of_whole_files(parts: DataFrame) -> DataFrame:
+    in_file = {
+        "first_bad_line": _in_earlier_parts("line_ends") + F.col("first_bad_line"),
+        "records_before_bad": F.when(_in_earlier_parts("bad_lines") == 0, F.col("records_before_bad")),
+    }
+    totals = [*sums("records", "bad_lines", "records_before_bad"), F.min("first_bad_line").alias("first_bad_line")]
+    return parts.withColumns(in_file).groupBy("file_path").agg(*totals)

@@ -12,7 +12,7 @@ from runledger.store.tables import Source, tables_of
 
 def lineage_by_run(spark: SparkSession, source: Source, run_id: str = "run_7c41e9b2") -> DataFrame:
     """The dataset versions that one run went into, and the code version behind them."""
-    return lookups.by_run(tables_of(spark, source).lineage, run_id)
+    return lookups.by_run(tables_of(spark, source).lineage_around(run_id), run_id)
 
 
 def lineage_by_version(spark: SparkSession, source: Source, version: int = 0) -> DataFrame:

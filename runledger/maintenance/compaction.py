@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count, value_range
 from runledger.lineage.history import with_rows_so_far
-from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, RECORDS
+from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORDS, STORED_ORDER
 from runledger.store.dataset import OPTIMIZE, Store
+from runledger.store.lineage_rows import RUN_BUCKETS, rewrite_lineage
 from runledger.store.spans import merged_label
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -18,32 +19,36 @@ TARGET_FILE_BYTES = 128 * 1024**2
 _SHARING_TASKS = 8
 _WORTH_A_TASK_BYTES = 4 * 1024**2
 
-# The order of rows inside a file, by which Parquet statistics can skip pages.
-_SORTED_BY = {
-    RECORDS: "delta_version",
-    LINEAGE: "run_id",
-    DEAD_LETTERS: "msg_offset",
-    HISTORY: "delta_version",
-    OFFSETS: "planned_at",
+# Files are cut from this order, so that Parquet's statistics can skip most of them. Lineage has a layout of its own.
+_ORDER = {
+    RECORDS: STORED_ORDER,
+    DEAD_LETTERS: POSITION,
+    HISTORY: ("delta_version",),
+    OFFSETS: ("planned_at", "msg_partition"),
 }
 
 
 def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
     """Rewrite small files as few of up to `target_bytes`. Returns the version taken, or None if nothing was due.
 
-    A table is due if that at least halves its small files. Nothing is shuffled, and folders whose files are large
-    enough are not read. Every row keeps its version, so no snapshot changes. The new files take the place of the
-    old in one commit; until then readers see only the old.
+    A table is due if that at least halves its small files. Folders whose files are large enough are not read. Every
+    row keeps its version, so no snapshot changes, and the new record files share versions only at their ends. They
+    take the place of the old in one commit; until then readers see only the old.
     """
     change, merged = store.begin(), set()
-    for table, order in _SORTED_BY.items():
+    for table in (*_ORDER, LINEAGE):
         usage = change.before.usage(table)
-        small = {name: use for name, use in usage.items() if 2 * use.bytes < use.files * target_bytes}
-        wanted = _files_for(sum(use.bytes for use in small.values()), target_bytes)
-        if 2 * wanted <= sum(use.files for use in small.values()):
-            rows = change.before.read(table, list(small)).coalesce(wanted)
-            change.replace(table, rows.sortWithinPartitions(order), list(small), merged_label(small))
-            merged.add(table)
+        small = [name for name, use in usage.items() if 2 * use.bytes < use.files * target_bytes]
+        wanted = _files_for(sum(usage[name].bytes for name in small), target_bytes)
+        if 2 * max(wanted, RUN_BUCKETS * (table == LINEAGE)) > sum(usage[name].files for name in small):
+            continue
+        merged.add(table)
+        rows = change.before.read(table, small)
+        if table == LINEAGE:
+            rewrite_lineage(change, rows, small)
+        else:
+            ordered = rows.repartitionByRange(wanted, *_ORDER[table]).sortWithinPartitions(*_ORDER[table])
+            change.replace(table, ordered, small, merged_label(small))
     # Every compaction adds a file to the history, so that table alone never calls for another.
     if merged <= {HISTORY}:
         return None

@@ -1,9 +1,14 @@
-"""Putting right a lineage table that crashes or separate writers have left incomplete."""
+"""Putting right a lineage table that crashes or separate writers have left incomplete.
+
+Only folders with a row that must change or go are written again. New rows get a folder of their own.
+"""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.aggregates import row_count
+from runledger.functions.aggregates import row_count, version_range
 from runledger.functions.text import or_unknown
 from runledger.functions.times import utc_text
 from runledger.lineage.lookups import first_rows
@@ -12,7 +17,8 @@ from runledger.operators.ordered import with_row_number
 from runledger.plans.scratch import materialize
 from runledger.schema import LINEAGE, RECORDS, VERSION_RUN
 from runledger.store.dataset import Store, StoreChange
-from runledger.store.lineage_rows import run_figures
+from runledger.store.lineage_rows import rewrite_lineage, run_figures
+from runledger.store.spans import span_label
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
@@ -38,13 +44,13 @@ def sync_lineage(store: Store, log: DataFrame) -> DataFrame:
         .withColumn("found_in", F.when(is_new, "log").when(F.col("logged").isNull(), "index").otherwise("both"))
         .drop("logged")
     )
-    kept, new = merged.agg(F.count("id"), F.count_if(is_new)).first()
-    if new:
-        merged = merged.where(~is_new).unionByName(_with_next_ids(change, merged.where(is_new), new))
-    if new or kept < index.count():
-        change.replace(LINEAGE, merged)
+    kept = merged.where(~is_new)
+    repeats = index.select("id").join(kept.select("id"), "id", "anti")
+    _edit(change, materialize(repeats.withColumns({"action": F.lit(DELETE), "new_row_count": F.lit(0)})))
+    inserted = _insert(change, merged.where(is_new))
+    if change.has_rows:
         change.commit()
-    return merged
+    return kept.unionByName(inserted)
 
 
 def repair_lineage(store: Store) -> DataFrame:
@@ -54,18 +60,12 @@ def repair_lineage(store: Store) -> DataFrame:
     updated, and pairs without a row get one. Sound rows stay as they are.
     """
     change = store.begin()
-    lineage = change.before.lineage()
-    changes = materialize(_needed_changes(change.before.read(RECORDS), lineage))
-    action = F.col("action")
-    total, inserts = changes.agg(row_count(), F.count_if(action == INSERT)).first()
-    if total:
-        edits = changes.where(action != INSERT).select(F.col("old_id").alias("id"), "action", "new_row_count")
-        repaired = lineage.join(edits, "id", "left").where(~action.eqNullSafe(DELETE))
-        if inserts:
-            origin = {"batch_id": F.lit("repair"), "processed_at": utc_text(F.current_timestamp())}
-            inserted = _with_next_ids(change, changes.where(action == INSERT), inserts).withColumns(origin)
-            repaired = repaired.unionByName(inserted, allowMissingColumns=True)
-        change.replace(LINEAGE, repaired.withColumn("row_count", F.coalesce("new_row_count", "row_count")))
+    changes = materialize(_needed_changes(change.before.read(RECORDS), change.before.lineage()))
+    is_new = F.col("action") == INSERT
+    _edit(change, changes.where(~is_new).select(F.col("old_id").alias("id"), "action", "new_row_count"))
+    origin = {"batch_id": F.lit("repair"), "processed_at": utc_text(F.current_timestamp())}
+    _insert(change, changes.where(is_new).withColumnRenamed("new_row_count", "row_count").withColumns(origin))
+    if change.has_rows:
         change.commit()
     return changes.drop("run_row_count", "run_git_sha")
 
@@ -97,6 +97,25 @@ def _needed_changes(records: DataFrame, lineage: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_ids(change: StoreChange, rows: DataFrame, count: int) -> DataFrame:
+def _edit(change: StoreChange, edits: DataFrame) -> None:
+    """Delete, or give a `new_row_count` to, the rows with some ids."""
+    if edits.isEmpty():
+        return
+    store = change.before
+    # The last name in a folder's path is its own. Only one path per touched file is collected.
+    touched = store.lineage().select("id", "_metadata.file_path").join(edits, "id", "semi").select("file_path")
+    names = {name for row in touched.distinct().collect() for name in unquote(row.file_path).split("/")}
+    folders = [folder for folder in store.folders(LINEAGE) if folder.rpartition("/")[2] in names]
+    rows = store.read(LINEAGE, folders).join(edits, "id", "left").where(~F.col("action").eqNullSafe(DELETE))
+    rewrite_lineage(change, rows.withColumn("row_count", F.coalesce("new_row_count", "row_count")), folders)
+
+
+def _insert(change: StoreChange, rows: DataFrame) -> DataFrame:
+    """Add rows under the next ids, in order of version and run, and return them."""
+    count, first, last = rows.agg(row_count(), *version_range()).first()
+    if not count:
+        return rows
     numbered = with_row_number(rows, VERSION_RUN, "id")
-    return numbered.withColumn("id", F.col("id") + (change.take_lineage_ids(count) - 1))
+    numbered = numbered.withColumn("id", F.col("id") + (change.take_lineage_ids(count) - 1))
+    change.append(LINEAGE, numbered.sortWithinPartitions("run_id"), span_label(first, last))
+    return numbered

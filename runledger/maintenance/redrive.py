@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.ingest.parsing import parse_messages
 from runledger.ingest.validation import Rule, is_valid
 from runledger.operators.positions import pack, with_membership
 from runledger.plans.scratch import materialize
@@ -24,7 +25,7 @@ def redrive(store: Store, rules: Sequence[Rule]) -> DataFrame:
     judged = materialize(_judge(change.before, rules))
     is_recovered, is_kept = F.col("outcome") == RECOVERED, F.col("outcome") == STILL_INVALID
     recovered, git_sha, has_changes = judged.agg(
-        F.count_if(is_recovered), F.min(F.when(is_recovered, F.col("git_sha"))), F.bool_or(~is_kept | F.col("repeats"))
+        F.count_if(is_recovered), F.min(F.when(is_recovered, F.col("git_sha"))), F.bool_or(~is_kept | F.col("_repeats"))
     ).first()
 
     version = None
@@ -44,9 +45,11 @@ def _judge(store: Store, rules: Sequence[Rule]) -> DataFrame:
     details = F.struct(*[name for name in letters.columns if name not in POSITION])
     latest = (
         letters.groupBy(*POSITION)
-        .agg(F.max_by(details, "failed_at").alias("letter"), (F.count("*") > 1).alias("repeats"))
-        .select(*POSITION, "repeats", "letter.*", "letter.original_record.*")
+        .agg(F.max_by(details, "failed_at").alias("letter"), (F.count("*") > 1).alias("_repeats"))
+        .select(*POSITION, "_repeats", "letter.*", "letter.original_record.*")
         .drop("original_record")
     )
+    if added := store.added_fields():
+        latest = parse_messages(latest, (), added)
     outcome = F.when(F.col("is_stored"), ALREADY_STORED).when(is_valid(rules), RECOVERED).otherwise(STILL_INVALID)
     return with_membership(latest, pack(store.read(RECORDS)), "is_stored").withColumn("outcome", outcome)

@@ -2,6 +2,9 @@
 
 Offsets are dense, and neighbours are stored together. Packed 64 to a word before any shuffle, a table's
 positions shrink up to 64-fold, and stay exact.
+
+Each kind of source has partition numbers of its own, so that one store can take them all: a broker's are from 0 up,
+those of message files from -1 down, and those of watched folders from -2**62 - 1 down.
 """
 
 import json
@@ -23,6 +26,26 @@ _WORD_BITS = 6
 WORD_SIZE = 1 << _WORD_BITS
 WORD_KEY = ("msg_partition", "word")
 
+_MESSAGE_FILE_PARTITIONS = 1 << 62
+
+
+def is_from_broker() -> Column:
+    """A broker has few partitions, and each goes on and on. The other sources have many, and each is read at once."""
+    return F.col("msg_partition") >= 0
+
+
+def is_from_watched_folder() -> Column:
+    return F.col("msg_partition") < -_MESSAGE_FILE_PARTITIONS
+
+
+def message_file_partition(file_name: Column) -> Column:
+    return -1 - F.pmod(F.xxhash64(file_name), F.lit(_MESSAGE_FILE_PARTITIONS))
+
+
+def watched_partition(commit_number: int) -> int:
+    """The partition of the lines that one commit of a store takes from a watched folder."""
+    return -1 - _MESSAGE_FILE_PARTITIONS - commit_number
+
 
 def with_word(rows: DataFrame) -> DataFrame:
     """Add `word`, the number of the word in its partition that has a bit for the row's offset."""
@@ -71,7 +94,7 @@ def not_yet_in(messages: DataFrame, *tables: DataFrame) -> DataFrame:
     A store reaches back much further than a topic does. Its positions below the first retained offset of
     their partition cannot match, and are dropped before the join.
     """
-    earliest = dict(messages.groupBy("msg_partition").agg(F.min("msg_offset")).collect())
+    earliest = dict(messages.where(is_from_broker()).groupBy("msg_partition").agg(F.min("msg_offset")).collect())
     held = from_offsets(reduce(DataFrame.union, (table.select(*POSITION) for table in tables)), earliest)
     return with_membership(messages, materialize(pack(held)), "is_held").where(~F.col("is_held")).drop("is_held")
 

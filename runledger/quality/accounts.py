@@ -1,30 +1,45 @@
-"""Cross-checks of a store's tables against each other: per source file, per run and per message."""
+"""Cross-checks of a store's tables against each other: per source, file, run and message."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.aggregates import row_count, sums, value_range
-from runledger.ingest.stamping import RUN_ID_DIGITS, run_id_of
 from runledger.operators.joins import lookup
-from runledger.schema import POSITION, RECORDS, VERSION_RUN
+from runledger.operators.positions import is_from_watched_folder
+from runledger.schema import POSITION, RECORDS, TAKEN_FILES, VERSION_RUN
 from runledger.store.dataset import Store
 
 
-def by_file(store: Store, run_id_digits: int = RUN_ID_DIGITS) -> DataFrame:
-    """What became of each source file: rows stored and rejected, and the lineage of its first version."""
+def by_source(store: Store, redriven_after: int | None) -> DataFrame:
+    """Per source, files or topic, and cell: rows stored, rows recovered after some version, and dead letters."""
     store = store.pinned()
-    stored = store.read(RECORDS).select("source_file", "value", "delta_version")
+    source = F.when(is_from_watched_folder(), "files").otherwise("topic").alias("source")
+    is_recovered = F.coalesce(F.col("delta_version") > F.lit(redriven_after), F.lit(True))
+    stored = store.read(RECORDS).select(source, "cell_name", is_recovered.alias("is_recovered"))
+    rejected = store.dead_letters().select(source, "original_record.cell_name")
+    counts = [
+        F.count_if(~F.col("is_recovered")).alias("stored_rows"),
+        F.count_if("is_recovered").alias("recovered_rows"),
+        F.count_if(F.isnull("is_recovered")).alias("dead_letter_rows"),
+    ]
+    return stored.unionByName(rejected, allowMissingColumns=True).groupBy("source", "cell_name").agg(*counts)
+
+
+def by_file(store: Store) -> DataFrame:
+    """What became of each file taken from a watched folder: rows stored and rejected, and its version's lineage."""
+    store, file = store.pinned(), ["msg_partition", "source_file"]
+    stored = store.read(RECORDS).select(*file, "value", "delta_version")
     files = (
-        stored.unionByName(store.dead_letters().select("source_file"), allowMissingColumns=True)
-        .where(F.col("source_file").isNotNull())
-        .groupBy("source_file")
+        stored.unionByName(store.dead_letters().select(*file), allowMissingColumns=True)
+        .where(is_from_watched_folder())
+        .groupBy(*file)
         .agg(
             F.count("delta_version").alias("stored_rows"),
             F.count_if(F.col("delta_version").isNull()).alias("rejected_rows"),
             *value_range(),
             F.min("delta_version").alias("delta_version"),
         )
-        .withColumn("run_id", run_id_of(F.col("source_file"), run_id_digits))
+        .join(store.read(TAKEN_FILES), file)
     )
     traced = lookup(files, store.lineage().select(*VERSION_RUN, "git_sha"), VERSION_RUN, "left")
     shown = ["source_file", "run_id", "stored_rows", "rejected_rows", "min_value", "max_value", "git_sha"]

@@ -19,6 +19,7 @@ HISTORY = "dataset_commits"
 DEAD_LETTERS = "dead_letters"
 LINEAGE = "lineage_index"
 OFFSETS = "checkpoint_offsets"
+TAKEN_FILES = "taken_files"
 LINEAGE_LOG = "lineage_log"
 MESSAGES = "topic_messages"
 LANDED_FILES = "landed_files"
@@ -42,6 +43,9 @@ def columns(**types: T.DataType) -> T.StructType:
 RECORD_TYPES = {name: DOUBLE if name == "value" else TEXT for name in RECORD_FIELDS}
 POSITION_TYPES = dict.fromkeys(POSITION, LONG)
 
+# The kinds of field that can be added to a store's records.
+FIELD_KINDS = {"text": TEXT, "number": DOUBLE, "boolean": BOOLEAN}
+
 # Files that lack a column read it as null, so tables written by other software need no migration.
 SCHEMAS = {
     RECORDS: columns(**RECORD_TYPES, **POSITION_TYPES, delta_version=LONG, source_file=TEXT),
@@ -84,6 +88,7 @@ SCHEMAS = {
         is_committed=BOOLEAN,
         stream_id=TEXT,
     ),
+    TAKEN_FILES: columns(source_file=TEXT, file_bytes=LONG, modified_at=INSTANT, run_id=TEXT, msg_partition=LONG),
     LINEAGE_LOG: columns(
         batch_id=TEXT, delta_version=LONG, git_sha=TEXT, processed_at=TEXT, row_count=LONG, run_id=TEXT
     ),

@@ -25,10 +25,11 @@ class Settings:
     """Relative paths are on Spark's default file system. On a cluster all paths must be on shared storage."""
 
     watch_folder: str = _setting("data/incoming", "folder in which simulation files land")
-    topic: str = _setting("data/topic", "message topic: a folder, or kafka://host:port/name")
+    topic: str = _setting("data/topic", "message topic: a folder, or kafka://host:port/name?partitions=N")
     dead_letter_topic: str = _setting("", "topic that also gets the rejected messages")
-    bad_lines: str = _setting("data/bad_lines", "where the publisher keeps lines that are no JSON object")
+    bad_lines: str = _setting("data/bad_lines", "where the publisher lists its files and keeps their unusable lines")
     store: str = _setting("data/store", "folder of the dataset with its history, lineage and dead letters")
+    shared_table: str = _setting("", "plain Parquet copy of the dataset that every commit keeps current")
     checkpoints: str = _setting("data/checkpoints", "folder in which streaming jobs keep their progress")
     spec_limits: str = _setting("data/spec_limits.parquet", "table of pass limits, for yield reports and alerts")
     code_commits: str = _setting("data/code_commits.parquet", "table of the publishing code's history")

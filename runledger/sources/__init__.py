@@ -1 +1 @@
-"""Where data comes from and goes to: watched folders, message topics and Delta tables."""
+"""Where data comes from and goes to: watched folders and message topics."""

@@ -1,22 +1,40 @@
-"""The watched folder in which the simulator's JSON-lines files land."""
+"""The watched folder in which the simulator's JSON-lines files land.
 
+Spark's file sources pass over names that start with a dot or an underscore, and know a file by its name alone. So
+tasks list and read the folder themselves, through PyArrow, which reaches mounted disks, HDFS, S3, GCS and Azure.
+"""
+
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from runledger.filesystem import Location
+from runledger.functions.text import LINE_END
 
 WATCHED_ENDING = ".json"
 
+# A file that replaces another under the same name differs from it in the rest of these columns.
+FILE_KEY = ("source_file", "file_bytes", "modified_at")
+
 # Bounds a micro-batch, so that a backlog is worked off in steps that each commit.
 BYTES_PER_BATCH = 64 * 1024**3
 
-# On a mounted disk Hadoop looks for a checksum file beside each file, and fails on a name with a colon.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+# No row holds more of a file than this, and the rest of its last line.
+PART_BYTES = 4 * 1024**2
+
+_BYTE_ORDER_MARK = "﻿".encode()
+_LINE_END = re.compile(LINE_END.encode())
+_LOOKAHEAD_BYTES = 1 << 16
 
 
 def file_stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
-    """A reader for a folder that gains files, of which none may be skipped."""
+    """A reader for a folder to which Spark adds files, of which none may be skipped."""
     # By default a file is ignored if it is moved in with a modification time over a week behind the newest.
     options = {"maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch, "recursiveFileLookup": True}
     return spark.readStream.options(**options)
@@ -38,35 +56,94 @@ def is_watched(file_path: Column) -> Column:
     return ~file_path.contains("/") & file_path.endswith(WATCHED_ENDING)
 
 
-def watch_folder(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """A stream of (`source_file`, `line`) from the watched files, those already there included.
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream whose every micro-batch lists the watched files that are there: `folder` and the `FILE_KEY`.
 
-    Each file is read once, so it must be complete when it gets its name. A large file is split over tasks.
-    As everywhere in Spark, names that start with a dot or an underscore count as hidden.
+    A file must be complete when it gets its name. If it changes afterwards, it counts as a new one.
     """
-    location = Location(spark, folder)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return _listing(ticks, folder, recursive=False).where(is_watched(F.col("source_file")))
+
+
+def read_folder(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Every file, watched or not and even if empty, in parts: `file_path`, `modified_at`, `part` and `content`."""
+    parts = in_parts(_listing(spark.range(0, 1, 1, 1), folder, recursive=True), part_bytes)
+    contents = with_content(parts.repartition(spark.sparkContext.defaultParallelism, "source_file", "part"), part_bytes)
+    return contents.select(F.col("source_file").alias("file_path"), "modified_at", "part", "content")
+
+
+def in_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """One row per `part` of each listed file, numbered from 0."""
+    last = F.floor(F.greatest(F.col("file_bytes") - 1, F.lit(0)) / part_bytes)
+    return files.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
+
+
+def with_content(parts: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Add the `content` of each part: whole lines, without a byte-order mark at the start of the file.
+
+    A file that is gone or was replaced since it was listed has none. What replaced it is in the next listing.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.select(["folder", "source_file", "file_bytes", "part"]).to_pylist()
+            folders = {folder: open_folder(folder) for folder in batch["folder"].unique().to_pylist()}
+            contents, held = [], 0
+            for done, (row, micros) in enumerate(zip(rows, batch["modified_at"].cast(pa.int64()).to_pylist()), 1):
+                files, root = folders[row["folder"]]
+                found, content = files.get_file_info(f"{root}/{row['source_file']}"), b""
+                if found.is_file and (found.size, found.mtime_ns // 1000) == (row["file_bytes"], micros):
+                    with files.open_input_file(found.path) as file:
+                        content = _whole_lines(file, row["part"] * part_bytes, part_bytes, found.size)
+                contents.append(content)
+                if (held := held + len(content)) >= PART_BYTES or done == len(rows):
+                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    read_parts = parts.mapInArrow(read, f"{parts.schema.toDDL()}, content binary")
+    return read_parts.withColumn("content", F.col("content").cast("string"))
+
+
+def open_folder(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a path as Hadoop spells it."""
+    if qualified_path.startswith("file:"):
+        return fs.LocalFileSystem(), qualified_path.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified_path))
+
+
+def _listing(one_row: DataFrame, folder: str, recursive: bool) -> DataFrame:
+    location = Location(one_row.sparkSession, folder)
     location.make_folder()
-    # The reader's recursive lookup keeps a subfolder named like key=value from turning the folder into a
-    # partitioned table. Files below the top level are then pruned by their path, before they are opened.
-    reader = file_stream_reader(spark, bytes_per_batch).options(**_NO_CHECKSUM_FILES)
-    lines = reader.option("pathGlobFilter", f"*{WATCHED_ENDING}").text(folder)
-    path = _path_inside(location)
-    return lines.where(is_watched(path)).select(path.alias("source_file"), F.col("value").alias("line"))
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in a folder that is not empty, watched or not: `file_path`, `modified_at` and `content`."""
-    files = spark.read.format("binaryFile").options(**_NO_CHECKSUM_FILES, recursiveFileLookup=True).load(folder)
-    return files.select(
-        _path_inside(Location(spark, folder)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
-
-
-def _path_inside(folder: Location) -> Column:
-    """The path, relative to a folder, of the file that a row was read from. Spark knows it as an escaped URI."""
-    depth = (folder / "file").qualified().count("/")
-    uri = F.col("_metadata.file_path")
-    escaped = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    qualified = location.qualified()
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_folder(qualified)
+        for _ in batches:
+            found = [entry for entry in files.get_file_info(fs.FileSelector(root, recursive=recursive)) if entry.is_file]
+            columns = [
+                pa.array([entry.path.removeprefix(f"{root}/") for entry in found], pa.string()),
+                pa.array([entry.size for entry in found], pa.int64()),
+                pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us", "UTC")),
+            ]
+            yield from pa.table(columns, list(FILE_KEY)).to_batches(max_chunksize=10_000)
+
+    listed = one_row.mapInArrow(list_files, "source_file string, file_bytes long, modified_at timestamp")
+    return listed.withColumn("folder", F.lit(qualified))
+
+
+def _whole_lines(file: BinaryIO, start: int, length: int, size: int) -> bytes:
+    first, end = (_next_line(file, place, size) for place in (start, start + length))
+    file.seek(first)
+    content = file.read(end - first)
+    return content if first else content.removeprefix(_BYTE_ORDER_MARK)
+
+
+def _next_line(file: BinaryIO, place: int, size: int) -> int:
+    """Where two parts meet: just after the first line end from a place on, or at either end of the file."""
+    while 0 < place < size:
+        file.seek(place)
+        found = _LINE_END.search(file.read(_LOOKAHEAD_BYTES + 1))
+        if found and found.start() < _LOOKAHEAD_BYTES:
+            return place + found.end()
+        place += _LOOKAHEAD_BYTES
+    return min(place, size)

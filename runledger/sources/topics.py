@@ -1,45 +1,41 @@
-"""Message topics: Kafka, or a shared folder where there is no broker. Both give the same message columns."""
+"""Where messages are sent and read: Kafka, or a folder of message files. Both give the same message columns."""
 
 import json
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.filesystem import Location, last_number
-from runledger.operators.positions import Offsets, from_offsets, offset_of
-from runledger.schema import MESSAGES, SCHEMAS
+from runledger.filesystem import Location
+from runledger.operators.positions import Offsets, from_offsets, message_file_partition
 from runledger.sources.files import BYTES_PER_BATCH, file_stream_reader
 from runledger.store.commits import Batch
 
 _SOURCE_FILE_HEADER = "source_file"
 _KAFKA_EARLIEST = -2
-_ROWS_PER_TASK = 1 << 33
-
-
-def with_positions(messages: DataFrame, next_offsets: Offsets) -> DataFrame:
-    """Give messages read from files a position without a shuffle: each task continues a partition of its own."""
-    place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    placed = messages.withColumn("msg_partition", F.spark_partition_id().cast("bigint"))
-    start = F.zeroifnull(offset_of(next_offsets, F.col("msg_partition")))
-    return placed.withColumn("msg_offset", start + place_in_task)
+_SENT = "payload binary, source_file string, broker_time timestamp"
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. The session needs Spark's Kafka connector."""
+    """A topic on a Kafka cluster. The session needs Spark's Kafka connector.
+
+    The connector can start at given offsets only if it is told one for each of the topic's `partitions`. Where their
+    number is unknown, a resumed stream starts at the earliest offsets and filters out what was consumed.
+    """
 
     servers: str
     name: str
+    partitions: int = 0
     messages_per_batch: int = 200_000_000
 
     def source_options(self, offsets: Offsets | None = None) -> dict[str, str]:
         """Read from the given offsets or else the earliest, and go on when retention has removed some."""
         start = "earliest"
-        if offsets:
+        if offsets and self.partitions:
             given = {int(partition): offset for partition, offset in offsets.items()}
-            start = json.dumps({self.name: {p: given.get(p, _KAFKA_EARLIEST) for p in range(max(given) + 1)}})
+            start = json.dumps({self.name: {p: given.get(p, _KAFKA_EARLIEST) for p in range(self.partitions)}})
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -52,7 +48,8 @@ class KafkaTopic:
         }
 
     def stream(self, spark: SparkSession, offsets: Offsets | None = None) -> DataFrame:
-        return self.as_messages(spark.readStream.format("kafka").options(**self.source_options(offsets)).load())
+        kafka_rows = spark.readStream.format("kafka").options(**self.source_options(offsets)).load()
+        return from_offsets(self.as_messages(kafka_rows), offsets or {})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages, as a table."""
@@ -82,53 +79,47 @@ class KafkaTopic:
 
 
 @dataclass(frozen=True)
-class FolderTopic:
-    """A topic kept as numbered Parquet segments, for one sender, on a file system that renames atomically."""
+class MessageFolder:
+    """Messages in Parquet files that Spark writes and reads. A message's position is its file and its row there."""
 
     path: str
     bytes_per_batch: int = BYTES_PER_BATCH
 
     def stream(self, spark: SparkSession, offsets: Offsets | None = None) -> DataFrame:
-        reader = file_stream_reader(spark, self.bytes_per_batch).schema(SCHEMAS[MESSAGES])
-        return from_offsets(reader.parquet(self._segments(spark).path), offsets or {})
+        reader = file_stream_reader(spark, self.bytes_per_batch).schema(_SENT)
+        return from_offsets(self._placed(reader.parquet(self._folder(spark).path)), offsets or {})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages, as a table."""
-        reader = spark.read.option("recursiveFileLookup", True)
-        return reader.schema(SCHEMAS[MESSAGES]).parquet(self._segments(spark).path)
+        reader = spark.read.option("recursiveFileLookup", True).schema(_SENT)
+        return self._placed(reader.parquet(self._folder(spark).path))
 
     def send(self, messages: DataFrame, batch: Batch) -> None:
-        """Send (`payload`, `source_file`) rows exactly once, as a segment that appears whole."""
-        spark = messages.sparkSession
-        segments = self._segments(spark)
+        """Send (`payload`, `source_file`) rows exactly once: each batch has a subfolder, which appears whole."""
+        sent = messages.select("payload", "source_file", F.current_timestamp().alias("broker_time"))
+        target = self._folder(messages.sparkSession) / f"{batch.stream_id}-{batch.batch_id:012d}"
+        if not target.exists():
+            target.create_folder(sent.write.parquet)
 
-        def segment(number: int) -> Location:
-            return segments / f"{number:012d}"
+    def _folder(self, spark: SparkSession) -> Location:
+        folder = Location(spark, self.path)
+        folder.make_folder()
+        return folder
 
-        last = last_number(segment)
-        note = (segment(last) / "_sent.json").read_json() if last else {"batch": None, "next_offsets": {}}
-        if note["batch"] == [batch.stream_id, batch.batch_id]:
-            return
-
-        draft = (Location(spark, self.path) / "drafts").new_folder("segment")
-        placed = with_positions(messages, note["next_offsets"]).withColumn("broker_time", F.current_timestamp())
-        placed.to(SCHEMAS[MESSAGES]).write.mode("append").parquet(draft.path)
-        written = spark.read.schema(SCHEMAS[MESSAGES]).parquet(draft.path)
-        ends = written.groupBy(F.col("msg_partition").cast("string")).agg(F.max("msg_offset") + 1).collect()
-        note = {"batch": [batch.stream_id, batch.batch_id], "next_offsets": note["next_offsets"] | dict(ends)}
-        (draft / "_sent.json").create_json(note)
-        draft.rename(segment(last + 1))
-
-    def _segments(self, spark: SparkSession) -> Location:
-        segments = Location(spark, self.path) / "segments"
-        segments.make_folder()
-        return segments
+    @staticmethod
+    def _placed(sent: DataFrame) -> DataFrame:
+        # Spark puts a random id in the name of every file that it writes.
+        partition = message_file_partition(F.col("_metadata.file_name")).alias("msg_partition")
+        offset = F.col("_metadata.row_index").alias("msg_offset")
+        return sent.select(partition, offset, "broker_time", "payload", "source_file")
 
 
-Topic = KafkaTopic | FolderTopic
+Topic = KafkaTopic | MessageFolder
 
 
 def open_topic(address: str) -> Topic:
-    """`kafka://host:port[,host:port]/name` names a Kafka topic; anything else is a folder."""
+    """`kafka://host:port[,host:port]/name[?partitions=N]` names a Kafka topic; anything else is a folder."""
     parts = urlsplit(address)
-    return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else FolderTopic(address)
+    if parts.scheme != "kafka":
+        return MessageFolder(address)
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), int(dict(parse_qsl(parts.query)).get("partitions", 0)))

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,9 +61,13 @@ class State:
             folders[table] = folders.get(table, []) + names
         return State(self.number + 1, folders, entry["marks"])
 
+    def next_batch(self, stream_id: str) -> Batch:
+        """The batch after the last one of a stream that is committed."""
+        return Batch(stream_id, self.marks.get("last_batches", {}).get(stream_id, -1) + 1)
+
     def has_batch(self, batch: Batch) -> bool:
         """True if the batch is committed already, as when Spark replays it after a late crash."""
-        last = self.marks.get("last_batches", {}).get(batch.stream_id, -1)
+        last = self.next_batch(batch.stream_id).batch_id - 1
         if batch.batch_id < last:
             # Spark replays only the last batch. An older number may now stand for other rows, and skipping loses them.
             raise RewoundCheckpoint(f"got batch {batch.batch_id} after {last}; start from a new checkpoint")
@@ -96,12 +100,15 @@ class TableSet:
     def folders(self, table: str) -> list[str]:
         return self.state().folders.get(table, [])
 
+    def schema(self, table: str) -> StructType:
+        return self.schemas[table]
+
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its folders."""
         paths = [self.path_of(name) for name in (self.folders(table) if folders is None else folders)]
         if not paths:
-            return literal_rows(self.spark, [], self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
+            return literal_rows(self.spark, [], self.schema(table))
+        return self.spark.read.schema(self.schema(table)).parquet(*paths, recursiveFileLookup=True)
 
     def written_since(self, earlier: TableSet, table: str) -> DataFrame:
         """The rows in folders that a table has gained since an earlier, pinned handle."""
@@ -119,15 +126,14 @@ class TableSet:
     def usage(self, table: str) -> dict[str, Usage]:
         """Files and bytes of each folder of a table, oldest first. Folders never change, so each is measured once."""
         known = self._usage.get(table, {})
-        self._usage[table] = {
-            name: known.get(name) or Location(self.spark, self.path_of(name)).usage() for name in self.folders(table)
-        }
+        self._usage[table] = {name: known.get(name) or self.location_of(name).usage() for name in self.folders(table)}
         return self._usage[table]
 
     def unused_folders(self) -> list[str]:
         """Folders left by rewrites and failed changes. They can go once no job that uses them is running."""
-        used = {name for names in self.state().folders.values() for name in names}
-        written = (f"{table}/{child}" for table in self.schemas for child in (self.root / table).children())
+        folders = self.state().folders
+        used, tables = {name for names in folders.values() for name in names}, sorted({*self.schemas, *folders})
+        written = (f"{table}/{child}" for table in tables for child in (self.root / table).children())
         return [self.path_of(name) for name in written if name not in used]
 
     def begin(self) -> Change:
@@ -137,6 +143,9 @@ class TableSet:
         """Own folders are named relative to the root, so the set can be moved; linked ones by their URI."""
         return folder if ":" in folder else f"{self.root.path}/{folder}"
 
+    def location_of(self, folder: str) -> Location:
+        return Location(self.spark, self.path_of(folder))
+
     def log_file(self, number: int) -> Location:
         return self.root / f"{_LOG}/{number:012d}.json"
 
@@ -157,7 +166,11 @@ class Change:
         self._added: dict[str, list[str]] = defaultdict(list)
         self._new_rows: dict[str, list[str]] = defaultdict(list)
         self._retired: list[str] = []
-        self._unwritten: dict[str, DataFrame] = {}
+        self._unwritten: dict[str, DataFrameWriter] = {}
+
+    @property
+    def has_rows(self) -> bool:
+        return bool(self._added)
 
     def append(self, table: str, rows: DataFrame, label: str = "") -> None:
         """Add rows by the table's schema: other columns are left out and absent ones are null.
@@ -166,10 +179,21 @@ class Change:
         """
         self._new_rows[table].append(self._new_folder(table, rows, label))
 
-    def replace(self, table: str, rows: DataFrame, folders: Sequence[str] | None = None, label: str = "") -> None:
-        """Put rows in place of the whole table, or of some of its folders."""
-        self._new_folder(table, rows, label)
-        self._retired += self.before.folders(table) if folders is None else folders
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        folders: Sequence[str] | None = None,
+        label: str = "",
+        subfolders: Sequence[str] = (),
+    ) -> None:
+        """Put rows in place of the whole table, or of some of its folders. Extra columns may name `subfolders`."""
+        self._new_folder(table, rows, label, subfolders)
+        self.retire(self.before.folders(table) if folders is None else folders)
+
+    def retire(self, folders: Sequence[str]) -> None:
+        """Take folders out of their tables. They stay on disk."""
+        self._retired += folders
 
     def link(self, table: str, path: str) -> None:
         """Count existing Parquet data as part of a table, without copying or changing it."""
@@ -180,7 +204,7 @@ class Change:
     def write(self) -> None:
         """Write the rows given so far, all tables side by side. Readers do not see them yet."""
         parts, self._unwritten = self._unwritten, {}
-        run_together(self.before.spark, [partial(rows.write.parquet, path) for path, rows in parts.items()])
+        run_together(self.before.spark, [partial(writer.parquet, path) for path, writer in parts.items()])
 
     def commit(self, batch: Batch | None = None) -> None:
         """Write what is left, make the change visible, and remember the micro-batch that it stands for."""
@@ -196,8 +220,9 @@ class Change:
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.before.root.path} was changed by another writer") from taken
 
-    def _new_folder(self, table: str, rows: DataFrame, label: str) -> str:
+    def _new_folder(self, table: str, rows: DataFrame, label: str, subfolders: Sequence[str] = ()) -> str:
         folder = f"{table}/{label}{uuid.uuid4().hex}"
-        self._unwritten[self.before.path_of(folder)] = rows.to(self.before.schemas[table])
+        schema = StructType([*self.before.schema(table), *(rows.schema[name] for name in subfolders)])
+        self._unwritten[self.before.path_of(folder)] = rows.to(schema).write.partitionBy(*subfolders)
         self._added[table].append(folder)
         return folder

@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
+from runledger.operators.positions import is_from_broker
 from runledger.plans.literals import literal_rows
-from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORDS, SCHEMAS
-from runledger.store.commits import Change, TableSet
-from runledger.store.lineage_rows import IDS_PER_RECORD, version_lineage
+from runledger.schema import (
+    DEAD_LETTERS,
+    FIELD_KINDS,
+    HISTORY,
+    LINEAGE,
+    OFFSETS,
+    POSITION,
+    RECORDS,
+    SCHEMAS,
+    TAKEN_FILES,
+    columns,
+)
+from runledger.store.commits import Batch, Change, TableSet
+from runledger.store.lineage_rows import IDS_PER_RECORD, run_subfolder, version_lineage
+from runledger.store.shared import SharedTable
 from runledger.store.spans import may_hold, span_label
 
-STORE_TABLES = (RECORDS, HISTORY, DEAD_LETTERS, LINEAGE, OFFSETS)
+STORE_TABLES = (RECORDS, HISTORY, DEAD_LETTERS, LINEAGE, OFFSETS, TAKEN_FILES)
 
 # Operations in the history: rows were added, rows were withdrawn, files were merged.
 WRITE, DELETE, OPTIMIZE = "WRITE", "DELETE", "OPTIMIZE"
 
+# Columns that a message has on its way into the store, besides those of the tables.
+_WORKING_COLUMNS = ("broker_time", "is_message", "is_valid", "is_stored", "window_start", "word", "bits", "outcome")
+
 
 def is_in_snapshot(version: int | Column | None, withdrawn_in: Column) -> Column:
     """True for a record that had been added by a version and not yet withdrawn. None is the current version."""
@@ -27,31 +45,70 @@ def is_in_snapshot(version: int | Column | None, withdrawn_in: Column) -> Column
     return (F.col("delta_version") <= version) & (withdrawn_in.isNull() | (withdrawn_in > version))
 
 
+def require_past(version: int | None, latest: int | None) -> None:
+    """A snapshot at a version that is still to come would change with the next append."""
+    if version is not None and (latest is None or version > latest):
+        raise ValueError(f"there is no version {version} yet; the latest is {latest}")
+
+
 def resume_offsets(offsets: DataFrame) -> DataFrame:
     """For each partition with a finished batch, the first offset that none has taken on."""
     return offsets.where("is_committed").groupBy("msg_partition").agg(F.max("until_offset").alias("resume_offset"))
 
 
 class Store(TableSet):
-    """Every record carries the version that added it, so a snapshot is a filter that Parquet can prune by."""
+    """Every record carries the version that added it, so a snapshot is a filter that Parquet can prune by.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a `shared_table`, each commit is followed by bringing a plain Parquet copy of the dataset there up to date.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shared_table: str = ""):
         super().__init__(spark, path, {table: SCHEMAS[table] for table in STORE_TABLES})
+        self.shared_table = SharedTable(spark, shared_table) if shared_table else None
+
+    def added_fields(self) -> dict[str, DataType]:
+        """The fields that records have beyond the usual nine. Rows from before a field was added have null in it."""
+        return {name: FIELD_KINDS[kind] for name, kind in self.state().marks.get("added_fields", {}).items()}
+
+    def add_fields(self, kinds: Mapping[str, str]) -> None:
+        """From now on keep more keys of each message, each as a text, number or boolean. Nothing is rewritten."""
+        change = self.begin()
+        known = change.marks.get("added_fields", {})
+        taken = {*SCHEMAS[RECORDS].names, *SCHEMAS[DEAD_LETTERS].names, *_WORKING_COLUMNS, *map(str.lower, known)}
+        new = {name: kind for name, kind in kinds.items() if known.get(name) != kind}
+        for name, kind in new.items():
+            if kind not in FIELD_KINDS or name.lower() in taken or not re.fullmatch(r"[A-Za-z]\w*", name):
+                raise ValueError(f"cannot add {name!r} as {kind!r}: it needs a new name and one of {list(FIELD_KINDS)}")
+            taken.add(name.lower())
+        if new:
+            change.marks["added_fields"] = known | new
+            change.commit()
+
+    def schema(self, table: str) -> StructType:
+        added = columns(**self.added_fields()) if table == RECORDS else []
+        return StructType([*super().schema(table), *added])
 
     def latest_version(self) -> int | None:
         return self.state().marks.get("version")
 
     def next_offsets(self) -> Mapping[str, int]:
-        """For each partition, named as text, the offset after the highest that a consumer has read."""
+        """For each partition of the broker, named as text, the offset after the highest that has been read."""
         return self.state().marks.get("next_offsets", {})
 
     def read_around(self, table: str, versions: range | None) -> DataFrame:
         """At least those rows of a table that belong to some versions. Folders without any are not even listed."""
         return self.read(table, [name for name in self.folders(table) if versions is None or may_hold(name, versions)])
 
+    def lineage_around(self, run_id: str) -> DataFrame:
+        """At least the lineage of one run. Of a merged folder, only the run's own bucket is listed."""
+        buckets = {name: run_subfolder(name, run_id) for name in self.folders(LINEAGE)}
+        present = [path for name, path in buckets.items() if path == name or self.location_of(path).exists()]
+        return self.read(LINEAGE, present)
+
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The dataset as it stood at a version, by default the current one."""
         store = self.pinned()
+        require_past(version, store.latest_version())
         records = store.read_around(RECORDS, None if version is None else range(version + 1))
         return records.where(is_in_snapshot(version, store.withdrawn_in()))
 
@@ -101,6 +158,9 @@ class Store(TableSet):
             if table in paths:
                 rows = self.spark.read.schema(SCHEMAS[table]).parquet(paths[table])
                 change.marks[mark] = rows.agg(F.max(column)).first()[0]
+        if OFFSETS in paths:
+            ranges = self.spark.read.schema(SCHEMAS[OFFSETS]).parquet(paths[OFFSETS])
+            change.advance_offsets(dict(resume_offsets(ranges.where(is_from_broker())).collect()))
         change.commit()
 
     def branch_from(self, other: Store, tables: Sequence[str]) -> None:
@@ -142,6 +202,29 @@ class StoreChange(Change):
         self.append(LINEAGE, version_lineage(records, batch_label, row_count, git_sha, first_id), label)
         return version
 
+    def advance_offsets(self, offsets: Mapping[int, int]) -> None:
+        """Note how far the broker's partitions have been read. Other partitions never go on, and are not noted."""
+        known = self.marks.get("next_offsets", {})
+        reached = {str(partition): offset for partition, offset in offsets.items() if partition >= 0}
+        self.marks["next_offsets"] = known | {key: max(end, known.get(key, end)) for key, end in reached.items()}
+
+    def append_with_versions(self, records: DataFrame) -> None:
+        """Add records that have their `delta_version` already, as when a dataset is moved from elsewhere."""
+        first, last = records.agg(F.min("delta_version"), F.max("delta_version")).first()
+        if first is not None:
+            self.append(RECORDS, records, span_label(first, last))
+            self.skip_versions_to(last)
+
+    def skip_versions_to(self, version: int | None) -> None:
+        """Let new versions follow one that is in use, although the history may not know of it."""
+        self.marks["version"] = max((v for v in (version, self.marks.get("version")) if v is not None), default=None)
+
+    def commit(self, batch: Batch | None = None) -> None:
+        super().commit(batch)
+        if shared_table := self.before.shared_table:
+            store = self.before.pinned(self.before.state().number + 1)
+            shared_table.catch_up(store, is_in_snapshot(None, store.withdrawn_in()))
+
     def withdraw(self, fields: Mapping[str, str], through_version: int) -> int:
         """Hide, from a new version on, the records up to `through_version` that have these field values."""
         version = self.take_versions()

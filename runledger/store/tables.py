@@ -1,7 +1,7 @@
 """One way in to the tables of an installation, whether they are a live store or plain Parquet."""
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from runledger import schema
 from runledger.filesystem import Location
 from runledger.plans.parallel import spread
 from runledger.plans.scratch import scratch_folder
-from runledger.store.dataset import STORE_TABLES, Store, is_in_snapshot
+from runledger.store.dataset import STORE_TABLES, Store, is_in_snapshot, require_past
 
 Reader = Callable[[], DataFrame]
 
@@ -43,6 +43,10 @@ class Tables:
             return self._elsewhere[name]()
         return read_plain(self._spark, name, self._path(name))
 
+    def lineage_around(self, run_id: str) -> DataFrame:
+        """The lineage of one run, and perhaps of others."""
+        return self._store.lineage_around(run_id) if self._is_store else self.lineage
+
     def plain_paths(self, names: Sequence[str] = STORE_TABLES) -> dict[str, str]:
         """The paths of those named tables that are there as plain Parquet."""
         return {name: self._path(name) for name in names if Location(self._spark, self._path(name)).exists()}
@@ -51,16 +55,25 @@ class Tables:
         """The dataset as it stood at a version, by default the current one."""
         if self._is_store:
             return self._store.snapshot(version)
+        if version is not None:
+            require_past(version, self.history.agg(F.max("delta_version")).first()[0])
+        return self._plain_snapshot(version)
+
+    def _plain_snapshot(self, version: int | None) -> DataFrame:
         return self.read(schema.RECORDS).where(is_in_snapshot(version, withdrawn_in=F.lit(None)))
 
     def snapshot_before(self, time: datetime) -> DataFrame:
         """The dataset as it stood just before a time; empty if nothing had been committed by then."""
+        if time > datetime.now(UTC):
+            raise ValueError(f"{time} is still to come, so the dataset may yet change before it")
         version = self.history.where(F.col("committed_at") < time).agg(F.max("delta_version")).first()[0]
-        return self.records.limit(0) if version is None else self.snapshot(version)
+        if version is None:
+            return self.records.limit(0)
+        return self._store.snapshot(version) if self._is_store else self._plain_snapshot(version)
 
-    def trial_store(self, *names: str) -> Store:
+    def trial_store(self, *names: str, shared_table: str = "") -> Store:
         """A scratch store that starts from some of these tables, for running a job without changing them."""
-        store = Store(self._spark, scratch_folder(self._spark, "store").path)
+        store = Store(self._spark, scratch_folder(self._spark, "store").path, shared_table)
         if names and self._is_store:
             store.branch_from(self._store, names)
         elif names:

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from runledger.ingest.dead_letters import as_messages, check_messages, dead_letters
-from runledger.ingest.stamping import RUN_ID_DIGITS, stamp_lines
+from runledger.ingest.stamping import RUN_ID_DIGITS
 from runledger.ingest.validation import Rule, standard_rules
 from runledger.maintenance.compaction import compact
-from runledger.operators.positions import Offsets, from_offsets, pack, with_membership
+from runledger.operators import positions
 from runledger.plans.literals import literal_rows
 from runledger.plans.scratch import materialize
 from runledger.schema import DEAD_LETTERS, OFFSETS, SCHEMAS, UNKNOWN_CODE_VERSION
-from runledger.sources.topics import Topic, with_positions
+from runledger.sources.topics import Topic
 from runledger.store.commits import Batch
 from runledger.store.dataset import WRITE, Store, StoreChange, resume_offsets
+from runledger.streaming.folder_jobs import FolderJob
 from runledger.streaming.jobs import MicroBatchJob, remembered
 
 logger = logging.getLogger(__name__)
@@ -49,25 +50,28 @@ class Consumer(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         change = self.store.begin()
-        if change.before.state().has_batch(batch):
-            return
-        checked = self._check(rows).persist()
+        if not change.before.state().has_batch(batch):
+            self.store_batch(change, rows, batch)
+
+    def store_batch(self, change: StoreChange, messages: DataFrame, batch: Batch) -> None:
+        """Add the messages to a change and commit it, unless it is still empty then."""
+        checked = self._check(messages, change.before).persist()
         try:
-            partitions = _tally_partitions(checked)
-            if partitions:
+            if partitions := _tally_partitions(checked):
                 self._write(change, checked, partitions, batch)
+            if change.has_rows:
                 change.commit(batch)
         finally:
             checked.unpersist()
         if self.compact_every and (batch.batch_id + 1) % self.compact_every == 0:
             compact(self.store)
 
-    def _check(self, messages: DataFrame) -> DataFrame:
+    def _check(self, messages: DataFrame, store: Store) -> DataFrame:
         """The checked messages. One that is passed over has a null verdict, so it goes to neither table."""
-        checked = check_messages(messages, self.rules)
+        checked = check_messages(messages, self.rules, store.added_fields())
         if self.already_stored is None:
             return checked
-        flagged = with_membership(checked, self.already_stored, "is_stored")
+        flagged = positions.with_membership(checked, self.already_stored, "is_stored")
         return flagged.withColumn("is_valid", F.when(~F.col("is_stored"), F.col("is_valid")))
 
     def _write(self, change: StoreChange, checked: DataFrame, partitions: list[Row], batch: Batch) -> None:
@@ -83,29 +87,33 @@ class Consumer(MicroBatchJob):
         if good:
             git_sha = min((row.git_sha for row in partitions if row.git_sha is not None), default=None)
             version = change.append_version(checked.where("is_valid"), str(batch.batch_id), good, git_sha)
-        _save_offsets(change, partitions, batch, now)
+        if resumable := [row for row in partitions if row.is_resumable]:
+            _save_offsets(change, resumable, batch, now)
         change.log(version, WRITE, stream_id=batch.stream_id, batch_id=batch.batch_id, good_rows=good, bad_rows=bad)
         logger.info("batch %d: %d good, %d bad, version %s", batch.batch_id, good, bad, version)
 
 
-class FileConsumer(MicroBatchJob):
-    """The whole flow without a topic in between: stamps the stream of `watch_folder` for a consumer.
+class FileConsumer(FolderJob):
+    """The whole flow without a topic in between. Files are noted as taken in the commit that stores their lines.
 
     A line that is no JSON object is passed on as it is, and so ends in the dead letters with its text.
     """
 
     def __init__(self, consumer: Consumer, git_sha: str = UNKNOWN_CODE_VERSION, run_id_digits: int = RUN_ID_DIGITS):
+        super().__init__(consumer.store, git_sha, run_id_digits)
         self.consumer = consumer
-        self.git_sha = git_sha
-        self.run_id_digits = run_id_digits
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        stamped = stamp_lines(rows, self.git_sha, self.run_id_digits)
-        self.consumer.process(with_positions(stamped, self.consumer.store.next_offsets()), batch)
+    def take(self, parts: DataFrame, size: int, batch: Batch) -> None:
+        change = self.consumer.store.begin()
+        state = change.before.state()
+        partition = F.lit(positions.watched_partition(state.number + 1))
+        self.note_taken(change, parts.withColumn("msg_partition", partition))
+        lines = self.stamped(parts, size).withColumn("msg_partition", partition)
+        self.consumer.store_batch(change, lines, state.next_batch(batch.stream_id))
 
 
 class ResumePoint(NamedTuple):
-    offsets: Offsets
+    offsets: positions.Offsets
     already_stored: DataFrame
 
 
@@ -113,15 +121,17 @@ def resume_point(store: Store, checkpoint: str) -> ResumePoint:
     """Where a consumer with a new checkpoint must go on in order to take over a store.
 
     Each partition resumes at its last committed offset. An unfinished batch may have left rows beyond that;
-    their positions are `already_stored`. The point is tied to the checkpoint, so restarts find the same one.
+    their positions are `already_stored`, as are those that a backfill has stored since. The offsets are tied to the
+    checkpoint, so restarts find the same ones. Files of messages are told apart by their positions alone.
     """
     taken_over = store.pinned(remembered(store.spark, checkpoint, "takeover_commit", store.state().number))
-    offsets = dict(resume_offsets(taken_over.read(OFFSETS)).collect())
-    return ResumePoint(offsets, materialize(pack(from_offsets(taken_over.positions(), offsets))))
+    offsets = dict(resume_offsets(taken_over.read(OFFSETS).where(positions.is_from_broker())).collect())
+    beyond = positions.from_offsets(store.positions().where(~positions.is_from_watched_folder()), offsets)
+    return ResumePoint(offsets, materialize(positions.pack(beyond)))
 
 
 def _tally_partitions(checked: DataFrame) -> list[Row]:
-    """One row per topic partition, which is all that a batch sends back from the executors."""
+    """One row per partition, which is all that a batch sends back from the executors."""
     is_valid = F.col("is_valid")
     tallies = checked.groupBy("msg_partition").agg(
         F.count_if(is_valid).alias("good"),
@@ -130,15 +140,14 @@ def _tally_partitions(checked: DataFrame) -> list[Row]:
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
     )
-    return tallies.collect()
+    return tallies.withColumn("is_resumable", ~positions.is_from_watched_folder()).collect()
 
 
 def _save_offsets(change: StoreChange, partitions: list[Row], batch: Batch, planned_at: datetime) -> None:
     """Record the ranges read. Each starts where the last ended, so offsets lost in between stay on the books."""
-    next_offsets, ranges = dict(change.before.next_offsets()), []
+    next_offsets, ranges = change.before.next_offsets(), []
     for row in partitions:
         expected = next_offsets.get(str(row.msg_partition), row.first_offset)
-        next_offsets[str(row.msg_partition)] = max(expected, row.last_offset + 1)
         ranges.append(
             {
                 "stream_id": batch.stream_id,
@@ -151,4 +160,4 @@ def _save_offsets(change: StoreChange, partitions: list[Row], batch: Batch, plan
             }
         )
     change.append(OFFSETS, literal_rows(change.before.spark, ranges, SCHEMAS[OFFSETS]))
-    change.marks["next_offsets"] = next_offsets
+    change.advance_offsets({row.msg_partition: row.last_offset + 1 for row in partitions})

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from runledger.filesystem import Location
 from runledger.ingest.batching import TRIGGER_SECONDS
+from runledger.plans.scratch import scratch_scope
 from runledger.session import default_settings
 from runledger.sources.files import small_file_settings
 from runledger.store.commits import Batch
@@ -63,8 +64,13 @@ class MicroBatchJob(StreamingJob):
 
     def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         stream_id = remembered(stream.sparkSession, checkpoint, "stream_id", uuid.uuid4().hex)
+
+        def handle(rows: DataFrame, number: int) -> None:
+            with scratch_scope():
+                self.process(rows, Batch(stream_id, number))
+
         with _SETTING_UP:
-            return stream.writeStream.foreachBatch(lambda rows, number: self.process(rows, Batch(stream_id, number)))
+            return stream.writeStream.foreachBatch(handle)
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:

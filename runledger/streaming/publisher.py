@@ -1,23 +1,35 @@
-"""The publisher: from the lines of a watched folder to stamped messages on a topic."""
+"""The publisher: from the files of a watched folder to stamped messages on a topic."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.ingest.stamping import RUN_ID_DIGITS, stamp_lines
-from runledger.schema import TEXT, UNKNOWN_CODE_VERSION, columns
+from runledger.ingest.stamping import RUN_ID_DIGITS
+from runledger.schema import INSTANT, LONG, SCHEMAS, TAKEN_FILES, TEXT, UNKNOWN_CODE_VERSION, columns
 from runledger.sources.topics import Topic
 from runledger.store.commits import Batch, TableSet
-from runledger.streaming.jobs import MicroBatchJob
+from runledger.streaming.folder_jobs import FolderJob
 
 logger = logging.getLogger(__name__)
 
-_BAD_LINES = "bad_lines"
+_BAD_LINES, _SENDING = "bad_lines", "sending"
+_TABLES = {
+    TAKEN_FILES: SCHEMAS[TAKEN_FILES],
+    _BAD_LINES: columns(source_file=TEXT, line=TEXT),
+    _SENDING: columns(
+        folder=TEXT, source_file=TEXT, file_bytes=LONG, modified_at=INSTANT, run_id=TEXT, part=LONG, part_id=LONG
+    ),
+}
 
 
-class Publisher(MicroBatchJob):
-    """Takes the stream of `watch_folder`. A line that is no JSON object is kept at `aside`; its file goes on."""
+class Publisher(FolderJob):
+    """Publishes each file once. A line that is no JSON object is set aside, and its file goes on.
+
+    Such lines and the list of published files are kept at `aside`. Sending and committing cannot be one step, so the
+    files are first noted as being sent. After a crash exactly those are sent again, as the same batch.
+    """
 
     def __init__(
         self,
@@ -27,28 +39,43 @@ class Publisher(MicroBatchJob):
         git_sha: str = UNKNOWN_CODE_VERSION,
         run_id_digits: int = RUN_ID_DIGITS,
     ):
+        super().__init__(TableSet(spark, aside, _TABLES), git_sha, run_id_digits)
         self.topic = topic
-        self.git_sha = git_sha
-        self.run_id_digits = run_id_digits
-        self._aside = TableSet(spark, aside, {_BAD_LINES: columns(source_file=TEXT, line=TEXT)})
 
     def bad_lines(self) -> DataFrame:
         """The lines that were set aside, with their files."""
-        return self._aside.read(_BAD_LINES)
+        return self.tables.read(_BAD_LINES)
+
+    def published_files(self) -> DataFrame:
+        """Each published file's name, size, modification time and `run_id`."""
+        return self.tables.read(TAKEN_FILES).drop("msg_partition")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        change = self._aside.begin()
-        if change.before.state().has_batch(batch):
+        self._send_noted_files()
+        super().process(rows, batch)
+
+    def take(self, parts: DataFrame, size: int, batch: Batch) -> None:
+        change = self.tables.begin()
+        change.append(_SENDING, parts)
+        change.marks[_SENDING] = {"name": uuid.uuid4().hex, "size": size}
+        change.commit()
+        self._send_noted_files()
+
+    def _send_noted_files(self) -> None:
+        change = self.tables.begin()
+        if not (noted := change.marks.pop(_SENDING, None)):
             return
-        stamped = stamp_lines(rows, self.git_sha, self.run_id_digits).persist()
+        parts, is_message = change.before.read(_SENDING), F.col("is_message")
+        stamped = self.stamped(parts, noted["size"]).persist()
         try:
-            is_message = F.col("is_message")
             published, set_aside = stamped.agg(F.count_if(is_message), F.count_if(~is_message)).first()
             if published:
-                self.topic.send(stamped.where(is_message), batch)
+                self.topic.send(stamped.where(is_message), Batch(noted["name"], change.before.state().number))
             if set_aside:
                 change.append(_BAD_LINES, stamped.where(~is_message).withColumnRenamed("payload", "line"))
-            change.commit(batch)
+            self.note_taken(change, parts)
+            change.retire(change.before.folders(_SENDING))
+            change.commit()
         finally:
             stamped.unpersist()
-        logger.info("batch %d: published %d messages, set %d lines aside", batch.batch_id, published, set_aside)
+        logger.info("published %d messages, set %d lines aside", published, set_aside)

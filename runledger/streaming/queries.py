@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.lineage.lookups import summarise_runs
-from runledger.operators.positions import from_offsets
-from runledger.plans.scratch import scratch_path
+from runledger.operators.positions import from_offsets, pack
+from runledger.plans.scratch import materialize, scratch_path
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORD_FIELDS, RECORDS
 from runledger.store.dataset import Store
 from runledger.store.tables import Source, tables_of
@@ -65,6 +65,23 @@ def consume_resume_from_checkpoint(spark: SparkSession, source: Source) -> DataF
     )
 
 
+def evolve_dataset_schema(
+    spark: SparkSession, source: Source, fields: str = "corner:text,temp_c:number,converged:boolean"
+) -> DataFrame:
+    """Add fields to the dataset, consume what it lacks of the topic, and read old and new rows as one table."""
+    tables = tables_of(spark, source)
+    store = tables.trial_store(RECORDS, HISTORY)
+    change = store.begin()
+    change.skip_versions_to(store.read(RECORDS).agg(F.max("delta_version")).first()[0])
+    change.commit()
+    old_version = F.when(F.col("delta_version") <= F.lit(store.latest_version()), F.col("delta_version"))
+
+    store.add_fields(dict(field.partition(":")[::2] for field in fields.split(",")))
+    replay(Consumer(store, already_stored=materialize(pack(store.read(RECORDS)))), tables.messages)
+    shown = [*RECORD_FIELDS, *store.added_fields(), *POSITION, "delta_version"]
+    return store.snapshot().select(*shown, old_version.alias("old_version"))
+
+
 def latest_results_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The newest result per cell, metric and tool: loaded from the dataset, then updated from the topic."""
     tables = tables_of(spark, source)

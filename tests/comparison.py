@@ -11,17 +11,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from runledger.schema import SCHEMAS
-
 _PRINTING = threading.Lock()
 
 
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(tables_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(tables_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from runledger.cli import main
 from runledger.settings import Settings
-from tests.rows import payload, tuples
+from tests.rows import message, payload, tuples, write_tables
 
 
 @pytest.fixture
@@ -77,6 +77,10 @@ def test_a_topic_is_backfilled_and_monitored(run, tmp_path):
     run("publish", "--once")
     assert "latest version: 0" in run("backfill")
     assert "true" in run("monitor", "reject-rates", tmp_path / "rates", "--once", "--set", "alert_messages=3")
+    (tmp_path / "watch_folder" / "later.json").write_bytes(payload())
+    run("publish", "--once")
+    run("monitor", "reject-rates", tmp_path / "rates", "--once")
+    assert f"{tmp_path}/rates/rows/" in run("unused")
     assert "choose from" in run("monitor", "weather", tmp_path / "none", status=2)
 
 
@@ -106,3 +110,32 @@ def test_reports_take_parameters_and_run_on_an_adopted_store(run, spark, sample_
     assert "yield_rate" in run("report", "yield_rollup", "--spec-limits", f"{sample_dir}/spec_limits.parquet")
     assert "sweep.json" in run("report", "file_publish_counts")
     assert "no parameter 'colour'" in run("report", "lineage_latest", "--set", "colour=red", status=2)
+
+
+@pytest.mark.parametrize(
+    "order",
+    [
+        "ingest archive consume redrive backfill",
+        "archive ingest redrive backfill consume",
+        "consume publish backfill consume archive ingest ingest",
+    ],
+)
+def test_every_line_and_message_is_stored_once_in_any_order_of_jobs(run, store, tmp_path, order):
+    archived = [message(offset, cell_name="archived", value=value) for offset, value in enumerate([1, 2, 3, 500, 5000])]
+    archive = write_tables(tmp_path / "archive", topic_messages=archived) + "/topic_messages.parquet"
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "sweep.json").write_bytes(b"\n".join(payload(cell_name="sent", value=x) for x in (1, 5000)))
+    jobs = {
+        "publish": ["publish", "--once", "--watch-folder", tmp_path / "other"],
+        "ingest": ["ingest", "--once"],
+        "archive": ["backfill", "--messages", archive],
+        "backfill": ["backfill"],
+        "consume": ["consume", "--once", "--resume"],
+        "redrive": ["redrive", "--upper-bound", 1000],
+    }
+    for job in ["publish"] * ("publish" not in order) + order.split() + ["redrive"]:
+        run(*jobs[job])
+
+    assert tuples(store.snapshot().groupBy("cell_name").count()) == [("archived", 4), ("ring_v1", 3), ("sent", 1)]
+    assert tuples(store.dead_letters(), "original_record.cell_name") == [("archived",), ("sent",)]
+    assert store.next_offsets() == {"0": 5}

@@ -9,11 +9,14 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from runledger.ingest.validation import standard_rules
+from runledger.maintenance.compaction import compact
+from runledger.maintenance.redrive import redrive
 from runledger.operators.positions import from_offsets
 from runledger.quality import accounts
 from runledger.quality import queries as quality
 from runledger.schema import HISTORY, LINEAGE, OFFSETS, RECORD_FIELDS
-from runledger.sources.topics import FolderTopic
+from runledger.sources.topics import MessageFolder
 from runledger.store.commits import Batch
 from runledger.store.dataset import STORE_TABLES, StoreChange
 from runledger.store.tables import Tables
@@ -48,7 +51,7 @@ def test_offsets_lost_between_batches_stay_on_the_books(spark, store, feed):
 
 
 def test_dead_letters_keep_record_error_and_bytes(spark, store, feed, tmp_path):
-    failures = FolderTopic(str(tmp_path / "failures"))
+    failures = MessageFolder(str(tmp_path / "failures"))
     too_large = message(0, value=1e16)
     feed.deliver(Consumer(store, dead_letter_topic=failures), too_large, message(1, payload=GARBAGE), message(2))
 
@@ -186,7 +189,7 @@ def test_the_consumer_compacts_its_own_store(store, feed):
 
 
 def test_a_triggered_consumer_runs_until_it_is_stopped(spark, store, tmp_path):
-    topic = FolderTopic(str(tmp_path / "topic"))
+    topic = MessageFolder(str(tmp_path / "topic"))
     query = Consumer(store).start(topic.stream(spark), str(tmp_path / "checkpoint"), trigger_seconds=1)
     try:
         topic.send(messages(spark, message(0)), Batch("sender", 0))
@@ -204,3 +207,25 @@ def test_a_replayed_table_is_counted_batch_by_batch(spark, tmp_path):
     topic = [message(offset, payload=GARBAGE) if bad else message(offset) for offset, bad in enumerate(is_bad)]
     counts = queries.consume_batch_counts(spark, write_tables(tmp_path, topic_messages=topic))
     assert tuples(counts) == [(0, 2, 1, 0), (1, 0, 3, None), (2, 2, 1, 1)]
+
+
+def test_added_fields_are_kept_from_then_on(store, feed):
+    kinds, sent = {"corner": "text", "temp_c": "number", "converged": "boolean"}, {"corner": "ss", "temp_c": 85}
+    feed.deliver(Consumer(store), message(0, **sent))
+    store.add_fields(kinds)
+    store.add_fields(kinds)
+    mistyped = message(2, corner=[1], temp_c="85", converged="true")
+    feed.deliver(Consumer(store), message(1, **sent, converged=False), mistyped, message(3, value=500, converged=True))
+    redrive(store, standard_rules(-1000, 1000))
+    compact(store)
+
+    assert tuples(store.snapshot(), "msg_offset", "value", *kinds) == [
+        (0, 1.5, None, None, None),
+        (1, 1.5, "ss", 85.0, False),
+        (2, 1.5, "[1]", None, None),
+        (3, 500.0, None, None, True),
+    ]
+    assert tuples(store.snapshot(0), "msg_offset") == [(0,)]
+    for unusable in ({"Value": "number"}, {"corner": "number"}, {"shape": "list"}, {"a.b": "text"}):
+        with pytest.raises(ValueError, match="cannot add"):
+            store.add_fields(unusable)

@@ -1,14 +1,13 @@
 """Jobs that fill, correct or tidy a store. Each is all or nothing, and running it again changes nothing."""
 
-import json
+from itertools import pairwise
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from runledger.functions.aggregates import version_range
 from runledger.ingest.backfill import backfill
 from runledger.ingest.batching import batch_lineage
-from runledger.ingest.migration import import_delta_table
 from runledger.ingest.validation import standard_rules
 from runledger.lineage import queries as lineage
 from runledger.maintenance.compaction import compact, compact_and_report, data_files
@@ -17,9 +16,10 @@ from runledger.maintenance.lineage_upkeep import repair_lineage, sync_lineage
 from runledger.maintenance.redrive import redrive
 from runledger.maintenance.retraction import affected_runs, retract_release
 from runledger.quality.audit import lineage_audit
-from runledger.schema import LINEAGE_LOG, OFFSETS
+from runledger.schema import LINEAGE, LINEAGE_LOG, RECORDS
 from runledger.store.commits import Batch
-from runledger.store.dataset import STORE_TABLES, StoreChange
+from runledger.store.dataset import STORE_TABLES, Store, StoreChange
+from runledger.store.spans import only, span_label
 from runledger.store.tables import Tables
 from runledger.streaming.consumer import Consumer
 from tests.rows import at, dataset, dicts, letter, message, messages, record, stored, table, tuples, write_tables
@@ -58,6 +58,7 @@ def test_backfill_writes_what_a_triggered_consumer_would(spark, store):
     expected = batch_lineage(messages(spark, *topic)).drop("batch_id")
     assert tuples(store.lineage(), *expected.columns) == tuples(expected)
 
+    assert store.next_offsets() == {"0": 4}
     filled = store.state()
     backfill(store, messages(spark, *topic))
     assert store.state() == filled
@@ -190,37 +191,76 @@ def test_the_first_copy_of_a_record_stays(spark):
     assert without_copies(cleaned).count() == 4
 
 
-@pytest.fixture
-def delta_table(tmp_path):
-    """A made-up Delta table: two appends, then a compaction. Further commits can be added."""
-    folder = tmp_path / "delta"
-    (folder / "_delta_log").mkdir(parents=True)
-
-    def add(name, offsets, is_new=True):
-        rows = pa.Table.from_pylist([record(offset=offset) for offset in offsets])
-        pq.write_table(rows.append_column("partition", pa.array([2] * len(offsets), pa.int32())), folder / name)
-        return {"add": {"path": name, "dataChange": is_new}}
-
-    def commit(operation, *actions):
-        version = len(list((folder / "_delta_log").iterdir()))
-        info = {"commitInfo": {"timestamp": int(at(version).timestamp() * 1000), "operation": operation}}
-        (folder / "_delta_log" / f"{version:020d}.json").write_text("\n".join(map(json.dumps, [info, *actions])))
-        return str(folder)
-
-    commit("WRITE", {"protocol": {"minReaderVersion": 1}}, add("a.parquet", [0, 1]))
-    commit("WRITE", add("b.parquet", [2]))
-    commit("OPTIMIZE", {"remove": {"path": "a.parquet", "dataChange": False}}, add("c.parquet", [0, 1], is_new=False))
-    return commit
-
-
-def test_an_imported_delta_table_keeps_its_versions(store, delta_table):
-    import_delta_table(store, delta_table("SET TBLPROPERTIES"))
-    assert tuples(store.snapshot(), "delta_version", "msg_partition", "msg_offset") == [(0, 2, 0), (0, 2, 1), (1, 2, 2)]
-    assert sorted(row["committed_at"] for row in dicts(store.history())) == [at(0), at(1), at(2), at(3)]
-    assert (store.latest_version(), tuples(store.read(OFFSETS), "until_offset")) == (3, [(3,)])
-
-
-def test_a_delta_table_with_deletes_is_refused(store, delta_table):
-    with pytest.raises(ValueError, match="deleted or updated"):
-        import_delta_table(store, delta_table("DELETE", {"remove": {"path": "b.parquet", "dataChange": True}}))
-    assert store.latest_version() is None
+def test_compacted_record_files_share_versions_only_at_their_ends(spark, store):
+    change = store.begin()
+    change.append_with_versions(dataset(spark, [{"delta_version": n % 40} for n in range(800)]).repartition(16))
+    change.commit()
+    compact(store, target_bytes=sum(use.bytes for use in store.usage(RECORDS).values()) // 4)
+
+    spans = tuples(store.read(RECORDS).groupBy(F.input_file_name()).agg(*version_range()), "first_version", "last_version")
+    assert 1 < len(spans) <= 5
+    assert all(last <= following for (_, last), (following, _) in pairwise(spans))
+
+
+def test_a_lookup_by_run_skips_most_files_of_compacted_lineage(spark, store):
+    change = store.begin()
+    rows = [entry(n % 7, f"run_{n % 200}", id=n) for n in range(400)]
+    change.append(LINEAGE, table(spark, LINEAGE, rows).repartition(40), span_label(0, 6))
+    change.commit()
+    compact(store)
+
+    found = lineage.lineage_by_run(spark, store.root.path, "run_7")
+    assert tuples(found, "delta_version") == [(0,), (4,)]
+    assert len(found.inputFiles()) <= len(store.lineage().inputFiles()) / 8
+    assert store.read_around(LINEAGE, only(7)).inputFiles() == []
+    assert store.lineage().count() == 400
+
+
+@pytest.mark.parametrize("job", ["repair", "sync"])
+def test_lineage_upkeep_leaves_sound_folders_and_all_labels_in_place(spark, store, job):
+    change = store.begin()
+    change.append_with_versions(dataset(spark, [{"delta_version": version} for version in range(3)]))
+    change.append(LINEAGE, table(spark, LINEAGE, [entry(0, "run_a", id=1)]), span_label(0, 0))
+    change.append(LINEAGE, table(spark, LINEAGE, [entry(1, "run_a", id=n) for n in (2, 3)]), span_label(1, 1))
+    change.take_lineage_ids(3)
+    change.commit()
+    sound, repeated = store.folders(LINEAGE)
+    repair_lineage(store) if job == "repair" else sync_lineage(store, table(spark, LINEAGE_LOG, [entry(2, "run_a")]))
+
+    assert sound in store.folders(LINEAGE) and repeated not in store.folders(LINEAGE)
+    assert [tuples(store.read_around(LINEAGE, only(version)), "id") for version in range(3)] == [[(1,)], [(2,)], [(4,)]]
+    assert tuples(store.lineage_around("run_a"), "id") == [(1,), (2,), (4,)]
+    assert store.lineage_around("run_b").where("run_id = 'run_b'").isEmpty()
+
+
+def test_a_snapshot_that_could_still_change_is_refused(spark, store, tmp_path):
+    consume(store, [message(0)])
+    plain = Tables(spark, write_tables(tmp_path / "plain", dataset_commits=[{"delta_version": 0}]))
+    for tables in (Tables(spark, store.root.path), plain):
+        tables.snapshot(0)
+        with pytest.raises(ValueError, match="no version 1 yet"):
+            tables.snapshot(1)
+        with pytest.raises(ValueError, match="still to come"):
+            tables.snapshot_before(at(100_000 * DAY))
+
+
+def test_outside_readers_of_the_shared_table_see_committed_rows_once(spark, tmp_path):
+    def offsets_seen():
+        return [offset for (offset,) in tuples(spark.read.parquet(str(tmp_path / "shared")), "msg_offset")]
+
+    store = Store(spark, str(tmp_path / "store"), str(tmp_path / "shared"))
+    consume(store, [message(0)], [message(1, tool_version="1.1"), message(2, value=None)])
+    compact(store)
+    broken_off = store.begin()
+    broken_off.append_with_versions(store.snapshot())
+    broken_off.write()
+    assert offsets_seen() == [0, 1]
+
+    # A writer that does not know of the table stands in for one that crashed before it could copy its commit.
+    Consumer(Store(spark, store.root.path)).process(messages(spark, message(3)), Batch("other", 0))
+    Consumer(store).process(messages(spark, message(4)), Batch("other", 1))
+    assert offsets_seen() == [0, 1, 3, 4]
+
+    retract_release(store, "Solver", "1.1")
+    assert offsets_seen() == [0, 3, 4]
+    assert (store.snapshot(1).count(), len(store.shared_table.unused_folders())) == (2, 1)

@@ -6,13 +6,16 @@ import re
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from runledger.ingest.stamping import file_publish_counts, stamp_lines
+from runledger.ingest.stamping import file_publish_counts, run_id_of_file, stamp_lines, unparsable_lines
+from runledger.operators.positions import from_offsets
 from runledger.quality import accounts
 from runledger.schema import LANDED_FILES, STAMP_FIELDS
-from runledger.sources.files import watch_folder
-from runledger.sources.topics import FolderTopic, KafkaTopic, open_topic
-from runledger.store.commits import Batch
+from runledger.sources.files import PART_BYTES, read_folder, watch_folder
+from runledger.sources.topics import MessageFolder, KafkaTopic, open_topic
+from runledger.store.commits import Batch, Change
 from runledger.streaming.consumer import Consumer, FileConsumer
 from runledger.streaming.publisher import Publisher
 from tests.rows import START, dicts, frame, message, messages, table, tuples
@@ -41,7 +44,7 @@ def land(spark, tmp_path):
 
 @pytest.fixture
 def publisher(spark, tmp_path):
-    return Publisher(spark, FolderTopic(str(tmp_path / "topic")), str(tmp_path / "aside"), git_sha="1234abc")
+    return Publisher(spark, MessageFolder(str(tmp_path / "topic")), str(tmp_path / "aside"), git_sha="1234abc")
 
 
 def test_stamps_replace_old_ones_and_all_other_members_stay(spark):
@@ -50,9 +53,11 @@ def test_stamps_replace_old_ones_and_all_other_members_stay(spark):
         '\t{"value": NaN, "tool": null, "extra": {"run_id": "inner", "list": [1, "]"]}} ',
         '{"run_id": "stale", "note": "\\"git_sha\\": 1,", "git_sha": {"a": [1, 2]}, "ingested_at": null}',
         '{"run_id": 1, "größe": 1.10, "run_id": 2}',
+        '{"deep": ' + '[{"a": ' * 50 + '"}, "' + "}]" * 50 + ', "run_id": "stale", "git_sha": ' + "[" * 99 + "]" * 99 + "}",
     ]
     started = datetime.now(UTC)
     rows = frame(spark, "source_file string, line string", [(str(place), line) for place, line in enumerate(lines)])
+    rows = rows.withColumns({"file_bytes": F.lit(1), "modified_at": F.lit(START)}).withColumn("run_id", run_id_of_file())
     for row in dicts(stamp_lines(rows, "1234abc")):
         members = json.loads(row["payload"], object_pairs_hook=list, parse_float=str, parse_constant=str)
         before = json.loads(lines[int(row["source_file"])].strip(), object_pairs_hook=list, parse_float=str)
@@ -89,6 +94,62 @@ def test_a_restart_publishes_new_files_only_however_old_they_are(spark, land, pu
     assert sent.select("msg_partition", "msg_offset").distinct().count() == 2
 
 
+def sent_runs(spark, publisher):
+    return sorted((row["source_file"], json.loads(row["payload"])["run_id"]) for row in dicts(publisher.topic.read(spark)))
+
+
+def test_hidden_and_reused_names_are_published_once_each(spark, land, publisher, tmp_path):
+    land(publisher, dict.fromkeys(["_a.json", ".b.json", "results.json"], RESULT), modified=1000)
+    first = sent_runs(spark, publisher)
+    land(publisher, {"results.json": RESULT}, modified=1001)
+    land(publisher, {})
+    publisher.catch_up(watch_folder(spark, str(tmp_path / "watched folder")), str(tmp_path / "new checkpoint"))
+
+    sent = sent_runs(spark, publisher)
+    assert [name for name, _ in sent] == [".b.json", "_a.json", "results.json", "results.json"]
+    assert set(first) < set(sent) and len({run_id for _, run_id in sent}) == 4
+    assert tuples(publisher.published_files(), "source_file", "run_id") == sent
+
+
+def test_a_crash_after_sending_doubles_no_message(spark, land, publisher, monkeypatch):
+    def crash(change, folders):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Change, "retire", crash)
+        land(publisher, {"first.json": f"{RESULT}\n{BROKEN}"})
+    land(publisher, {"second.json": RESULT})
+    assert [name for name, _ in sent_runs(spark, publisher)] == ["first.json", "second.json"]
+    assert tuples(publisher.bad_lines()) == [("first.json", BROKEN)]
+
+
+def test_a_backlog_is_taken_in_steps_and_a_large_file_in_parts(store, land):
+    padded = RESULT[:-1] + f', "note": "{"x" * 1000}"}}\r\n'
+    lines = 2 * PART_BYTES // len(padded) + 5
+    job = FileConsumer(Consumer(store))
+    job.bytes_per_step = PART_BYTES
+    land(job, {"large.json": padded * lines} | {f"{number}.json": RESULT for number in range(12)})
+    assert store.positions().distinct().count() == store.snapshot().count() == lines + 12
+    assert store.latest_version() > 0
+
+
+@pytest.mark.parametrize("part_bytes", [1, 17, PART_BYTES])
+def test_reports_on_a_folder_agree_with_the_publisher(spark, land, publisher, tmp_path, part_bytes):
+    mixed = f"{RESULT}\r\n\r{RESULT}\n{BROKEN}\r\n{RESULT}\n7"
+    land(publisher, {"empty.json": "", "_hidden.json": RESULT, "marked.json": f"\ufeff{RESULT}", "mixed.json": mixed})
+    files = read_folder(spark, str(tmp_path / "watched folder"), part_bytes)
+
+    assert tuples(file_publish_counts(files)) == [
+        ("_hidden.json", True, 1, 0, None, 1),
+        ("empty.json", True, 0, 0, None, 0),
+        ("marked.json", True, 1, 0, None, 1),
+        ("mixed.json", True, 3, 2, 4, 2),
+    ]
+    assert [name for name, _ in sent_runs(spark, publisher)] == ["_hidden.json", "marked.json", *["mixed.json"] * 3]
+    assert tuples(unparsable_lines(files)) == [("mixed.json", 4, BROKEN), ("mixed.json", 6, "7")]
+    assert tuples(publisher.bad_lines()) == [("mixed.json", "7"), ("mixed.json", BROKEN)]
+
+
 def test_files_reach_the_store_without_a_topic(store, land):
     job = FileConsumer(Consumer(store), "1234abc")
     land(job, {"good.json": f'{RESULT}\n{RESULT}\n{{"cell_name": "a", "value": -7}}'})
@@ -113,20 +174,28 @@ def test_publish_counts_number_lines_from_one_with_blank_ones(spark):
     ]
 
 
-def test_a_folder_topic_takes_a_replayed_batch_once(spark, tmp_path):
+def test_a_folder_of_messages_takes_a_replayed_batch_once(spark, tmp_path):
     topic = open_topic(str(tmp_path))
     for batch_id in (0, 0, 1):
         topic.send(messages(spark, message(0), message(0)).coalesce(1), Batch("sender", batch_id))
-    assert tuples(topic.read(spark), "msg_partition", "msg_offset") == [(0, 0), (0, 1), (0, 2), (0, 3)]
+    partitions, offsets = zip(*tuples(topic.read(spark), "msg_partition", "msg_offset"))
+    assert (offsets, len(set(partitions))) == ((0, 1, 0, 1), 2)
+    assert max(partitions) < 0
 
 
 def test_kafka_is_read_from_the_earliest_or_the_saved_offsets_and_may_have_lost_some():
-    topic = open_topic("kafka://one:9092,two:9092/results")
+    topic = open_topic("kafka://one:9092,two:9092/results?partitions=4")
     options = topic.source_options()
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("one:9092,two:9092", "results")
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")
     resumed = json.loads(topic.source_options({0: 7, "2": 9})["startingOffsets"])
-    assert resumed == {"results": {"0": 7, "1": -2, "2": 9}}
+    assert resumed == {"results": {"0": 7, "1": -2, "2": 9, "3": -2}}
+
+
+def test_kafka_with_unknown_partitions_resumes_by_a_filter(spark):
+    assert open_topic("kafka://one:9092/results").source_options({0: 7})["startingOffsets"] == "earliest"
+    retained = messages(spark, message(6), message(7), message(0, partition=1))
+    assert tuples(from_offsets(retained, {0: 7}), "msg_partition", "msg_offset") == [(0, 7), (1, 0)]
 
 
 def test_payload_and_source_file_survive_the_columns_of_kafka(spark):

@@ -17,6 +17,7 @@ PARTLY_STATED = {
     "consume_to_dead_letters": ("rejected_messages", ("batch_id", "failed_at")),
     "consume_to_lineage": ("accepted_runs", ("first_version", "last_version")),
     "consume_resume_from_checkpoint": ("backlog_destinations", ("delta_version",)),
+    "evolve_dataset_schema": ("widened_records", ("delta_version",)),
     "stream_drop_resends": ("distinct_records", ("msg_partition", "msg_offset")),
 }
 STATED = {name: (name, ()) for name in REPORTS if name in STATEMENTS} | PARTLY_STATED
