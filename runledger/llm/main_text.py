@@ -2,9 +2,12 @@
 
 Each line gets the ratio of its text to its tags. The ratios are smoothed along the page, and two-means clustering
 finds the threshold above which lines form content regions. Short paragraphs and headings have low ratios, so the
-weightiest region is then widened to the element that holds it.
+regions are then widened to the element that holds most of them.
 """
 
+import bisect
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,8 +17,13 @@ from runledger.llm.page_lines import HEADINGS, PARTS, Element, Line, read_lines
 
 SMOOTHING_LINES = 1.0
 MAX_LINK_SHARE = 0.6
-_CONTAINER_SHARE = 0.75
-_TABLE_PARTS = {"tr", "tbody", "table"}
+
+_DECLARED = ("article", "main")
+_NEVER_WHOLE = PARTS | {"section", "table", "tbody", "tr"}
+# Being declared as the article, and having the title, each multiply an element's weight by this.
+_SIGN_FACTOR = 3
+# The title may stand this many lines before the article, with a date or a byline in between.
+_TITLE_REACH = 3
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -44,10 +52,9 @@ def main_text(html: str) -> str:
     ratios = np.log1p(weights / np.maximum(tags, 1))
     smoothed = smooth(ratios, SMOOTHING_LINES)
     is_content = np.maximum(smoothed, ratios) >= two_means_threshold(np.append(smoothed, 0))
-    regions = np.flatnonzero(np.diff(is_content, prepend=False, append=False)).reshape(-1, 2).tolist()
 
     is_heading = np.array([line.element.tag in HEADINGS for line in lines])
-    chosen = _widen(regions, lines, weights) & eligible & (~mostly_links | is_heading | is_content)
+    chosen = _widen(lines, weights, is_content) & eligible & (~mostly_links | is_heading | _is_between(weights > 0))
     return "\n\n".join(lines[place].text for place in np.flatnonzero(chosen))
 
 
@@ -78,38 +85,53 @@ def _in_furniture(lines: list[Line], furniture: list[Element], chars: np.ndarray
     return inside
 
 
-def _widen(regions: list[list[int]], lines: list[Line], weights: np.ndarray) -> np.ndarray:
-    """Marks the lines of the container of the weightiest region, and of those of its kind next to it."""
-    before = texts.bounds_of(weights)
-    containers = [_container(lines, before, first, end) for first, end in regions if before[end] > before[first]]
-    chosen = np.zeros(len(lines), bool)
-    if not containers:
+def _is_between(marks: np.ndarray) -> np.ndarray:
+    """True where both neighbours are marked. One linked paragraph amid prose is a part of it; a run of links is not."""
+    padded = np.pad(marks, 1)
+    return padded[:-2] & padded[2:]
+
+
+def _widen(lines: list[Line], weights: np.ndarray, is_content: np.ndarray) -> np.ndarray:
+    """Marks the lines of the element that directly holds most content, of its like next to it, and of its title."""
+    held = defaultdict(list)
+    for place in np.flatnonzero(weights * is_content if (weights * is_content).any() else weights).tolist():
+        held[_container(lines[place].element)].append(place)
+    titles = [place for place, line in enumerate(lines) if line.element.tag == "h1" and weights[place]]
+
+    def title_of(element: Element) -> int | None:
+        following = bisect.bisect_left(titles, element.first)
+        near = [place for place in titles[max(following - 1, 0) : following + 1] if place < element.end]
+        return near[-1] if near and near[-1] >= element.first - _TITLE_REACH else None
+
+    def appeal(element: Element) -> float:
+        signs = (element.tag in _DECLARED) + (element.parent is not None and title_of(element) is not None)
+        return weights[held[element]].sum() * _SIGN_FACTOR**signs
+
+    main, chosen = max(held, key=appeal), np.zeros(len(lines), bool)
+    if main.parent is None:
+        chosen[slice(*_with_paragraphs_around(held[main][0], held[main][-1] + 1, lines, weights))] = True
         return chosen
-    main = max(containers, key=lambda element: (element.tag in ("article", "main"), before[element.end] - before[element.first]))
-    if main.parent:
-        for element in containers:
-            is_sequel = element.classes or element.tag == "section"
-            if element is main or is_sequel and (element.parent, element.tag, element.classes) == (main.parent, main.tag, main.classes):
-                chosen[element.first : element.end] = True
-    else:
-        # Nothing wraps the article, so it reaches from the first region to the last, with the paragraphs next to them.
-        first, end = regions[0][0], regions[-1][1]
-        while first and weights[first - 1] and lines[first - 1].element.tag in PARTS:
-            first -= 1
-        while end < len(lines) and weights[end] and lines[end].element.tag in PARTS:
-            end += 1
-        chosen[first:end] = True
+    whole = next((element for element in main.lineage() if element.tag == "article"), main)
+    title = title_of(whole)
+    chosen[whole.first if title is None else min(title, whole.first) : whole.end] = True
+    for element in held:
+        if main.classes and (element.parent, element.classes) == (main.parent, main.classes):
+            chosen[element.first : element.end] = True
     return chosen
 
 
-def _container(lines: list[Line], before: np.ndarray, first: int, end: int) -> Element:
-    """The article around the middle of a region, or else the innermost element with several lines and most of it."""
-    weight = before[end] - before[first]
-    around = list(lines[np.searchsorted(before, before[first] + weight / 2) - 1].element.lineage())
+def _container(element: Element) -> Element:
+    """The innermost element around a line that could hold a whole article, or else the page."""
+    while element.parent and element.tag not in _DECLARED:
+        if element.tag not in _NEVER_WHOLE and element.end - element.first > 1:
+            break
+        element = element.parent
+    return element
 
-    def holds_region(element: Element) -> bool:
-        is_container = element.tag not in PARTS | _TABLE_PARTS and element.end - element.first > 1
-        return is_container and before[min(end, element.end)] - before[max(first, element.first)] >= _CONTAINER_SHARE * weight
 
-    articles = (element for element in around if element.tag == "article")
-    return next(articles, None) or next(filter(holds_region, around), around[-1])
+def _with_paragraphs_around(first: int, end: int, lines: list[Line], weights: np.ndarray) -> tuple[int, int]:
+    while first and weights[first - 1] and lines[first - 1].element.tag in PARTS:
+        first -= 1
+    while end < len(lines) and weights[end] and lines[end].element.tag in PARTS:
+        end += 1
+    return first, end
