@@ -25,8 +25,10 @@ _FEATURES = DIMENSIONS + 3
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised features, one hidden layer of rectified units, and one logit."""
+    """One hidden layer of rectified units, and one logit. Features are held to the range seen in training."""
 
+    lowest: np.ndarray
+    highest: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     inner: np.ndarray
@@ -36,7 +38,7 @@ class Network:
     temperature: float = 1.0
 
     def layers(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = (features - self.centre) / self.scale
+        inputs = (np.clip(features, self.lowest, self.highest) - self.centre) / self.scale
         hidden = np.maximum(inputs @ self.inner + self.inner_bias, 0)
         return inputs, hidden, hidden @ self.outer + self.outer_bias
 
@@ -153,10 +155,10 @@ def _fit_network(features: np.ndarray, good: np.ndarray, hidden_units: int, step
     inner = random.normal(0, _FEATURES**-0.5, (_FEATURES, hidden_units))
     weights = [inner, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)]
     if not len(good):
-        return Network(np.zeros(_FEATURES), np.ones(_FEATURES), *weights)
+        return Network(*np.zeros((3, _FEATURES)), np.ones(_FEATURES), *weights)
     # The mean vector as a whole gets the variance of one feature, or its many parts would drown the other features.
     scale = (features.std(axis=0) + 1e-3) * np.where(np.arange(_FEATURES) < DIMENSIONS, DIMENSIONS**0.5, 1)
-    network = Network(features.mean(axis=0), scale, *weights)
+    network = Network(features.min(axis=0), features.max(axis=0), features.mean(axis=0), scale, *weights)
     optimiser, decay = Adam(weights, rate=0.005), 0.5 / len(good)
     for chosen in random.integers(len(good), size=(steps, 128)):
         inputs, hidden, logits = network.layers(features[chosen])
