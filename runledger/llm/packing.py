@@ -130,7 +130,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _pack_locally(pieces: DataFrame, capacity: int) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 33
         for table in _gathered(batches):
             openers, offsets, loads = best_fit(np.maximum(table["length"].fill_null(0).to_numpy(), 0), capacity)
@@ -139,8 +139,10 @@ def _pack_locally(pieces: DataFrame, capacity: int) -> DataFrame:
             next_id += len(table)
             yield from table.to_batches(max_chunksize=1024)
 
-    schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
-    return pieces.mapInArrow(place, schema)
+    # Not every name can be given to `mapInArrow`, so the other columns travel under their numbers.
+    numbered = pieces.toDF(*[name if name == "length" else str(place) for place, name in enumerate(pieces.columns)])
+    schema = StructType([*numbered.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
+    return numbered.mapInArrow(fill_bins, schema).toDF(*pieces.columns, *_PLACEMENT)
 
 
 def _merge_bins(bins: DataFrame, packing: Packing) -> DataFrame:
