@@ -35,7 +35,9 @@ def change_points(records: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
         )
     )
     series = instants.groupBy(*keys).agg(
-        F.sum(n).alias("rows"), (F.sum(n * mean) / F.sum(n)).alias("level"), (F.min("low") < F.max("high")).alias("varies")
+        F.sum(n).alias("rows"),
+        (F.sum(n * mean) / F.sum(n)).alias("level"),
+        (F.min("low") < F.max("high")).alias("varies"),
     )
     # Sums are taken around the series' own level, so a small step on a large value is not lost to rounding.
     centred = lookup(instants, materialize(series.where(F.col("varies") & (F.col("rows") >= 2 * min_rows))), keys)

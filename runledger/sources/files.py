@@ -28,7 +28,7 @@ BYTES_PER_BATCH = 64 * 1024**3
 # No row holds more of a file than this, and the rest of its last line.
 PART_BYTES = 4 * 1024**2
 
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _LINE_END = re.compile(LINE_END.encode())
 _LOOKAHEAD_BYTES = 1 << 16
 
@@ -119,7 +119,8 @@ def _listing(one_row: DataFrame, folder: str, recursive: bool) -> DataFrame:
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(qualified)
         for _ in batches:
-            found = [entry for entry in files.get_file_info(fs.FileSelector(root, recursive=recursive)) if entry.is_file]
+            entries = files.get_file_info(fs.FileSelector(root, recursive=recursive))
+            found = [entry for entry in entries if entry.is_file]
             columns = [
                 pa.array([entry.path.removeprefix(f"{root}/") for entry in found], pa.string()),
                 pa.array([entry.size for entry in found], pa.int64()),

@@ -197,7 +197,8 @@ def test_compacted_record_files_share_versions_only_at_their_ends(spark, store):
     change.commit()
     compact(store, target_bytes=sum(use.bytes for use in store.usage(RECORDS).values()) // 4)
 
-    spans = tuples(store.read(RECORDS).groupBy(F.input_file_name()).agg(*version_range()), "first_version", "last_version")
+    files = store.read(RECORDS).groupBy(F.input_file_name()).agg(*version_range())
+    spans = tuples(files, "first_version", "last_version")
     assert 1 < len(spans) <= 5
     assert all(last <= following for (_, last), (following, _) in pairwise(spans))
 

@@ -136,13 +136,15 @@ def test_each_breach_of_a_limit_raises_one_alert(spark, feed, output):
 def test_alerts_on_a_hot_cell_are_spread_over_tasks(spark, output, configure):
     cells = ["hot" if n % 3 == 0 else f"cell {n % 500}" for n in range(6000)]
     flood = messages(spark, *[message(offset, cell_name=cell) for offset, cell in enumerate(cells)])
-    job = filters.SpecAlerts(spark, output, table(spark, SPEC_LIMITS, [(cell, "loss_db", 2.0, 3.0) for cell in set(cells)]))
+    limits = table(spark, SPEC_LIMITS, [(cell, "loss_db", 2.0, 3.0) for cell in set(cells)])
+    job = filters.SpecAlerts(spark, output, limits)
     usual = tuples(job.select(flood), *job.schema.names)
     settings = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "16"}
     configure({f"spark.sql.{name}": value for name, value in settings.items()})
 
     assert tuples(job.select(flood), *job.schema.names) == usual and len(usual) == len(cells)
-    assert max(count for _, count in tuples(job.select(flood).groupBy(F.spark_partition_id()).count())) < 0.15 * len(cells)
+    per_task = job.select(flood).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 0.15 * len(cells)
 
 
 def test_resends_are_dropped_across_restarts_and_late_records_are_not(spark, feed, output):

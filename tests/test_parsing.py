@@ -99,7 +99,7 @@ ANY_RECORD = st.fixed_dictionaries(
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(drawn=st.lists(ANY_RECORD, min_size=5, max_size=10))
 def test_exported_files_parse_back_exactly(spark, tmp_path_factory, drawn):
-    records = [*drawn, record(cell_name=' a"\\\r\n ', tool="", metric=None, value=5e-324), record(), record()]
+    records = [*drawn, record(cell_name=' a"\\\r\n\u2028', tool="", metric=None, value=5e-324), record(), record()]
     folder = str(tmp_path_factory.mktemp("export") / "lines")
     listed = export_json_lines(dataset(spark, records), folder)
 

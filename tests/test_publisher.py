@@ -50,15 +50,16 @@ def publisher(spark, tmp_path):
 def test_stamps_replace_old_ones_and_all_other_members_stay(spark):
     lines = [
         "{}",
-        '\t{"value": NaN, "tool": null, "extra": {"run_id": "inner", "list": [1, "]"]}} ',
+        '\t{"value": NaN, "tool": null, "extra": {"run_id": "inner", "list": [1, "]"]}}\u00a0',
         '{"run_id": "stale", "note": "\\"git_sha\\": 1,", "git_sha": {"a": [1, 2]}, "ingested_at": null}',
         '{"run_id": 1, "größe": 1.10, "run_id": 2}',
-        '{"deep": ' + '[{"a": ' * 50 + '"}, "' + "}]" * 50 + ', "run_id": "stale", "git_sha": ' + "[" * 99 + "]" * 99 + "}",
+        '{"deep": ' + '[{"a": ' * 50 + '"}, "' + "}]" * 50 + ', "run_id": "stale"}',
+        '{"git_sha": ' + "[" * 100 + "]" * 100 + ', "ingested_at": 0}',
     ]
     started = datetime.now(UTC)
     rows = frame(spark, "source_file string, line string", [(str(place), line) for place, line in enumerate(lines)])
-    rows = rows.withColumns({"file_bytes": F.lit(1), "modified_at": F.lit(START)}).withColumn("run_id", run_id_of_file())
-    for row in dicts(stamp_lines(rows, "1234abc")):
+    rows = rows.withColumns({"file_bytes": F.lit(1), "modified_at": F.lit(START)})
+    for row in dicts(stamp_lines(rows.withColumn("run_id", run_id_of_file()), "1234abc")):
         members = json.loads(row["payload"], object_pairs_hook=list, parse_float=str, parse_constant=str)
         before = json.loads(lines[int(row["source_file"])].strip(), object_pairs_hook=list, parse_float=str)
         stamps = dict(members[-3:])
@@ -95,7 +96,8 @@ def test_a_restart_publishes_new_files_only_however_old_they_are(spark, land, pu
 
 
 def sent_runs(spark, publisher):
-    return sorted((row["source_file"], json.loads(row["payload"])["run_id"]) for row in dicts(publisher.topic.read(spark)))
+    sent = dicts(publisher.topic.read(spark))
+    return sorted((row["source_file"], json.loads(row["payload"])["run_id"]) for row in sent)
 
 
 def test_hidden_and_reused_names_are_published_once_each(spark, land, publisher, tmp_path):
