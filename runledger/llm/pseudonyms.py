@@ -44,7 +44,8 @@ def _move_characters(value: str, tweak: str, move: Mover) -> str:
     """Digits stay digits and letters stay letters. Case is kept, and plays no part in the choice."""
     characters = [character.lower() for character in re.findall("[0-9A-Za-z]", value)]
     moved = move(tweak, characters, [_ALPHABETS[character.isalpha()] for character in characters])
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, _refill(value, moved, "[0-9A-Za-z]")))
+    in_lower_case = _refill(value, moved, "[0-9A-Za-z]")
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, in_lower_case))
 
 
 def _luhn_digit(payload: str) -> str:
@@ -108,8 +109,18 @@ def _email(value: str, move: Mover) -> str:
     return f"{_move_characters(address, 'email', move)}.{top}"
 
 
-def _date(layout: str) -> Callable[[str, Mover], str | None]:
-    """A day has the same pseudonym in every layout."""
+def _keeping(prefix: str) -> Callable[[str, Mover], str]:
+    """What matches `prefix` only announces the value, and stays."""
+
+    def replace(value: str, move: Mover) -> str:
+        start = re.match(prefix, value).end()
+        return value[:start] + _move_characters(value[start:], "credential", move)
+
+    return replace
+
+
+def _date(layout: str, from_day: int = 1) -> Callable[[str, Mover], str | None]:
+    """A day has the same pseudonym in every layout, unless that is kept to the days of a month `from_day` on."""
 
     def replace(value: str, move: Mover) -> str | None:
         fields = dict(zip(re.findall("[Ymd]", layout), map(int, re.findall("[0-9]+", value))))
@@ -119,12 +130,19 @@ def _date(layout: str) -> Callable[[str, Mover], str | None]:
             return None
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        [moved] = move("date", [(day - FIRST_DAY).days], [range((LAST_DAY - FIRST_DAY).days + 1)])
-        return (FIRST_DAY + timedelta(moved)).strftime(layout)
+        while True:
+            [moved] = move("date", [(day - FIRST_DAY).days], [range((LAST_DAY - FIRST_DAY).days + 1)])
+            if (day := FIRST_DAY + timedelta(moved)).day >= from_day:
+                return day.strftime(layout)
 
     return replace
 
 
+def _slashed_date(value: str, move: Mover) -> str | None:
+    """The month comes first if it can. Otherwise the day does, and so it must in the pseudonym."""
+    return _date("%m/%d/%Y")(value, move) or _date("%d/%m/%Y", from_day=13)(value, move)
+
+
 class Format(NamedTuple):
     """`replace` gives the pseudonym of a match of `pattern`, or None if the match is not valid."""
 
@@ -135,20 +153,25 @@ class Format(NamedTuple):
 
 # The first pattern that matches decides. A number must not go on in either direction.
 _END = r"(?!\w|[.,/-]\d)"
+_CARD_GROUPS = r"\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
+_CREDENTIAL_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
 FORMATS = (
     Format("email", r"(?<![.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])", _email),
+    Format("credential", rf"{_CREDENTIAL_NAME}(?=[A-Za-z_-]*+\d)[\w-]{{8,512}}+", _keeping(_CREDENTIAL_NAME)),
+    Format("credential", r"AKIA[A-Z0-9]{16}(?!\w)", _keeping("AKIA")),
     Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|(?: [A-Z0-9]{{4}}){{2,6}} \d[A-Z0-9]{{0,3}}){_END}", _iban),
-    Format("card", rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?: \d{{4}}){{3}}|(?:-\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
+    Format("card", rf"[2-6]\d{{3}}(?:{_CARD_GROUPS}){_END}", _card),
     Format("date", r"\d{4}-\d\d-\d\d(?!-?\d)", _date("%Y-%m-%d")),
     Format("date", rf"\d\d\.\d\d\.\d{{4}}{_END}", _date("%d.%m.%Y")),
-    Format("date", rf"\d\d/\d\d/\d{{4}}{_END}", _date("%m/%d/%Y")),
+    Format("date", rf"\d\d/\d\d/\d{{4}}{_END}", _slashed_date),
+    Format("date", rf"\d{{4}}/\d\d/\d\d{_END}", _date("%Y/%m/%d")),
     Format("social_security", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _ip_address),
     Format("phone", rf"(?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}{_END}", _phone),
     Format("phone", rf"\+[1-9](?:[ .-]?\(?\d\)?){{6,13}}\d{_END}", _phone),
 )
 _ANY_FORMAT = re.compile(r"(?<!\w)(?<!\d[.,/-])(?:" + "|".join(f"({f.pattern})" for f in FORMATS) + ")", re.ASCII)
-_TELLTALE = "[0-9@]"
+_TELLTALE = "[0-9@]|AKIA"
 _RESULT = "text string, pii_spans array<struct<kind: string, start: int, end: int>>"
 
 
