@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -30,8 +31,8 @@ class ByteBpe:
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to exactly the ids that the library gives them, with no special tokens added."""
-        tokenizer = Tokenizer.from_str(self._definition)
-        table = chunks.ChunkTable(lambda words: [tokenizer.encode(word, add_special_tokens=False).ids for word in words])
+        segment = partial(Tokenizer.from_str(self._definition).encode, add_special_tokens=False)
+        table = chunks.ChunkTable(lambda words: [segment(word).ids for word in words])
 
         def encode(batch: pa.Array) -> pa.ListArray:
             # The tokenizer always splits before the last space ahead of a word.

@@ -1,4 +1,4 @@
-"""Encoding by table: cut texts where no token can cross, segment each distinct chunk once, and put ids back in place."""
+"""Encoding by table: cut texts where no token can cross, segment each distinct chunk once, and put the ids back."""
 
 from collections.abc import Callable
 

@@ -38,7 +38,7 @@ class Corpus:
         return self.table("labels").where(~label_is_held_out()).select("doc_id", F.col(name).alias("label"))
 
     def _spread(self, scan: DataFrame, key: str) -> DataFrame:
-        """Work on text costs far more than moving it, so a table with fewer splits than there are cores is dealt out."""
+        """Work on text costs far more than moving it, so a table with too few splits for all cores is dealt out."""
         cores = self._spark.sparkContext.defaultParallelism
         return scan.repartition(cores, key) if 1 < scan.rdd.getNumPartitions() < cores else scan
 

@@ -20,7 +20,7 @@ class Permutation:
         return self._walk(number, range(ROUNDS - 1, -1, -1), -1)
 
     def rotate(self, number: int, steps: int) -> int:
-        """The number `steps` further on in the secret order. Unlike `forward`, one step never leaves a number as it is."""
+        """The number `steps` further on in the secret order. Unlike `forward`, one step moves every number."""
         return self.backward((self.forward(number) + steps) % self._size)
 
     def _walk(self, number: int, rounds: range, sign: int) -> int:

@@ -122,7 +122,8 @@ def _tree(text: str) -> tuple[str, _Level, _Level, _Level]:
         is_break = end == len(text) or text.endswith(("\n\n", "\n\r\n"), 0, end)
         return is_break or paragraphs.digest(node)[0] % PARAGRAPHS_PER_SECTION == 0
 
-    sections = paragraphs.parents([node for node, end in enumerate(paragraphs.ends) if ends_section(node, end)], b"section")
+    section_ends = [node for node, end in enumerate(paragraphs.ends) if ends_section(node, end)]
+    sections = paragraphs.parents(section_ends, b"section")
     return _digest(sections.digests, b"document").hex(), sections, paragraphs, sentences
 
 

@@ -62,7 +62,8 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """The likeliest language of each document, and its probability."""
     docs, held_out = Corpus(spark, source).documents(), corpus.language_is_held_out()
     identified = language.identify_language(docs, language.fit_languages(docs.where(~held_out)))
-    return identified.select("doc_id", held_out, "language", "language_score").toDF("doc_id", "held_out", "lang_pred", "score")
+    found = identified.select("doc_id", held_out, "language", "language_score")
+    return found.toDF("doc_id", "held_out", "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -83,4 +84,5 @@ def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def _verdicts(scored: DataFrame, score: str, threshold: float, *more: str) -> DataFrame:
     predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", corpus.label_is_held_out().alias("held_out"), F.col(score).alias("score"), predicted, *more)
+    held_out = corpus.label_is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, F.col(score).alias("score"), predicted, *more)

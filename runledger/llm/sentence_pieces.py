@@ -49,8 +49,8 @@ def chunk_table(docs: DataFrame, model: PieceModel, max_chunks: int = 1 << 18) -
         for batch in batches:
             for part in texts.slices(batch.column(0), 4 * chunks.SLICE_BYTES):
                 marked, uses = _marked_words(part).values.value_counts().flatten()
-                worth_sharing = pc.and_(pc.greater(uses, 1), pc.less_equal(pc.binary_length(marked), _SHARED_CHUNK_BYTES))
-                yield pa.record_batch({"chunk": marked, "uses": uses}).filter(worth_sharing)
+                is_short = pc.less_equal(pc.binary_length(marked), _SHARED_CHUNK_BYTES)
+                yield pa.record_batch({"chunk": marked, "uses": uses}).filter(pc.and_(is_short, pc.greater(uses, 1)))
 
     counts = docs.select(texts.whole_text()).mapInArrow(count_repeats, "chunk string, uses long")
     commonest = counts.groupBy("chunk").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses")).limit(max_chunks)

@@ -244,8 +244,8 @@ def _fit_field(index: _Index, chains: list[_Chains], tags: list[np.ndarray], rid
         errors = expected.single - tagged
         pair_errors = expected.with_previous - (tagged & np.roll(tagged, 1) & ~chain.is_first)
         by_feature = np.bincount(chain.features, errors[chain.words], len(model.weights))
-        penalty = ridge / len(chains)
-        optimiser.step([by_feature + penalty * model.weights, errors.sum(), pair_errors.sum() + penalty * model.coupling])
+        decay = ridge / len(chains)
+        optimiser.step([by_feature + decay * model.weights, errors.sum(), pair_errors.sum() + decay * model.coupling])
     return model
 
 

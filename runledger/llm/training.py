@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runledger.llm.texts import whole_text
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize, scratch_scope
+from runledger.plans.sizes import broadcast_if_small
 
 _CALIBRATION_STRIDE = 5
 _TEMPERATURES = np.geomspace(0.25, 16, 61)
@@ -29,7 +30,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, bala
     labels = labels.select("doc_id", "label").dropna()
     rank = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     if balanced:
-        labels, rank = lookup(labels, labels.groupBy("label").count(), ["label"]), rank * F.col("count")
+        counts = broadcast_if_small(labels.groupBy("label").count())
+        labels, rank = lookup(labels, counts, ["label"]), rank * F.col("count")
     chosen = labels.select("doc_id", "label", rank.alias("rank")).orderBy("rank", "label").limit(max_documents)
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
     return joined.groupBy("doc_id").agg(*[F.max(name).alias(name) for name in ("text", "label", "rank")]).drop("doc_id")

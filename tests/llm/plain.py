@@ -12,9 +12,10 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Made up for the tests: texts that are empty, blank, oddly spaced, not ASCII, or that look like special tokens.
 ODD_TEXTS = [
     *(None, "", " ", "  ", "\n", "\t\r\n\v\f", "a", "a ", " a", "a  b   c    ", "a \n b\n\n\nc \r\n", "\x00 \x00a"),
-    *("▁", "a▁ b ▁▁ c▁", "x\xa0 \xa0y  z　 w\x85 v \x1c u", "naïve İstanbul ẞ ﬁn é", "日本語 の 文。二つ目"),
-    *("🙂 🙂🙂 👩‍🔬", "это  все с ", "<s> </s> <unk> <0x41>", "one <|endoftext|> two\n <|endoftext|>", "it 's it's 'll"),
-    *("12 345.6 -7", "#*$%&|<> !!", "same\nsame\n \n \nsame\nSame", "go go go go go go go", " " * 40 + "far", "x" * 3000),
+    *("▁", "a▁ b ▁▁ c▁", "x\xa0 \xa0y  z　 w\x85 v \x1c u", "naïve İstanbul ẞ ﬁn é"),
+    *("日本語 の 文。二つ目", "🙂 🙂🙂 👩‍🔬", "это  все с "),
+    *("<s> </s> <unk> <0x41>", "one <|endoftext|> two\n <|endoftext|>", "it 's it's 'll", "12 345.6 -7"),
+    *("#*$%&|<> !!", "same\nsame\n \n \nsame\nSame", "go go go go go go go", " " * 40 + "far", "x" * 3000),
 ]
 
 

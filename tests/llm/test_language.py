@@ -15,7 +15,8 @@ SYLLABLES = {"open": "ba ke lo mi nu ra se ti vo zu", "closed": "bak kel lom min
 
 
 def labelled(spark, rows):
-    return with_clashes(frame(spark, "doc_id long, text string, lang string", [(n, *row) for n, row in enumerate(rows)]))
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    return with_clashes(frame(spark, "doc_id long, text string, lang string", numbered))
 
 
 @pytest.fixture(scope="module")

@@ -65,7 +65,7 @@ def test_no_jumble_of_markup_is_an_error(parts):
 def test_odd_pages_have_defined_texts(spark):
     long, deep = "<article>" + "<p>word after word" * 30_000, "<div>" * 5000 + "deep"
     pages = [None, "", "<nav>only a menu</nav>", "bare text", "bare text", deep, long]
-    rows = with_clashes(frame(spark, "page_id long, html string, text int", [(n, page, 0) for n, page in enumerate(pages)]))
+    rows = with_clashes(frame(spark, "page_id long, html string, text int", enumerate(pages)))
     _, texts = zip(*tuples(extract_main_text(rows), "page_id", "text"))
     assert texts == ("", "", "", "bare text", "bare text", "deep", "\n\n".join(["word after word"] * 30_000))
     assert extract_main_text(rows.limit(0)).collect() == []
@@ -76,4 +76,4 @@ def test_the_sample_pages_give_their_articles(spark, corpus_dir):
     for page in sample_table(corpus_dir, "pages"):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
         text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]

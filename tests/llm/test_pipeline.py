@@ -18,7 +18,8 @@ ADDRESS = "somebody@mail.example.com"
 def planted(spark, tmp_path_factory):
     """A corpus folder, and the texts that should come through, by id."""
     made, good = examples(range(240))
-    texts = [*made, made[1], f"{made[2]} more", f"{prose(500, 80)} {ADDRESS}", SPOILERS[1](prose(501, 80)), "short", None]
+    texts = [*made, made[1], f"{made[2]} more", f"{prose(500, 80)} {ADDRESS}"]
+    texts += [SPOILERS[1](prose(501, 80)), "short", None]
     folder = str(tmp_path_factory.mktemp("corpus"))
     documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
     labels(spark, good).toDF("doc_id", "quality").write.parquet(f"{folder}/labels.parquet")

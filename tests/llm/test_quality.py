@@ -96,7 +96,8 @@ def test_temperature_undoes_overconfidence():
 
 def test_both_filters_agree_with_held_out_labels(spark, corpus_dir):
     good = {row["doc_id"]: row["quality"] for row in sample_table(corpus_dir, "labels")}
-    unseen = [row for row in dicts(queries.quality_scores(spark, corpus_dir)) if row["held_out"] and row["doc_id"] in good]
+    scores = dicts(queries.quality_scores(spark, corpus_dir))
+    unseen = [row for row in scores if row["held_out"] and row["doc_id"] in good]
     assert np.mean([row["predicted"] == good[row["doc_id"]] for row in unseen]) >= 0.95
 
     verdicts = queries.rule_verdicts(spark, corpus_dir)

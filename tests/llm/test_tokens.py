@@ -122,8 +122,8 @@ def test_packing_survives_tasks_that_fail_once(spark):
 
 def test_odd_lengths_repeats_and_empty_tables_are_placed(spark, bpe_path):
     placed = dicts(pack(frame(spark, "length long", zip([None, -3, 0, 50, 4, 4])).coalesce(1), Packing(capacity=8)))
-    assert len(placed) == 6
-    assert [row["sequence_id"] for row in placed].count(max(placed, key=lambda row: row["length"] or 0)["sequence_id"]) == 1
+    (oversized,) = (row["sequence_id"] for row in placed if row["length"] == 50)
+    assert (len(placed), [row["sequence_id"] for row in placed].count(oversized)) == (6, 1)
     assert sequences(pack(cut_pieces(documents(spark, []), ByteBpe(bpe_path), end_id=2))).collect() == []
 
 
