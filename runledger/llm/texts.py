@@ -63,6 +63,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The number of characters in each stretch of UTF-8."""
+    trailing = np.flatnonzero(data & 0xC0 == 0x80)
+    return ends - starts - (np.searchsorted(trailing, ends) - np.searchsorted(trailing, starts))
+
+
 class Tokens(NamedTuple):
     """Stretches `starts`:`ends` of `data`. Text i lies from byte `origins[i]` and has tokens from `bounds[i]` on."""
 

@@ -148,16 +148,10 @@ def _joined(arrays: Sequence[np.ndarray], dtype: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype), *arrays])
 
 
-def _code_points(words: texts.Tokens, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Byte places in a batch, as code points from the start of their texts."""
-    trailing = np.flatnonzero(words.data & 0xC0 == 0x80)
-    origins = words.origins[owners]
-    return places - origins - (np.searchsorted(trailing, places) - np.searchsorted(trailing, origins))
-
-
 def _spans(words: texts.Tokens, toxic: np.ndarray) -> pa.Array:
     spans = texts.runs(toxic, words.bounds, toxic > 0.5)
-    starts, ends = _code_points(words, np.stack([words.starts[spans.starts], words.ends[spans.ends - 1]]), spans.owners)
+    edges = np.stack([words.starts[spans.starts], words.ends[spans.ends - 1]])
+    starts, ends = texts.code_points(words.data, words.origins[spans.owners], edges)
     peaks = np.maximum.reduceat(toxic, spans.starts)
     return texts.list_array(spans.bounds, texts.struct_array(start=starts, end=ends, probability=peaks))
 
@@ -165,7 +159,7 @@ def _spans(words: texts.Tokens, toxic: np.ndarray) -> pa.Array:
 def _tags_from_spans(batch: pa.Array, spans: pa.Array) -> np.ndarray:
     words = _words(batch)
     owners = words.owners
-    starts, ends = _code_points(words, np.stack([words.starts, words.ends]), owners)
+    starts, ends = texts.code_points(words.data, words.origins[owners], np.stack([words.starts, words.ends]))
     tags = np.zeros(len(owners), bool)
     for owner, span in zip(spans.value_parent_indices().to_pylist(), spans.flatten().to_pylist()):
         if span and None not in (span["start"], span["end"]):
