@@ -20,7 +20,9 @@ ROW_BITS = 15
 DIMENSIONS = 32
 _INDEX_ENTRIES = 2
 _POOLED_TOKENS = 1 << 14
-_FEATURES = DIMENSIONS + 3
+_FEATURES = DIMENSIONS + 2
+# Means are taken as if each text had this many more words with zero vectors, since a few words prove little.
+_PRIOR_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -134,9 +136,9 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _pool(vectors: np.ndarray, batch: pa.Array) -> np.ndarray:
-    """Per text: its mean word vector, that vector's length, the mean cosine of neighbours, and 1 / sqrt(words)."""
+    """Per text: its mean word vector, and the mean cosines of all its pairs of words and of its neighbouring ones."""
     tokens = texts.terms(batch, with_marks=True)
-    rows, counts = _rows(tokens.hashes()), np.maximum(tokens.counts, 1)
+    rows, counts = _rows(tokens.hashes()), tokens.counts + _PRIOR_WORDS
     sums, cosines = np.zeros((len(batch), DIMENSIONS)), np.zeros(len(rows))
     for first in range(0, len(rows), _POOLED_TOKENS):
         block = vectors.take(rows[first : first + _POOLED_TOKENS + 1], axis=0)
@@ -144,9 +146,8 @@ def _pool(vectors: np.ndarray, batch: pa.Array) -> np.ndarray:
         block = block[:_POOLED_TOKENS].astype(np.float64)
         sums += texts.sum_between(block, np.clip(tokens.bounds - first, 0, len(block)))
     cosines[tokens.bounds[:-1][tokens.counts > 0]] = 0
-    means = sums / counts[:, None]
-    agreement = texts.sum_between(cosines, tokens.bounds) / counts
-    return np.column_stack([means, np.linalg.norm(means, axis=1), agreement, counts**-0.5])
+    of_all_pairs = ((sums * sums).sum(axis=1) - tokens.counts) / counts
+    return np.column_stack([sums, of_all_pairs, texts.sum_between(cosines, tokens.bounds)]) / counts[:, None]
 
 
 def _fit_network(features: np.ndarray, good: np.ndarray, hidden_units: int, steps: int = 2000) -> Network:
