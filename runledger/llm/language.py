@@ -63,14 +63,14 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame, max_documents: int = 6000, max_bytes: int = 12 << 20, penalties: Penalties = Penalties()
 ) -> LanguageModel:
-    """Learn the column `lang` from `text`. Rows with a null in either are ignored.
+    """Learn the column `lang` from `text`. Rows without a language or without text are ignored.
 
     Document frequencies are counted over all other rows. The weights are fitted on at most `max_documents` of them
     and `max_bytes` of text, equally many of each language. Without examples, the model answers `und` throughout.
     """
-    docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label")).dropna(subset=["text", "label"])
-    idf = inverse_frequencies(docs)
-    sample = collect_texts(labelled_sample(docs, docs, max_documents, balanced=True), max_bytes)
+    docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label")).dropna(subset="label")
+    idf = inverse_frequencies(docs.where("text != ''"))
+    sample = collect_texts(labelled_sample(docs, docs, max_documents, balanced=True).where("text != ''"), max_bytes)
     languages, classes = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
 
     aside = set_aside(classes)
