@@ -17,12 +17,20 @@ PIECE_FILE = "piece_bpe_32k.model"
 KEY_SETTING = "spark.runledger.pseudonyms.secret"
 _TRIAL_KEY = "a public key for trial runs"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 class Corpus:
-    """`documents`, `labels` and `pages`, each as `<name>.parquet` in a folder that Spark can read."""
+    """`documents`, `labels` and `pages`, each as `<name>.parquet` in a folder that Spark can read.
+
+    Unless the session has a choice of its own, opening a corpus makes it send smaller batches to Python. A batch of
+    text is held several times over, in the executor and in each worker that it passes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def table(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/{name}.parquet")

@@ -53,7 +53,8 @@ def chunk_table(docs: DataFrame, model: PieceModel, max_chunks: int = 1 << 18) -
                 yield pa.record_batch({"chunk": marked, "uses": uses}).filter(pc.and_(is_short, pc.greater(uses, 1)))
 
     counts = docs.select(texts.whole_text()).mapInArrow(count_repeats, "chunk string, uses long")
-    commonest = counts.groupBy("chunk").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses")).limit(max_chunks)
+    totals = counts.groupBy("chunk").agg(F.sum("uses").alias("uses"))
+    commonest = totals.orderBy(F.desc("uses"), "chunk").limit(max_chunks)
     segment = F.arrow_udf(lambda marked: chunks.segment_all(model.segmenter(), marked), "array<int>")
     return commonest.select("chunk", segment("chunk").alias("ids"))
 
