@@ -9,7 +9,7 @@ from runledger.functions.aggregates import row_count, value_range
 from runledger.lineage.history import with_rows_so_far
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORDS, STORED_ORDER
 from runledger.store.dataset import OPTIMIZE, Store
-from runledger.store.lineage_rows import RUN_BUCKETS, rewrite_lineage
+from runledger.store.lineage_rows import buckets_of, rewrite_lineage
 from runledger.store.spans import merged_label
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -40,7 +40,7 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
         usage = change.before.usage(table)
         small = [name for name, use in usage.items() if 2 * use.bytes < use.files * target_bytes]
         wanted = _files_for(sum(usage[name].bytes for name in small), target_bytes)
-        if 2 * max(wanted, RUN_BUCKETS * (table == LINEAGE)) > sum(usage[name].files for name in small):
+        if 2 * wanted > sum(math.ceil(usage[name].files / buckets_of(name)) for name in small):
             continue
         merged.add(table)
         rows = change.before.read(table, small)

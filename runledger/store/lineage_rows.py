@@ -20,22 +20,27 @@ from runledger.store.spans import merged_label
 # A version's runs are numbered in this many lanes at once, so it needs at most this many ids per record.
 IDS_PER_RECORD = 1024
 
-# A rewritten folder has a subfolder for each hash bucket of `run_id`, and says so at the start of its name.
+# A rewritten folder has a subfolder for each hash bucket of `run_id`, and says so in its name.
 RUN_BUCKETS = 16
-_BUCKETED = re.compile(r"/runs(\d+)-(v\d+-v\d+-)?[0-9a-f]{32}$")
+_BUCKETED = re.compile(r"[/-]runs(\d+)-[0-9a-f]{32}$")
 
 
 def rewrite_lineage(change: Change, rows: DataFrame, folders: Sequence[str]) -> None:
     """Put rows in place of some folders, so that a lookup by version or by run can pass over most files."""
     bucketed = rows.withColumn("bucket", F.crc32(F.col("run_id")) % RUN_BUCKETS)
     ordered = bucketed.repartitionByRange("bucket", "run_id", "delta_version").sortWithinPartitions("bucket", "run_id")
-    change.replace(LINEAGE, ordered, folders, f"runs{RUN_BUCKETS}-{merged_label(folders)}", ["bucket"])
+    change.replace(LINEAGE, ordered, folders, f"{merged_label(folders)}runs{RUN_BUCKETS}-", ["bucket"])
 
 
 def run_subfolder(folder: str, run_id: str) -> str:
     """The part of a lineage folder in which a run's rows would be: one bucket if it has buckets, else all of it."""
+    buckets = buckets_of(folder)
+    return f"{folder}/bucket={zlib.crc32(run_id.encode()) % buckets}" if buckets > 1 else folder
+
+
+def buckets_of(folder: str) -> int:
     found = _BUCKETED.search(folder)
-    return f"{folder}/bucket={zlib.crc32(run_id.encode()) % int(found[1])}" if found else folder
+    return int(found[1]) if found else 1
 
 
 def run_figures() -> list[Column]:

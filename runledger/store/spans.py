@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable
 
-_LABELLED = re.compile(r"[/-]v(\d+)-v(\d+)-[0-9a-f]{32}$")
+_LABELLED = re.compile(r"/v(\d+)-v(\d+)-(?:\w+-)?[0-9a-f]{32}$")
 
 
 def only(version: int | None) -> range | None:

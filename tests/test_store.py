@@ -1,6 +1,6 @@
 """Tables that change together: what readers see, and when."""
 
-from pathlib import Path
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ def test_later_appends_never_change_a_snapshot(spark, store):
 
 def test_questions_about_a_version_touch_only_its_folders(spark, store):
     def spans_read(rows):
-        return {Path(path).parent.name[:5] for path in rows.inputFiles()}
+        return {re.search(r"/(v\d+-v\d+)-", path)[1] for path in rows.inputFiles()}
 
     append(store, {})
     append(store, {})
