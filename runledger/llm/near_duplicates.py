@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from runledger.llm import texts
 from runledger.llm.sketches import Matcher, Similarity, shingle_sets
 from runledger.operators.components import connected_components
-from runledger.operators.hot_groups import by_group_size
+from runledger.operators.hot_groups import hot_keys
 from runledger.operators.joins import lookup
 from runledger.plans.scratch import materialize, materialize_result, release
 from runledger.plans.sizes import broadcast_if_small
@@ -30,6 +30,8 @@ BLOCK_DOCUMENTS = 512
 # A document of this many shingles takes up the room of two short ones.
 _LONG_DOCUMENT = 4096
 _GUEST_STRIDE = 8
+_LONG_LIST = 4000
+_MAX_LONG_LISTS = 250_000
 
 
 def near_duplicate_classes(
@@ -61,8 +63,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_documents: int) -> D
     release(sketches)
 
     components = _Linker(docs, similarity, block_documents).components(members)
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
-    classes = lookup(folded, components, ["node"], "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id")
+    classes = lookup(folded, components, ["node"], "left").select("doc_id", "n_shingles", component)
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -83,23 +85,22 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
 
 
-def _per_value(entries: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add aggregates over each inverted list to its entries. A hot list is aggregated and joined, not gathered."""
+def _with_holders(entries: DataFrame) -> DataFrame:
+    """Add the length of each entry's inverted list.
 
-    def windowed(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: total.over(Window.partitionBy("value")) for name, total in aggregates.items()})
-
-    def joined(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("value").agg(*[total.alias(name) for name, total in aggregates.items()])
-        return lookup(rows, broadcast_if_small(materialize(totals)), ["value"])
-
-    return by_group_size(entries, ["value"], windowed, joined, group_limit=4000)
+    Lengths only put the values in one order, and for the longest lists a probe's estimate does that as well. So their
+    entries are dealt over all tasks, and never meet in one.
+    """
+    longest = hot_keys(entries, ["value"], _LONG_LIST).orderBy(F.desc("_size")).limit(_MAX_LONG_LISTS)
+    sized = entries.join(F.broadcast(materialize(longest)), "value", "left")
+    lane = F.when(F.col("_size").isNotNull(), F.col("doc_id"))
+    return sized.withColumn("holders", F.coalesce("_size", F.count("*").over(Window.partitionBy("value", lane))))
 
 
 def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """`pivot`, `doc_id` and `n_shingles`, such that any two documents that may be alike share a pivot."""
     entries = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
-    shared = _per_value(entries, holders=F.count("*")).where(F.col("holders") > 1)
+    shared = _with_holders(entries).where(F.col("holders") > 1)
     by_rarity = shared.groupBy("doc_id", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared")
     )
@@ -107,8 +108,8 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     needed = F.least(F.lit(similarity.min_agreement), F.ceil(F.col("n_shingles") * similarity.percent / 100))
     rarest = F.slice("shared.value", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
     listed = materialize(by_rarity.select("doc_id", "n_shingles", F.explode(F.array_distinct(rarest)).alias("value")))
-    met = _per_value(listed, pivot=F.min("doc_id"), holders=F.count("*")).where(F.col("holders") > 1)
-    return met.select("pivot", "doc_id", "n_shingles").distinct()
+    lists = listed.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("holders"))
+    return lookup(listed, lists.where("holders > 1"), ["value"]).select("pivot", "doc_id", "n_shingles").distinct()
 
 
 class _Linker:
@@ -136,7 +137,7 @@ class _Linker:
 
     @staticmethod
     def _blocks(members: DataFrame, total_room: float) -> DataFrame:
-        """Small neighbourhoods share tiles. Some members of large ones visit a second block, which ties blocks together."""
+        """Small neighbourhoods share tiles. In large ones, guests from other blocks tie the blocks together."""
         tiles = max(2 * math.ceil(total_room), members.sparkSession.sparkContext.defaultParallelism)
         home, away = (_block(F.ceil("room"), seed) for seed in (0, 1))
         visited = F.array_distinct(F.array(home, F.when(_block(F.lit(_GUEST_STRIDE), 2) == 0, away).otherwise(home)))
@@ -179,10 +180,10 @@ class _Linker:
 
     def _links(self, seats: DataFrame) -> DataFrame:
         """Edges between the `component`s of alike documents that have the same `tile` and not the same `side`."""
-        seated = self._docs.join(broadcast_if_small(materialize(seats)), "doc_id").withColumn("text", texts.whole_text())
+        seated = self._docs.join(broadcast_if_small(materialize(seats)), "doc_id")
         # Copies compress so well that adaptive execution would merge their partitions, unless their number is given.
         partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = seated.repartition(partitions, "tile").groupBy("tile")
+        tiles = seated.withColumn("text", texts.whole_text()).repartition(partitions, "tile").groupBy("tile")
         return tiles.applyInArrow(_tile_linker(self._similarity), "a long, b long")
 
 
