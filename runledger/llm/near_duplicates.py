@@ -48,9 +48,18 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `near_duplicate_classes` marks as kept."""
-    dropped = near_duplicate_classes(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "anti")
+    """The rows of `docs`, with all their columns, that `near_duplicate_classes` marks as kept.
+
+    Of rows that repeat an id, one stays. Rows without an id all do.
+    """
+    classes = near_duplicate_classes(docs, similarity).dropna()
+    kept = docs.join(broadcast_if_small(classes.where(~F.col("kept")).select("doc_id")), "doc_id", "anti")
+    repeated = materialize(classes.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        once_each = kept.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "anti").union(once_each)
+    return kept.select([f"`{name}`" for name in docs.columns])
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
@@ -62,7 +71,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_documents: int) -> D
     members = materialize(_neighbourhoods(comparable.join(copies, "doc_id", "anti"), similarity))
     release(sketches)
 
-    components = _Linker(docs, similarity, block_documents).components(members)
+    components = _Linker(materialize(_texts_of(members, docs)), similarity, block_documents).components(members)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id")
     classes = lookup(folded, components, ["node"], "left").select("doc_id", "n_shingles", component)
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -149,12 +158,14 @@ class _Linker:
         """Leave out the documents that have too many shingles all of their own to be like any other member."""
         width = self._similarity.shingle_words
         shingles = texts.map_texts(lambda batch: _lists(shingle_sets(batch, width)), "array<long>")
-        sets = self._texts_of(members).select("doc_id", shingles.alias("shingles"))
+        sets = _texts_of(members, self._docs).select("doc_id", shingles.alias("shingles"))
         holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
         owned = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
         counted = lookup(members, owned.groupBy("doc_id").count(), ["doc_id"], "left")
-        shared = F.col("n_shingles") - F.zeroifnull("count")
-        return counted.where(100 * shared >= self._similarity.percent * F.col("n_shingles")).drop("count")
+        sized = lookup(counted, members.groupBy("pivot").agg(F.min("n_shingles").alias("smallest")), ["pivot"])
+        own = F.zeroifnull("count")
+        most_shared, least_union = F.col("n_shingles") - own, F.greatest("n_shingles", F.col("smallest") + own)
+        return sized.where(100 * most_shared >= self._similarity.percent * least_union).drop("count", "smallest")
 
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
         """A tile for each block of strays, which are outside the largest class, with itself and each later block."""
@@ -175,18 +186,20 @@ class _Linker:
         side = F.when(block == partner, F.col("doc_id")).otherwise(block)
         return seats.select(tile.alias("tile"), "doc_id", "component", side.alias("side"))
 
-    def _texts_of(self, members: DataFrame) -> DataFrame:
-        return self._docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
-
     def _links(self, seats: DataFrame) -> DataFrame:
         """Edges between the `component`s of alike documents that have the same `tile` and not the same `side`."""
         seated = self._docs.join(broadcast_if_small(materialize(seats)), "doc_id")
         # Copies compress so well that adaptive execution would merge their partitions, unless their number is given.
         partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = seated.withColumn("text", texts.whole_text()).repartition(partitions, "tile").groupBy("tile")
+        tiles = seated.repartition(partitions, "tile").groupBy("tile")
         return tiles.applyInArrow(_tile_linker(self._similarity), "a long, b long")
 
 
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(members.select("doc_id"))
+    return docs.join(wanted, "doc_id", "semi").withColumn("text", texts.whole_text())
+
+
 def _block(count: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", "pivot", F.lit(seed)), count)
 

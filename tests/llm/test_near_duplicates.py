@@ -1,6 +1,7 @@
 """Near duplicates, against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -46,6 +47,15 @@ def test_classes_are_those_of_all_pairs(spark, block_documents):
     assert tuples(classes) == [(n, len(shingles(text)), expected[n], expected[n] == n) for n, text in enumerate(texts)]
 
 
+def test_pairs_that_share_nothing_rare_are_found_across_blocks(spark):
+    chance, passages = random.Random(2), [numbered(f"passage{n}x", 0, 40) for n in range(12)]
+    texts = [f" own{n} ".join(chance.sample(passages, 6)) for n in range(160)]
+    expected = duplicate_classes(dict(enumerate(texts)))
+    assert 100 < len(set(expected.values())) < 155
+    classes = near_duplicate_classes(documents(spark, texts), block_documents=8)
+    assert dict(tuples(classes, "doc_id", "component_id")) == expected
+
+
 def test_odd_rows_have_defined_classes(spark, awkward):
     copy = documents(spark, [f"{LONG_TEXT} and a new end"]).selectExpr("doc_id - 5 AS doc_id", "text")
     docs = awkward.unionByName(copy, allowMissingColumns=True)
@@ -56,7 +66,7 @@ def test_odd_rows_have_defined_classes(spark, awkward):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {doc_id for (doc_id,) in tuples(kept, "doc_id")} == set(expected.values())
+    assert Counter(doc_id for (doc_id,) in tuples(kept, "doc_id")) == Counter(set(expected.values()))
 
 
 def test_an_empty_table_has_no_classes(spark):
