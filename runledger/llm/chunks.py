@@ -11,7 +11,7 @@ from runledger.llm import texts
 # Looking chunks up costs a pass over the table, which a large slice repays.
 SLICE_BYTES = 4 << 20
 IDS = pa.list_(pa.int32())
-_TABLE_BYTES = 32 << 20
+_TABLE_BYTES = 24 << 20
 _SEGMENTED_AT_ONCE = 1 << 16
 
 Segmenter = Callable[[list[str]], list[list[int]]]
