@@ -74,7 +74,7 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _in_furniture(lines: list[Line], furniture: list[Element], chars: np.ndarray) -> np.ndarray:
-    """An element with the title and most of the text is no furniture, be it a form or of class `with-sidebar`."""
+    """An element with the title and most of the text is no furniture, be it a form or of class `sidebar-layout`."""
     chars_before = texts.bounds_of(chars)
     titles_before = texts.bounds_of([line.element.tag == "h1" for line in lines])
     inside = np.zeros(len(lines), bool)
@@ -112,11 +112,12 @@ def _widen(lines: list[Line], weights: np.ndarray, is_content: np.ndarray) -> np
         chosen[slice(*_with_paragraphs_around(held[main][0], held[main][-1] + 1, lines, weights))] = True
         return chosen
     whole = next((element for element in main.lineage() if element.tag == "article"), main)
-    title = title_of(whole)
-    chosen[whole.first if title is None else min(title, whole.first) : whole.end] = True
-    for element in held:
-        if main.classes and (element.parent, element.classes) == (main.parent, main.classes):
-            chosen[element.first : element.end] = True
+    # An article may come in like parts: those of one class, or those under a common title.
+    under_title = any(_container(lines[place].element) is whole.parent for place in titles) and whole.parent.parent
+    kind = (whole.parent, whole.tag, whole.classes) if whole.classes or under_title else None
+    for part in [whole, *(element for element in held if (element.parent, element.tag, element.classes) == kind)]:
+        title = title_of(part)
+        chosen[part.first if title is None else min(title, part.first) : part.end] = True
     return chosen
 
 

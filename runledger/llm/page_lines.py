@@ -26,10 +26,14 @@ _IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright foot footer gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply respond responses share sidebar signup social sponsor "
+    "sponsored subscribe topbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Names such as `has-sidebar`, `tag-cookies` or the generated `x3ad9f` do not say what an element is.
+_MEANINGLESS_NAME = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*|\b[A-Za-z]*+\d++[A-Za-z]\w*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -131,14 +135,15 @@ class _LineReader(HTMLParser):
             self.furniture += [self._element] * is_furniture
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        signs = {tag} & _FURNITURE_TAGS
+        signs, words = {tag} & _FURNITURE_TAGS, set()
         if attributes:
             # The id of a heading is usually made from its own words.
             names = attributes.get("class", "") + ("" if tag in HEADINGS else " " + attributes.get("id", ""))
-            signs |= {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
-            signs |= {attributes.get("role")} & _FURNITURE_ROLES
+            words = {word.lower() for word in _NAME_WORD.findall(_MEANINGLESS_NAME.sub("", names))}
+            signs |= words & _FURNITURE_WORDS | {attributes.get("role")} & _FURNITURE_ROLES
         # An article's own header holds its title.
-        return bool(signs - {"header"} if self._open["article"] else signs)
+        in_article = self._open["article"] or self._open["main"] or words & _ARTICLE_WORDS
+        return bool(signs - {"header"} if in_article else signs)
 
     def _close_element(self) -> Element:
         closed = self._element

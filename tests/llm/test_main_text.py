@@ -28,7 +28,7 @@ LAYOUTS = {
     "unmarked comments": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>9 replies</h3>{COMMENTS}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>Imprint</table>",
     "flat": f"{LINKS}{ARTICLE}{LINKS}",
-    "wrapped": f'<form><div class="with-sidebar"><div>{ARTICLE}</div><div class="sidebar">{REMARK}</div></div></form>',
+    "wrapped": f'<form><div class="sidebar-layout"><div>{ARTICLE}</div><div class="sidebar">{REMARK}</div></form>',
     "insertions": "<main><article>"
     + ARTICLE.replace("</p>", '</p><div class="ad">Buy</div><script>x = "<p>"</script><p hidden>no</p>', 2)
     + f"<form>Sign up</form>{LINKS}<section class='comments'><article>{REMARK}</article></section></article></main>",
@@ -37,6 +37,12 @@ LAYOUTS = {
     "teasers": f"<article><h2>Next</h2><p>{REMARK}</p></article>{LINKS}<div>{ARTICLE}</div>",
     "blocks as divs": f"{LINKS}<div>{ARTICLE.replace('p>', 'div>')}</div>{LINKS}",
     "sections": f"{LINKS}<div><section>{ARTICLE.replace('</p><p>', '</p></section><section><p>', 3)}</section></div>",
+    "parts": f"{LINKS}<div>"
+    + ARTICLE.replace("</h1>", "</h1><div>").replace(f"<p>{BLOCKS[5]}<", f"</div><div><p>{BLOCKS[5]}<")
+    + f"</div></div><div>{COMMENTS}</div>",
+    "misleading names": '<div class="has-comments x3ad9f">'
+    + ARTICLE.replace("<h1>", '<div class="post-header"><h1>').replace("</h1>", "</h1></div>")
+    + f'</div><div class="responses">{COMMENTS * 3}</div>',
     "unclosed": f"<title>Site</title><nav>{LINKS}</nav></div><div><b>{ARTICLE.replace('</p>', '')}</div><footer>End",
 }
 
