@@ -90,7 +90,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace `language` and its calibrated probability, `language_score`.
 
     Each row is judged alone and whole. A text that is null or has no letter is `und`, with score 0. Ties go to the
-    language that sorts first.
+    language that sorts first. Repeated rows and other columns stay; no rows give none.
     """
     if not model.languages:
         return docs.withColumns({"language": F.lit(UNDETERMINED), "language_score": F.lit(0.0)})

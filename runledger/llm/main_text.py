@@ -31,7 +31,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by a blank
     line. A page that is null, empty or nothing but furniture gives ''. Broken markup is read as far as it goes. Of two
-    regions of equal weight the first wins. Each row is treated alone, and other columns pass through.
+    regions of equal weight the first wins. Repeated rows and other columns stay; no rows give none.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

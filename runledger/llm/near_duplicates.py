@@ -41,7 +41,7 @@ def near_duplicate_classes(
 
     `kept` is true for that least id. Texts are compared whole. One that is null or has no word is linked with nothing,
     and so is a row with a null id, whose class is null; both are kept. Repeated rows give repeated results, a pair
-    exactly at the threshold is linked, and other columns are ignored.
+    exactly at the threshold is linked, no rows give none, and other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     return materialize_result(docs.sparkSession, lambda: _classes(docs, similarity, block_documents))

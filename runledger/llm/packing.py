@@ -42,7 +42,7 @@ def cut_pieces(docs: DataFrame, tokenizer: ByteBpe, end_id: int, capacity: int =
 
     Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`, the little-endian
     unsigned 32-bit ids as bytes. A null or empty text is one piece that holds `end_id`. A null `doc_id` stays null,
-    repeated rows give repeated pieces, and other columns are dropped.
+    repeated rows give repeated pieces, no rows give none, and other columns are dropped.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -179,8 +179,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the valid values of `FORMATS` in `text`, and add or replace `pii_spans`: their `kind`, `start` and `end`.
 
     Texts are read whole and keep their length, so spans, in code points, hold before and after. What fails
-    validation, such as a card number with a wrong check digit, stays. A null text stays null, with no spans. Each row
-    is treated alone, and other columns pass through.
+    validation, such as a card number with a wrong check digit, stays. A null text stays null, with no spans.
+    Repeated rows and other columns stay; no rows give none.
     """
     return _rewrite_all(docs, key, 1)
 

@@ -78,7 +78,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace `quality`, the probability that a text is good.
 
-    Each row is scored alone and whole. A null or empty text has the score of the zero vector.
+    Each row is scored alone and whole. A null or empty text has the score of the zero vector. Repeated rows and other
+    columns stay; no rows give none.
     """
 
     def score(batch: pa.Array) -> pa.Array:

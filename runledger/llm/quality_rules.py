@@ -91,7 +91,8 @@ def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """Add the statistics, `base_failed`, `rejected_by` (a learned rule, or null) and `kept`.
 
     Whatever was learned, a text fails with under 50 words or with over half of them in repeats. So null and empty
-    texts are not kept. Each row is judged alone and whole; columns named like those added are replaced.
+    texts are not kept. Each row is judged alone and whole; columns named like those added are replaced. Repeated rows
+    and other columns stay; no rows give none.
     """
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     verdicts = {"base_failed": (F.col("n_words") < MIN_WORDS) | repeats, "rejected_by": rules.first_match()}

@@ -62,7 +62,8 @@ def chunk_table(docs: DataFrame, model: PieceModel, max_chunks: int = 1 << 18) -
 def encode(docs: DataFrame, model: PieceModel, max_shared_chunks: int = 1 << 18) -> DataFrame:
     """Add or replace `ids`: exactly what SentencePiece gives for the whole text, without begin or end ids.
 
-    A null or empty text has no ids, and repeated rows stay. The size of the shared table never changes a result.
+    A null or empty text has no ids. Repeated rows and other columns stay; no rows give none. The size of the shared
+    table never changes a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model, max_shared_chunks).toArrow())
 

@@ -106,7 +106,7 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span is a run of words that are more likely toxic than not: its `start` and `end` in code points, from 0 and
     the end excluded, and its greatest `probability`. Each row is tagged alone and whole. A null or empty text has no
-    spans, and the score of a text without evidence.
+    spans, and the score of a text without evidence. Repeated rows and other columns stay; no rows give none.
     """
 
     def tag(batch: pa.Array) -> pa.Array:
