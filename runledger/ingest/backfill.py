@@ -3,9 +3,10 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from runledger.functions.aggregates import version_range
 from runledger.functions.times import SECOND, shifted, utc_text
 from runledger.ingest.batching import TRIGGER_SECONDS, batch_window, number_batches, runs_with_batches, tally_runs
 from runledger.ingest.dead_letters import check_messages, dead_letters
@@ -19,14 +20,21 @@ from runledger.store.dataset import WRITE, Store, StoreChange
 from runledger.store.lineage_rows import IDS_PER_RECORD, with_ids
 from runledger.store.spans import span_label
 
+_MAX_BANDS = 64
+
 
 def backfill(
-    store: Store, messages: DataFrame, rules: Sequence[Rule] | None = None, seconds: int = TRIGGER_SECONDS
+    store: Store,
+    messages: DataFrame,
+    rules: Sequence[Rule] | None = None,
+    seconds: int = TRIGGER_SECONDS,
+    band_rows: int = 100_000_000,
 ) -> None:
     """Store the messages with the versions that a consumer triggered every `seconds` would have written.
 
     All versions become visible in one commit. Positions that the store holds already are passed over, so
-    running it again changes nothing and running it on a longer topic adds only the new part.
+    running it again changes nothing and running it on a longer topic adds only the new part. Records are written in
+    bands of versions, of about `band_rows` or more, so that time travel can pass over whole folders.
     """
     change = store.begin()
     with scratch_scope():
@@ -34,11 +42,11 @@ def backfill(
         checked = check_messages(fresh, rules, change.before.added_fields())
         checked = materialize(checked.withColumn("window_start", batch_window(seconds)).drop("broker_time"))
         if not checked.isEmpty():
-            _write_batches(change, checked, seconds)
+            _write_batches(change, checked, seconds, band_rows)
             change.commit()
 
 
-def _write_batches(change: StoreChange, checked: DataFrame, seconds: int) -> None:
+def _write_batches(change: StoreChange, checked: DataFrame, seconds: int, band_rows: int) -> None:
     stream_id = f"backfill-{uuid.uuid4().hex}"
     triggered_at = shifted(F.col("window_start"), seconds * SECOND)
     tallies = tally_runs(checked)
@@ -50,7 +58,10 @@ def _write_batches(change: StoreChange, checked: DataFrame, seconds: int) -> Non
     batches = batches.withColumn("delta_version", F.col("delta_version") + first_version)
 
     placed = salted_lookup(checked, batches.select("window_start", "batch_id", "delta_version"), ["window_start"])
-    change.append(RECORDS, placed.where("is_valid").sortWithinPartitions("delta_version"), label)
+    for band in _bands(batches, max(band_rows, good_rows / _MAX_BANDS)):
+        in_band = F.col("window_start").between(*(F.timestamp_micros(F.lit(end)) for end in band.windows))
+        records = placed.where(F.col("is_valid") & in_band).sortWithinPartitions("delta_version")
+        change.append(RECORDS, records, span_label(band.first_version, band.last_version))
     change.append(DEAD_LETTERS, dead_letters(placed, stream_id, F.col("batch_id"), triggered_at))
     lineage = with_ids(runs_with_batches(tallies, batches), first_id).sortWithinPartitions("run_id")
     change.append(LINEAGE, lineage.withColumn("processed_at", utc_text(triggered_at)), label)
@@ -65,3 +76,10 @@ def _write_batches(change: StoreChange, checked: DataFrame, seconds: int) -> Non
     change.advance_offsets(dict(ends.collect()))
     written = {"stream_id": F.lit(stream_id), "committed_at": triggered_at, "operation": F.lit(WRITE)}
     change.append(HISTORY, batches.withColumns(written))
+
+
+def _bands(batches: DataFrame, band_rows: float) -> list[Row]:
+    """Runs of versions with about `band_rows` records each, and the first and last of their `windows`."""
+    start = F.unix_micros("window_start")
+    bands = batches.where(F.col("delta_version").isNotNull()).groupBy(F.floor(F.col("earlier_rows") / band_rows))
+    return bands.agg(*version_range(), F.array(F.min(start), F.max(start)).alias("windows")).collect()

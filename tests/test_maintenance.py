@@ -67,6 +67,12 @@ def test_backfill_writes_what_a_triggered_consumer_would(spark, store):
     assert [version for _, version in tuples(store.lineage(), "id", "delta_version")] == [0, 0, 1, 2]
 
 
+def test_time_travel_passes_over_the_later_bands_of_a_backfill(spark, store):
+    backfill(store, messages(spark, *[message(n, seconds=15 * n) for n in range(6)]), band_rows=2)
+    assert tuples(store.read_around(RECORDS, range(3)), "delta_version") == [(0,), (1,), (2,), (3,)]
+    assert store.snapshot().count() == 6
+
+
 def test_compaction_changes_no_snapshot(store):
     consume(store, [message(0), message(1, value=7)], [message(2, run_id="run_b"), message(3, value=None)])
     before = store.pinned()

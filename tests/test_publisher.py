@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from runledger.ingest.stamping import file_publish_counts, run_id_of_file, stamp_lines, unparsable_lines
 from runledger.operators.positions import from_offsets
 from runledger.quality import accounts
+from runledger.quality.delivery import offset_gaps
 from runledger.schema import LANDED_FILES, STAMP_FIELDS
 from runledger.sources.files import PART_BYTES, read_folder, watch_folder
 from runledger.sources.topics import MessageFolder, KafkaTopic, open_topic
@@ -133,6 +134,7 @@ def test_a_backlog_is_taken_in_steps_and_a_large_file_in_parts(store, land):
     land(job, {"large.json": padded * lines} | {f"{number}.json": RESULT for number in range(12)})
     assert store.positions().distinct().count() == store.snapshot().count() == lines + 12
     assert store.latest_version() > 0
+    assert offset_gaps(store.positions()).isEmpty()
 
 
 @pytest.mark.parametrize("part_bytes", [1, 17, PART_BYTES])
