@@ -5,8 +5,8 @@ tasks list and read the folder themselves, through PyArrow, which reaches mounte
 """
 
 import re
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Iterator, Mapping
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,6 +31,7 @@ PART_BYTES = 4 * 1024**2
 _BYTE_ORDER_MARK = "\ufeff".encode()
 _LINE_END = re.compile(LINE_END.encode())
 _LOOKAHEAD_BYTES = 1 << 16
+_GONE = b"this file was removed or replaced before it could be read"
 
 
 def file_stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
@@ -81,27 +82,24 @@ def in_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
 def with_content(parts: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Add the `content` of each part: whole lines, without a byte-order mark at the start of the file.
 
-    A file that is gone or was replaced since it was listed has none. What replaced it is in the next listing.
+    A file that is gone or was replaced since it was listed has one line that says so, which is set aside like any line
+    that is no record. What replaced it is in the next listing.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.select(["folder", "source_file", "file_bytes", "part"]).to_pylist()
             folders = {folder: open_folder(folder) for folder in batch["folder"].unique().to_pylist()}
             contents, held = [], 0
-            for done, (row, micros) in enumerate(zip(rows, batch["modified_at"].cast(pa.int64()).to_pylist()), 1):
-                files, root = folders[row["folder"]]
-                found, content = files.get_file_info(f"{root}/{row['source_file']}"), b""
-                if found.is_file and (found.size, found.mtime_ns // 1000) == (row["file_bytes"], micros):
-                    with files.open_input_file(found.path) as file:
-                        content = _whole_lines(file, row["part"] * part_bytes, part_bytes, found.size)
-                contents.append(content)
-                if (held := held + len(content)) >= PART_BYTES or done == len(rows):
+            for done, row in enumerate(batch.drop_columns("modified_at").to_pylist(), 1):
+                contents.append(_read_part(*folders[row["folder"]], row, part_bytes))
+                if (held := held + len(contents[-1])) >= PART_BYTES or done == len(batch):
                     yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
+    # Some object stores list a file's time more finely than they report it for the file alone.
+    parts = parts.withColumn("second", F.unix_seconds("modified_at"))
     read_parts = parts.mapInArrow(read, f"{parts.schema.toDDL()}, content binary")
-    return read_parts.withColumn("content", F.col("content").cast("string"))
+    return read_parts.withColumn("content", F.col("content").cast("string")).drop("second")
 
 
 def open_folder(qualified_path: str) -> tuple[fs.FileSystem, str]:
@@ -132,6 +130,14 @@ def _listing(one_row: DataFrame, folder: str, recursive: bool) -> DataFrame:
     return listed.withColumn("folder", F.lit(qualified))
 
 
+def _read_part(files: fs.FileSystem, root: str, listed: Mapping[str, Any], part_bytes: int) -> bytes:
+    found = files.get_file_info(f"{root}/{listed['source_file']}")
+    if not found.is_file or (found.size, found.mtime_ns // 10**9) != (listed["file_bytes"], listed["second"]):
+        return _GONE
+    with files.open_input_file(found.path) as file:
+        return _whole_lines(file, listed["part"] * part_bytes, part_bytes, found.size)
+
+
 def _whole_lines(file: BinaryIO, start: int, length: int, size: int) -> bytes:
     first, end = (_next_line(file, place, size) for place in (start, start + length))
     file.seek(first)

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -126,6 +127,32 @@ def test_a_crash_after_sending_doubles_no_message(spark, land, publisher, monkey
     assert tuples(publisher.bad_lines()) == [("first.json", BROKEN)]
 
 
+def test_a_file_replaced_before_it_is_read_is_reported(spark, land, publisher, monkeypatch):
+    def crash(topic, messages, batch):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(MessageFolder, "send", crash)
+        land(publisher, {"results.json": RESULT}, modified=1000)
+    land(publisher, {"results.json": RESULT}, modified=2000)
+    ((name, line),) = tuples(publisher.bad_lines())
+    assert (name, "replaced" in line, len(sent_runs(spark, publisher))) == ("results.json", True, 1)
+
+
+def test_a_running_publisher_sees_files_that_land_later(spark, publisher, tmp_path):
+    query = publisher.start(watch_folder(spark, str(tmp_path / "in")), str(tmp_path / "checkpoint"), trigger_seconds=1)
+    try:
+        deadline = time.monotonic() + 120
+        for count, name in enumerate(["first.json", "later.json"], 1):
+            (tmp_path / "draft").write_text(RESULT)
+            (tmp_path / "draft").rename(tmp_path / "in" / name)
+            while publisher.published_files().count() < count and query.isActive and time.monotonic() < deadline:
+                time.sleep(0.2)
+    finally:
+        query.stop()
+    assert [name for name, _ in sent_runs(spark, publisher)] == ["first.json", "later.json"]
+
+
 def test_a_backlog_is_taken_in_steps_and_a_large_file_in_parts(store, land):
     padded = RESULT[:-1] + f', "note": "{"x" * 1000}"}}\r\n'
     lines = 2 * PART_BYTES // len(padded) + 5
