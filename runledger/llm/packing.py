@@ -15,16 +15,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from runledger.llm import chunks, texts
 from runledger.llm.byte_bpe import ByteBpe
 from runledger.plans.scratch import materialize, materialize_result
+from runledger.schema import BYTES, LONG, columns
 
 _ID_BYTES = 4
-_PLACEMENT = ("sequence_id", "offset", "_load")
+_PIECES = columns(doc_id=LONG, piece=IntegerType(), start=LONG, length=LONG, ids=BYTES)
+_PLACEMENT = columns(sequence_id=LONG, offset=LONG, _load=LONG)
 _LOCAL_PIECES = 1 << 16
-_LOCAL_BYTES = 48 << 20
+_LOCAL_BYTES = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -44,17 +46,7 @@ def cut_pieces(docs: DataFrame, tokenizer: ByteBpe, end_id: int, capacity: int =
     unsigned 32-bit ids as bytes. A null or empty text is one piece that holds `end_id`. A null `doc_id` stays null,
     repeated rows give repeated pieces, no rows give none, and other columns are dropped.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoder()
-        for batch in batches:
-            first = 0
-            for part in texts.slices(batch["text"], chunks.SLICE_BYTES):
-                yield _pieces(batch["doc_id"].slice(first, len(part)), encode(part), end_id, capacity)
-                first += len(part)
-
-    rows = docs.select(F.col("doc_id").cast("long"), texts.whole_text().alias("text"))
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return _with_texts(docs).mapInArrow(lambda batches: _cut(batches, tokenizer, end_id, capacity), _PIECES)
 
 
 def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -64,10 +56,28 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     counts as 0, and a piece beyond the capacity gets a sequence to itself. Other columns pass through. The placement
     is stored before it is used, so the loss of an executor cannot mix two different packings.
     """
-    placed = materialize(_pack_locally(pieces.drop(*_PLACEMENT), packing.capacity))
+    pieces = pieces.drop(*_PLACEMENT.names)
+    # Not every name can be given to `mapInArrow`, so the other columns travel under their numbers.
+    numbered = pieces.toDF(*[name if name == "length" else str(place) for place, name in enumerate(pieces.columns)])
+    schema = StructType([*numbered.schema, *_PLACEMENT])
+    placed = numbered.mapInArrow(lambda batches: _fill_bins(batches, packing.capacity), schema)
+    return _merge_underfull(placed.toDF(*pieces.columns, *_PLACEMENT.names), packing)
+
+
+def pack_documents(docs: DataFrame, tokenizer: ByteBpe, end_id: int, packing: Packing = Packing()) -> DataFrame:
+    """`cut_pieces` and then `pack`, with one Python worker per task instead of two that both hold the ids."""
+
+    def cut_and_fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _fill_bins(_cut(batches, tokenizer, end_id, packing.capacity), packing.capacity)
+
+    return _merge_underfull(_with_texts(docs).mapInArrow(cut_and_fill, StructType([*_PIECES, *_PLACEMENT])), packing)
+
+
+def _merge_underfull(placed: DataFrame, packing: Packing) -> DataFrame:
+    placed = materialize(placed)
     underfull = placed.where(F.col("_load") < packing.capacity - packing.slack)
     bins = underfull.select(F.col("sequence_id").alias("bin"), F.col("_load").alias("load")).distinct()
-    moves = materialize_result(pieces.sparkSession, lambda: _merge_bins(bins, packing))
+    moves = materialize_result(placed.sparkSession, lambda: _merge_bins(bins, packing))
 
     # A bin only ever joins one that is at least as full, so those over half full need not be looked up.
     may_move = 2 * F.col("_load") <= packing.capacity
@@ -104,6 +114,19 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return openers, offsets, np.bincount(openers, sizes).astype(np.int64)[openers]
 
 
+def _with_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), texts.whole_text().alias("text"))
+
+
+def _cut(batches: Iterator[pa.RecordBatch], tokenizer: ByteBpe, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    encode = tokenizer.encoder()
+    for batch in batches:
+        first = 0
+        for part in texts.slices(batch["text"], chunks.SLICE_BYTES):
+            yield _pieces(batch["doc_id"].slice(first, len(part)), encode(part), end_id, capacity)
+            first += len(part)
+
+
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
     bounds = encoded.offsets.to_numpy()
     ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")
@@ -129,20 +152,14 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _pack_locally(pieces: DataFrame, capacity: int) -> DataFrame:
-    def fill_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 33
-        for table in _gathered(batches):
-            openers, offsets, loads = best_fit(np.maximum(table["length"].fill_null(0).to_numpy(), 0), capacity)
-            for name, values in zip(_PLACEMENT, (next_id + openers, offsets, loads)):
-                table = table.append_column(name, pa.array(values))
-            next_id += len(table)
-            yield from table.to_batches(max_chunksize=1024)
-
-    # Not every name can be given to `mapInArrow`, so the other columns travel under their numbers.
-    numbered = pieces.toDF(*[name if name == "length" else str(place) for place, name in enumerate(pieces.columns)])
-    schema = StructType([*numbered.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
-    return numbered.mapInArrow(fill_bins, schema).toDF(*pieces.columns, *_PLACEMENT)
+def _fill_bins(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    next_id = TaskContext.get().partitionId() << 33
+    for table in _gathered(batches):
+        openers, offsets, loads = best_fit(np.maximum(table["length"].fill_null(0).to_numpy(), 0), capacity)
+        for name, values in zip(_PLACEMENT.names, (next_id + openers, offsets, loads)):
+            table = table.append_column(name, pa.array(values))
+        next_id += len(table)
+        yield from table.to_batches(max_chunksize=1024)
 
 
 def _merge_bins(bins: DataFrame, packing: Packing) -> DataFrame:

@@ -50,8 +50,9 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         count = min(max(fitting, 1), SLICE_ROWS)
         yield texts.slice(first, count)
         first += count
-        # Arrow's allocator would otherwise keep, in every worker, the most that any slice has needed.
+        # The allocators of Arrow and of NumPy would otherwise keep, in every worker, the most that it has needed.
         pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:

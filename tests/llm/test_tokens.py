@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from runledger.llm import corpus, queries
 from runledger.llm.byte_bpe import ByteBpe
-from runledger.llm.packing import Packing, best_fit, cut_pieces, pack, sequences
+from runledger.llm.packing import Packing, best_fit, cut_pieces, pack, pack_documents, sequences
 from runledger.llm.sentence_pieces import PieceModel, chunk_table, decode, encode
 from tests.comparison import plan_of
 from tests.llm.plain import ODD_TEXTS
@@ -129,8 +129,8 @@ def test_odd_lengths_repeats_and_empty_tables_are_placed(spark, bpe_path):
 
 def test_sequences_decode_to_their_documents(spark, bpe_path):
     texts, library = ["one two three", None, "four five", "six"], Tokenizer.from_file(bpe_path)
-    pieces = cut_pieces(documents(spark, texts).coalesce(1), ByteBpe(bpe_path), end_id=2, capacity=5)
-    rows = dicts(sequences(pack(pieces, Packing(capacity=5))))
+    packed = pack_documents(documents(spark, texts).coalesce(1), ByteBpe(bpe_path), 2, Packing(capacity=5))
+    rows = dicts(sequences(packed))
     found = [(library.decode(np.frombuffer(row["ids"], "<u4")), row["doc_ids"], row["offsets"]) for row in rows]
     assert sorted(found) == [("four five#six#", [2, 3], [0, 3]), ("one two three##", [0, 1], [0, 4])]
 
