@@ -46,9 +46,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place. A null or empty text is one piece that holds the end id."""
-    pieces = packing.cut_pieces(docs, ByteBpe(corpus.tokenizer_path(corpus.BPE_FILE)), corpus.END_ID)
-    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    packed = packing.pack_documents(docs, ByteBpe(corpus.tokenizer_path(corpus.BPE_FILE)), corpus.END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 # Every stage reads whole texts, treats repeated rows alike, and gives no rows for none. All but the last return the
