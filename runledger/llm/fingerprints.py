@@ -1,19 +1,18 @@
 """Merkle trees of documents: equal roots mean equal texts, and the branches that differ show where two texts do.
 
-The root covers sections, a section paragraphs, and a paragraph its sentences. A paragraph ends with a line. A section
-ends at a blank line or, since many texts have none, after a paragraph whose digest says so; an edit therefore moves
-no boundary far from itself.
+The root is the BLAKE2 digest of the sections' digests, and each of those is that of its paragraphs'. A paragraph ends
+with a line. A section ends at a blank line or, since many texts have none, after a paragraph whose digest says so; an
+edit therefore moves no boundary far from itself. Below a paragraph, checksums of its sentences narrow an edit down.
 """
 
-import bisect
-import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from hashlib import blake2b
-from itertools import accumulate
-from typing import Any, NamedTuple
+from itertools import pairwise
+from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,40 +23,18 @@ DIGEST_BYTES = 16
 PARAGRAPHS_PER_SECTION = 4
 
 _LEVELS = ("sections", "paragraphs", "sentences")
-_TREE = "root string, " + ", ".join(f"{level} struct<digests: binary, ends: array<int>>" for level in _LEVELS)
-_SPANS = "array<struct<start: int, end: int>>"
-_SENTENCE = re.compile(r"[^.!?。\n]*+(?:[.!?。]++[^\S\n]*+\n*+|\n++)|[^.!?。\n]++")
-_COMPARED_AT_ONCE = 256
-
-Tree = dict[str, Any]
-
-
-class _Level(NamedTuple):
-    """The nodes of one depth: their digests in a row, and the code point at which each ends."""
-
-    digests: bytes
-    ends: list[int]
-
-    def digest(self, node: int) -> bytes:
-        return self.digests[node * DIGEST_BYTES : (node + 1) * DIGEST_BYTES]
-
-    def span(self, node: int) -> tuple[int, int]:
-        return self.ends[node - 1] if node else 0, self.ends[node]
-
-    def within(self, spans: Iterable[tuple[int, int]]) -> list[int]:
-        ranges = (range(bisect.bisect(self.ends, start), bisect.bisect(self.ends, end)) for start, end in spans)
-        return [node for nodes in ranges for node in nodes]
-
-    def parents(self, lasts: Sequence[int], kind: bytes) -> "_Level":
-        """The level above, whose nodes end with the children `lasts`."""
-        cuts = [0, *((last + 1) * DIGEST_BYTES for last in lasts)]
-        digests = (_digest(self.digests[start:end], kind) for start, end in zip(cuts, cuts[1:]))
-        return _Level(b"".join(digests), [self.ends[last] for last in lasts])
+_TREE = "root string, " + ", ".join(f"{level} array<struct<digest: long, end: long>>" for level in _LEVELS)
+_SPANS = "array<struct<start: long, end: long>>"
+_SENTENCE_ENDS = (". ", "! ", "? ", "。")
+_BLANK_LINES = ("\n\n", "\n\r\n")
 
 
 def merkle_tree(name: str = "text") -> Column:
-    """The tree of a whole text: `root` in hex, and the levels below. A null text has the tree of the empty one."""
-    return texts.map_texts(lambda batch: pa.array(map(_tree, batch.to_pylist()), _tree_type()), _TREE, name)
+    """The tree of a whole text; a null text has that of the empty one.
+
+    `root` is in hex. Each level below lists its nodes: 64 bits of the `digest`, and the code point that is their `end`.
+    """
+    return texts.map_texts(_trees, _TREE, name)
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:
@@ -66,20 +43,14 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     Likeness is the share of both texts' code points that lie in branches they have in common, wherever those stand;
     it is 1 for two empty texts. Spans are in code points, the end excluded. A null tree counts as that of ''.
     """
-
-    def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        spans = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-        result_type, parts = pa.struct({"likeness": pa.float64(), "removed": spans, "added": spans}), []
-        for first in range(0, len(olds), _COMPARED_AT_ONCE):
-            pairs = (trees.slice(first, _COMPARED_AT_ONCE).to_pylist() for trees in (olds, news))
-            parts.append(pa.array(map(_compare, *pairs), result_type))
-        return pa.concat_arrays(parts)
-
-    return F.arrow_udf(compare, f"likeness double, removed {_SPANS}, added {_SPANS}").asNondeterministic()(old, new)
+    return F.arrow_udf(_compare, f"likeness double, removed {_SPANS}, added {_SPANS}").asNondeterministic()(old, new)
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add or replace `tree` and its root, `fingerprint`. Null counts as empty, and repeated rows stay."""
+    """Add or replace `tree` and its root, `fingerprint`.
+
+    Texts are read whole, and null counts as empty. Repeated rows and other columns stay; no rows give none.
+    """
     return docs.withColumn("tree", merkle_tree()).withColumn("fingerprint", F.col("tree.root"))
 
 
@@ -101,56 +72,97 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select("doc_id", compare_trees("old", "new").alias("edits")).select("doc_id", "edits.*")
 
 
-def _tree_type() -> pa.DataType:
-    level = pa.struct({"digests": pa.binary(), "ends": pa.list_(pa.int32())})
-    return pa.struct({"root": pa.string(), **dict.fromkeys(_LEVELS, level)})
-
-
-def _digest(content: bytes, kind: bytes) -> bytes:
-    return blake2b(content, digest_size=DIGEST_BYTES, person=kind).digest()
-
-
-def _tree(text: str) -> tuple[str, _Level, _Level, _Level]:
-    parts = _SENTENCE.findall(text)
-    digests = b"".join([_digest(part.encode(), b"sentence") for part in parts])
-    sentences = _Level(digests, list(accumulate(map(len, parts))))
-
-    line_ends = [node for node, end in enumerate(sentences.ends) if end == len(text) or text[end - 1] == "\n"]
-    paragraphs = sentences.parents(line_ends, b"paragraph")
-
-    def ends_section(node: int, end: int) -> bool:
-        is_break = end == len(text) or text.endswith(("\n\n", "\n\r\n"), 0, end)
-        return is_break or paragraphs.digest(node)[0] % PARAGRAPHS_PER_SECTION == 0
+def _trees(batch: pa.Array) -> pa.Array:
+    data, origins = texts.utf8_bytes(batch)
+    is_cut = _is_after(data, origins, ["\n"])
+    is_cut[:-1] &= data != ord("\n")
+    is_cut[origins] = True
+    paragraph_cuts = np.flatnonzero(is_cut)
+    sentence_cuts = np.flatnonzero(is_cut | _is_after(data, origins, _SENTENCE_ENDS))
+    paragraphs = _digests(data, paragraph_cuts, b"paragraph")
+
+    is_section_cut = is_cut & _is_after(data, origins, _BLANK_LINES)
+    is_section_cut[origins] = is_section_cut[paragraph_cuts[1:][paragraphs[:, 0] % PARAGRAPHS_PER_SECTION == 0]] = True
+    section_cuts = np.flatnonzero(is_section_cut)
+    sections = _digests(paragraphs, np.searchsorted(paragraph_cuts, section_cuts), b"section")
+    roots = _digests(sections, np.searchsorted(section_cuts, origins), b"document")
+
+    def level(cuts: np.ndarray, digests: np.ndarray) -> pa.Array:
+        bounds = np.searchsorted(cuts, origins)
+        ends = texts.code_points(data, np.repeat(origins[:-1], np.diff(bounds)), cuts[1:])
+        return texts.list_array(bounds, texts.struct_array(digest=digests.astype(np.int64), end=ends))
+
+    return texts.struct_array(
+        root=pa.array([root.tobytes().hex() for root in roots]),
+        sections=level(section_cuts, sections[:, 0]),
+        paragraphs=level(paragraph_cuts, paragraphs[:, 0]),
+        sentences=level(sentence_cuts, texts.hash_spans(data, sentence_cuts[:-1], np.diff(sentence_cuts))),
+    )
+
+
+def _is_after(data: np.ndarray, origins: np.ndarray, endings: Iterable[str]) -> np.ndarray:
+    """For each place before, between and after the bytes: whether a text has one of the endings just before it."""
+    found = np.zeros(len(data) + 1, bool)
+    for ending in map(str.encode, endings):
+        places = np.flatnonzero(data == ending[0])
+        places = places[places + len(ending) <= origins[np.searchsorted(origins, places, "right")]]
+        for distance, byte in enumerate(ending):
+            places = places[data[places + distance] == byte]
+        found[places + len(ending)] = True
+    return found
+
+
+def _digests(children: np.ndarray, cuts: np.ndarray, kind: bytes) -> np.ndarray:
+    """A row with the digest of each stretch between two cuts."""
+    hashes = (blake2b(children[a:b], digest_size=DIGEST_BYTES, person=kind) for a, b in pairwise(cuts.tolist()))
+    return np.frombuffer(b"".join(map(blake2b.digest, hashes)), "<i8").reshape(-1, DIGEST_BYTES // 8)
 
-    section_ends = [node for node, end in enumerate(paragraphs.ends) if ends_section(node, end)]
-    sections = paragraphs.parents(section_ends, b"section")
-    return _digest(sections.digests, b"document").hex(), sections, paragraphs, sentences
 
-
-def _compare(old: Tree | None, new: Tree | None) -> tuple[float, list[tuple[int, int]], list[tuple[int, int]]]:
-    """Descend both trees together, and only into the branches that the other one lacks."""
-    levels = [[_Level(**tree[name]) if tree else _Level(b"", []) for tree in (old, new)] for name in _LEVELS]
-    lengths = [max(level.ends, default=0) for level in levels[0]]
-    removed, added = ([(0, length)] for length in lengths)
-    for ours, theirs in levels:
-        our_nodes, their_nodes = ours.within(removed), theirs.within(added)
-        removed = _unmatched(ours, our_nodes, Counter(map(theirs.digest, their_nodes)))
-        added = _unmatched(theirs, their_nodes, Counter(map(ours.digest, our_nodes)))
-    changed = sum(end - start for start, end in removed + added)
-    return 1 - changed / max(sum(lengths), 1), _joined(removed), _joined(added)
-
-
-def _unmatched(level: _Level, nodes: list[int], partners: Counter) -> list[tuple[int, int]]:
-    spans = []
-    for node in nodes:
-        if partners.get(digest := level.digest(node)):
-            partners[digest] -= 1
-        else:
-            spans.append(level.span(node))
-    return spans
-
-
-def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join the spans that touch."""
-    starts, ends = {start for start, _ in spans}, {end for _, end in spans}
-    return list(zip(sorted(starts - ends), sorted(ends - starts)))
+class _Level(NamedTuple):
+    """The nodes of one depth in many trees."""
+
+    bounds: np.ndarray
+    owners: np.ndarray
+    digests: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, trees: pa.Array, name: str) -> Self:
+        nodes = pc.struct_field(trees, name)
+        counts = nodes.value_lengths().fill_null(0).to_numpy()
+        digests, ends = (field.to_numpy() for field in nodes.flatten().flatten())
+        starts = np.where(texts.places_in(counts) == 0, 0, np.roll(ends, 1))
+        return cls(texts.bounds_of(counts), texts.owners_of(counts), digests.view(np.uint64), starts, ends)
+
+    def parents_in(self, above: Self) -> np.ndarray:
+        return np.searchsorted((above.owners << 32) + above.ends, (self.owners << 32) + self.ends)
+
+    def keys(self, chosen: np.ndarray) -> np.ndarray:
+        """Equal for the n-th chosen node with some digest in one tree and the n-th in its partner."""
+        keys = texts.mix(texts.extend_hashes(self.digests[chosen], self.owners[chosen]))
+        order = np.argsort(keys, kind="stable")
+        keys[order] += texts.places_in(np.unique(keys, return_counts=True)[1]).astype(np.uint64)
+        return keys
+
+    def lengths(self, chosen: np.ndarray | bool = True) -> np.ndarray:
+        return texts.sum_between((self.ends - self.starts) * chosen, self.bounds)
+
+    def spans(self, chosen: np.ndarray) -> pa.Array:
+        runs = texts.runs(chosen, self.bounds, chosen)
+        spans = texts.struct_array(start=self.starts[runs.starts], end=self.ends[runs.ends - 1])
+        return texts.list_array(runs.bounds, spans)
+
+
+def _compare(olds: pa.Array, news: pa.Array) -> pa.Array:
+    """Descend each pair of trees together, and only into the branches that the other one lacks."""
+    old, new = (_Level.of(trees, _LEVELS[0]) for trees in (olds, news))
+    removed, added = np.ones(len(old.ends), bool), np.ones(len(new.ends), bool)
+    for name in _LEVELS:
+        old_above, new_above, old, new = old, new, _Level.of(olds, name), _Level.of(news, name)
+        removed, added = removed[old.parents_in(old_above)], added[new.parents_in(new_above)]
+        old_keys, new_keys = old.keys(removed), new.keys(added)
+        removed[removed.copy()] = np.isin(old_keys, new_keys, assume_unique=True, invert=True)
+        added[added.copy()] = np.isin(new_keys, old_keys, assume_unique=True, invert=True)
+    changed = (old.lengths(removed) + new.lengths(added)) / np.maximum(old.lengths() + new.lengths(), 1)
+    return texts.struct_array(likeness=1 - changed, removed=old.spans(removed), added=new.spans(added))

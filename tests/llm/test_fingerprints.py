@@ -1,5 +1,7 @@
 """Merkle trees: equality by their roots, and edits by their branches."""
 
+from itertools import product
+
 import pytest
 
 from runledger.llm.fingerprints import equal_texts, locate_edits, with_fingerprints
@@ -21,10 +23,16 @@ def test_roots_are_equal_exactly_if_texts_are_and_each_level_covers_the_text(awk
     assert len(rows) == awkward.count()
     assert len(pairs) == len(dict(pairs)) == len({root for _, root in pairs})
     for row in rows:
-        sections, paragraphs, sentences = (set(level["ends"]) for level in list(row["tree"].values())[1:])
+        sections, paragraphs, sentences = ({node["end"] for node in level} for level in list(row["tree"].values())[1:])
         assert sections <= paragraphs <= sentences and max(sections, default=0) == len(row["text"] or "")
 
 
+def test_a_tree_does_not_depend_on_the_row_before(spark):
+    texts = [text for pair in product(["a\n", "a\n\r", "a.", "a"], ["\nb", "\r\nb", " b"]) for text in pair]
+    trees = with_fingerprints(documents(spark, texts).coalesce(1))
+    assert trees.select("text", "tree").distinct().count() == len(set(texts))
+
+
 def test_equal_texts_are_grouped(spark):
     groups = equal_texts(with_fingerprints(documents(spark, ["a. b", None, "a.  b", "", "a. b"])))
     assert tuples(groups, "doc_id", "first_id", "copies") == [(0, 0, 2), (1, 1, 2), (2, 2, 1), (3, 1, 2), (4, 0, 2)]
