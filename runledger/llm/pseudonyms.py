@@ -22,7 +22,9 @@ from runledger.llm import texts
 from runledger.llm.feistel import Permutation
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-_ALPHABETS = (string.digits, string.ascii_lowercase)
+# Code points of the further letters in addresses: Western European, other Latin, Vietnamese, Greek and Cyrillic.
+# In scripts that are written without spaces, an address could not be told from the words before it.
+_SCRIPTS = (range(0xC0, 0x100), range(0x100, 0x220), range(0x1EA0, 0x1EFA), range(0x386, 0x3CF), range(0x400, 0x460))
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_AREAS = [area for area in range(1, 900) if area != 666]
 
@@ -30,6 +32,17 @@ _SOCIAL_SECURITY_AREAS = [area for area in range(1, 900) if area != 666]
 Mover = Callable[[str, Sequence, Sequence[Sequence]], list]
 
 
+def _small_letters(script: range) -> str:
+    """Those that pair with one capital of the script, so that a change of case loses nothing."""
+    letters = [chr(code) for code in script]
+    return "".join(x for x in letters if x.upper() != x and x.upper() in letters and x.upper().lower() == x)
+
+
+_ALPHABETS = (string.digits, string.ascii_lowercase, *map(_small_letters, _SCRIPTS))
+_ALPHABET_OF = {character: alphabet for alphabet in _ALPHABETS for character in alphabet + alphabet.upper()}
+_MOVABLE = f"[{''.join(_ALPHABET_OF)}]"
+
+
 def _refill(value: str, characters: Sequence[str], places: str = "[0-9]") -> str:
     """Put new characters in the places of a value, and leave its separators."""
     supply = iter(characters)
@@ -41,10 +54,10 @@ def _digits(value: str) -> str:
 
 
 def _move_characters(value: str, tweak: str, move: Mover) -> str:
-    """Digits stay digits and letters stay letters. Case is kept, and plays no part in the choice."""
-    characters = [character.lower() for character in re.findall("[0-9A-Za-z]", value)]
-    moved = move(tweak, characters, [_ALPHABETS[character.isalpha()] for character in characters])
-    in_lower_case = _refill(value, moved, "[0-9A-Za-z]")
+    """Digits stay digits and letters stay in their alphabet. Case is kept, and plays no part in the choice."""
+    characters = [character.lower() for character in re.findall(_MOVABLE, value)]
+    moved = move(tweak, characters, [_ALPHABET_OF[character] for character in characters])
+    in_lower_case = _refill(value, moved, _MOVABLE)
     return "".join(new.upper() if old.isupper() else new for old, new in zip(value, in_lower_case))
 
 
@@ -155,8 +168,11 @@ class Format(NamedTuple):
 _END = r"(?!\w|[.,/-]\d)"
 _CARD_GROUPS = r"\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
 _CREDENTIAL_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
+_ACCENTS = r"\u0300-\u036f"
+_IN_NAME = "A-Za-z0-9" + _ACCENTS + "".join(chr(code) for script in _SCRIPTS for code in script if chr(code).isalpha())
+_DOMAIN = rf"(?:[{_IN_NAME}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}(?![A-Za-z0-9])"
 FORMATS = (
-    Format("email", r"(?<![.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])", _email),
+    Format("email", rf"(?<![.%+-])[{_IN_NAME}_.%+-]{{1,64}}+@{_DOMAIN}", _email),
     Format("credential", rf"{_CREDENTIAL_NAME}(?=[A-Za-z_-]*+\d)[\w-]{{8,512}}+", _keeping(_CREDENTIAL_NAME)),
     Format("credential", r"AKIA[A-Z0-9]{16}(?!\w)", _keeping("AKIA")),
     Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|(?: [A-Z0-9]{{4}}){{2,6}} \d[A-Z0-9]{{0,3}}){_END}", _iban),
