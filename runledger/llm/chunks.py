@@ -9,9 +9,11 @@ import pyarrow.compute as pc
 from runledger.llm import texts
 
 # Looking chunks up costs a pass over the table, which a large slice repays.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 IDS = pa.list_(pa.int32())
+_ENTRIES = pa.schema({"chunk": pa.string(), "ids": IDS})
 _TABLE_BYTES = 24 << 20
+_TABLE_PARTS = 256
 _SEGMENTED_AT_ONCE = 1 << 16
 
 Segmenter = Callable[[list[str]], list[list[int]]]
@@ -36,19 +38,24 @@ class ChunkTable:
 
     def __init__(self, segment: Segmenter, known: pa.Table | None = None):
         self._segment = segment
-        self._chunks = pa.array([], pa.string()) if known is None else known["chunk"].combine_chunks().cast(pa.string())
-        self._ids = pa.array([], IDS) if known is None else known["ids"].combine_chunks().cast(IDS)
+        self._table = _ENTRIES.empty_table() if known is None else known.cast(_ENTRIES)
 
     def encode(self, chunked: pa.ListArray) -> pa.ListArray:
         """The ids of each text, from its chunks."""
         uses = chunked.values.dictionary_encode()
-        rows = pc.index_in(uses.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(rows < 0)
-        rows[unknown] = len(self._chunks) + np.arange(len(unknown))
-        new_chunks = uses.dictionary.take(unknown)
-        ids = pa.concat_arrays([self._ids, segment_all(self._segment, new_chunks)])
-        if ids.nbytes + self._chunks.nbytes + new_chunks.nbytes <= _TABLE_BYTES:
-            self._chunks, self._ids = pa.concat_arrays([self._chunks, new_chunks]), ids
-
-        by_position = ids.take(rows[uses.indices.to_numpy()])
+        by_position = self._ids_of(uses.dictionary).take(uses.indices)
         return texts.list_array(by_position.offsets.to_numpy()[chunked.offsets.to_numpy()], by_position.values)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # The table is scanned against the wanted chunks, since hashing the table would take several times its size.
+        places = pc.index_in(self._table["chunk"], distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new_chunks = distinct.take(unknown)
+        new_ids = segment_all(self._segment, new_chunks)
+        ids = pa.concat_arrays([*self._table["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        grown = pa.concat_tables([self._table, pa.table([new_chunks, new_ids], schema=_ENTRIES)])
+        if len(unknown) and grown.nbytes <= _TABLE_BYTES:
+            self._table = grown if grown["chunk"].num_chunks <= _TABLE_PARTS else grown.combine_chunks()
+        return ids.take(np.argsort(np.concatenate([known, unknown])))

@@ -7,11 +7,12 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from runledger.llm import corpus, queries
+from runledger.llm import chunks, corpus, queries
 from runledger.llm.byte_bpe import ByteBpe
 from runledger.llm.packing import Packing, best_fit, cut_pieces, pack, pack_documents, sequences
 from runledger.llm.sentence_pieces import PieceModel, chunk_table, decode, encode
@@ -64,6 +65,22 @@ def test_the_table_has_each_repeated_word_once_and_no_text_is_shuffled(spark, pi
     assert "Exchange" not in plan_of(encode(docs, pieces_model))
 
 
+@pytest.mark.parametrize("table_bytes", [0, 500, 1 << 20], ids=["no room", "filled up", "room for all"])
+def test_a_task_segments_a_chunk_again_only_once_its_table_is_full(monkeypatch, table_bytes):
+    monkeypatch.setattr(chunks, "_TABLE_BYTES", table_bytes)
+    segmented = []
+
+    def segment(words):
+        segmented.extend(words)
+        return [list(word.encode()) for word in words]
+
+    table = chunks.ChunkTable(segment)
+    for step in range(400):
+        rows = [[f"w{step}", "w0", f"w{step // 2}", "w0"], [], [f"w{step // 3}"]]
+        assert table.encode(pa.array(rows)).to_pylist() == [list("".join(row).encode()) for row in rows]
+    assert (len(segmented) == 400) == (table_bytes == 1 << 20)
+
+
 def test_decoding_skips_what_is_no_id(spark, pieces_model):
     [word] = pieces_model.processor().encode("word")
     rows = frame(spark, "n int, ids array<int>", enumerate([None, [], [None, word, -5, 10**6]]))
