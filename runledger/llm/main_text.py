@@ -1,8 +1,8 @@
 """The main text of web pages, after Weninger et al., "CETR: Content Extraction via Tag Ratios" (2010).
 
 Each line gets the ratio of its text to its tags. The ratios are smoothed along the page, and two-means clustering
-finds the threshold above which lines form content regions. Short paragraphs and headings have low ratios, so the
-regions are then widened to the element that holds most of them.
+finds the threshold above which lines form content regions. The article is made of all regions under the element that
+holds its title. Short paragraphs and headings have low ratios, so each region is widened to its element.
 """
 
 import bisect
@@ -31,7 +31,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by a blank
     line. A page that is null, empty or nothing but furniture gives ''. Broken markup is read as far as it goes. Of two
-    regions of equal weight the first wins. Repeated rows and other columns stay; no rows give none.
+    articles of equal weight the first wins. Repeated rows and other columns stay; no rows give none.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -92,7 +92,7 @@ def _is_between(marks: np.ndarray) -> np.ndarray:
 
 
 def _widen(lines: list[Line], weights: np.ndarray, is_content: np.ndarray) -> np.ndarray:
-    """Marks the lines of the element that directly holds most content, of its like next to it, and of its title."""
+    """Marks the title, all regions under its element with the lines between them, and further parts next to it."""
     held = defaultdict(list)
     for place in np.flatnonzero(weights * is_content if (weights * is_content).any() else weights).tolist():
         held[_container(lines[place].element)].append(place)
@@ -107,20 +107,59 @@ def _widen(lines: list[Line], weights: np.ndarray, is_content: np.ndarray) -> np
         signs = (element.tag in _DECLARED) + (element.parent is not None and title_of(element) is not None)
         return weights[held[element]].sum() * _SIGN_FACTOR**signs
 
+    def with_title(element: Element) -> tuple[int, int]:
+        title = title_of(element)
+        return element.first if title is None else min(title, element.first), element.end
+
+    def extent(region: Element) -> tuple[int, int]:
+        """The page, or a wrapper around the heaviest region, holds more than the article and is not taken whole."""
+        if region.parent and region not in wrappers:
+            return with_title(region)
+        return _with_paragraphs_around(held[region][0], held[region][-1] + 1, region, lines, weights)
+
+    def goes_on(region: Element) -> bool:
+        """The title may stand inside one part. The others are next to it, and are of its class or hold prose."""
+        if whole.classes and (region.parent, region.tag, region.classes) == (whole.parent, whole.tag, whole.classes):
+            return True
+        is_prose = sum(lines[place].element.tag not in HEADINGS for place in held[region]) > 1
+        is_declared = whole.tag in _DECLARED or region.tag == "article"
+        return is_prose and not is_declared and outside in (region, _surrounding(region))
+
     main, chosen = max(held, key=appeal), np.zeros(len(lines), bool)
-    if main.parent is None:
-        chosen[slice(*_with_paragraphs_around(held[main][0], held[main][-1] + 1, lines, weights))] = True
-        return chosen
-    whole = next((element for element in main.lineage() if element.tag == "article"), main)
-    # An article may come in like parts: those of one class, or those under a common title.
-    under_title = any(_container(lines[place].element) is whole.parent for place in titles) and whole.parent.parent
-    kind = (whole.parent, whole.tag, whole.classes) if whole.classes or under_title else None
-    for part in [whole, *(element for element in held if (element.parent, element.tag, element.classes) == kind)]:
-        title = title_of(part)
-        chosen[part.first if title is None else min(title, part.first) : part.end] = True
+    wrappers = set(main.lineage()) - {main}
+    whole = _article_around(_title_holder(main, titles))
+    outside = _surrounding(whole)
+    inside = [(place, place + 1) for place in titles if whole.first <= place < whole.end]
+    if (article := _article_around(main)).parent:
+        inside.append(with_title(article))
+    for region in held:
+        if whole.first <= region.first and region.end <= whole.end:
+            inside.append(extent(region))
+        elif goes_on(region):
+            chosen[slice(*extent(region))] = True
+    firsts, ends = zip(*inside)
+    chosen[slice(*_with_paragraphs_around(min(firsts), max(ends), whole, lines, weights))] = True
     return chosen
 
 
+def _title_holder(region: Element, titles: list[int]) -> Element:
+    """The innermost element around a region that has a title; without any title, a declared one, or else the page."""
+    for element in region.lineage():
+        has_title = bisect.bisect_left(titles, element.first) < bisect.bisect_left(titles, element.end)
+        if has_title or not titles and element.tag in _DECLARED:
+            break
+    return element
+
+
+def _article_around(element: Element) -> Element:
+    return next((outer for outer in element.lineage() if outer.tag == "article"), element)
+
+
+def _surrounding(element: Element) -> Element | None:
+    """The innermost element around another that has further lines."""
+    return next((outer for outer in element.lineage() if outer.end - outer.first > element.end - element.first), None)
+
+
 def _container(element: Element) -> Element:
     """The innermost element around a line that could hold a whole article, or else the page."""
     while element.parent and element.tag not in _DECLARED:
@@ -130,9 +169,11 @@ def _container(element: Element) -> Element:
     return element
 
 
-def _with_paragraphs_around(first: int, end: int, lines: list[Line], weights: np.ndarray) -> tuple[int, int]:
-    while first and weights[first - 1] and lines[first - 1].element.tag in PARTS:
+def _with_paragraphs_around(
+    first: int, end: int, within: Element, lines: list[Line], weights: np.ndarray
+) -> tuple[int, int]:
+    while first > within.first and weights[first - 1] and lines[first - 1].element.tag in PARTS:
         first -= 1
-    while end < len(lines) and weights[end] and lines[end].element.tag in PARTS:
+    while end < within.end and weights[end] and lines[end].element.tag in PARTS:
         end += 1
     return first, end

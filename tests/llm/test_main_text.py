@@ -52,6 +52,37 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+SPLITS = {
+    "two classes": '<div class="post">{title}<div class="intro">{intro}</div><div class="body">{body}</div></div>',
+    "nested": '<div><div>{title}</div><div class="a">{intro}</div><div><div class="b">{body}</div>{links}</div></div>',
+    "interrupted": '<div>{title}<div class="a">{intro}</div>{aside}{links}<div class="b">{body}</div></div>',
+    "declared body": '<div>{title}<div class="intro">{intro}</div><article>{body}</article></div>',
+    "title in a part": '<div><div class="intro">{title}{intro}</div><div class="body"><div>{body}</div></div></div>',
+    "bare body": '<div><div class="intro">{title}{intro}</div>{body}</div>',
+}
+
+
+def split_article(layout, body_paragraphs):
+    """A page with an introduction of three paragraphs and a body, and the blocks of its article."""
+    blocks = [" ".join(prose(n, 60).split()) for n in range(3 + body_paragraphs)]
+    intro, body = ("".join(f"<p>{block}</p>" for block in part) for part in (blocks[:3], blocks[3:]))
+    others = {"title": "<h1>The title</h1>", "links": LINKS, "aside": f"<aside>{REMARK}</aside>"}
+    return LINKS + layout.format(intro=intro, body=body, **others), ["The title", *blocks]
+
+
+@pytest.mark.parametrize("body_paragraphs", [2, 8, 12])
+@pytest.mark.parametrize("layout", SPLITS)
+def test_an_article_in_unlike_parts_is_found_whole_and_alone(layout, body_paragraphs):
+    page, blocks = split_article(SPLITS[layout], body_paragraphs)
+    assert main_text(f"{page}<div>{COMMENTS}</div>").split("\n\n") == blocks
+
+
+@pytest.mark.parametrize("title", ["{title}", "<h2>The title</h2>"])
+def test_parts_need_neither_a_wrapper_nor_a_top_heading(title):
+    page, blocks = split_article(title + '<div class="intro">{intro}</div><div class="body">{body}</div>{aside}', 8)
+    assert main_text(page).split("\n\n") == blocks
+
+
 def test_references_and_white_space_are_tidied():
     page = "<article><p> A&amp;B\n\t<i>caf</i>&eacute;&nbsp;&#x1F642; &lt;p&gt;<br>on <a href=x>it</a><br> <br>next"
     assert main_text(page) == "A&B café 🙂 <p> on it\n\nnext"
