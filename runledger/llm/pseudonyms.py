@@ -27,6 +27,8 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _SCRIPTS = (range(0xC0, 0x100), range(0x100, 0x220), range(0x1EA0, 0x1EFA), range(0x386, 0x3CF), range(0x400, 0x460))
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_AREAS = [area for area in range(1, 900) if area != 666]
+# The work of one permutation grows with the square of its length, so longer values are moved in blocks.
+_BLOCK_CHARACTERS = 1024
 
 # Moves a choice of one item from each of some ranges to another such choice. The text is the permutation's tweak.
 Mover = Callable[[str, Sequence, Sequence[Sequence]], list]
@@ -56,7 +58,10 @@ def _digits(value: str) -> str:
 def _move_characters(value: str, tweak: str, move: Mover) -> str:
     """Digits stay digits and letters stay in their alphabet. Case is kept, and plays no part in the choice."""
     characters = [character.lower() for character in re.findall(_MOVABLE, value)]
-    moved = move(tweak, characters, [_ALPHABET_OF[character] for character in characters])
+    blocks, moved = math.ceil(len(characters) / _BLOCK_CHARACTERS), []
+    for place in range(blocks):
+        block = characters[place * len(characters) // blocks : (place + 1) * len(characters) // blocks]
+        moved += move(f"{tweak} {place}" if place else tweak, block, [_ALPHABET_OF[character] for character in block])
     in_lower_case = _refill(value, moved, _MOVABLE)
     return "".join(new.upper() if old.isupper() else new for old, new in zip(value, in_lower_case))
 
@@ -156,6 +161,12 @@ def _slashed_date(value: str, move: Mover) -> str | None:
     return _date("%m/%d/%Y")(value, move) or _date("%d/%m/%Y", from_day=13)(value, move)
 
 
+def _quoted_value(quote: str) -> str:
+    """The pattern of all that stands between two quotes, if that is eight characters or more with a digit."""
+    character = rf"(?:[^{quote}\\]|\\[\s\S])"
+    return rf"(?<={quote})(?=(?:(?!\\?\d){character})*+\\?\d){character}{{8,}}+(?={quote}(?!\w))"
+
+
 class Format(NamedTuple):
     """`replace` gives the pseudonym of a match of `pattern`, or None if the match is not valid."""
 
@@ -167,13 +178,23 @@ class Format(NamedTuple):
 # The first pattern that matches decides. A number must not go on in either direction.
 _END = r"(?!\w|[.,/-]\d)"
 _CARD_GROUPS = r"\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
-_CREDENTIAL_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
+_CREDENTIAL_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?+"""
+# Were this name taken as the end of the value before it, its own value would stay in clear.
+_NEXT_NAME = rf"""\b(?={_CREDENTIAL_NAME})\w++[=:]?[ "']"""
+# A value without quotes of its own goes on to white space, or to the closing quote of a string that it stands in.
+_IN_VALUE = rf"""(?:(?!["'](?:[,;)\]}}>]|/>)|{_NEXT_NAME})(?u:\S))"""
+_PUNCTUATION = r"""[.,;:)\]}>"']"""
+# The search for a digit ends at the next name, or a long run of names would be read once for each of them.
+_HAS_DIGIT = rf"(?=(?:(?!\d|\b{_CREDENTIAL_NAME}){_IN_VALUE})*+\d)"
+# Punctuation at the very end belongs to the sentence.
+_BARE_VALUE = rf"{_HAS_DIGIT}{_IN_VALUE}{{7}}(?:(?:(?={_PUNCTUATION}){_IN_VALUE})*+{_IN_VALUE})++"
+_CREDENTIAL_VALUE = "|".join([_quoted_value('"'), _quoted_value("'"), _BARE_VALUE])
 _ACCENTS = r"\u0300-\u036f"
 _IN_NAME = "A-Za-z0-9" + _ACCENTS + "".join(chr(code) for script in _SCRIPTS for code in script if chr(code).isalpha())
 _DOMAIN = rf"(?:[{_IN_NAME}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}(?![A-Za-z0-9])"
 FORMATS = (
     Format("email", rf"(?<![.%+-])[{_IN_NAME}_.%+-]{{1,64}}+@{_DOMAIN}", _email),
-    Format("credential", rf"{_CREDENTIAL_NAME}(?=[A-Za-z_-]*+\d)[\w-]{{8,512}}+", _keeping(_CREDENTIAL_NAME)),
+    Format("credential", rf"{_CREDENTIAL_NAME}(?:{_CREDENTIAL_VALUE})", _keeping(_CREDENTIAL_NAME)),
     Format("credential", r"AKIA[A-Z0-9]{16}(?!\w)", _keeping("AKIA")),
     Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|(?: [A-Z0-9]{{4}}){{2,6}} \d[A-Z0-9]{{0,3}}){_END}", _iban),
     Format("card", rf"[2-6]\d{{3}}(?:{_CARD_GROUPS}){_END}", _card),
@@ -186,7 +207,8 @@ FORMATS = (
     Format("phone", rf"(?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}{_END}", _phone),
     Format("phone", rf"\+[1-9](?:[ .-]?\(?\d\)?){{6,13}}\d{_END}", _phone),
 )
-_ANY_FORMAT = re.compile(r"(?<!\w)(?<!\d[.,/-])(?:" + "|".join(f"({f.pattern})" for f in FORMATS) + ")", re.ASCII)
+_START = rf"(?<!\w)(?!(?<=\d[.,/-])(?!{_CREDENTIAL_NAME}))"
+_ANY_FORMAT = re.compile(f"{_START}(?:" + "|".join(f"({f.pattern})" for f in FORMATS) + ")", re.ASCII)
 _TELLTALE = "[0-9@]|AKIA"
 _RESULT = "text string, pii_spans array<struct<kind: string, start: int, end: int>>"
 
