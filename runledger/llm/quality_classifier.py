@@ -1,12 +1,13 @@
 """A quality score from random-indexing word vectors and a network of two layers.
 
 Each word has a sparse random index vector, given by its hash. Its word vector is the sum of the index vectors of its
-neighbours, over the whole corpus (Sahlgren, "An Introduction to Random Indexing", 2005). Words are hashed to a fixed
-number of rows, so the model has the same size for any corpus.
+neighbours, over the whole corpus (Sahlgren, "An Introduction to Random Indexing", 2005). The frequent words of the
+corpus have a row each. All others are hashed to further rows, so a rare word never takes the vector of a frequent one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from runledger.llm import texts
 from runledger.llm.training import Adam, collect_ranked, fit_temperature, labelled_sample, set_aside, sigmoid
 
-ROW_BITS = 15
+MAX_WORDS = 1 << 17
+SHARED_ROW_BITS = 15
 DIMENSIONS = 32
 _INDEX_ENTRIES = 2
 _POOLED_TOKENS = 1 << 14
+_SENT_ROWS = 1 << 14
 _FEATURES = DIMENSIONS + 2
 # Means are taken as if each text had this many more words with zero vectors, since a few words prove little.
 _PRIOR_WORDS = 4
@@ -50,21 +53,24 @@ class Network:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """About 4 MB, whatever it was fitted on."""
+    """About 4 MB, and 136 bytes for each word of the `vocabulary`."""
 
+    vocabulary: np.ndarray
     vectors: np.ndarray
     network: Network
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, hidden_units: int = 32
+    docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, hidden_units: int = 32, max_words: int = MAX_WORDS
 ) -> QualityModel:
     """Build word vectors from all of `docs`, and fit the network on at most `max_documents` labelled ones.
 
     `label` is 1 for good and 0 for bad; null labels are ignored. Without any label, every text scores 0.5.
+    Up to `max_words` words get a vector of their own.
     """
-    vectors = word_vectors(docs)
-    pooled = texts.map_texts(lambda batch: texts.matrix_rows(_pool(vectors, batch)), "array<double>")
+    vocabulary = frequent_words(docs, max_words)
+    vectors = word_vectors(docs, vocabulary)
+    pooled = texts.map_texts(lambda batch: texts.matrix_rows(_pool(vocabulary, vectors, batch)), "array<double>")
     sample = labelled_sample(docs, labels, max_documents)
     examples = collect_ranked(sample.select("rank", F.col("label").cast("int"), pooled.alias("features")))
     features, good = examples["features"].flatten().to_numpy().reshape(-1, _FEATURES), examples["label"].to_numpy()
@@ -72,7 +78,8 @@ def fit_quality(
     aside = set_aside(good)
     logits = _fit_network(features[~aside], good[~aside], hidden_units).layers(features[aside])[-1]
     temperature = fit_temperature(np.stack([np.zeros_like(logits), logits], axis=1), good[aside])
-    return QualityModel(vectors, replace(_fit_network(features, good, hidden_units), temperature=temperature))
+    network = replace(_fit_network(features, good, hidden_units), temperature=temperature)
+    return QualityModel(vocabulary, vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -83,17 +90,30 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def score(batch: pa.Array) -> pa.Array:
-        return pa.array(model.network.probabilities(_pool(model.vectors, batch)))
+        return pa.array(model.network.probabilities(_pool(model.vocabulary, model.vectors, batch)))
 
     return docs.withColumn("quality", texts.map_texts(score, "double"))
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """A unit vector for each row that words hash to, or zeros. Each task sums its own table before the shuffle."""
-    partial_sums = docs.select(texts.whole_text()).mapInArrow(_sum_contexts, "row long, context array<long>")
+def frequent_words(docs: DataFrame, max_words: int = MAX_WORDS) -> np.ndarray:
+    """The sorted hashes of the commonest words. One that occurs once is left out, to stand for those never seen."""
+    partial_counts = docs.select(texts.whole_text()).mapInArrow(_count_words, "word long, count long")
+    counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
+    commonest = counts.orderBy(F.desc("count"), "word").limit(max_words).select("word")
+    return np.sort(commonest.toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def word_vectors(docs: DataFrame, vocabulary: np.ndarray | None = None) -> np.ndarray:
+    """A unit vector, or zeros, for each word of `vocabulary`, by default the frequent ones, and each shared row.
+
+    Each task sums its own table before the shuffle.
+    """
+    vocabulary = frequent_words(docs) if vocabulary is None else vocabulary
+    sum_contexts = partial(_sum_contexts, vocabulary)
+    partial_sums = docs.select(texts.whole_text()).mapInArrow(sum_contexts, "row long, context array<long>")
     totals = [F.sum(F.col("context")[place]).alias(str(place)) for place in range(DIMENSIONS)]
     rows, *columns = (column.to_numpy() for column in partial_sums.groupBy("row").agg(*totals).toArrow().columns)
-    vectors = np.zeros((1 << ROW_BITS, DIMENSIONS), np.float32)
+    vectors = np.zeros((_row_count(vocabulary), DIMENSIONS), np.float32)
     if len(rows):
         order = np.argsort(rows)
         vectors[rows[order]] = _whiten(np.stack(columns, axis=1)[order])
@@ -113,18 +133,36 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _rows(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - ROW_BITS)).view(np.int64)
+def _row_count(vocabulary: np.ndarray) -> int:
+    return len(vocabulary) + (1 << SHARED_ROW_BITS)
+
+
+def _rows(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each word's place in the vocabulary, or else one of the shared rows that follow."""
+    encoded = pa.array(hashes).dictionary_encode()
+    words = encoded.dictionary.to_numpy()
+    places = np.searchsorted(vocabulary, words)
+    is_known = places < len(vocabulary)
+    is_known[is_known] = vocabulary[places[is_known]] == words[is_known]
+    shared = len(vocabulary) + (words >> np.uint64(64 - SHARED_ROW_BITS)).view(np.int64)
+    return np.where(is_known, places, shared)[encoded.indices.to_numpy()]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in texts.slices(batch.column(0)):
+            counts = pa.array(texts.terms(part, with_marks=True).hashes().view(np.int64)).value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "count"])
 
 
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((1 << ROW_BITS, DIMENSIONS), np.int64)
+def _sum_contexts(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((_row_count(vocabulary), DIMENSIONS), np.int64)
     for batch in batches:
         for part in texts.slices(batch.column(0)):
             tokens = texts.terms(part, with_marks=True)
             hashes = tokens.hashes()
             left = np.flatnonzero(np.diff(tokens.owners) == 0)
-            cells = _rows(hashes) * DIMENSIONS
+            cells = _rows(vocabulary, hashes) * DIMENSIONS
             # One byte of the hash gives the place and the sign of an entry. A word has other entries as a left
             # neighbour than as a right one, which keeps word order.
             entries = hashes.view(np.uint8).reshape(-1, 8)
@@ -133,13 +171,14 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     codes = entries[neighbour, entry]
                     np.add.at(sums.ravel(), cells[word] + codes % DIMENSIONS, np.where(codes < 128, 1, -1))
     used = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"row": used, "context": texts.matrix_rows(sums[used])})
+    for rows in np.split(used, range(_SENT_ROWS, len(used), _SENT_ROWS)):
+        yield pa.record_batch({"row": rows, "context": texts.matrix_rows(sums[rows])})
 
 
-def _pool(vectors: np.ndarray, batch: pa.Array) -> np.ndarray:
+def _pool(vocabulary: np.ndarray, vectors: np.ndarray, batch: pa.Array) -> np.ndarray:
     """Per text: its mean word vector, and the mean cosines of all its pairs of words and of its neighbouring ones."""
     tokens = texts.terms(batch, with_marks=True)
-    rows, counts = _rows(tokens.hashes()), tokens.counts + _PRIOR_WORDS
+    rows, counts = _rows(vocabulary, tokens.hashes()), tokens.counts + _PRIOR_WORDS
     sums, cosines = np.zeros((len(batch), DIMENSIONS)), np.zeros(len(rows))
     for first in range(0, len(rows), _POOLED_TOKENS):
         block = vectors.take(rows[first : first + _POOLED_TOKENS + 1], axis=0)

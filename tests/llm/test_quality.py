@@ -1,9 +1,10 @@
 """The learned rules and the classifier, on made-up prose and on deliberately spoiled copies of it."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from runledger.llm import queries
+from runledger.llm import queries, texts
 from runledger.llm.quality_classifier import fit_quality, score_quality, word_vectors
 from runledger.llm.quality_rules import Condition, DecisionList, apply_rules, learn_rules
 from runledger.llm.training import fit_temperature
@@ -74,6 +75,29 @@ def test_the_classifier_tells_unseen_junk_from_prose_and_scores_any_text(spark,
     assert max(scored, key=lambda row: len(row["text"] or ""))["quality"] > 0.5
 
 
+def test_gibberish_does_not_pass_for_the_frequent_words_that_its_hashes_resemble(spark):
+    def leading_bits(words):
+        return (texts.terms(pa.array(words), with_marks=True).hashes() >> np.uint64(49)).tolist()
+
+    made, good = examples(range(150))
+    model = fit_quality(documents(spark, made), labels(spark, good))
+    # Gibberish, made up for the test.
+    gibberish, frequent = [f"zq{n}" for n in range(400_000)], "ba ke lo mi nu ra se ti vo zu".split()
+    twins = dict(zip(leading_bits(gibberish), gibberish))
+    pair = documents(spark, [" ".join(frequent), " ".join(twins[bits] for bits in leading_bits(frequent))])
+    (one,), (other,) = tuples(score_quality(pair, model), "quality")
+    assert one != pytest.approx(other, rel=1e-12)
+
+
+def test_the_commonest_words_have_vectors_of_their_own_and_no_word_goes_without(spark):
+    words = [f"w{n}" for n in range(40_000)]
+    docs = documents(spark, [" ".join(words)] * 2 + [" ".join(words[:3])])
+    assert word_vectors(docs).any(axis=1).sum() > 0.99 * len(words)
+    small = fit_quality(docs, labels(spark, []), max_words=3)
+    assert set(small.vocabulary) == set(texts.terms(pa.array(words[:3]), with_marks=True).hashes())
+    assert small.vectors[3:].any(axis=1).sum() > 20_000
+
+
 def test_word_vectors_do_not_depend_on_partitions(awkward):
     assert np.allclose(word_vectors(awkward.coalesce(1)), word_vectors(awkward.repartition(3)), atol=1e-6)
 
