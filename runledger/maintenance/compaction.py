@@ -1,12 +1,15 @@
 """Merging the small files that frequent appends leave behind."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.filesystem import Usage
 from runledger.functions.aggregates import row_count, value_range
 from runledger.lineage.history import with_rows_so_far
+from runledger.plans.sizes import bytes_in_memory
 from runledger.schema import DEAD_LETTERS, HISTORY, LINEAGE, OFFSETS, POSITION, RECORDS, STORED_ORDER
 from runledger.store.dataset import OPTIMIZE, Store
 from runledger.store.lineage_rows import buckets_of, rewrite_lineage
@@ -19,6 +22,12 @@ TARGET_FILE_BYTES = 128 * 1024**2
 _SHARING_TASKS = 8
 _WORTH_A_TASK_BYTES = 4 * 1024**2
 
+# A task sorts its file's rows in memory, where they take many times their room on disk. Files that are at least half
+# full by this bound are large enough, however well they compress, and their folder says so in its name.
+_SORT_BYTES = 256 * 1024**2
+_FULL_LABEL = "full-"
+_FULL = re.compile(rf"[/-]{_FULL_LABEL}[0-9a-f]{{32}}$")
+
 # Files are cut from this order, so that Parquet's statistics can skip most of them. Lineage has a layout of its own.
 _ORDER = {
     RECORDS: STORED_ORDER,
@@ -34,21 +43,27 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
     A table is due if that at least halves its small files. Folders whose files are large enough are not read. Every
     row keeps its version, so no snapshot changes, and the new record files share versions only at their ends. They
     take the place of the old in one commit; until then readers see only the old.
+
+    Where a file's rows would be too much for one task to sort in memory, more and smaller files are written, though
+    always fewer than there were.
     """
     change, merged = store.begin(), set()
     for table in (*_ORDER, LINEAGE):
         usage = change.before.usage(table)
-        small = [name for name, use in usage.items() if 2 * use.bytes < use.files * target_bytes]
+        small = [name for name, use in usage.items() if _is_small(name, use, target_bytes)]
+        files = sum(math.ceil(usage[name].files / buckets_of(name)) for name in small)
         wanted = _files_for(sum(usage[name].bytes for name in small), target_bytes)
-        if 2 * wanted > sum(math.ceil(usage[name].files / buckets_of(name)) for name in small):
+        if 2 * wanted > files:
             continue
-        merged.add(table)
         rows = change.before.read(table, small)
         if table == LINEAGE:
             rewrite_lineage(change, rows, small)
         else:
+            sorts = bytes_in_memory(rows) / _SORT_BYTES
+            wanted = min(max(wanted, math.ceil(sorts)), files - 1)
             ordered = rows.repartitionByRange(wanted, *_ORDER[table]).sortWithinPartitions(*_ORDER[table])
-            change.replace(table, ordered, small, merged_label(small))
+            change.replace(table, ordered, small, merged_label(small) + (_FULL_LABEL if 2 * sorts >= wanted else ""))
+        merged.add(table)
     # Every compaction adds a file to the history, so that table alone never calls for another.
     if merged <= {HISTORY}:
         return None
@@ -58,6 +73,10 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> int | None:
     return version
 
 
+def _is_small(folder: str, use: Usage, target_bytes: int) -> bool:
+    return 2 * use.bytes < use.files * target_bytes and not _FULL.search(folder)
+
+
 def _files_for(size: int, target_bytes: int) -> int:
     return max(1, math.ceil(size / target_bytes), min(_SHARING_TASKS, size // _WORTH_A_TASK_BYTES))
 

@@ -1,4 +1,4 @@
-"""Checks of a table's size, on which a broadcast depends."""
+"""Checks of a table's size, on which a broadcast or the number of tasks depends."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,12 @@ _SLOT_BYTES = 8
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a table that is cheap to read, and mark it for broadcasting if its rows take few bytes."""
-    size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
-    return F.broadcast(table) if size <= SMALL_BYTES else table
+    return F.broadcast(table) if bytes_in_memory(table) <= SMALL_BYTES else table
+
+
+def bytes_in_memory(table: DataFrame) -> int:
+    """About the room that all rows take once they are decoded, measured in one pass."""
+    return table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -209,6 +209,35 @@ def test_compacted_record_files_share_versions_only_at_their_ends(spark, store):
     assert all(last <= following for (_, last), (following, _) in pairwise(spans))
 
 
+def append_wide_records(store, version, rows, files):
+    """Each record takes 10 kB in memory and next to nothing on disk."""
+    records = dataset(store.spark, [{"delta_version": version}] * rows).repartition(files)
+    change = store.begin()
+    change.append_with_versions(records.withColumn("cell_name", F.repeat(F.lit("x"), 10_000)))
+    change.commit()
+
+
+def test_compaction_bounds_what_a_task_sorts_however_well_rows_compress(store):
+    append_wide_records(store, version=0, rows=32_000, files=8)
+    compact(store)
+
+    files = store.read(RECORDS).groupBy(F.input_file_name()).agg(F.sum(F.octet_length("cell_name")).alias("bytes"))
+    assert [size < 256 * 1024**2 for (size,) in tuples(files, "bytes")] == [True, True]
+    assert tuples(store.snapshot(), "msg_offset") == list(zip(range(32_000)))
+
+    [full] = store.folders(RECORDS)
+    append_wide_records(store, version=2, rows=40, files=4)
+    compact(store)
+    assert full in store.folders(RECORDS) and data_files(store) == 3
+    assert [store.read_around(RECORDS, only(version)).count() for version in (0, 2)] == [32_000, 40]
+
+
+def test_compaction_of_wide_rows_still_leaves_fewer_files(store):
+    append_wide_records(store, version=0, rows=54_000, files=3)
+    assert compact(store) == 1
+    assert (data_files(store), store.snapshot().count()) == (2, 54_000)
+
+
 def test_a_lookup_by_run_skips_most_files_of_compacted_lineage(spark, store):
     change = store.begin()
     rows = [entry(n % 7, f"run_{n % 200}", id=n) for n in range(400)]
